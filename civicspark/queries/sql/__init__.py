@@ -2,6 +2,7 @@
 
 Each file is named for the result that it computes. It reads the input tables, or other files'
 results by their names. Files under ``steps`` hold results that are no query of their own.
+``:white_space`` stands for the string of all Unicode white space characters.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+from civicspark.functions.text import WHITE_SPACE
+
 _FOLDER = Path(__file__).parent
 
 
@@ -31,4 +34,8 @@ def _with_inputs(name: str) -> list[str]:
 
 @cache
 def _texts() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
+    white_space = f"concat({', '.join(f'chr({ord(character)})' for character in WHITE_SPACE)})"
+    return {
+        path.stem: path.read_text(encoding="utf-8").replace(":white_space", white_space)
+        for path in _FOLDER.rglob("*.sql")
+    }
