@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark import schemas
+from civicspark.operators.relational import constant_frame
+
 
 @dataclass(frozen=True)
 class DayRange:
@@ -40,3 +43,13 @@ class DayRange:
 
     def __str__(self) -> str:
         return f"{self.first}_to_{self.last}"
+
+
+def distinct_days(rows: DataFrame, day: Column | str) -> set[date | None]:
+    """The values of a date column. However many rows there are, the calendar bounds them."""
+    return {row[0] for row in rows.select(day).distinct().collect()}
+
+
+def day_frame(spark: SparkSession, days: Iterable[date | None]) -> DataFrame:
+    """The given days as a frame with the one column ``day``."""
+    return constant_frame(spark, [{"day": day} for day in days], schemas.DAYS)

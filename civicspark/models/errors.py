@@ -12,7 +12,7 @@ def mean_absolute_error(label: Column, prediction: Column) -> Column:
 
 
 def regression_errors(label: Column, prediction: Column) -> list[Column]:
-    """``mae``, ``rmse`` and ``r2``. All are null without rows, and ``r2`` if all labels are equal."""
+    """``mae``, ``rmse`` and ``r2``. All are null without rows, ``r2`` also for equal labels."""
     squared = F.avg((label - prediction) ** 2)
     return [
         mean_absolute_error(label, prediction).alias("mae"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.models.errors import mean_absolute_error, regression_errors
+from civicspark.operators.lookups import broadcast_if_small
 from civicspark.session import materialize
 
 LABEL = "resolution_hours"
@@ -47,7 +48,8 @@ class ResolutionModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ResolutionModel:
         """Read a saved model."""
-        return cls(GBTRegressionModel.load(f"{path}/trees"), spark.read.parquet(f"{path}/levels"))
+        levels = broadcast_if_small(spark.read.parquet(f"{path}/levels"))
+        return cls(GBTRegressionModel.load(f"{path}/trees"), levels)
 
 
 def fit(rows: DataFrame) -> ResolutionModel | None:
@@ -60,11 +62,12 @@ def fit(rows: DataFrame) -> ResolutionModel | None:
     if not count:
         return None
     excess = F.sum("hours") - mean * F.sum("requests")
-    levels = materialize(
+    per_category = (
         cells.unpivot(["requests", "hours"], list(CATEGORIES), "input", "category")
         .groupBy("input", "category")
         .agg((excess / (F.sum("requests") + _PRIOR_REQUESTS)).alias("level"))
     )
+    levels = broadcast_if_small(materialize(per_category))
     examples = _with_inputs(cells, levels).withColumn(LABEL, F.col("hours") / F.col("requests"))
     examples = examples.repartition(1 + count // _ROWS_PER_TASK, *keys).sortWithinPartitions(*keys)
     trees = GBTRegressor(

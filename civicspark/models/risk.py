@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,15 +45,20 @@ _IMPORTANCE = schemas.columns(
 
 
 def fit(rows: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> PipelineModel | None:
-    """Fit the forest on all of the given feature rows; there is none without rows."""
+    """Fit the forest on all of the given feature rows; there is none without rows.
+
+    The model prepares its own inputs, so once saved it applies to the feature table as it is.
+    """
     count, variance = rows.select(F.count("*"), F.var_pop(LABEL)).first()
     if not count:
         return None
     # Bagging draws per task, so a fixed layout makes the forest repeatable.
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 1 + count // _ROWS_PER_TASK)
     keys = ["feature_date", "borough", "hour"]
-    prepared = _with_numbers(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    examples = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
+    numbers = [f"coalesce(double({name}), {_MISSING}) AS input_{name}" for name in INPUTS[1:]]
+    filler = SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__")
     boroughs = StringIndexer(
         inputCol="borough",
         outputCol="input_borough",
@@ -68,7 +73,7 @@ def fit(rows: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> Pipe
         numTrees=trees,
         maxDepth=max_depth,
         maxBins=max(32, len(boroughs.labelsArray[0]) + 1),
-        # Eleven inputs mostly tell the borough. With the usual third, few splits would see the hour.
+        # Eleven inputs mostly tell the borough, so with the usual third few splits see the hour.
         featureSubsetStrategy="0.8",
         # Hourly counts are noisy: tiny leaves and slight gains only add nodes that fit the noise.
         minInstancesPerNode=min(50, 1 + count // 300),
@@ -76,15 +81,16 @@ def fit(rows: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> Pipe
         cacheNodeIds=True,
         checkpointInterval=-1,
         seed=1,
-    ).fit(assembler.transform(boroughs.transform(prepared)))
-    return PipelineModel([boroughs, assembler, forest])
+    )
+    preparation = PipelineModel([filler, boroughs, assembler])
+    return PipelineModel([*preparation.stages, forest.fit(preparation.transform(examples))])
 
 
 def predict(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     """The feature rows with the model's prediction; no rows without a model."""
     if model is None:
         return features.limit(0).withColumn(PREDICTION, F.lit(None).cast("double"))
-    return model.transform(_with_numbers(features)).select(*features.columns, PREDICTION)
+    return model.transform(features).select(*features.columns, PREDICTION)
 
 
 def holdout_metrics(model: PipelineModel | None, split: DataFrame) -> DataFrame:
@@ -125,8 +131,3 @@ def feature_importance(spark: SparkSession, model: PipelineModel | None, path: s
     return ranked(measures, order, len(INPUTS)).select(
         *measures.columns, "rank", (F.col("rank") <= TOP_FEATURES).alias("is_top")
     )
-
-
-def _with_numbers(features: DataFrame) -> DataFrame:
-    numbers = {f"input_{name}": F.col(name).cast("double") for name in INPUTS if name != "borough"}
-    return features.withColumns(numbers).fillna(_MISSING, list(numbers))

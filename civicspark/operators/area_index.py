@@ -13,7 +13,7 @@ from civicspark import city
 from civicspark.functions.choices import first_match, lookup
 from civicspark.functions.numbers import half_up, hundredths, stable_hash, total
 from civicspark.operators import area_components as parts
-from civicspark.operators.relational import over_summary, ranked, require_between, stack
+from civicspark.operators.relational import in_borough, over_summary, ranked, require_between, stack
 
 LOWEST_SCORE = 38
 HIGHEST_SCORE = 96
@@ -42,10 +42,15 @@ ADVICE = (
     ("Street reports in the last seven days: %d.", "street_signal_count_7d"),
     ("Check your connections before leaving. Transit alerts: %d.", "transit_alert_count"),
     ("Allow for detours. Transit routes with an alert: %d.", "affected_route_count"),
-    ("Plan the way home ahead. Late-night incidents in 90 days: %d.", "late_night_crime_count_90d"),
+    ("Plan the way home. Late-night incidents in 90 days: %d.", "late_night_crime_count_90d"),
 )
 
-COMPONENT_SCORES = ("street_signal_score", "crime_volume_score", "late_night_score", "transit_score")
+COMPONENT_SCORES = (
+    "street_signal_score",
+    "crime_volume_score",
+    "late_night_score",
+    "transit_score",
+)
 _MEASURES = (
     "street_signal_count_24h",
     "street_signal_count_7d",
@@ -181,9 +186,7 @@ def area_labels(index: DataFrame) -> DataFrame:
 def area_rankings(labeled: DataFrame, limit: int = 10, borough: str | None = None) -> DataFrame:
     """The highest-scoring boroughs of the labeled index, or just the one asked for."""
     require_between("limit", limit, 1, 25)
-    if borough:
-        labeled = labeled.where(F.col("borough") == borough.strip().upper())
-    shown = labeled.select(
+    shown = in_borough(labeled, borough).select(
         "borough",
         "area_score",
         "street_signal_count_24h",

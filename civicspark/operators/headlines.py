@@ -102,7 +102,7 @@ def headline_digest(polls: DataFrame, limit: int = 12) -> DataFrame:
     lines = F.transform("items.title", lambda title: F.concat(F.lit("LATEST: "), title))
     ticker = F.when(F.size("items") > 0, F.array_join(lines, " \N{MIDDLE DOT} "))
     slots = chosen.withColumn("ticker_text", ticker).select(
-        "poll_id", "digest_source", "ticker_text", F.posexplode_outer("items").alias("index", "item")
+        "*", F.posexplode_outer("items").alias("index", "item")
     )
     return slots.select(
         "poll_id",
@@ -130,8 +130,10 @@ def _items(polls: DataFrame, feed: str, title: Column) -> DataFrame:
 
 
 def _primary_candidates(items: Column, decoded_titles: Column, count: int) -> Column:
-    titles = F.transform(decoded_titles, single_line)
-    candidates = F.zip_with(items, titles, lambda item, title: _candidate(item, title, F.lower(title)))
+    def candidate(item: Column, title: Column) -> Column:
+        return _candidate(item, title, F.lower(title))
+
+    candidates = F.zip_with(items, F.transform(decoded_titles, single_line), candidate)
     usable = F.filter(candidates, lambda item: F.length(item.title) >= MIN_TITLE_LENGTH)
     return F.slice(usable, 1, count)
 

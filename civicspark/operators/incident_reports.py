@@ -7,6 +7,7 @@ Each covers all the counts it is given; the caller cuts them to a window.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,12 @@ def daily_counts(incidents: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -
     return count_by(incidents, ["complaint_date", *keys], "crime_count")
 
 
+def columns_for(dimensions: Sequence[str]) -> list[str]:
+    """The columns of the incident fact that ``daily_counts`` reads for the dimensions."""
+    sources = [LABEL_SOURCES if name == "offense_label" else [name] for name in dimensions]
+    return sorted({"complaint_date"}.union(*sources))
+
+
 def overview(counts: DataFrame) -> DataFrame:
     """Counts in total and by borough, law category, day and weekday-hour.
 
@@ -105,6 +112,28 @@ def severity_by_borough(counts: DataFrame) -> DataFrame:
     return _sum_by(counts, "borough", "law_category")
 
 
+def most_frequent_offenses(counts: DataFrame, top: int = 25) -> DataFrame:
+    """Offense descriptions alone, ranked by frequency. Incidents without one rank together."""
+    order = [F.desc("crime_count"), "offense_description"]
+    return ranked(_sum_by(counts, "offense_description"), order, top)
+
+
+def latest_window(counts: DataFrame, today: date, length: int) -> DataFrame:
+    """One row: the ``length`` days up to the latest with data, cut to the data, and their count.
+
+    The window doesn't end after ``today``. Without any counts the days are null.
+    """
+    day = F.col("complaint_date")
+    end = F.least(over_summary(F.max(day)), F.lit(today))
+    days = _sum_by(counts, day).withColumns({"start": F.date_sub(end, length - 1), "end": end})
+    return days.select(
+        F.greatest(F.min(day), F.max("start")).alias("window_start"),
+        F.max("end").alias("window_end"),
+        F.max(day).alias("latest_day"),
+        total("crime_count", day.between(F.col("start"), F.col("end"))).alias("crime_count"),
+    )
+
+
 def weekday_hour_heatmap(counts: DataFrame) -> DataFrame:
     """All 168 hours of the week, each with its count and its share of the busiest hour's."""
     empty_week = counts.sparkSession.range(7 * 24, numPartitions=1).select(
@@ -129,11 +158,12 @@ def rate_per_100k(counts: DataFrame, demographics: DataFrame) -> DataFrame:
         highest = F.greatest(over_summary(F.max(value)), F.lit(least_divisor))
         return F.when(proper, F.greatest(100 * value / highest, F.lit(MIN_INDEX)))
 
+    rate = F.try_divide("crime_count", "total_population") * 100_000
     return (
         _sum_by(counts, "borough")
         .join(demographics, "borough")
         .select("borough", *schemas.BOROUGH_MEASURES.names, "crime_count")
-        .withColumn("crime_rate_per_100k", F.try_divide("crime_count", "total_population") * 100_000)
+        .withColumn("crime_rate_per_100k", rate)
         .withColumns(
             {
                 "rate_index": index("crime_rate_per_100k", 1.0),
@@ -164,7 +194,9 @@ def filing_mix(counts: DataFrame) -> DataFrame:
     )
 
 
-def headline_metrics(counts: DataFrame, latest_day: DataFrame, demographics: DataFrame) -> DataFrame:
+def headline_metrics(
+    counts: DataFrame, latest_day: DataFrame, demographics: DataFrame
+) -> DataFrame:
     """One row: the total, the busiest borough, the highest rate, the peak hour and a lead figure.
 
     The lead is the latest day's top telling offense. Without one it is the top law category,

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark import city, schemas
+from civicspark.functions.choices import first_match
 from civicspark.functions.text import clean_label, upper_stripped
 from civicspark.functions.times import at_clock_time, weekday
-from civicspark.operators.relational import columns_through, keep_greatest
+from civicspark.operators.relational import columns_through, count_by, keep_greatest
 
 # Borough values of a police report that name no place.
 PLACEHOLDER_BOROUGHS = ("", "(NULL)", "NULL", "N/A", "UNKNOWN")
@@ -63,11 +66,8 @@ def incident_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
     rows are the same and cost less.
     """
     columns = columns or schemas.INCIDENT_FACT.names
-    usable = raw.where(
-        F.col("cmplnt_fr_dt").isNotNull()
-        & within_city(F.col("latitude"), F.col("longitude"))
-        & ~upper_stripped("boro_nm").isin(*PLACEHOLDER_BOROUGHS)
-    ).withColumn("complaint_start_ts", at_clock_time(F.col("cmplnt_fr_dt"), F.col("cmplnt_fr_tm")))
+    began = at_clock_time(F.col("cmplnt_fr_dt"), F.col("cmplnt_fr_tm"))
+    usable = raw.where(reduce(and_, _conditions().values())).withColumn("complaint_start_ts", began)
 
     needed = [_MADE_FROM[name] for name in columns if name in _MADE_FROM]
     order = ["rpt_dt", "complaint_start_ts", *columns_through(schemas.RAW_INCIDENTS.names, needed)]
@@ -88,6 +88,30 @@ def incident_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return latest.withColumns(cleaned).select(*columns)
 
 
+def reconciliation(raw: DataFrame) -> DataFrame:
+    """Per source, what becomes of its raw reports, so that the fact's size can be accounted for.
+
+    A report is left out for the first condition that it fails, ``superseded`` by another copy of
+    its complaint, or ``kept``. These counts add up to ``raw_rows``.
+    """
+    conditions = _conditions()
+    reason = first_match((~holds.eqNullSafe(True), name) for name, holds in conditions.items())
+    reports = raw.select("source_dataset", reason.alias("reason")).groupBy("source_dataset")
+    counts = reports.agg(
+        F.count("*").alias("raw_rows"),
+        *[F.count_if(F.col("reason") == name).alias(name) for name in conditions],
+        F.count_if(F.col("reason").isNull()).alias("usable"),
+    )
+    kept = count_by(incident_fact(raw, ["source_dataset"]), ["source_dataset"], "kept")
+    return counts.join(kept, "source_dataset", "left").select(
+        "source_dataset",
+        "raw_rows",
+        *conditions,
+        (F.col("usable") - F.zeroifnull("kept")).alias("superseded"),
+        F.zeroifnull("kept").alias("kept"),
+    )
+
+
 def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The complaints whose row differs, with both rows as structs; a side without one is null."""
     names = schemas.INCIDENT_FACT.names
@@ -112,3 +136,12 @@ def change_log(differences: DataFrame) -> DataFrame:
         old.law_category.alias("old_law_category"),
         new.law_category.alias("new_law_category"),
     )
+
+
+def _conditions() -> dict[str, Column]:
+    """What a report needs to be usable, each under the name for those that lack it."""
+    return {
+        "no_start": F.col("cmplnt_fr_dt").isNotNull(),
+        "off_map": within_city(F.col("latitude"), F.col("longitude")),
+        "no_borough": ~upper_stripped("boro_nm").isin(*PLACEHOLDER_BOROUGHS),
+    }

@@ -94,11 +94,16 @@ def profile(
     )
 
 
+def checked_profile(name: str, table: DataFrame) -> DataFrame:
+    """The ``profile`` of a built table, with all the checks that apply to its name."""
+    day = next((column for column in DAY_COLUMNS if column in table.columns), None)
+    return profile(name, table, REQUIRED_COLUMNS.get(name, ()), UNIQUE_KEYS.get(name), day)
+
+
 def not_null_results(profiles: DataFrame) -> DataFrame:
     """One row per required column of the profiled tables, and whether it passed."""
-    return profiles.select(
-        "table_name", "row_count", F.explode_outer("null_rows").alias("column_name", "nulls")
-    ).where(F.col("column_name").isNotNull()).select(
+    per_column = F.explode("null_rows").alias("column_name", "nulls")
+    return profiles.select("table_name", "row_count", per_column).select(
         "table_name",
         "column_name",
         F.col("row_count").alias("checked_rows"),

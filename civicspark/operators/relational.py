@@ -122,6 +122,12 @@ def last_days(frame: DataFrame, day: str, length: int, not_after: date = date.ma
     return frame.where((F.col(day) > eve) & (F.col(day) <= not_after))
 
 
+def in_borough(frame: DataFrame, borough: str | None) -> DataFrame:
+    """The rows of a borough, named in any case and with any padding; all rows without a name."""
+    name = (borough or "").strip().upper()
+    return frame.where(F.col("borough") == name) if name else frame
+
+
 def require_between(name: str, value: int, low: int, high: int) -> None:
     """Refuse a report parameter outside its range."""
     if not low <= value <= high:

@@ -55,6 +55,29 @@ _MADE_FROM = {
 }
 
 
+def staged_requests(raw: DataFrame) -> DataFrame:
+    """The raw rows, uncleaned, with only the columns that say what was asked for, when and where.
+
+    The source has no building number, so ``bin`` is null here and in the fact.
+    """
+    return raw.select(
+        "unique_key",
+        "created_date",
+        "closed_date",
+        "agency",
+        "agency_name",
+        "complaint_type",
+        "descriptor",
+        "incident_zip",
+        "incident_address",
+        "borough",
+        "bbl",
+        F.lit(None).cast("string").alias("bin"),
+        "latitude",
+        "longitude",
+    )
+
+
 def request_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One cleaned row per request: the copy created last, and among those the greatest row.
 
@@ -101,11 +124,12 @@ def street_signals(
         (contains_any(kind, rule.fragments) | kind.isin(*rule.names), rule.category)
         for rule in rules
     )
+    weights = {rule.category: rule.weight for rule in rules}
     return (
         _latest_copies(raw.where(_is_signal(rules)), columns)
         .withColumns(cleaned)
         .withColumn("signal_category", category)
-        .withColumn("signal_weight", lookup("signal_category", {r.category: r.weight for r in rules}))
+        .withColumn("signal_weight", lookup("signal_category", weights))
         .withColumn("is_open", ~F.col("status").isin(*FINISHED_STATUSES))
         .select(*columns)
     )

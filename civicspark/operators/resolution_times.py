@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicspark.functions.times import weekday
@@ -56,18 +56,18 @@ def resolution_quantiles(requests: DataFrame) -> DataFrame:
             "request_count": F.sum("requests").over(group),
         }
     )
-    quantiles = [
-        F.min(
-            F.when(100 * F.col("so_far") >= percent * F.col("request_count"), F.col("resolution_hours"))
-        ).alias(f"p{percent}_hours")
-        for percent in PERCENTILES
-    ]
-    return histogram.groupBy(*keys, "request_count").agg(*quantiles)
+
+    def quantile(percent: int) -> Column:
+        is_reached = 100 * F.col("so_far") >= percent * F.col("request_count")
+        return F.min(F.when(is_reached, F.col("resolution_hours"))).alias(f"p{percent}_hours")
+
+    return histogram.groupBy(*keys, "request_count").agg(*map(quantile, PERCENTILES))
 
 
 def copied_estimates(features: DataFrame) -> DataFrame:
     """The estimates to serve without a model: each request's own hours stand in as predicted."""
-    return as_estimates(features.withColumn("predicted_resolution_hours", F.col("resolution_hours")))
+    copied = features.withColumn("predicted_resolution_hours", F.col("resolution_hours"))
+    return as_estimates(copied)
 
 
 def as_estimates(predicted: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def as_estimates(predicted: DataFrame) -> DataFrame:
 
 
 def fastest_groups(estimates: DataFrame, limit: int | None = 25) -> DataFrame:
-    """Pairs of borough and type, ranked from the least mean estimate; all of them without a limit."""
+    """Pairs of borough and type, ranked from the least mean estimate; all without a limit."""
     means = (
         estimates.where(F.col("unique_key").isNotNull())
         .groupBy("borough", "complaint_type")

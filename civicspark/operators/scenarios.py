@@ -166,12 +166,13 @@ def explain(scored: DataFrame) -> DataFrame:
         F.struct(-F.abs(value), F.lit(position), F.lit(name).alias("factor"))
         for position, (name, value) in enumerate(points.items())
     ]
+    factors = F.sort_array(F.array(*by_size)).factor
     has_score = F.col("score").isNotNull()
     kinds = ((F.col(field).isin(*options), kind) for kind, field, options in HEADLINE_RULES)
     explained = scored.withColumns(
         {
             "receipt": F.when(has_score, F.concat_ws(",", *points.values())),
-            "top_factors": F.when(has_score, F.array_join(F.sort_array(F.array(*by_size)).factor, ",")),
+            "top_factors": F.when(has_score, F.array_join(factors, ",")),
             "headline_kind": first_match(kinds, "default"),
         }
     )

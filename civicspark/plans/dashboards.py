@@ -16,6 +16,7 @@ from civicspark.days import DayRange
 from civicspark.operators import incident_map, incident_reports, request_reports
 from civicspark.operators.demographics import borough_demographics
 from civicspark.operators.quality import data_range
+from civicspark.operators.relational import in_borough
 from civicspark.session import materialize
 from civicspark.warehouse import MissingTableError, Warehouse, tables
 
@@ -38,13 +39,13 @@ class IncidentPeriod:
     latest_day: date
 
     @classmethod
-    def latest(cls, dated: DataFrame, today: date) -> IncidentPeriod:
-        """The 90 days that end on the last ``complaint_date``, or today if that is earlier.
+    def of(cls, latest_day: date | None, today: date, window: DayRange | None) -> IncidentPeriod:
+        """The given window, or else the 90 days up to the latest with data but not past today.
 
         Police data lags by weeks, so a window that always ended today would often be empty.
         """
-        latest_day = dated.select(F.max("complaint_date")).first()[0] or today
-        return cls(DayRange.ending(min(latest_day, today), WINDOW_DAYS), latest_day)
+        latest_day = latest_day or today
+        return cls(window or DayRange.ending(min(latest_day, today), WINDOW_DAYS), latest_day)
 
     def in_window(self, dated: DataFrame) -> DataFrame:
         """The rows of the window."""
@@ -55,6 +56,14 @@ class IncidentPeriod:
         return dated.where(F.col("complaint_date") == self.latest_day)
 
 
+def published_incidents(
+    warehouse: Warehouse, today: date, window: DayRange | None = None
+) -> tuple[IncidentPeriod, DataFrame]:
+    """The dashboard's period, and the published incidents of its window and of its latest day."""
+    period = IncidentPeriod.of(warehouse.latest_day(tables.INCIDENT_FACT), today, window)
+    return period, warehouse.scan(tables.INCIDENT_FACT, [*period.window, period.latest_day])
+
+
 def incident_dashboard(
     warehouse: Warehouse,
     today: date,
@@ -67,18 +76,14 @@ def incident_dashboard(
 
     Only the window's day folders are read, and all panels but the map share one pass over them.
     """
-    incidents = warehouse.read(tables.INCIDENT_FACT)
     demographics = borough_demographics(warehouse.read(tables.NEIGHBORHOODS))
-    period = IncidentPeriod.latest(incidents, today)
-    if window:
-        period = IncidentPeriod(window, period.latest_day)
-    if borough and borough.strip():
-        incidents = incidents.where(F.col("borough") == borough.strip().upper())
-
-    shown = period.window.covers("complaint_date") | (F.col("complaint_date") == period.latest_day)
-    all_counts = materialize(incident_reports.daily_counts(incidents.where(shown)))
+    period, incidents = published_incidents(warehouse, today, window)
+    incidents = in_borough(incidents, borough)
+
+    all_counts = materialize(incident_reports.daily_counts(incidents))
     counts, latest = period.in_window(all_counts), period.on_latest_day(all_counts)
-    points = incident_map.mappable(period.on_latest_day(incidents.select(*incident_map.POINT_COLUMNS)))
+    newest = period.on_latest_day(incidents).select(*incident_map.POINT_COLUMNS)
+    points = incident_map.mappable(newest)
     return {
         "overview": incident_reports.overview(counts),
         "headline_metrics": incident_reports.headline_metrics(counts, latest, demographics),

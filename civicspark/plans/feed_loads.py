@@ -9,7 +9,7 @@ another would end in the same table, but this way each day is written once.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,12 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark import city
-from civicspark.days import DayRange
+from civicspark.days import DayRange, day_frame
 from civicspark.functions.numbers import total
 from civicspark.operators.relational import count_by, keep_greatest, stack
-from civicspark.session import materialize, run_together
+from civicspark.session import materialize
 from civicspark.sources.alert_feeds import decode_alert_feeds
-from civicspark.sources.inputs import read_table
 from civicspark.sources.json_pages import decode_incident_pages, decode_request_pages
 from civicspark.sources.outcomes import FAULTS, OUTCOME, RECORD
 from civicspark.warehouse import Table, Warehouse, tables
@@ -37,7 +36,8 @@ class Feed:
 
     ``extract`` lists the columns that identify an extract, in the order in which extracts apply.
     ``folders`` are the landing folders, as SQL over a record. ``claimed_days`` is SQL over those
-    columns, the extract's ``row_count`` and its map of ``rows_per_day``.
+    columns, the extract's ``row_count`` and its map of ``rows_per_day``. The days that a load
+    replaces are first added to ``replaced_days``, if a later job needs to know them.
     """
 
     name: str
@@ -47,6 +47,7 @@ class Feed:
     extract: tuple[str, ...]
     folders: Mapping[str, str]
     claimed_days: str
+    replaced_days: Table | None = None
 
 
 # A day without requests is likelier a gap at the source than a quiet day, so it isn't claimed.
@@ -69,6 +70,7 @@ INCIDENTS = Feed(
     extract=("fetched_at", "source_dataset", "window_start", "window_end"),
     folders={"source": "source_dataset", "start_date": "window_start", "end_date": "window_end"},
     claimed_days="IF(row_count > 0, sequence(window_start, date_sub(window_end, 1)), NULL)",
+    replaced_days=tables.UNMERGED_DAYS,
 )
 
 # A poll without alerts is news too: it leaves its day empty.
@@ -97,22 +99,15 @@ class LoadReport:
         return self.extracts.where("is_refused")
 
 
-def import_raw_tables(warehouse: Warehouse, folder: str, raw: Iterable[Table] = tables.RAW) -> None:
-    """Start the warehouse's raw tables from exports of the same names in a data folder."""
-
-    def importer(table: Table) -> Callable[[], DataFrame]:
-        return lambda: warehouse.replace(table, read_table(warehouse.spark, folder, table.name))
-
-    run_together(warehouse.spark, *map(importer, raw))
-
-
 def land_feed(warehouse: Warehouse, feed: Feed, documents: DataFrame, run: str = "all") -> Landing:
     """Decode a feed's documents and land them, replacing only the landing of the same ``run``."""
     folders = {name: F.expr(value) for name, value in feed.folders.items()}
     return land(warehouse, f"{feed.name}/{run}", feed.decode(documents), folders)
 
 
-def load_requests(warehouse: Warehouse, pages: DataFrame, days: DayRange | None = None) -> LoadReport:
+def load_requests(
+    warehouse: Warehouse, pages: DataFrame, days: DayRange | None = None
+) -> LoadReport:
     """Replace each day for which the pages bring requests, or only those among ``days``.
 
     Late rows and corrections thus arrive once, and withdrawn requests vanish.
@@ -155,28 +150,44 @@ def backfill_requests(warehouse: Warehouse, pages: DataFrame, days: DayRange) ->
     warehouse.create(table)
     before = materialize(stored_rows("rows_before"))
     report = load_requests(warehouse, pages, days)
-    calendar = warehouse.spark.tvf.explode(F.sequence(F.lit(days.first), F.lit(days.last)))
     loaded = _winners(REQUESTS, report.extracts, days).withColumnRenamed(table.day, "day")
     return (
-        stack([calendar.toDF("day"), before, loaded, stored_rows("rows_after")])
+        stack([day_frame(warehouse.spark, days), before, loaded, stored_rows("rows_after")])
         .groupBy("day")
         .agg(*[total(name).alias(name) for name in ("rows_before", "rows_loaded", "rows_after")])
         .withColumn("total_rows_loaded", F.lit(sum(report.rows_per_day.values())).cast("long"))
     )
 
 
+def review_extracts(feed: Feed, entries: DataFrame) -> DataFrame:
+    """The verdict on each extract: its rows, in all and per day, and its faulty documents."""
+    daily = entries.groupBy(*feed.extract, F.to_date(feed.table.day_of).alias("day")).agg(
+        F.count_if(F.col(OUTCOME) == RECORD).alias("rows"),
+        F.count_if(F.col(OUTCOME).isin(*FAULTS)).alias("faults"),
+    )
+    days_with_rows = F.collect_list(F.when(F.col("rows") > 0, F.struct("day", "rows")))
+    return daily.groupBy(*feed.extract).agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("faults").alias("faulty_documents"),
+        (F.sum("faults") > 0).alias("is_refused"),
+        F.map_from_entries(F.sort_array(days_with_rows)).alias("rows_per_day"),
+    )
+
+
 def _load(
     warehouse: Warehouse, feed: Feed, documents: DataFrame, days: DayRange | None, run: str
 ) -> LoadReport:
     table = feed.table
     landing = land_feed(warehouse, feed, documents, run)
-    extracts = warehouse.replace(feed.audit, _review_extracts(feed, landing.entries))
+    extracts = warehouse.publish(feed.audit, review_extracts(feed, landing.entries))
     if landing.fault_count:
         log.warning("refused some extracts of %s; see %s", feed.name, warehouse.path(feed.audit))
 
     # One short row per calendar day, however many extracts or records there are.
-    winners = _winners(feed, extracts, days)
+    winners = materialize(_winners(feed, extracts, days))
     rows_per_day = dict(winners.select(table.day, "rows_loaded").collect())
+    if feed.replaced_days:
+        warehouse.append(feed.replaced_days, day_frame(warehouse.spark, rows_per_day))
     rows = landing.records.withColumn(table.day, F.to_date(table.day_of)).join(
         F.broadcast(winners), [table.day, *feed.extract], "left_semi"
     )
@@ -185,24 +196,11 @@ def _load(
     return LoadReport(landing, extracts, rows_per_day)
 
 
-def _review_extracts(feed: Feed, entries: DataFrame) -> DataFrame:
-    daily = entries.groupBy(*feed.extract, F.to_date(feed.table.day_of).alias("day")).agg(
-        F.count_if(F.col(OUTCOME) == RECORD).alias("rows"),
-        F.count_if(F.col(OUTCOME).isin(*FAULTS)).alias("faults"),
-    )
-    days_with_rows = F.collect_list(F.when(F.col("rows") > 0, F.struct("day", "rows")))
-    return daily.groupBy(*feed.extract).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum("faults").alias("faulty_documents"),
-        (F.sum("faults") > 0).alias("is_refused"),
-        F.map_from_entries(F.sort_array(days_with_rows)).alias("rows_per_day"),
-    )
-
-
 def _winners(feed: Feed, extracts: DataFrame, days: DayRange | None) -> DataFrame:
     """For each claimed day, the last sound extract to claim it and its ``rows_loaded``."""
     day = feed.table.day
-    claims = extracts.where(~F.col("is_refused")).withColumn(day, F.explode(F.expr(feed.claimed_days)))
+    sound = extracts.where(~F.col("is_refused"))
+    claims = sound.withColumn(day, F.explode(F.expr(feed.claimed_days)))
     if days:
         claims = claims.where(days.covers(day))
     rows_loaded = F.zeroifnull(F.try_element_at("rows_per_day", day)).alias("rows_loaded")

@@ -3,41 +3,47 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicspark.days import distinct_days
 from civicspark.operators.incidents import change_log, fact_differences, incident_fact
-from civicspark.session import materialize
+from civicspark.operators.lookups import KeySet
+from civicspark.session import materialize, run_together
 from civicspark.warehouse import Warehouse, tables
-from civicspark.warehouse.upsert import KeySet, finish_upsert, stored_rows, upsert
+from civicspark.warehouse.upsert import finish_upsert, stored_rows, upsert
 
 log = logging.getLogger(__name__)
 
 
-def merge_incident_fact(warehouse: Warehouse, reloaded: Collection[date]) -> DataFrame:
-    """Make the fact equal a full rebuild, given the raw days ``reloaded`` since it last did.
+def merge_incident_fact(warehouse: Warehouse) -> DataFrame:
+    """Make the fact equal a full rebuild, and return the inserts, updates and deletes.
 
-    Only two kinds of complaint can change: those with a copy on a reloaded day, and those whose
-    fact row came from one. They are cleaned again from all their copies, since an older copy on
-    any other day may now win. Returns the inserts, updates and deletes.
+    Police loads note the raw days that they replace. Only two kinds of complaint can have changed:
+    those with a copy on such a day, and those whose fact row came from one. They are cleaned again
+    from all their copies, since an older copy on any other day may now win.
     """
     raw, fact = tables.RAW_INCIDENTS, tables.INCIDENT_FACT
     finish_upsert(warehouse, fact)
+    warehouse.create(tables.UNMERGED_DAYS)
+    reloaded = distinct_days(warehouse.read(tables.UNMERGED_DAYS), "day")
     ids = warehouse.scan(fact, reloaded).select("complaint_id")
     ids = ids.union(warehouse.scan(raw, reloaded).select("cmplnt_num"))
     affected = KeySet(materialize(ids.distinct()), "complaint_id")
 
-    old = stored_rows(warehouse, fact, "complaint_id", affected)
-    new = incident_fact(stored_rows(warehouse, raw, "cmplnt_num", affected))
-    differences = materialize(fact_differences(old, new))
-    changes = warehouse.replace(tables.INCIDENT_CHANGES, change_log(differences))
+    old, copies = run_together(
+        warehouse.spark,
+        lambda: stored_rows(warehouse, fact, "complaint_id", affected),
+        lambda: stored_rows(warehouse, raw, "cmplnt_num", affected),
+    )
+    differences = materialize(fact_differences(old, incident_fact(copies)))
+    changes = warehouse.publish(tables.INCIDENT_CHANGES, change_log(differences))
 
     outgoing, incoming = (
         differences.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new")
     )
     rewritten = upsert(warehouse, fact, "complaint_id", outgoing, incoming)
+    warehouse.clear(tables.UNMERGED_DAYS)
     log.info("%s: rewrote %d days", fact.name, rewritten)
     return changes

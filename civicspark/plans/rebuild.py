@@ -19,6 +19,7 @@ from civicspark.operators.relational import constant_frame, last_days
 from civicspark.operators.requests import request_fact, street_signals
 from civicspark.operators.resolution_times import resolution_features
 from civicspark.operators.risk_features import risk_features
+from civicspark.session import run_together
 from civicspark.warehouse import Table, Warehouse
 from civicspark.warehouse import tables as t
 
@@ -92,25 +93,29 @@ def rebuild(
     """Build and check all tables, or ``only`` the named ones and any missing table they need.
 
     Raw tables come from the warehouse unless given in ``raw``. Every table starts as soon as
-    those it reads are written. A failed check is recorded in the audit tables, and holds back the
-    tables downstream only with ``skip_after_failed_check``.
+    those it reads are written, and is then also a view of its name. A failed check is recorded in
+    the audit tables, and holds back the tables downstream only with ``skip_after_failed_check``.
     """
     spark = warehouse.spark
     chosen = _choose(warehouse, steps(now), only)
     written: dict[str, Future[_Built | None]] = {}
 
+    def existing(table: Table) -> DataFrame:
+        return raw[table.name] if raw and table.name in raw else warehouse.read(table)
+
     def run(step: Step) -> _Built | None:
         inputs = []
         for table in step.reads:
             if table.name not in written:
-                inputs.append(raw[table.name] if table.name in (raw or {}) else warehouse.read(table))
+                inputs.append(existing(table))
                 continue
             source = written[table.name].result()
             if source is None or (skip_after_failed_check and not source.passed):
                 return None
             inputs.append(source.rows)
-        rows = warehouse.replace(step.table, step.build(*inputs))
-        return _Built(rows, _profile(step.table, rows).first())
+        rows = warehouse.publish(step.table, step.build(*inputs))
+        rows.createOrReplaceTempView(step.table.name)
+        return _Built(rows, quality.checked_profile(step.table.name, rows).first())
 
     with ThreadPoolExecutor(max_workers=max(len(chosen), 1)) as pool:
         for step in chosen:
@@ -119,10 +124,14 @@ def rebuild(
     built = {name: result for name, result in results.items() if result}
 
     profiles = constant_frame(spark, [b.profile.asDict() for b in built.values()], quality.PROFILE)
-    warehouse.replace(t.NOT_NULL_CHECKS, quality.not_null_results(profiles))
-    warehouse.replace(t.UNIQUE_CHECKS, quality.unique_results(profiles))
+    recorded, _, _ = run_together(
+        spark,
+        lambda: warehouse.publish(t.TABLE_PROFILES, profiles),
+        lambda: warehouse.replace(t.NOT_NULL_CHECKS, quality.not_null_results(profiles)),
+        lambda: warehouse.replace(t.UNIQUE_CHECKS, quality.unique_results(profiles)),
+    )
     report = RebuildReport(
-        warehouse.replace(t.TABLE_PROFILES, profiles),
+        recorded,
         failed=tuple(name for name, result in built.items() if not result.passed),
         skipped=tuple(name for name in results if name not in built),
     )
@@ -136,7 +145,9 @@ def with_build_time(index: DataFrame) -> DataFrame:
     return index.withColumn("built_at", F.current_timestamp())
 
 
-def _choose(warehouse: Warehouse, all_steps: list[Step], only: Collection[str] | None) -> list[Step]:
+def _choose(
+    warehouse: Warehouse, all_steps: list[Step], only: Collection[str] | None
+) -> list[Step]:
     if only is None:
         return all_steps
     wanted = set(only)
@@ -148,13 +159,6 @@ def _choose(warehouse: Warehouse, all_steps: list[Step], only: Collection[str] |
     return [step for step in all_steps if step.table.name in wanted]
 
 
-def _profile(table: Table, rows: DataFrame) -> DataFrame:
-    name = table.name
-    day = next((column for column in quality.DAY_COLUMNS if column in rows.columns), None)
-    required = quality.REQUIRED_COLUMNS.get(name, ())
-    return quality.profile(name, rows, required, quality.UNIQUE_KEYS.get(name), day)
-
-
 def _area_index(signals: DataFrame, incidents: DataFrame, alerts: DataFrame) -> DataFrame:
     index = area_index.area_index(
         last_days(signals, "signal_date", area_components.SIGNAL_DAYS),

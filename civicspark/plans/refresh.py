@@ -80,11 +80,11 @@ def daily_refresh(
         risk.train(warehouse, warehouse.read(tables.RISK_FEATURES), trees)
 
     if "scoring" not in skip:
-        model = risk.load_model(warehouse)
+        model, latest = risk.load_model(warehouse), warehouse.scan_latest(tables.RISK_FEATURES, 1)
         run_together(
             spark,
             lambda: risk.publish_importance(warehouse, model),
-            lambda: risk.publish_predictions(warehouse, model, warehouse.read(tables.RISK_FEATURES)),
+            lambda: risk.publish_predictions(warehouse, model, latest),
         )
 
 

@@ -35,7 +35,7 @@ def train(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     if model:
         model.save(model_path(warehouse))
     errors = resolution.evaluate(model, fitted, held_out)
-    return warehouse.replace(tables.RESOLUTION_TRAINING, errors if model else errors.limit(0))
+    return warehouse.publish(tables.RESOLUTION_TRAINING, errors if model else errors.limit(0))
 
 
 def load_model(warehouse: Warehouse) -> ResolutionModel | None:
@@ -48,7 +48,7 @@ def load_model(warehouse: Warehouse) -> ResolutionModel | None:
 def score(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     """Write the saved model's estimate for every request, next to its actual hours."""
     estimates = as_estimates(resolution.predict(load_model(warehouse), features))
-    return warehouse.replace(tables.RESOLUTION_SCORES, estimates)
+    return warehouse.publish(tables.RESOLUTION_SCORES, estimates)
 
 
 def publish_copied_estimates(features: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def train(warehouse: Warehouse, features: DataFrame, trees: int = risk.TREES) ->
         F.lit(len(depths)).cast("long").alias("tree_count"),
         F.lit(max(depths, default=0)).cast("long").alias("deepest_tree"),
     )
-    return warehouse.replace(tables.RISK_TRAINING, summary.where(F.col("fitted_rows") > 0))
+    return warehouse.publish(tables.RISK_TRAINING, summary.where(F.col("fitted_rows") > 0))
 
 
 def load_model(warehouse: Warehouse) -> PipelineModel | None:
@@ -61,7 +61,7 @@ def load_model(warehouse: Warehouse) -> PipelineModel | None:
 def publish_importance(warehouse: Warehouse, model: PipelineModel | None) -> DataFrame:
     """Write how much each input drives the saved model."""
     importance = risk.feature_importance(warehouse.spark, model, model_path(warehouse))
-    return warehouse.replace(tables.RISK_IMPORTANCE, importance)
+    return warehouse.publish(tables.RISK_IMPORTANCE, importance)
 
 
 def publish_predictions(
@@ -72,7 +72,7 @@ def publish_predictions(
     predictions = materialize(risk.predict(model, latest))
     if not predictions.where(F.isnull(risk.PREDICTION) | F.isnan(risk.PREDICTION)).isEmpty():
         raise RuntimeError("the risk model left hours without a prediction; nothing was published")
-    return warehouse.replace(tables.RISK_PREDICTIONS, predictions)
+    return warehouse.publish(tables.RISK_PREDICTIONS, predictions)
 
 
 def score_scenarios(
@@ -87,12 +87,14 @@ def score_scenarios(
     latest = last_days(features, "feature_date", 1)
     no_prediction = latest.withColumn(risk.PREDICTION, F.lit(None).cast("double"))
     predictions = risk.predict(model, latest) if model else no_prediction
-    areas = scoring.with_recent_offenses(scoring.area_context(predictions, risk.PREDICTION), incidents)
+    areas = scoring.area_context(predictions, risk.PREDICTION)
+    eve = features.select(F.date_sub(F.max("feature_date"), scoring.RECENT_OFFENSE_DAYS)).scalar()
+    areas = scoring.with_recent_offenses(areas, incidents.where(F.col("complaint_date") > eve))
     explained = scoring.explain(scoring.score(scenarios, areas))
 
     scores, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.replace(tables.SCENARIO_SCORES, explained),
+        lambda: warehouse.publish(tables.SCENARIO_SCORES, explained),
         lambda: warehouse.replace(tables.SCENARIO_TOP_FEATURES, importance.where("is_top")),
     )
     if unscored := scores.where(F.col("score").isNull()).count():

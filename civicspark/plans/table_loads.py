@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.relational import conform
 from civicspark.sources.census import decode_census_responses
-from civicspark.sources.csv_files import csv_records, header_names, infer_schema
+from civicspark.sources.csv_files import csv_records, infer_schema, read_headers
 from civicspark.sources.json_pages import decode_crosswalk_pages
 from civicspark.sources.outcomes import FAULTS, OUTCOME, RECORD
 from civicspark.warehouse import Table, Warehouse, tables
@@ -45,13 +45,13 @@ def convert_buildings(warehouse: Warehouse, files: DataFrame) -> int:
 
     If no file has so much as a header, there is nothing to write and the table stays as it was.
     """
-    names = header_names(files)
-    if not names:
+    headers = read_headers(files)
+    if not headers.names:
         log.warning("found no building attributes to convert")
         return 0
-    records = csv_records(files, names)
-    row_count = warehouse.replace(tables.BUILDINGS, conform(records, infer_schema(records))).count()
-    log.info("buildings: %d rows in %d columns", row_count, len(names))
+    records = csv_records(files, headers.names, headers.width)
+    row_count = warehouse.publish(tables.BUILDINGS, conform(records, infer_schema(records))).count()
+    log.info("buildings: %d rows in %d columns", row_count, len(headers.names))
     return row_count
 
 
@@ -64,7 +64,7 @@ def _load_newest(
         faults.alias("faulty_documents"),
         (faults > 0).alias("is_refused"),
     )
-    vintages = warehouse.replace(audit, verdicts)
+    vintages = warehouse.publish(audit, verdicts)
     is_accepted = ~F.col("is_refused")
     newest, refused = vintages.select(
         F.max(F.when(is_accepted, F.struct("vintage", "row_count"))), F.count_if("is_refused")

@@ -1,5 +1,6 @@
-"""Ready-made queries: each takes a session and a data folder, and returns a DataFrame.
+"""Ready-made queries: each takes a session and a folder, and returns a DataFrame.
 
-A query starts from the folder's input tables and never changes them. One that has to write does so
-in a scratch warehouse of its own. For tables that last, use ``civicspark.plans``.
+The folder holds either the input tables, as ``<name>.parquet``, or a warehouse, and a query never
+changes it. One that has to write does so in a scratch warehouse of its own. For tables that last,
+use ``civicspark.plans`` or the command line.
 """

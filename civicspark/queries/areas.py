@@ -13,19 +13,19 @@ from civicspark.warehouse import Warehouse, tables
 
 def signal_category_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each borough's street-signal categories, scored over the latest 28 days."""
-    stats = parts.signal_category_stats(Dataset(spark, folder).recent_signals())
+    stats = parts.signal_category_stats(Dataset(spark, folder).index_signals())
     return stats.drop("latest_signal_day")
 
 
 def signal_borough_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each borough's street score and ranked categories."""
-    stats = parts.signal_category_stats(Dataset(spark, folder).recent_signals())
+    stats = parts.signal_category_stats(Dataset(spark, folder).index_signals())
     return parts.signal_borough_rollup(stats).drop("latest_signal_day", "categories")
 
 
 def incident_pressure_90d(spark: SparkSession, folder: str) -> DataFrame:
     """Each borough's incident volume and late-night scores over the latest 90 days."""
-    return parts.incident_pressure(Dataset(spark, folder).incidents(*parts.INCIDENT_COLUMNS))
+    return parts.incident_pressure(Dataset(spark, folder).index_incidents())
 
 
 def transit_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,16 +36,22 @@ def transit_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def area_index(spark: SparkSession, folder: str) -> DataFrame:
     """One score from 38 to 96 per borough, with all that goes into it, as published."""
     scores = with_build_time(Dataset(spark, folder).area_index())
-    return Warehouse.scratch(spark).replace(tables.AREA_INDEX, scores).select(*index.INDEX_COLUMNS)
+    return Warehouse.scratch(spark).publish(tables.AREA_INDEX, scores).select(*index.INDEX_COLUMNS)
 
 
 def area_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each borough's band, featured signal and choice of texts, as published."""
     labeled = index.area_labels(with_build_time(Dataset(spark, folder).area_index()))
-    published = Warehouse.scratch(spark).replace(tables.AREA_LABELS, labeled)
+    published = Warehouse.scratch(spark).publish(tables.AREA_LABELS, labeled)
     return published.select("borough", "area_score", *index.LABEL_COLUMNS)
 
 
+def area_bulletin(spark: SparkSession, folder: str) -> DataFrame:
+    """All that a borough's page shows: its index, labels, display texts and top transit alert."""
+    labeled = index.area_labels(Dataset(spark, folder).area_index())
+    return labeled.drop("ranked_categories", "built_at")
+
+
 def area_rankings(
     spark: SparkSession, folder: str, limit: int = 10, borough: str | None = None
 ) -> DataFrame:

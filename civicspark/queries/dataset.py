@@ -1,8 +1,8 @@
-"""The cleaned tables of a data folder, derived on the fly, and the moment that queries assume."""
+"""The tables that queries read, and the moment that they assume."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,83 +18,119 @@ from civicspark.operators import (
     risk_features,
 )
 from civicspark.sources.inputs import read_documents, read_table
+from civicspark.warehouse import Table, Warehouse, tables
 
-# Queries don't look at the clock, so that they can be repeated. This is their default "now", in UTC.
+# Queries don't look at the clock, so that they can be repeated. This is their default "now" (UTC).
 NOW = datetime(2025, 4, 4, 12)
 
 
-@dataclass(frozen=True)
 class Dataset:
-    """Lazy frames over the input tables in ``folder``, as of ``now``."""
+    """Lazy frames over a folder, which holds either input tables or a warehouse, as of ``now``.
 
-    spark: SparkSession
-    folder: str
-    now: datetime = NOW
+    A table that is published there is read. Any other is derived from the raw tables, with the same
+    rows. A report on a large history should meet published tables: it then reads a few columns
+    of a few days, where deriving has to deduplicate them all.
+    """
 
-    def table(self, name: str) -> DataFrame:
-        """An input table."""
-        return read_table(self.spark, self.folder, name)
+    def __init__(self, spark: SparkSession, folder: str, now: datetime = NOW) -> None:
+        self.spark, self.folder, self.now = spark, folder, now
+        self.warehouse = Warehouse(spark, folder)
+
+    def raw(self, table: Table) -> DataFrame:
+        """A raw table."""
+        return self.published(table) or read_table(self.spark, self.folder, table.name)
 
     def documents(self, name: str) -> DataFrame:
         """An input table of fetched documents."""
         return read_documents(self.spark, self.folder, name)
 
+    def published(
+        self, table: Table, columns: Sequence[str] = (), latest_days: int | None = None
+    ) -> DataFrame | None:
+        """A published table, or some of its columns or latest days; none if it isn't there."""
+        warehouse = self.warehouse
+        if not warehouse.has(table):
+            return None
+        rows = warehouse.scan_latest(table, latest_days) if latest_days else warehouse.read(table)
+        return rows.select(*columns) if columns else rows
+
     def requests(self, *columns: str) -> DataFrame:
         """The request fact, or the named columns of it."""
-        return requests.request_fact(self.table("raw_requests"), columns)
-
-    def incidents(self, *columns: str) -> DataFrame:
-        """The incident fact, or the named columns of it."""
-        return incidents.incident_fact(self.table("raw_incidents"), columns)
-
-    def signals(self, *columns: str) -> DataFrame:
-        """The street signals, or the named columns of them."""
-        return requests.street_signals(self.table("raw_requests"), self.now, columns)
-
-    def recent_signals(self) -> DataFrame:
-        """The street signals of the days that the area index looks at."""
-        raw = requests.last_signal_days(self.table("raw_requests"), area_components.SIGNAL_DAYS)
-        return requests.street_signals(raw, self.now, area_components.SIGNAL_COLUMNS)
+        published = self.published(tables.REQUEST_FACT, columns)
+        return published or requests.request_fact(self.raw(tables.RAW_REQUESTS), columns)
+
+    def incidents(self, *columns: str, latest_days: int | None = None) -> DataFrame:
+        """The incident fact, or the named columns of it; with ``latest_days``, at least those."""
+        published = self.published(tables.INCIDENT_FACT, columns, latest_days)
+        return published or incidents.incident_fact(self.raw(tables.RAW_INCIDENTS), columns)
+
+    def signals(self, *columns: str, latest_days: int | None = None) -> DataFrame:
+        """The street signals, or the named columns or ``latest_days`` of them."""
+        if published := self.published(tables.STREET_SIGNALS, columns, latest_days):
+            return published
+        raw = self.raw(tables.RAW_REQUESTS)
+        if latest_days:
+            raw = requests.last_signal_days(raw, latest_days)
+        return requests.street_signals(raw, self.now, columns)
 
     def alerts(self) -> DataFrame:
         """The clean alerts."""
-        return alerts.clean_alerts(self.table("raw_alerts"))
+        published = self.published(tables.CLEAN_ALERTS)
+        return published or alerts.clean_alerts(self.raw(tables.RAW_ALERTS))
 
     def latest_alerts(self) -> DataFrame:
         """The clean alerts of their latest day."""
-        return alerts.clean_alerts(alerts.last_alert_day(self.table("raw_alerts")))
+        published = self.published(tables.CLEAN_ALERTS, latest_days=1)
+        return published or alerts.clean_alerts(alerts.last_alert_day(self.raw(tables.RAW_ALERTS)))
 
     def census(self) -> DataFrame:
         """The clean census tracts."""
-        return demographics.clean_census(self.table("raw_census"))
+        published = self.published(tables.CLEAN_CENSUS)
+        return published or demographics.clean_census(self.raw(tables.RAW_CENSUS))
 
     def crosswalk(self) -> DataFrame:
         """The clean crosswalk."""
-        return demographics.clean_crosswalk(self.table("raw_crosswalk"))
+        published = self.published(tables.CLEAN_CROSSWALK)
+        return published or demographics.clean_crosswalk(self.raw(tables.RAW_CROSSWALK))
 
     def neighborhoods(self) -> DataFrame:
         """The demographics of each neighborhood."""
-        return demographics.neighborhood_demographics(self.census(), self.crosswalk())
+        published = self.published(tables.NEIGHBORHOODS)
+        return published or demographics.neighborhood_demographics(self.census(), self.crosswalk())
 
     def boroughs(self) -> DataFrame:
         """The demographics of each borough."""
         return demographics.borough_demographics(self.neighborhoods())
 
+    def index_signals(self) -> DataFrame:
+        """The street signals that the area index looks at."""
+        parts = area_components
+        return self.signals(*parts.SIGNAL_COLUMNS, latest_days=parts.SIGNAL_DAYS)
+
+    def index_incidents(self) -> DataFrame:
+        """The incidents that the area index looks at."""
+        parts = area_components
+        return self.incidents(*parts.INCIDENT_COLUMNS, latest_days=parts.INCIDENT_DAYS)
+
     def area_index(self) -> DataFrame:
         """The area index with its details."""
-        recent_incidents = self.incidents(*area_components.INCIDENT_COLUMNS)
-        return area_index.area_index(self.recent_signals(), recent_incidents, self.latest_alerts())
+        return self.published(tables.AREA_INDEX) or area_index.area_index(
+            self.index_signals(), self.index_incidents(), self.latest_alerts()
+        )
 
     def hourly_panel(self) -> DataFrame:
-        """The risk features that come from incidents alone."""
-        return risk_features.hourly_panel(self.incidents(*risk_features.INCIDENT_COLUMNS))
+        """At least those risk features that come from incidents alone."""
+        return self.published(tables.RISK_FEATURES) or risk_features.hourly_panel(
+            self.incidents(*risk_features.INCIDENT_COLUMNS)
+        )
 
     def risk_features(self) -> DataFrame:
         """The risk model's feature table."""
-        fact = self.incidents(*risk_features.INCIDENT_COLUMNS)
-        return risk_features.risk_features(fact, self.boroughs())
+        return self.published(tables.RISK_FEATURES) or risk_features.risk_features(
+            self.incidents(*risk_features.INCIDENT_COLUMNS), self.boroughs()
+        )
 
     def resolution_features(self) -> DataFrame:
-        """The resolution-time model's feature table."""
+        """The resolution-time model's feature table, whose holdout follows ``now``."""
         fact = self.requests(*resolution_times.REQUEST_COLUMNS)
         return resolution_times.resolution_features(fact, self.now.date())

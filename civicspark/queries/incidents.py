@@ -1,4 +1,8 @@
-"""The panels of the incident dashboard, over the latest 90 days with data."""
+"""The panels of the incident dashboard.
+
+Unless given a ``window`` they cover the latest 90 days with data, and unless given a ``borough``
+the whole city. ``plans.dashboards.incident_dashboard`` serves them all from one pass.
+"""
 
 from __future__ import annotations
 
@@ -6,72 +10,118 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicspark import city
+from civicspark.days import DayRange
 from civicspark.operators import incident_map, incident_reports
-from civicspark.operators.relational import last_days
-from civicspark.plans.dashboards import WINDOW_DAYS, IncidentPeriod
+from civicspark.operators.relational import in_borough, last_days
+from civicspark.plans.dashboards import WINDOW_DAYS, IncidentPeriod, published_incidents
 from civicspark.queries.dataset import NOW, Dataset
 from civicspark.session import materialize
+from civicspark.warehouse import tables
 
 
-def incident_overview(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def incident_overview(
+    spark: SparkSession,
+    folder: str,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
     """Counts by borough, law category, day and weekday-hour, citywide and for each borough."""
-    counts, _ = _counts(Dataset(spark, folder, now), "complaint_hour", "borough", "law_category")
+    dimensions = ["complaint_hour", "law_category"]
+    counts, _ = _counts(Dataset(spark, folder, now), dimensions, window, borough)
     return incident_reports.overview(counts)
 
 
-def daily_top_offenses(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def daily_top_offenses(
+    spark: SparkSession,
+    folder: str,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
     """Each day's total with its five most frequent offenses."""
-    counts, _ = _counts(Dataset(spark, folder, now), "offense_description")
+    counts, _ = _counts(Dataset(spark, folder, now), ["offense_description"], window, borough)
     return incident_reports.daily_top_offenses(counts)
 
 
-def top_offenses(spark: SparkSession, folder: str, top: int = 10, now: datetime = NOW) -> DataFrame:
+def top_offenses(
+    spark: SparkSession,
+    folder: str,
+    top: int = 10,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
     """The most frequent offenses of the window, and of the latest day alone."""
-    counts, latest = _counts(Dataset(spark, folder, now), "offense_label", "law_category")
+    dimensions = ["offense_label", "law_category"]
+    counts, latest = _counts(Dataset(spark, folder, now), dimensions, window, borough)
     return incident_reports.top_offenses(counts, latest, top)
 
 
-def incident_rate_per_100k(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def incident_rate_per_100k(
+    spark: SparkSession, folder: str, window: DayRange | None = None, now: datetime = NOW
+) -> DataFrame:
     """Incidents per 100,000 residents of each borough, beside its demographics."""
     data = Dataset(spark, folder, now)
-    counts, _ = _counts(data, "borough")
+    counts, _ = _counts(data, [], window)
     return incident_reports.rate_per_100k(counts, data.boroughs())
 
 
-def weekday_hour_heatmap(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def weekday_hour_heatmap(
+    spark: SparkSession,
+    folder: str,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
     """The density of incidents in all 168 hours of the week."""
-    counts, _ = _counts(Dataset(spark, folder, now), "complaint_hour")
+    counts, _ = _counts(Dataset(spark, folder, now), ["complaint_hour"], window, borough)
     return incident_reports.weekday_hour_heatmap(counts)
 
 
-def hourly_profile(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def hourly_profile(
+    spark: SparkSession, folder: str, window: DayRange | None = None, now: datetime = NOW
+) -> DataFrame:
     """Incidents per hour of day and law category."""
-    counts, _ = _counts(Dataset(spark, folder, now), "complaint_hour", "law_category")
+    counts, _ = _counts(Dataset(spark, folder, now), ["complaint_hour", "law_category"], window)
     return incident_reports.hourly_profile(counts)
 
 
-def filing_mix(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def filing_mix(
+    spark: SparkSession, folder: str, window: DayRange | None = None, now: datetime = NOW
+) -> DataFrame:
     """Shares of the incidents by borough, or by law category if no borough has any."""
-    counts, _ = _counts(Dataset(spark, folder, now), "borough", "law_category")
+    counts, _ = _counts(Dataset(spark, folder, now), ["law_category"], window)
     return incident_reports.filing_mix(counts)
 
 
-def headline_metrics(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+def headline_metrics(
+    spark: SparkSession, folder: str, window: DayRange | None = None, now: datetime = NOW
+) -> DataFrame:
     """The total, busiest borough, highest rate, peak hour and lead offense."""
     data = Dataset(spark, folder, now)
-    counts, latest = _counts(data, "complaint_hour", "borough", "law_category", "offense_label")
+    counts, latest = _counts(data, ["complaint_hour", "law_category", "offense_label"], window)
     return incident_reports.headline_metrics(counts, latest, data.boroughs())
 
 
 def stable_map_sample(
-    spark: SparkSession, folder: str, size: int = 1500, now: datetime = NOW
+    spark: SparkSession,
+    folder: str,
+    size: int = 1500,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
 ) -> DataFrame:
     """A repeatable sample of the window's incidents for the map."""
     incidents = Dataset(spark, folder).incidents(*incident_map.POINT_COLUMNS)
-    recent = last_days(incidents, "complaint_date", WINDOW_DAYS, not_after=now.date())
-    return incident_map.stable_sample(recent, size)
+    if window:
+        shown = incidents.where(window.covers("complaint_date"))
+    else:
+        shown = last_days(incidents, "complaint_date", WINDOW_DAYS, not_after=now.date())
+    return incident_map.stable_sample(in_borough(shown, borough), size)
 
 
 def latest_day_map_points(
@@ -81,7 +131,7 @@ def latest_day_map_points(
     focus: str | None = None,
 ) -> DataFrame:
     """The latest day's mappable incidents, each with its offense family and links."""
-    incidents = Dataset(spark, folder).incidents(*incident_map.POINT_COLUMNS)
+    incidents = Dataset(spark, folder).incidents(*incident_map.POINT_COLUMNS, latest_days=1)
     points = incident_map.mappable(last_days(incidents, "complaint_date", 1), law_categories, focus)
     return incident_map.with_links(points).drop("source_dataset", "premise_type", "street_view_url")
 
@@ -93,15 +143,41 @@ def offense_family_summary(spark: SparkSession, folder: str) -> DataFrame:
     return incident_map.family_summary(points)
 
 
-def _counts(data: Dataset, *dimensions: str) -> tuple[DataFrame, DataFrame]:
-    """The daily counts of the window and of the latest day.
+def latest_incident_window(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The days that the dashboard shows by default, and the incidents in them."""
+    counts = incident_reports.daily_counts(Dataset(spark, folder).incidents("complaint_date"), [])
+    return incident_reports.latest_window(counts, now.date(), WINDOW_DAYS)
+
 
-    The window is only known once the reports are cleaned. Counting all days first and cutting the
-    counts afterwards means that they are cleaned once.
-    """
-    columns = {"complaint_date", *dimensions}
-    if "offense_label" in columns:
-        columns = columns.union(incident_reports.LABEL_SOURCES) - {"offense_label"}
-    counts = materialize(incident_reports.daily_counts(data.incidents(*sorted(columns)), dimensions))
-    period = IncidentPeriod.latest(counts, data.now.date())
+def severity_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents of all time per borough and law category."""
+    counts = _all_time(Dataset(spark, folder), ["borough", "law_category"])
+    return incident_reports.severity_by_borough(counts)
+
+
+def all_time_top_offenses(spark: SparkSession, folder: str, top: int = 25) -> DataFrame:
+    """The most frequent offense descriptions of all time."""
+    counts = _all_time(Dataset(spark, folder), ["offense_description"])
+    return incident_reports.most_frequent_offenses(counts, top)
+
+
+def _counts(
+    data: Dataset, dimensions: Sequence[str], window: DayRange | None, borough: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The counts per day, borough and dimensions: those of the window, and of the latest day."""
+    today, dimensions = data.now.date(), ["borough", *dimensions]
+    if data.warehouse.has(tables.INCIDENT_FACT):
+        period, incidents = published_incidents(data.warehouse, today, window)
+        counts = materialize(incident_reports.daily_counts(incidents, dimensions))
+    else:
+        # The latest day is only known once the reports are cleaned. Counting all days and cutting
+        # the counts afterwards means that they are cleaned once.
+        counts = materialize(_all_time(data, dimensions))
+        period = IncidentPeriod.of(counts.select(F.max("complaint_date")).first()[0], today, window)
+    counts = in_borough(counts, borough)
     return period.in_window(counts), period.on_latest_day(counts)
+
+
+def _all_time(data: Dataset, dimensions: Sequence[str]) -> DataFrame:
+    incidents = data.incidents(*incident_reports.columns_for(dimensions))
+    return incident_reports.daily_counts(incidents, dimensions)

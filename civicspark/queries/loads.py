@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civicspark import schemas
 from civicspark.days import DayRange
-from civicspark.operators.relational import conform, constant_frame
+from civicspark.operators.relational import conform, constant_frame, stack
 from civicspark.plans import feed_loads, incident_merge, table_loads
+from civicspark.plans.imports import import_raw_tables
 from civicspark.queries.dataset import Dataset
 from civicspark.session import run_together
 from civicspark.sources.inputs import read_documents, read_table
@@ -41,6 +43,24 @@ def land_alert_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return landing.records.select("feed_id", *schemas.RAW_ALERTS.names)
 
 
+def extract_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the three feed loads: each waiting extract's rows, faults and verdict."""
+    waiting = {
+        "request_pages": feed_loads.REQUESTS,
+        "incident_pages": feed_loads.INCIDENTS,
+        "alert_feeds": feed_loads.ALERTS,
+    }
+    verdicts = stack(
+        feed_loads.review_extracts(feed, feed.decode(read_documents(spark, folder, name)))
+        .withColumn("feed", F.lit(feed.name))
+        .withColumnRenamed("snapshot_ts", "fetched_at")
+        for name, feed in waiting.items()
+    )
+    return verdicts.select(
+        "feed", *feed_loads.INCIDENTS.extract, "row_count", "faulty_documents", "is_refused"
+    )
+
+
 def load_request_days(spark: SparkSession, folder: str) -> DataFrame:
     """The raw requests after every waiting extract has replaced its days."""
     warehouse = _starting_from(spark, folder, tables.RAW_REQUESTS)
@@ -87,8 +107,8 @@ def load_tract_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 
 def convert_building_files(spark: SparkSession, folder: str) -> DataFrame:
     """The attributes that reports rely on, from the table that the building files convert to."""
-    warehouse = Warehouse.scratch(spark)
-    if not table_loads.convert_buildings(warehouse, read_documents(spark, folder, "building_files")):
+    warehouse, files = Warehouse.scratch(spark), read_documents(spark, folder, "building_files")
+    if not table_loads.convert_buildings(warehouse, files):
         return constant_frame(spark, [], schemas.BUILDINGS)
     return conform(warehouse.read(tables.BUILDINGS), schemas.BUILDINGS)
 
@@ -97,17 +117,15 @@ def merge_incident_fact(spark: SparkSession, folder: str) -> DataFrame:
     """What the waiting police extracts insert, update and delete in the published fact."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
 
-    def load() -> feed_loads.LoadReport:
-        feed_loads.import_raw_tables(warehouse, folder, [tables.RAW_INCIDENTS])
-        return feed_loads.load_incidents(warehouse, data.documents("incident_pages"))
+    def load() -> None:
+        import_raw_tables(warehouse, folder, [tables.RAW_INCIDENTS])
+        feed_loads.load_incidents(warehouse, data.documents("incident_pages"))
 
-    report, _ = run_together(
-        spark, load, lambda: warehouse.replace(tables.INCIDENT_FACT, data.incidents())
-    )
-    return incident_merge.merge_incident_fact(warehouse, report.rows_per_day.keys())
+    run_together(spark, load, lambda: warehouse.replace(tables.INCIDENT_FACT, data.incidents()))
+    return incident_merge.merge_incident_fact(warehouse)
 
 
 def _starting_from(spark: SparkSession, folder: str, table: Table) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    feed_loads.import_raw_tables(warehouse, folder, [table])
+    import_raw_tables(warehouse, folder, [table])
     return warehouse

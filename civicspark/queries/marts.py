@@ -8,67 +8,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from civicspark import schemas
-from civicspark.operators import alerts, demographics, marts
+from civicspark.operators import alerts, demographics, marts, requests
 from civicspark.operators.relational import conform
 from civicspark.queries.dataset import NOW, Dataset
-from civicspark.sources.csv_files import csv_records
+from civicspark.sources.csv_files import csv_records, read_headers
 from civicspark.warehouse import Warehouse, tables
 
 
+def staged_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw requests, uncleaned, cut down to what was asked for, when and where."""
+    return requests.staged_requests(Dataset(spark, folder).raw(tables.RAW_REQUESTS))
+
+
 def request_fact(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned row per service request, as published."""
-    return Warehouse.scratch(spark).replace(tables.REQUEST_FACT, Dataset(spark, folder).requests())
+    return Warehouse.scratch(spark).publish(tables.REQUEST_FACT, Dataset(spark, folder).requests())
 
 
 def incident_fact(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned row per police complaint within the city, as published."""
     incidents = Dataset(spark, folder).incidents()
-    return Warehouse.scratch(spark).replace(tables.INCIDENT_FACT, incidents)
+    return Warehouse.scratch(spark).publish(tables.INCIDENT_FACT, incidents)
 
 
 def street_signals(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The requests in the six street-signal categories, as published."""
     signals = Dataset(spark, folder, now).signals()
-    return Warehouse.scratch(spark).replace(tables.STREET_SIGNALS, signals)
+    return Warehouse.scratch(spark).publish(tables.STREET_SIGNALS, signals)
 
 
 def clean_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One weighted row per day, transit alert, route and borough, as published."""
-    return Warehouse.scratch(spark).replace(tables.CLEAN_ALERTS, Dataset(spark, folder).alerts())
+    return Warehouse.scratch(spark).publish(tables.CLEAN_ALERTS, Dataset(spark, folder).alerts())
 
 
 def alert_route_boroughs(spark: SparkSession, folder: str) -> DataFrame:
     """The number of alerts per route, under each borough that the route serves."""
-    return alerts.alert_route_boroughs(Dataset(spark, folder).table("raw_alerts"))
+    return alerts.alert_route_boroughs(Dataset(spark, folder).raw(tables.RAW_ALERTS))
 
 
 def clean_census(spark: SparkSession, folder: str) -> DataFrame:
     """The census tracts with padded codes and without sentinels, as published."""
-    return Warehouse.scratch(spark).replace(tables.CLEAN_CENSUS, Dataset(spark, folder).census())
+    return Warehouse.scratch(spark).publish(tables.CLEAN_CENSUS, Dataset(spark, folder).census())
 
 
 def clean_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """The crosswalk with readable names and padded codes, as published."""
     crosswalk = Dataset(spark, folder).crosswalk()
-    return Warehouse.scratch(spark).replace(tables.CLEAN_CROSSWALK, crosswalk)
+    return Warehouse.scratch(spark).publish(tables.CLEAN_CROSSWALK, crosswalk)
 
 
 def dim_building(spark: SparkSession, folder: str) -> DataFrame:
     """Every tax lot with a request, as published."""
     lots = marts.dim_building(Dataset(spark, folder).requests("bbl", "bin"))
-    return Warehouse.scratch(spark).replace(tables.DIM_BUILDING, lots)
+    return Warehouse.scratch(spark).publish(tables.DIM_BUILDING, lots)
 
 
 def dim_request_type(spark: SparkSession, folder: str) -> DataFrame:
     """Every request type, as published."""
     types = marts.dim_request_type(Dataset(spark, folder).requests("complaint_type"))
-    return Warehouse.scratch(spark).replace(tables.DIM_REQUEST_TYPE, types)
+    return Warehouse.scratch(spark).publish(tables.DIM_REQUEST_TYPE, types)
 
 
 def dim_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of borough and postal code, as published."""
     pairs = marts.dim_geo(Dataset(spark, folder).requests("borough", "incident_zip"))
-    return Warehouse.scratch(spark).replace(tables.DIM_GEO, pairs)
+    return Warehouse.scratch(spark).publish(tables.DIM_GEO, pairs)
 
 
 def request_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +99,7 @@ def offense_totals(spark: SparkSession, folder: str) -> DataFrame:
 def neighborhood_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """The census rolled up to neighborhoods, as published."""
     neighborhoods = Dataset(spark, folder).neighborhoods()
-    return Warehouse.scratch(spark).replace(tables.NEIGHBORHOODS, neighborhoods)
+    return Warehouse.scratch(spark).publish(tables.NEIGHBORHOODS, neighborhoods)
 
 
 def borough_demographics(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +121,9 @@ def building_request_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each tax lot's requests beside its building attributes."""
     data = Dataset(spark, folder)
     attributes = StructType([schemas.BUILDINGS[name] for name in ("bbl", "unitsres", "yearbuilt")])
-    buildings = conform(csv_records(data.documents("building_files"), attributes.names), attributes)
-    requests = data.requests("bbl", "complaint_type", "resolution_hours")
-    return marts.building_request_profile(requests, buildings)
+    buildings = data.published(tables.BUILDINGS)
+    if buildings is None:
+        files = data.documents("building_files")
+        buildings = csv_records(files, attributes.names, read_headers(files).width)
+    fact = data.requests("bbl", "complaint_type", "resolution_hours")
+    return marts.building_request_profile(fact, conform(buildings, attributes))

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.operators import quality
+from civicspark.operators import incidents, quality
 from civicspark.operators.area_index import COMPONENT_SCORES
 from civicspark.operators.relational import count_by, stack
 from civicspark.plans import rebuild, refresh
-from civicspark.plans.feed_loads import import_raw_tables
+from civicspark.plans.imports import import_raw_tables
 from civicspark.queries.dataset import NOW, Dataset
 from civicspark.warehouse import Warehouse, tables
 
@@ -35,14 +36,15 @@ def daily_refresh(spark: SparkSession, folder: str, now: datetime = NOW) -> Data
     )
     counted = {"feature_rows": tables.RISK_FEATURES, "prediction_rows": tables.RISK_PREDICTIONS}
     for name, table in counted.items():
-        summary = summary.join(count_by(warehouse.read(table), ["borough"], name), "borough", "left")
+        counts = count_by(warehouse.read(table), ["borough"], name)
+        summary = summary.join(counts, "borough", "left")
     return summary.fillna(0, list(counted))
 
 
 def rebuild_warehouse(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The size and extent of every cleaned table, fact, mart and feature table, once rebuilt."""
     data = Dataset(spark, folder, now)
-    raw = {table.name: data.table(table.name) for table in tables.RAW}
+    raw = {table.name: data.raw(table) for table in tables.RAW}
     names = [step.table.name for step in rebuild.steps(now) if step.table != tables.AREA_LABELS]
     report = rebuild.rebuild(Warehouse.scratch(spark), now, names, raw)
     return report.profiles.select("table_name", "row_count", "first_day", "last_day")
@@ -50,19 +52,19 @@ def rebuild_warehouse(spark: SparkSession, folder: str, now: datetime = NOW) ->
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls in every column that should have none."""
-    return quality.check_not_null(_checked_tables(Dataset(spark, folder)))
+    return quality.check_not_null(_built(Dataset(spark, folder), quality.REQUIRED_COLUMNS))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The repeats of every key that should have none."""
-    return quality.check_unique(_checked_tables(Dataset(spark, folder)))
+    return quality.check_unique(_built(Dataset(spark, folder), quality.UNIQUE_KEYS))
 
 
 def missing_load_days(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The runs of days, up to yesterday, that the three event tables lack."""
     data = Dataset(spark, folder, now)
     dated = stack(
-        data.table(table.name).select(
+        data.raw(table).select(
             F.lit(table.name).alias("table_name"), F.to_date(table.day_of).alias("day")
         )
         for table in tables.RAW
@@ -84,16 +86,23 @@ def data_ranges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _checked_tables(data: Dataset) -> dict[str, DataFrame]:
+def incident_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, how many raw police reports reach the fact, and why the others don't."""
+    return incidents.reconciliation(Dataset(spark, folder).raw(tables.RAW_INCIDENTS))
+
+
+def _built(data: Dataset, names: Iterable[str]) -> dict[str, DataFrame]:
     required = quality.REQUIRED_COLUMNS
-    return {
-        "request_fact": data.requests(*required["request_fact"]),
-        "street_signals": data.signals(*required["street_signals"]),
-        "incident_fact": data.incidents(*required["incident_fact"]),
-        "clean_alerts": data.alerts(),
-        "area_index": data.area_index(),
-        "clean_census": data.census(),
-        "clean_crosswalk": data.crosswalk(),
-        "neighborhood_demographics": data.neighborhoods(),
-        "risk_features": data.risk_features(),
+    readers = {
+        "request_fact": lambda: data.requests(*required["request_fact"]),
+        "street_signals": lambda: data.signals(*required["street_signals"]),
+        # With the borough, a derived fact shares its shuffle with the index and the features.
+        "incident_fact": lambda: data.incidents(*required["incident_fact"], "borough"),
+        "clean_alerts": data.alerts,
+        "area_index": data.area_index,
+        "clean_census": data.census,
+        "clean_crosswalk": data.crosswalk,
+        "neighborhood_demographics": data.neighborhoods,
+        "risk_features": data.risk_features,
     }
+    return {name: readers[name]() for name in names}

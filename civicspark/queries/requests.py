@@ -1,4 +1,4 @@
-"""The service request dashboard and look-ups."""
+"""The service request dashboard and look-ups. Without a ``window``, it is the last 90 days."""
 
 from __future__ import annotations
 
@@ -12,37 +12,58 @@ from civicspark.operators.marts import REQUEST_VOLUME_KEYS
 from civicspark.operators.requests import created_since, request_fact
 from civicspark.plans import dashboards
 from civicspark.queries.dataset import NOW, Dataset
-from civicspark.sources.inputs import read_table
-from civicspark.warehouse import Warehouse, tables
+from civicspark.warehouse import tables
 
 
 def request_overview(
-    spark: SparkSession, folder: str, top: int = 8, now: datetime = NOW
+    spark: SparkSession,
+    folder: str,
+    top: int = 8,
+    window: DayRange | None = None,
+    now: datetime = NOW,
 ) -> DataFrame:
-    """The last 90 days' requests: in total, by borough, by day and for the leading types."""
-    raw, window = read_table(spark, folder, "raw_requests"), _window(now)
-    return dashboards.request_overview(lambda: _fact_since(raw, window), lambda: raw, window, top)
+    """The window's requests: in total, by borough, by day and for the leading types."""
+    data, window = Dataset(spark, folder), window or _last_days(now)
+    return dashboards.request_overview(
+        lambda: _fact_since(data, window), lambda: data.raw(tables.RAW_REQUESTS), window, top
+    )
 
 
 def request_overview_fallback(
-    spark: SparkSession, folder: str, top: int = 8, now: datetime = NOW
+    spark: SparkSession,
+    folder: str,
+    top: int = 8,
+    window: DayRange | None = None,
+    now: datetime = NOW,
 ) -> DataFrame:
-    """The same dashboard from a warehouse with no fact yet, so that the raw table answers."""
-    warehouse = Warehouse.scratch(spark)
+    """The same dashboard from the published fact or, where there is none, from the raw table."""
+    data = Dataset(spark, folder)
     return dashboards.request_overview(
-        lambda: warehouse.read(tables.REQUEST_FACT),
-        lambda: read_table(spark, folder, "raw_requests"),
-        _window(now),
+        lambda: data.warehouse.read(tables.REQUEST_FACT),
+        lambda: data.raw(tables.RAW_REQUESTS),
+        window or _last_days(now),
         top,
     )
 
 
+def request_data_range(spark: SparkSession, folder: str) -> DataFrame:
+    """The days that the dashboard can show, from the published fact or else from the raw table."""
+    data = Dataset(spark, folder)
+    return dashboards.request_data_range(
+        lambda: data.warehouse.read(tables.REQUEST_FACT), lambda: data.raw(tables.RAW_REQUESTS)
+    )
+
+
 def request_type_trend(
-    spark: SparkSession, folder: str, borough: str = "Bronx", now: datetime = NOW
+    spark: SparkSession,
+    folder: str,
+    borough: str = "Bronx",
+    window: DayRange | None = None,
+    now: datetime = NOW,
 ) -> DataFrame:
-    """One borough's requests per day and type over the last 90 days."""
-    requests = _fact_since(read_table(spark, folder, "raw_requests"), _window(now))
-    return request_reports.type_trend(requests, borough, _window(now))
+    """One borough's requests per day and type."""
+    window = window or _last_days(now)
+    return request_reports.type_trend(_fact_since(Dataset(spark, folder), window), borough, window)
 
 
 def compare_boroughs(
@@ -66,9 +87,11 @@ def address_lookup(
     return request_reports.address_lookup(requests, address)
 
 
-def _window(now: datetime) -> DayRange:
+def _last_days(now: datetime) -> DayRange:
     return DayRange.ending(now.date(), dashboards.WINDOW_DAYS)
 
 
-def _fact_since(raw: DataFrame, window: DayRange) -> DataFrame:
-    return request_fact(created_since(raw, window.first), REQUEST_VOLUME_KEYS)
+def _fact_since(data: Dataset, window: DayRange) -> DataFrame:
+    return data.published(tables.REQUEST_FACT) or request_fact(
+        created_since(data.raw(tables.RAW_REQUESTS), window.first), REQUEST_VOLUME_KEYS
+    )

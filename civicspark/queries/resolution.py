@@ -46,9 +46,14 @@ def resolution_rolling_holdout(spark: SparkSession, folder: str, now: datetime =
     return resolution.rolling_holdout(features, run_dates).drop("r2")
 
 
+def copied_resolution_estimates(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The estimates that are served without a model: each resolved request's own hours."""
+    return resolution.publish_copied_estimates(Dataset(spark, folder, now).resolution_features())
+
+
 def fastest_resolutions(spark: SparkSession, folder: str, limit: int = 25) -> DataFrame:
     """The pairs of borough and type that actually close fastest."""
-    estimates = resolution.publish_copied_estimates(Dataset(spark, folder).resolution_features())
+    estimates = copied_resolution_estimates(spark, folder)
     fastest = resolution_times.fastest_groups(estimates, limit).drop("avg_actual_hours")
     return fastest.withColumnRenamed("avg_predicted_hours", "avg_resolution_hours")
 
@@ -64,4 +69,4 @@ def fastest_predicted_resolutions(
 def _with_features(spark: SparkSession, folder: str, now: datetime) -> tuple[Warehouse, DataFrame]:
     warehouse = Warehouse.scratch(spark)
     features = Dataset(spark, folder, now).resolution_features()
-    return warehouse, warehouse.replace(tables.RESOLUTION_FEATURES, features)
+    return warehouse, warehouse.publish(tables.RESOLUTION_FEATURES, features)

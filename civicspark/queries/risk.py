@@ -26,7 +26,7 @@ def trailing_incident_history(spark: SparkSession, folder: str) -> DataFrame:
 def risk_features(spark: SparkSession, folder: str) -> DataFrame:
     """The model's dense table of days, boroughs and hours, as published."""
     rows = Dataset(spark, folder).risk_features()
-    return Warehouse.scratch(spark).replace(tables.RISK_FEATURES, rows)
+    return Warehouse.scratch(spark).publish(tables.RISK_FEATURES, rows)
 
 
 def risk_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,6 @@ from civicspark.queries.dataset import Dataset
 from civicspark.queries.risk import trained_warehouse
 from civicspark.sources.inputs import read_table
 
-_OFFENSE_COLUMNS = ("complaint_date", "borough", "offense_description")
-
 
 def resolve_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """The borough and hour that each scenario stands for."""
@@ -40,7 +38,7 @@ def scenario_area_context(spark: SparkSession, folder: str) -> DataFrame:
     """Each scenario with its borough's latest history and most frequent recent offenses."""
     data = Dataset(spark, folder)
     areas = scenarios.area_context(data.hourly_panel()).drop("pressure")
-    areas = scenarios.with_recent_offenses(areas, data.incidents(*_OFFENSE_COLUMNS))
+    areas = scenarios.with_recent_offenses(areas, _recent_offenses(data))
     context = scenarios.with_areas(resolve_scenarios(spark, folder), areas)
     return context.select("scenario_id", *areas.columns)
 
@@ -61,9 +59,8 @@ def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Scores from the trained risk model, as published."""
     data = Dataset(spark, folder)
     warehouse, features = trained_warehouse(data)
-    scores = risk.score_scenarios(
-        warehouse, data.table("risk_scenarios"), features, data.incidents(*_OFFENSE_COLUMNS)
-    )
+    sent = read_table(spark, folder, "risk_scenarios")
+    scores = risk.score_scenarios(warehouse, sent, features, _recent_offenses(data))
     return scores.select(
         "scenario_id", *AREA, "latest_day", "recent_14d_incidents", "pressure", *SCORE_COLUMNS
     )
@@ -74,6 +71,10 @@ def _resolved(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    data = Dataset(spark, folder)
-    areas = scenarios.area_context(data.hourly_panel())
-    return scenarios.score(data.table("risk_scenarios"), areas)
+    areas = scenarios.area_context(Dataset(spark, folder).hourly_panel())
+    return scenarios.score(read_table(spark, folder, "risk_scenarios"), areas)
+
+
+def _recent_offenses(data: Dataset) -> DataFrame:
+    columns = ("complaint_date", "borough", "offense_description")
+    return data.incidents(*columns, latest_days=scenarios.RECENT_OFFENSE_DAYS)

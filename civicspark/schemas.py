@@ -329,3 +329,5 @@ REQUEST_WINDOWS = columns(
 )
 
 CURRENT_REQUESTS = columns(RAW_REQUESTS, fetched_at=TIMESTAMP)
+
+DAYS = columns(day=DATE)

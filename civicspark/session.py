@@ -18,6 +18,28 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Unlike the legacy INT96 encoding, this one carries min/max statistics.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream cuts lineage in every batch, and its checkpoints would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A rebuild has more stages than the default cache holds, and isolation would make every
+    # stream compile its own copy of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_ONE_MACHINE_SETTINGS = {
+    # Listing a few years of local day folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Writing many small day folders costs time per file, so keep all cores on it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+}
+
 _folder_lock = threading.Lock()
 
 
@@ -25,13 +47,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        # Unlike the legacy INT96 encoding, this one carries min/max statistics.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-    builder = SparkSession.builder.appName("civicspark").config(map=defaults | dict(settings or {}))
+    chosen = _SESSION_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("civicspark").config(map=chosen)
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -40,18 +57,13 @@ def build_session(
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for this library, in which every day and hour is a UTC one.
 
-    The time zone is always set. The tuning values apply only where the caller chose none.
+    On a single machine it also gets a little tuning, where the caller chose none.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    # List a table's day folders with one task per core instead of one per folder.
-    cores = spark.sparkContext.defaultParallelism
-    tuning = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
     if _on_one_machine(spark):
-        # Writing many small day folders costs time per file, so keep all cores on it.
-        tuning["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "16k"
-    for name, value in tuning.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+        for name, value in _ONE_MACHINE_SETTINGS.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
     return spark
 
 

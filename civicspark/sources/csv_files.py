@@ -1,13 +1,14 @@
 """Read CSV files that each have their own header.
 
 Spark's CSV source applies one file's header to all the others by position, which misplaces
-values when files order or omit columns differently. Here each file is one row of text, split
-under its own header by the task that holds it.
+values when files order or omit columns differently. Here each file is one row of text. It is cut
+into records, Spark parses those by position, and the file's own header then names the fields.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,49 +23,61 @@ MAX_COLUMNS = 20_000
 # A field is an optional quoted part, which may hold anything, up to a comma or the line's end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_OPTIONS = {"escape": '"', "multiLine": "true"}
 _BYTE_ORDER_MARK = "\ufeff"
 
 # From narrowest to widest: each type can hold the values of those before it.
 _TYPES = (LONG, DOUBLE, TEXT)
 
 
+@dataclass(frozen=True)
+class Headers:
+    """The lower-cased names in any file's header, and the most columns that one file names."""
+
+    names: tuple[str, ...]
+    width: int
+
+
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.csv`` files of a folder, one per row, as ``body``. A file must be under 2 GB."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.[cC][sS][vV]")
     return files.select(F.col("value").alias("body"))
 
 
-def header_names(files: DataFrame) -> list[str]:
-    """The lower-cased names in any file's header, ordered by their earliest position."""
-    names = (
+def read_headers(files: DataFrame) -> Headers:
+    """What the files' first lines say, with the names ordered by their earliest position."""
+    found = (
         files.select(F.posexplode(_header(F.col("body"))).alias("position", "name"))
-        .where(F.col("name").isNotNull())
+        .where(F.col("name") != "")
         .groupBy("name")
-        .agg(F.min("position").alias("position"))
-        .orderBy("position", "name")
+        .agg(F.min("position").alias("earliest"), F.max("position").alias("latest"))
+        .orderBy("earliest", "name")
         .take(MAX_COLUMNS + 1)
     )
-    if len(names) > MAX_COLUMNS:
+    if len(found) > MAX_COLUMNS:
         raise ValueError(f"over {MAX_COLUMNS} column names: some files must lack a header line")
-    return [row.name for row in names]
+    width = 1 + max((column.latest for column in found), default=0)
+    return Headers(tuple(column.name for column in found), width)
 
 
-def csv_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row of text per data record. An empty field, or a column its file lacks, is null."""
-    headed = files.select("body", _header(F.col("body")).alias("header"))
+def csv_records(files: DataFrame, names: Sequence[str], width: int) -> DataFrame:
+    """One row of text per data record. An empty field, or a column its file lacks, is null.
+
+    ``width`` is that of the files' ``Headers``.
+    """
     positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
     records = F.regexp_extract_all(_content(F.col("body")), F.lit(_RECORD), 0)
+    by_position = ", ".join(f"field_{index} STRING" for index in range(width))
     fields = (
-        headed.withColumn("positions", positions)
+        files.withColumn("header", _header(F.col("body")))
+        .withColumn("positions", positions)
         .select("positions", F.posexplode(records).alias("line", "record"))
         .where(F.col("line") > 0)
-        .select("positions", _fields(F.col("record")).alias("fields"))
+        .select("positions", F.from_csv("record", by_position, _OPTIONS).alias("record"))
+        .select("positions", F.array("record.*").alias("fields"))
     )
     return fields.select(
-        *[
-            _unquote(F.get("fields", F.col("positions")[index])).alias(name)
-            for index, name in enumerate(names)
-        ]
+        *[F.get("fields", F.col("positions")[at]).alias(name) for at, name in enumerate(names)]
     )
 
 
@@ -74,16 +87,16 @@ def infer_schema(records: DataFrame) -> StructType:
     All rows are looked at, so a late odd value can't break the conversion. Digits with a leading
     zero are a code, such as a postal code, and stay text.
     """
-    widths = records.agg(*[F.max(_width(named(name))) for name in records.columns]).first()
+    widest = records.agg(*[F.max(_type_index(named(name))) for name in records.columns]).first()
     return StructType(
         [
-            StructField(name, TEXT if width is None else _TYPES[width])
-            for name, width in zip(records.columns, widths)
+            StructField(name, TEXT if index is None else _TYPES[index])
+            for name, index in zip(records.columns, widest)
         ]
     )
 
 
-def _width(text: Column) -> Column:
+def _type_index(text: Column) -> Column:
     return (
         F.when(text.rlike(r"^0\d"), _TYPES.index(TEXT))
         .when(to_long(text).isNotNull(), _TYPES.index(LONG))
@@ -97,13 +110,7 @@ def _content(body: Column) -> Column:
 
 
 def _header(body: Column) -> Column:
-    return F.transform(_fields(F.lower(F.regexp_extract(_content(body), _RECORD, 0))), _unquote)
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inside).otherwise(field)
+    # The number of fields isn't known yet, which from_csv would need.
+    line = F.concat(F.lit(","), F.lower(F.regexp_extract(_content(body), _RECORD, 0)))
+    fields = F.regexp_extract_all(line, F.lit(f",({_FIELD})"), 1)
+    return F.transform(fields, lambda field: F.regexp_replace(field, r'^"|"\z|"(")', "$1"))

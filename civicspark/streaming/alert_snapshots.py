@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicspark.days import distinct_days
 from civicspark.session import materialize
 from civicspark.sources.alert_feeds import decode_alert_feeds
 from civicspark.sources.inputs import spread
 from civicspark.sources.outcomes import OUTCOME, RECORD, UNREADABLE
 from civicspark.streaming import batches
 from civicspark.warehouse import Warehouse, tables
-from civicspark.warehouse.upsert import distinct_days
 
 log = logging.getLogger(__name__)
 
 
-def follow_alerts(warehouse: Warehouse, feeds: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_alerts(
+    warehouse: Warehouse, feeds: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep ``alert_snapshots`` current from a stream of alert documents in any order."""
     return batches.start(warehouse, tables.ALERT_SNAPSHOTS, feeds, process_batch, every)
 
@@ -31,8 +33,11 @@ def process_batch(warehouse: Warehouse, feeds: DataFrame, batch_id: int) -> None
     refill a day that a newer one left empty. Unreadable documents stay in the log, and are ignored.
     """
     table = tables.ALERT_SNAPSHOTS
+    days = distinct_days(feeds, F.to_date("snapshot_ts")) - {None}
+    if not days:
+        return
     entries = decode_alert_feeds(spread(feeds)).withColumn("day", F.to_date("snapshot_ts"))
-    days, logged = batches.log_batch(warehouse, table, entries, batch_id)
+    logged = batches.log_batch(warehouse, table, entries, batch_id, days)
 
     # A document that was delivered in several batches counts once.
     documents = (

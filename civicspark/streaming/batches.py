@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicspark.session import materialize
 from civicspark.warehouse import Table, Warehouse
-from civicspark.warehouse.upsert import distinct_days
 
 
 def state_folder(warehouse: Warehouse, table: Table) -> str:
@@ -38,18 +36,15 @@ def start(
 
 
 def log_batch(
-    warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int
-) -> tuple[set[date], DataFrame]:
-    """Log a batch's rows by their ``day``; return its days and all that is logged for them.
+    warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, days: Collection[date]
+) -> DataFrame:
+    """Log a batch's rows by their ``day``, and return all that is logged for those ``days``.
 
     Each batch has a folder of its own within a day, which a replay overwrites.
     """
     path = f"{state_folder(warehouse, table)}/log"
-    rows = materialize(rows).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    days = distinct_days(rows, "day")
-    if not days:
-        return days, rows
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
     writer = rows.hint("rebalance", "day").write.partitionBy("day", "batch_id")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
     reader = warehouse.spark.read.schema(rows.schema).option("basePath", path)
-    return days, reader.parquet(*[f"{path}/day={day}" for day in days])
+    return reader.parquet(*[f"{path}/day={day}" for day in days])

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark import schemas
+from civicspark.operators.lookups import KeySet
 from civicspark.operators.relational import keep_greatest
 from civicspark.plans.feed_loads import REQUESTS, land_feed
 from civicspark.session import materialize
 from civicspark.sources.inputs import spread
 from civicspark.streaming import batches
 from civicspark.warehouse import Warehouse, tables
-from civicspark.warehouse.upsert import KeySet, finish_upsert, stored_rows, upsert
+from civicspark.warehouse.upsert import finish_upsert, stored_rows, upsert
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +49,8 @@ def process_batch(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None
     """
     finish_upsert(warehouse, TABLE)
     landing = land_feed(warehouse, REQUESTS, spread(pages), run=f"stream_batch_{batch_id}")
-    recent = landing.records.where(F.datediff("fetched_at", "created_date").between(1, LOOK_BACK_DAYS))
+    age = F.datediff("fetched_at", "created_date")
+    recent = landing.records.where(age.between(1, LOOK_BACK_DAYS))
     fetched = materialize(keep_greatest(recent.select(*TABLE.schema.names), [KEY], _VERSION))
 
     held = stored_rows(warehouse, TABLE, KEY, KeySet(fetched, KEY)).select(

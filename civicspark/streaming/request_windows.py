@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicspark.days import distinct_days
 from civicspark.streaming import batches
 from civicspark.warehouse import Warehouse, tables
 
@@ -24,6 +25,9 @@ def process_batch(warehouse: Warehouse, requests: DataFrame, batch_id: int) -> N
 
     Keys are logged because a distinct count can't be added up over batches.
     """
+    days = distinct_days(requests, F.to_date("created_date")) - {None}
+    if not days:
+        return
     per_key = (
         requests.groupBy(F.window("created_date", WINDOW), "unique_key")
         .agg(F.count("*").alias("copies"))
@@ -35,7 +39,7 @@ def process_batch(warehouse: Warehouse, requests: DataFrame, batch_id: int) -> N
             "copies",
         )
     )
-    _, logged = batches.log_batch(warehouse, tables.REQUEST_WINDOWS, per_key, batch_id)
+    logged = batches.log_batch(warehouse, tables.REQUEST_WINDOWS, per_key, batch_id, days)
     counts = logged.groupBy("window_start", "window_end").agg(
         F.sum("copies").alias("row_count"), F.count_distinct("unique_key").alias("request_count")
     )

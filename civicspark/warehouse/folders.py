@@ -1,0 +1,21 @@
+"""Look at folders on shared storage. PySpark has no calls for this, so they go to Hadoop."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folders:
+    """Read-only access to the file system that holds ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._files.exists(self._path(path))
+
+    def names_in(self, folder: str) -> set[str]:
+        """The names of what lies directly in a folder."""
+        return {entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))}

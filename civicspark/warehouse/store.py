@@ -7,9 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from civicspark.days import DayRange
 from civicspark.operators.relational import constant_frame
 from civicspark.session import configure, scratch_folder
 from civicspark.warehouse import tables
+from civicspark.warehouse.folders import Folders
 from civicspark.warehouse.tables import Table
 
 # What Spark calls the folder of a null partition value.
@@ -30,6 +32,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = root.rstrip("/")
+        self._folders = Folders(spark, root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -40,13 +43,9 @@ class Warehouse:
         """The table's folder."""
         return f"{self.root}/{table.layer}/{table.name}"
 
-    def day_path(self, table: Table, day: date | None) -> str:
-        """The folder of one of the table's days."""
-        return f"{self.path(table)}/{table.day}={day or _NULL_FOLDER}"
-
     def has(self, table: Table) -> bool:
         """Whether the table is there and whole."""
-        return self._exists(f"{self.path(table)}/_SUCCESS")
+        return self._folders.exists(f"{self.path(table)}/_SUCCESS")
 
     def read(self, table: Table) -> DataFrame:
         """The table's own columns."""
@@ -55,9 +54,7 @@ class Warehouse:
 
     def scan(self, table: Table, days: Iterable[date | None] | None = None) -> DataFrame:
         """The stored columns, a derived day included. With ``days``, no others are even listed."""
-        if not self.has(table):
-            raise MissingTableError(f"no table {table.name} in {self.root}")
-        reader = self.spark.read.option("basePath", self.path(table))
+        reader = self.spark.read.option("basePath", self._existing_path(table))
         if table.schema:
             reader = reader.schema(table.stored_schema)
         if days is None:
@@ -65,20 +62,40 @@ class Warehouse:
         folders = self._day_folders(table, days)
         return reader.parquet(*folders) if folders else self._no_rows(table)
 
+    def latest_day(self, table: Table) -> date | None:
+        """The last day that has rows. It goes by folder names, so history costs next to nothing."""
+        names = self._folders.names_in(self._existing_path(table))
+        values = {name.partition("=")[2] for name in names} - {"", _NULL_FOLDER}
+        newest_first = sorted(map(date.fromisoformat, values), reverse=True)
+        return next((day for day in newest_first if not self.scan(table, [day]).isEmpty()), None)
+
+    def scan_latest(self, table: Table, length: int) -> DataFrame:
+        """The ``length`` days that end on the table's latest day."""
+        last = self.latest_day(table)
+        return self.scan(table, DayRange.ending(last, length) if last else ())
+
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it is there."""
         if not self.has(table):
             self.append(table, self._no_rows(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content, and return them as stored."""
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make the rows the table's whole content."""
         self._writer(table, rows).mode("overwrite").parquet(self.path(table))
+
+    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the table's content, and return it as stored for further use."""
+        self.replace(table, rows)
         if table.schema:
             return self.read(table)
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
+    def clear(self, table: Table) -> None:
+        """Replace the table's content with no rows."""
+        self.replace(table, self._no_rows(table))
+
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table, creating it if need be. Unlike the others, this adds up if repeated."""
+        """Add rows to the table, creating it if need be. Only this write adds up if repeated."""
         self._writer(table, rows).mode("append").parquet(self.path(table))
 
     def replace_days(
@@ -114,12 +131,14 @@ class Warehouse:
             **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
         )
 
+    def _existing_path(self, table: Table) -> str:
+        if not self.has(table):
+            raise MissingTableError(f"no table {table.name} in {self.root}")
+        return self.path(table)
+
     def _no_rows(self, table: Table) -> DataFrame:
         return constant_frame(self.spark, [], table.stored_schema)
 
     def _day_folders(self, table: Table, days: Iterable[date | None]) -> list[str]:
-        return [path for day in days if self._exists(path := self.day_path(table, day))]
-
-    def _exists(self, path: str) -> bool:
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(location)
+        paths = {f"{self.path(table)}/{table.day}={day or _NULL_FOLDER}" for day in days}
+        return sorted(filter(self._folders.exists, paths))

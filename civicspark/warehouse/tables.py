@@ -17,8 +17,8 @@ class Table:
 
     ``day`` names the date column that splits it into folders. With ``day_of``, that column isn't
     one of the table's own but the UTC day of that timestamp. Within a file, rows are sorted by the
-    ``cluster`` columns, which lets filters on them skip row groups. A table with day folders
-    declares its ``schema``, since it has no file to take one from when it is empty.
+    ``cluster`` columns, which lets filters on them skip pages and row groups. A table with day
+    folders declares its ``schema``, since it has no file to take one from when it is empty.
     """
 
     layer: str
@@ -149,6 +149,7 @@ INCIDENT_EXTRACTS = Table("audit", "incident_extracts")
 ALERT_EXTRACTS = Table("audit", "alert_extracts")
 CENSUS_VINTAGES = Table("audit", "census_vintages")
 CROSSWALK_VINTAGES = Table("audit", "crosswalk_vintages")
+UNMERGED_DAYS = Table("audit", "unmerged_incident_days", schemas.DAYS)
 INCIDENT_CHANGES = Table("audit", "incident_changes")
 TABLE_PROFILES = Table("audit", "table_profiles")
 NOT_NULL_CHECKS = Table("audit", "not_null_checks")

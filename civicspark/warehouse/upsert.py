@@ -8,49 +8,21 @@ replaced. After a stop, ``finish_upsert`` replays them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from civicspark import schemas
-from civicspark.functions.numbers import total
-from civicspark.operators.relational import constant_frame
+from civicspark.days import day_frame, distinct_days
+from civicspark.operators.lookups import KeySet
 from civicspark.warehouse.store import Warehouse
 from civicspark.warehouse.tables import Table
 
-BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_KEY = 32
 
-_DAYS = schemas.columns(day=schemas.DATE)
-
-
-class KeySet:
-    """The text keys of a frame that is stored or materialized, for filtering other frames.
+def stored_rows(warehouse: Warehouse, table: Table, key: str, keys: KeySet) -> DataFrame:
+    """The table's rows with the given keys, on whichever day they lie.
 
-    Keys that prove to be small are broadcast, so the filtered frame isn't shuffled. Larger sets
-    are left to a shuffle join. Null is a key like any other.
+    The key column alone tells those days, and only they are then read at full width.
     """
-
-    def __init__(self, frame: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> None:
-        keys = frame.select(F.col(key).alias("wanted_key"))
-        size = total(F.zeroifnull(F.octet_length("wanted_key")) + _BYTES_PER_KEY)
-        self.is_small = keys.select(size).first()[0] <= broadcast_bytes
-        self._keys = F.broadcast(keys) if self.is_small else keys
-
-    def rows_of(self, frame: DataFrame, key: str) -> DataFrame:
-        """The rows that have one of the keys."""
-        return frame.join(self._keys, F.col(key).eqNullSafe(F.col("wanted_key")), "left_semi")
-
-    def rows_not_of(self, frame: DataFrame, key: str) -> DataFrame:
-        """The rows that have none of the keys."""
-        return frame.join(self._keys, F.col(key).eqNullSafe(F.col("wanted_key")), "left_anti")
-
-
-def stored_rows(warehouse: Warehouse, table: Table, key: str, keys: KeySet) -> DataFrame:
-    """The table's rows with the given keys, on whichever day they lie."""
-    rows = keys.rows_of(warehouse.scan(table), key)
-    if keys.is_small:
-        return rows
-    # Find the days by the key column alone, so that only those are shuffled at full width.
-    return keys.rows_of(warehouse.scan(table, distinct_days(rows, table.day)), key)
+    days = distinct_days(keys.rows_of(warehouse.scan(table), key), table.day)
+    return keys.rows_of(warehouse.scan(table, days), key)
 
 
 def upsert(
@@ -67,29 +39,27 @@ def upsert(
         return 0
     kept = KeySet(outgoing, key).rows_not_of(warehouse.scan(table, days), key)
     saved_rows, saved_days = _saved(table)
-    warehouse.replace(saved_rows, kept.unionByName(incoming))
-    warehouse.replace(saved_days, constant_frame(warehouse.spark, [{"day": d} for d in days], _DAYS))
-    finish_upsert(warehouse, table)
+    rows = warehouse.publish(saved_rows, kept.unionByName(incoming))
+    # The list of days comes second: once it is there, the saved rows are known to be whole.
+    warehouse.replace(saved_days, day_frame(warehouse.spark, days))
+    _replace_from_saved(warehouse, table, rows, days)
     return len(days)
 
 
 def finish_upsert(warehouse: Warehouse, table: Table) -> None:
     """Complete an upsert that stopped half-way. Call it before working out the next one."""
     saved_rows, saved_days = _saved(table)
-    days = distinct_days(warehouse.read(saved_days), "day") if warehouse.has(saved_days) else set()
-    if not days:
-        return
-    rows = warehouse.read(saved_rows)
-    warehouse.replace_days(table, rows, emptied=days - distinct_days(rows, table.day))
-    for saved in (saved_days, saved_rows):
-        warehouse.replace(saved, constant_frame(warehouse.spark, [], saved.schema))
+    if warehouse.has(saved_days) and (days := distinct_days(warehouse.read(saved_days), "day")):
+        _replace_from_saved(warehouse, table, warehouse.read(saved_rows), days)
 
 
-def distinct_days(rows: DataFrame, day: str) -> set:
-    """The values of a date column. However many rows there are, the calendar bounds them."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+def _replace_from_saved(warehouse: Warehouse, table: Table, rows: DataFrame, days: set) -> None:
+    warehouse.replace_days(table, rows, emptied=days - distinct_days(rows, table.day))
+    saved_rows, saved_days = _saved(table)
+    warehouse.clear(saved_days)
+    warehouse.clear(saved_rows)
 
 
 def _saved(table: Table) -> tuple[Table, Table]:
     folder = f"{table.layer}/{table.name}/_upsert"
-    return Table(folder, "rows", table.stored_schema), Table(folder, "days", _DAYS)
+    return Table(folder, "rows", table.stored_schema), Table(folder, "days", schemas.DAYS)
