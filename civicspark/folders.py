@@ -16,6 +16,10 @@ class Folders:
         """Whether there is a file or folder at the path."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path is that of a single file."""
+        return self._files.isFile(self._path(path))
+
     def names_in(self, folder: str) -> set[str]:
         """The names of what lies directly in a folder."""
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))}

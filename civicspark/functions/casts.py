@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, TimestampNTZType
 
-from civicspark.schemas import DOUBLE, LONG, TIMESTAMP
+from civicspark.schemas import DATE, DOUBLE, LONG, TIMESTAMP
 
 _INTEGER = r"^[+-]?\d++\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -45,4 +45,6 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         return value
     if (source, target) == (DOUBLE, LONG):
         return F.when(value == F.rint(value), value.try_cast(LONG))
+    if target == TIMESTAMP and source in (DATE, TimestampNTZType()):
+        return value.cast(TIMESTAMP)
     return from_text(value.cast("string"), target)

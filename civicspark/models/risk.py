@@ -115,7 +115,8 @@ def feature_importance(spark: SparkSession, model: PipelineModel | None, path: s
     """
     if model is None:
         return constant_frame(spark, [], _IMPORTANCE)
-    nodes = spark.read.parquet(f"{path}/stages/*{model.stages[-1].uid}/data").select("nodeData.*")
+    forest_folder = f"{len(model.stages) - 1}_{model.stages[-1].uid}"
+    nodes = spark.read.parquet(f"{path}/stages/{forest_folder}/data").select("nodeData.*")
     splits = (
         nodes.where(F.col("leftChild") >= 0)
         .groupBy(F.col("split.featureIndex").alias("position"))

@@ -12,14 +12,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from civicspark.operators import area_components, area_index, demographics, marts, quality
+from civicspark.operators import area_components, area_index, demographics, marts
 from civicspark.operators.alerts import clean_alerts
 from civicspark.operators.incidents import incident_fact
-from civicspark.operators.relational import constant_frame, last_days
+from civicspark.operators.relational import last_days
 from civicspark.operators.requests import request_fact, street_signals
 from civicspark.operators.resolution_times import resolution_features
 from civicspark.operators.risk_features import risk_features
-from civicspark.session import run_together
+from civicspark.plans import checks
 from civicspark.warehouse import Table, Warehouse
 from civicspark.warehouse import tables as t
 
@@ -49,10 +49,6 @@ class _Built:
     rows: DataFrame
     profile: Row
 
-    @property
-    def passed(self) -> bool:
-        return not self.profile.duplicate_keys and not any(self.profile.null_rows.values())
-
 
 def steps(now: datetime) -> list[Step]:
     """Every derived table, each after those it reads. ``now`` ages signals and sets the holdout."""
@@ -110,30 +106,23 @@ def rebuild(
                 inputs.append(existing(table))
                 continue
             source = written[table.name].result()
-            if source is None or (skip_after_failed_check and not source.passed):
+            if source is None or (skip_after_failed_check and not checks.passed(source.profile)):
                 return None
             inputs.append(source.rows)
         rows = warehouse.publish(step.table, step.build(*inputs))
         rows.createOrReplaceTempView(step.table.name)
-        return _Built(rows, quality.checked_profile(step.table.name, rows).first())
+        return _Built(rows, checks.run_checks(step.table.name, rows))
 
     with ThreadPoolExecutor(max_workers=max(len(chosen), 1)) as pool:
         for step in chosen:
             written[step.table.name] = pool.submit(inheritable_thread_target(spark)(run), step)
     results = {name: future.result() for name, future in written.items()}
-    built = {name: result for name, result in results.items() if result}
-
-    profiles = constant_frame(spark, [b.profile.asDict() for b in built.values()], quality.PROFILE)
-    recorded, _, _ = run_together(
-        spark,
-        lambda: warehouse.publish(t.TABLE_PROFILES, profiles),
-        lambda: warehouse.replace(t.NOT_NULL_CHECKS, quality.not_null_results(profiles)),
-        lambda: warehouse.replace(t.UNIQUE_CHECKS, quality.unique_results(profiles)),
-    )
+    profiles = [result.profile for result in results.values() if result]
+
     report = RebuildReport(
-        recorded,
-        failed=tuple(name for name, result in built.items() if not result.passed),
-        skipped=tuple(name for name in results if name not in built),
+        checks.record(warehouse, profiles),
+        failed=tuple(profile.table_name for profile in profiles if not checks.passed(profile)),
+        skipped=tuple(name for name, result in results.items() if not result),
     )
     if report.failed:
         log.warning("checks failed on %s; skipped %s", report.failed, report.skipped or "nothing")

@@ -12,6 +12,7 @@ from datetime import date, datetime, timedelta
 from civicspark.days import DayRange
 from civicspark.models.risk import TREES
 from civicspark.plans import feed_loads, risk
+from civicspark.plans.checks import FailedChecksError
 from civicspark.plans.rebuild import rebuild
 from civicspark.session import run_together
 from civicspark.sources.inputs import read_documents
@@ -33,10 +34,6 @@ DAILY_TABLES = (
 )
 
 
-class FailedChecksError(RuntimeError):
-    """Data checks failed in a run that was told to stop for them."""
-
-
 def daily_refresh(
     warehouse: Warehouse,
     inbox: str,
@@ -74,18 +71,13 @@ def daily_refresh(
         names = [table.name for table in DAILY_TABLES]
         report = rebuild(warehouse, now, names, skip_after_failed_check=stop_on_failed_check)
         if stop_on_failed_check and report.failed:
-            raise FailedChecksError(f"data checks failed on {', '.join(report.failed)}")
+            raise FailedChecksError(report.failed)
 
     if "training" not in skip:
         risk.train(warehouse, warehouse.read(tables.RISK_FEATURES), trees)
 
     if "scoring" not in skip:
-        model, latest = risk.load_model(warehouse), warehouse.scan_latest(tables.RISK_FEATURES, 1)
-        run_together(
-            spark,
-            lambda: risk.publish_importance(warehouse, model),
-            lambda: risk.publish_predictions(warehouse, model, latest),
-        )
+        risk.publish_latest(warehouse)
 
 
 def _with_look_back(days: DayRange, today: date, look_back_days: int) -> DayRange:

@@ -75,6 +75,16 @@ def publish_predictions(
     return warehouse.publish(tables.RISK_PREDICTIONS, predictions)
 
 
+def publish_latest(warehouse: Warehouse) -> None:
+    """Write the saved model's importance, and its predictions from the published features."""
+    model, latest = load_model(warehouse), warehouse.scan_latest(tables.RISK_FEATURES, 1)
+    run_together(
+        warehouse.spark,
+        lambda: publish_importance(warehouse, model),
+        lambda: publish_predictions(warehouse, model, latest),
+    )
+
+
 def score_scenarios(
     warehouse: Warehouse, scenarios: DataFrame, features: DataFrame, incidents: DataFrame
 ) -> DataFrame:

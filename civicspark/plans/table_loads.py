@@ -28,15 +28,19 @@ class VintageReport:
     row_count: int = 0
 
 
-def load_census(warehouse: Warehouse, responses: DataFrame) -> VintageReport:
-    """Replace the census table with the newest vintage whose responses are all sound."""
-    entries = decode_census_responses(responses)
+def load_census(
+    warehouse: Warehouse, responses: DataFrame, vintage: int | None = None
+) -> VintageReport:
+    """Replace the census with the given or else the newest vintage that is sound throughout."""
+    entries = decode_census_responses(_of_vintage(responses, vintage))
     return _load_newest(warehouse, entries, tables.RAW_CENSUS, tables.CENSUS_VINTAGES)
 
 
-def load_crosswalk(warehouse: Warehouse, responses: DataFrame) -> VintageReport:
-    """Replace the crosswalk with the newest vintage whose pages are all readable."""
-    entries = decode_crosswalk_pages(responses)
+def load_crosswalk(
+    warehouse: Warehouse, responses: DataFrame, vintage: int | None = None
+) -> VintageReport:
+    """Replace the crosswalk with the given or else the newest vintage that is all readable."""
+    entries = decode_crosswalk_pages(_of_vintage(responses, vintage))
     return _load_newest(warehouse, entries, tables.RAW_CROSSWALK, tables.CROSSWALK_VINTAGES)
 
 
@@ -55,6 +59,10 @@ def convert_buildings(warehouse: Warehouse, files: DataFrame) -> int:
     return row_count
 
 
+def _of_vintage(responses: DataFrame, vintage: int | None) -> DataFrame:
+    return responses if vintage is None else responses.where(F.col("vintage") == vintage)
+
+
 def _load_newest(
     warehouse: Warehouse, entries: DataFrame, table: Table, audit: Table
 ) -> VintageReport:

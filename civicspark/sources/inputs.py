@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicspark import schemas
+from civicspark.folders import Folders
 from civicspark.session import configure
 
 
@@ -25,8 +26,10 @@ def read_stream(
     reader = configure(spark).readStream.schema(schemas.INPUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain stream path must be a folder, while a pattern may also match a single file.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    if Folders(spark, folder).is_file(f"{folder}/{name}.parquet"):
+        # A plain stream path must be a folder, while a pattern may also match a single file.
+        return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    return reader.parquet(f"{folder}/{name}.parquet")
 
 
 def spread(documents: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from civicspark.functions.casts import from_text
 from civicspark.sources.outcomes import EMPTY, INVALID, OUTCOME, RECORD, UNREADABLE
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def parse_bodies(documents: DataFrame, shape: DataType) -> DataFrame:
@@ -39,7 +40,7 @@ def decode_pages(pages: DataFrame, schema: StructType) -> DataFrame:
     sound = ~F.exists(records, lambda record: record.isNull())
     outcome = F.when(F.size(records) == 0, EMPTY).when(sound, RECORD).otherwise(UNREADABLE)
     return (
-        parse_bodies(pages, ArrayType(as_text))
+        parse_bodies(pages.withColumn("body", _quote_numeric_codes(schema)), ArrayType(as_text))
         .select(*page_columns, outcome.alias(OUTCOME), F.when(sound, records).alias("body"))
         .select(*page_columns, OUTCOME, F.posexplode_outer("body").alias("record_no", "record"))
         .select(
@@ -78,6 +79,17 @@ def decode_crosswalk_pages(responses: DataFrame) -> DataFrame:
     return decode_pages(pages.select("response_id", "vintage", "body"), schemas.RAW_CROSSWALK)
 
 
+def _quote_numeric_codes(schema: StructType) -> Column:
+    """The body with the numbers that stand under text keys put in quotes.
+
+    ``from_json`` would print them anew, which turns the tax lot 2199990001.0 into 2.199990001E9.
+    """
+    keys = "|".join(field.name for field in schema if field.dataType == schemas.TEXT)
+    # Numbers are rare, so look for one first and only then back at its key.
+    end_of_key = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{keys})")'
+    return F.regexp_replace("body", rf"{end_of_key}\s*+:\s*+({_JSON_NUMBER})", '":"$1"')
+
+
 def _was_asked_for(event_time: str) -> Column:
     day = F.to_date(event_time)
     in_window = (day >= F.col("window_start")) & (day < F.col("window_end"))

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from civicspark.days import DayRange
+from civicspark.folders import Folders
 from civicspark.operators.relational import constant_frame
 from civicspark.session import configure, scratch_folder
 from civicspark.warehouse import tables
-from civicspark.warehouse.folders import Folders
 from civicspark.warehouse.tables import Table
 
 # What Spark calls the folder of a null partition value.
