@@ -5,6 +5,7 @@ import pytest
 
 from civicspark.session import build_session
 from civicspark.warehouse import Warehouse
+from tests import datasets
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -13,12 +14,13 @@ pytest.register_assert_rewrite("tests.helpers")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -28,6 +30,18 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small_folder(data_root):
+    """The smallest set of input tables."""
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def rough_folder(data_root, tmp_path_factory):
+    """Input tables with extra nulls, repeated rows and repeated keys."""
+    return datasets.roughened(data_root / "sf0.01", tmp_path_factory.mktemp("rough"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,5 +1,8 @@
 """Build small frames and compare results, ignoring row order."""
 
+import itertools
+import json
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -9,13 +12,73 @@ import pytest
 from pyspark.sql import DataFrame
 
 from civicspark import schemas
+from civicspark.days import distinct_days
 from civicspark.operators.relational import constant_frame
 from civicspark.queries import sql
+from civicspark.warehouse import Warehouse
 
+# Their results depend on a fitted model, and test_models.py holds them to account.
+LEARNED_QUERIES = (
+    "train_risk_model",
+    "risk_holdout_metrics",
+    "predict_latest_risk",
+    "risk_feature_importance",
+    "score_scenarios",
+    "train_resolution_model",
+    "score_resolution",
+    "resolution_rolling_holdout",
+    "fastest_predicted_resolutions",
+)
 
-def frame(spark, schema, *rows):
+# A body that is cut off, made up for the tests.
+CUT_OFF = '[{"unique_key": "1", "crea'
+
+at = datetime.fromisoformat
+_ids = itertools.count()
+
+
+def frame(spark, schema, rows):
     """Rows given as dicts, under a schema or an input table's name. Omitted columns are null."""
-    return constant_frame(spark, rows, schemas.INPUTS[schema] if isinstance(schema, str) else schema)
+    declared = schemas.INPUTS[schema] if isinstance(schema, str) else schema
+    return constant_frame(spark, rows, declared)
+
+
+def request(key, created, **other):
+    """A raw service request."""
+    plain = {"complaint_type": "Noise", "borough": "BRONX", "status": "Closed"}
+    return {"unique_key": key, "created_date": created and at(str(created))} | plain | other
+
+
+def report(number, day, **other):
+    """A raw police report that reaches the fact, unless ``other`` spoils it."""
+    plain = {
+        "source_dataset": "ytd",
+        "cmplnt_fr_tm": "12:00:00",
+        "boro_nm": "BRONX",
+        "latitude": 40.8,
+        "longitude": -73.9,
+    }
+    return {"cmplnt_num": number, "cmplnt_fr_dt": day and at(str(day))} | plain | other
+
+
+def alert(alert_id, polled, routes, **other):
+    """A raw transit alert."""
+    named = {"alert_id": alert_id, "snapshot_ts": at(str(polled)), "route_ids": routes}
+    return named | {"mode": "subway", "informed_entity_count": 1} | other
+
+
+def page(fetched, start, end, rows, **other):
+    """A fetched page of raw rows for a half-open window. Text in place of rows is the body."""
+    body = rows if isinstance(rows, str) else json.dumps(rows, default=datetime.isoformat)
+    window = {"window_start": at(start).date(), "window_end": at(end).date()}
+    return {"page_id": next(_ids), "fetched_at": at(fetched), "body": body} | window | other
+
+
+def poll(polled, alert_ids, mode="subway"):
+    """A polled alert document. Text in place of a list of ids is the body."""
+    listed = json.dumps({"entity": [{"id": alert_id} for alert_id in alert_ids]})
+    body = alert_ids if isinstance(alert_ids, str) else listed
+    return {"feed_id": next(_ids), "snapshot_ts": at(polled), "mode": mode, "body": body}
 
 
 def records(result):
@@ -29,6 +92,12 @@ def records(result):
     ]
 
 
+def only_row(result):
+    """The one row that a result must have."""
+    (row,) = records(result)
+    return row
+
+
 def values(result, *names):
     """The sorted tuples of the named columns, or the sorted values of a single one."""
     rows = sorted((tuple(row[name] for name in names) for row in records(result)), key=_sort_key)
@@ -48,20 +117,11 @@ def assert_same_rows(actual, expected):
             assert got == {k: _close_to(v) for k, v in wanted.items()}
 
 
-def database(folder, **replaced):
-    """A DuckDB connection on a data folder's tables, some of them replaced by Arrow tables."""
-    connection = duckdb.connect()
-    for name in schemas.INPUTS:
-        if name in replaced:
-            connection.register(name, replaced[name])
-        else:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-    return connection
-
-
-def by_sql(folder, name, **replaced):
-    """What the SQL of that name computes."""
-    with database(folder, **replaced) as connection:
+def by_sql(folder, name):
+    """What the SQL of that name computes from a data folder."""
+    with duckdb.connect() as connection:
+        for table in schemas.INPUTS:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return pa.table(connection.sql(sql.statement(name)))
 
 
@@ -73,6 +133,27 @@ def data_files(warehouse, table):
     }
 
 
+def rewritten_days(warehouse, table, before):
+    """The days whose files differ from an earlier ``data_files``."""
+    after = data_files(warehouse, table)
+    return sorted(day for day in after if after[day] != before.get(day))
+
+
+@contextmanager
+def stopping_while_replacing_days():
+    """Stop a job at the worst moment: its days' old rows are gone and the new ones not yet in."""
+    replace_days = Warehouse.replace_days
+
+    def stop(warehouse, table, rows, emptied=()):
+        days = distinct_days(table.shape(rows), table.day)
+        replace_days(warehouse, table, rows.limit(0), emptied=days)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by"):
+        patch.setattr(Warehouse, "replace_days", stop)
+        yield
+
+
 def _close_to(value):
     return pytest.approx(value, rel=1e-9, nan_ok=True) if isinstance(value, float) else value
 
