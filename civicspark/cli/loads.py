@@ -11,7 +11,7 @@ from civicspark import city
 from civicspark.cli.options import DAYS, INBOX, OUTPUT, WAREHOUSE, day_range, deliver, option
 from civicspark.days import DayRange
 from civicspark.plans import feed_loads, imports, table_loads
-from civicspark.sources.csv_files import read_csv_files
+from civicspark.sources.csv_files import records_in_folder
 from civicspark.sources.inputs import read_documents, read_table
 from civicspark.warehouse import Warehouse, tables
 
@@ -72,7 +72,7 @@ def load_crosswalk(spark: SparkSession, args: Namespace) -> None:
 def convert_buildings(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder of building-attribute CSV files to one typed Parquet table."""
     warehouse = Warehouse(spark, args.warehouse)
-    row_count = table_loads.convert_buildings(warehouse, read_csv_files(spark, args.files))
+    row_count = table_loads.convert_buildings(warehouse, records_in_folder(spark, args.files))
     print(f"{row_count} rows in {warehouse.path(tables.BUILDINGS)}")
 
 

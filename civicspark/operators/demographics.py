@@ -64,26 +64,40 @@ def clean_crosswalk(raw: DataFrame) -> DataFrame:
 def neighborhood_demographics(census: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """One row per neighborhood: sums, population-weighted income and rent, and shares.
 
-    Takes the cleaned tables. A tract that either of them lacks is left out.
+    Takes the cleaned tables. A tract that either of them lacks is left out, and one that they
+    repeat counts once for every pair of its rows. Those pairs are never formed: each side is
+    reduced first, and a tract's sums are multiplied by the times that the crosswalk lists it.
     """
-    places = crosswalk.select("tract_geoid", "nta_code", "nta_name", "borough")
     residents = F.nullif("total_population", F.lit(0.0))
+    terms = {
+        **{name: F.col(name) for name in _SUMMED},
+        "bachelors_or_higher_count": reduce(add, map(F.col, _DEGREES)),
+        **{f"approx_{name}": F.col(name) * residents for name in _AVERAGED},
+    }
+    tracts = census.groupBy("tract_geoid").agg(
+        F.max("acs_year").alias("acs_year"), *[F.sum(terms[name]).alias(name) for name in terms]
+    )
+    places = crosswalk.groupBy("tract_geoid", "nta_code").agg(
+        F.min("nta_name").alias("nta_name"),
+        F.min("borough").alias("borough"),
+        F.count("*").alias("listings"),
+    )
+    listings = F.col("listings")
     sums = (
-        census.join(places, "tract_geoid")
+        tracts.join(places, "tract_geoid")
         .groupBy("nta_code")
         .agg(
             F.min("nta_name").alias("nta_name"),
             F.min("borough").alias("borough"),
             F.max("acs_year").alias("acs_year"),
-            F.count_distinct("tract_geoid").alias("tract_count"),
-            *[F.sum(name).alias(name) for name in _SUMMED],
-            F.sum(reduce(add, map(F.col, _DEGREES))).alias("bachelors_or_higher_count"),
-            *[weighted_mean(F.col(name), residents).alias(f"approx_{name}") for name in _AVERAGED],
+            F.count("*").alias("tract_count"),
+            *[F.sum(F.col(name) * listings).alias(name) for name in terms],
         )
     )
+    means = {f"approx_{n}": F.try_divide(f"approx_{n}", "total_population") for n in _AVERAGED}
     homes = F.col("owner_occupied_units") + F.col("renter_occupied_units")
     graduates = F.try_divide("bachelors_or_higher_count", "education_pop_25_plus")
-    return sums.select(
+    return sums.withColumns(means).select(
         "*",
         F.try_divide("poverty_count", "total_population").alias("poverty_rate"),
         *[F.try_divide(name, "total_population").alias(f"{name}_share") for name in _GROUPS],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicspark.operators.relational import conform
 from civicspark.sources.census import decode_census_responses
-from civicspark.sources.csv_files import csv_records, infer_schema, read_headers
+from civicspark.sources.csv_files import infer_schema
 from civicspark.sources.json_pages import decode_crosswalk_pages
 from civicspark.sources.outcomes import FAULTS, OUTCOME, RECORD
 from civicspark.warehouse import Table, Warehouse, tables
@@ -44,18 +44,16 @@ def load_crosswalk(
     return _load_newest(warehouse, entries, tables.RAW_CROSSWALK, tables.CROSSWALK_VINTAGES)
 
 
-def convert_buildings(warehouse: Warehouse, files: DataFrame) -> int:
-    """Write CSV files as one table with lower-case names and inferred types; return its rows.
+def convert_buildings(warehouse: Warehouse, records: DataFrame) -> int:
+    """Write the text records of CSV files as one table with inferred types; return its rows.
 
     If no file has so much as a header, there is nothing to write and the table stays as it was.
     """
-    headers = read_headers(files)
-    if not headers.names:
+    if not records.columns:
         log.warning("found no building attributes to convert")
         return 0
-    records = csv_records(files, headers.names, headers.width)
     row_count = warehouse.publish(tables.BUILDINGS, conform(records, infer_schema(records))).count()
-    log.info("buildings: %d rows in %d columns", row_count, len(headers.names))
+    log.info("buildings: %d rows in %d columns", row_count, len(records.columns))
     return row_count
 
 

@@ -14,6 +14,7 @@ from civicspark.plans import feed_loads, incident_merge, table_loads
 from civicspark.plans.imports import import_raw_tables
 from civicspark.queries.dataset import Dataset
 from civicspark.session import run_together
+from civicspark.sources.csv_files import records_in_bodies
 from civicspark.sources.inputs import read_documents, read_table
 from civicspark.warehouse import Table, Warehouse, tables
 
@@ -108,7 +109,7 @@ def load_tract_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 def convert_building_files(spark: SparkSession, folder: str) -> DataFrame:
     """The attributes that reports rely on, from the table that the building files convert to."""
     warehouse, files = Warehouse.scratch(spark), read_documents(spark, folder, "building_files")
-    if not table_loads.convert_buildings(warehouse, files):
+    if not table_loads.convert_buildings(warehouse, records_in_bodies(files)):
         return constant_frame(spark, [], schemas.BUILDINGS)
     return conform(warehouse.read(tables.BUILDINGS), schemas.BUILDINGS)
 

@@ -11,7 +11,7 @@ from civicspark import schemas
 from civicspark.operators import alerts, demographics, marts, requests
 from civicspark.operators.relational import conform
 from civicspark.queries.dataset import NOW, Dataset
-from civicspark.sources.csv_files import csv_records, read_headers
+from civicspark.sources.csv_files import records_in_bodies
 from civicspark.warehouse import Warehouse, tables
 
 
@@ -121,9 +121,8 @@ def building_request_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each tax lot's requests beside its building attributes."""
     data = Dataset(spark, folder)
     attributes = StructType([schemas.BUILDINGS[name] for name in ("bbl", "unitsres", "yearbuilt")])
-    buildings = data.published(tables.BUILDINGS)
-    if buildings is None:
-        files = data.documents("building_files")
-        buildings = csv_records(files, attributes.names, read_headers(files).width)
+    buildings = data.published(tables.BUILDINGS) or records_in_bodies(
+        data.documents("building_files"), only=attributes.names
+    )
     fact = data.requests("bbl", "complaint_type", "resolution_hours")
     return marts.building_request_profile(fact, conform(buildings, attributes))

@@ -29,6 +29,8 @@ _SESSION_SETTINGS = {
     # stream compile its own copy of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM only interprets longer methods, which is slower than not fusing a stage at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python line of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +40,8 @@ _ONE_MACHINE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Writing many small day folders costs time per file, so keep all cores on it.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    # With so few tasks, a hot day is worth splitting well before it has the usual 64 MB.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 _folder_lock = threading.Lock()

@@ -1,22 +1,23 @@
-"""Read CSV files that each have their own header.
+"""Read CSV files that each have their own header, as text under lower-case column names.
 
-Spark's CSV source applies one file's header to all the others by position, which misplaces
-values when files order or omit columns differently. Here each file is one row of text. It is cut
-into records, Spark parses those by position, and the file's own header then names the fields.
+Spark's CSV source applies one file's header to all the others by position, which misplaces values
+when files order or omit columns differently. An empty field, or a column its file lacks, is null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import re
+from collections import defaultdict
+from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from civicspark.functions.casts import to_double, to_long
-from civicspark.operators.relational import named
-from civicspark.schemas import DOUBLE, LONG, TEXT
+from civicspark.operators.relational import named, stack
+from civicspark.schemas import DOUBLE, LONG, TEXT, columns
 
 MAX_COLUMNS = 20_000
 
@@ -24,56 +25,51 @@ MAX_COLUMNS = 20_000
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _OPTIONS = {"escape": '"', "multiLine": "true"}
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # From narrowest to widest: each type can hold the values of those before it.
 _TYPES = (LONG, DOUBLE, TEXT)
 
 
-@dataclass(frozen=True)
-class Headers:
-    """The lower-cased names in any file's header, and the most columns that one file names."""
+def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a folder's ``.csv`` files, of any size. Files with one header share a scan."""
+    lines = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]")
+    first_lines = (
+        lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+        .groupBy("file_path")
+        .agg(_header(F.min_by("value", "line")).alias("header"))
+    )
+    # One row per file, as in the listing that Spark holds anyway.
+    paths = defaultdict(list)
+    for file in first_lines.orderBy("file_path").collect():
+        paths[tuple(file.header)].append(_literal_path(file.file_path))
 
-    names: tuple[str, ...]
-    width: int
+    def scan(header: tuple[str, ...]) -> DataFrame:
+        reader = spark.read.schema(_by_position(len(header))).options(header=True, **_OPTIONS)
+        fields = reader.csv(paths[header])
+        names = dict.fromkeys(filter(None, header))
+        return fields.select(*[fields[header.index(name)].alias(name) for name in names])
 
+    return stack([lines.select().limit(0), *map(scan, paths)])
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.csv`` files of a folder, one per row, as ``body``. A file must be under 2 GB."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.[cC][sS][vV]")
-    return files.select(F.col("value").alias("body"))
 
+def records_in_bodies(files: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+    """The records of files that are each one row's ``body``, or ``only`` some columns of them.
 
-def read_headers(files: DataFrame) -> Headers:
-    """What the files' first lines say, with the names ordered by their earliest position."""
-    found = (
-        files.select(F.posexplode(_header(F.col("body"))).alias("position", "name"))
-        .where(F.col("name") != "")
-        .groupBy("name")
-        .agg(F.min("position").alias("earliest"), F.max("position").alias("latest"))
-        .orderBy("earliest", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"over {MAX_COLUMNS} column names: some files must lack a header line")
-    width = 1 + max((column.latest for column in found), default=0)
-    return Headers(tuple(column.name for column in found), width)
-
-
-def csv_records(files: DataFrame, names: Sequence[str], width: int) -> DataFrame:
-    """One row of text per data record. An empty field, or a column its file lacks, is null.
-
-    ``width`` is that of the files' ``Headers``.
+    A body is cut into records, those are parsed by position, and its header then names the fields.
     """
+    headed = files.withColumn("header", _header(F.col("body")))
+    last_positions = _last_positions(headed)
+    names = [name for name in last_positions if only is None or name in only]
+    shape = _by_position(1 + max(last_positions.values(), default=0)).toDDL()
     positions = F.array(*[F.array_position("header", name).cast("int") - 1 for name in names])
     records = F.regexp_extract_all(_content(F.col("body")), F.lit(_RECORD), 0)
-    by_position = ", ".join(f"field_{index} STRING" for index in range(width))
     fields = (
-        files.withColumn("header", _header(F.col("body")))
-        .withColumn("positions", positions)
+        headed.withColumn("positions", positions)
         .select("positions", F.posexplode(records).alias("line", "record"))
         .where(F.col("line") > 0)
-        .select("positions", F.from_csv("record", by_position, _OPTIONS).alias("record"))
+        .select("positions", F.from_csv("record", shape, _OPTIONS).alias("record"))
         .select("positions", F.array("record.*").alias("fields"))
     )
     return fields.select(
@@ -105,12 +101,36 @@ def _type_index(text: Column) -> Column:
     )
 
 
-def _content(body: Column) -> Column:
-    return F.ltrim(body, F.lit(_BYTE_ORDER_MARK))
+def _last_positions(headed: DataFrame) -> dict[str, int]:
+    """The names in any header, ordered by their earliest position, each with its last one."""
+    found = (
+        headed.select(F.posexplode("header").alias("position", "name"))
+        .where(F.col("name") != "")
+        .groupBy("name")
+        .agg(F.min("position").alias("earliest"), F.max("position").alias("last"))
+        .orderBy("earliest", "name")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"over {MAX_COLUMNS} column names: some files must lack a header line")
+    return {column.name: column.last for column in found}
+
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path that a reader won't take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def _by_position(width: int) -> StructType:
+    return columns(**{f"field_{index}": TEXT for index in range(width)})
+
+
+def _content(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
 
 
-def _header(body: Column) -> Column:
+def _header(text: Column) -> Column:
     # The number of fields isn't known yet, which from_csv would need.
-    line = F.concat(F.lit(","), F.lower(F.regexp_extract(_content(body), _RECORD, 0)))
+    line = F.concat(F.lit(","), F.lower(F.regexp_extract(_content(text), _RECORD, 0)))
     fields = F.regexp_extract_all(line, F.lit(f",({_FIELD})"), 1)
     return F.transform(fields, lambda field: F.regexp_replace(field, r'^"|"\z|"(")', "$1"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.warehouse import Table, Warehouse
+from civicspark.warehouse.store import gather_days
 
 
 def state_folder(warehouse: Warehouse, table: Table) -> str:
@@ -44,7 +45,7 @@ def log_batch(
     """
     path = f"{state_folder(warehouse, table)}/log"
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    writer = rows.hint("rebalance", "day").write.partitionBy("day", "batch_id")
+    writer = gather_days(rows, "day").write.partitionBy("day", "batch_id")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
     reader = warehouse.spark.read.schema(rows.schema).option("basePath", path)
     return reader.parquet(*[f"{path}/day={day}" for day in days])

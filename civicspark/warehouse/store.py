@@ -17,6 +17,18 @@ from civicspark.warehouse.tables import Table
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Enough shuffle partitions for most days to have one to themselves.
+_DAY_PARTITIONS = 512
+
+
+def gather_days(rows: DataFrame, day: str) -> DataFrame:
+    """Shuffle rows for writing, so that a day's folder gets few files of a good size.
+
+    Unlike a repartition, a rebalance gives small days one task together and splits an outsized
+    day over as many as it needs.
+    """
+    return rows.hint("rebalance", _DAY_PARTITIONS, day)
+
 
 class MissingTableError(LookupError):
     """A table was never written, or its last full write didn't finish."""
@@ -124,8 +136,8 @@ class Warehouse:
         folders = [table.day] if table.day else []
         order = [*folders, *table.cluster]
         if order:
-            # Unlike repartition, a rebalance splits an outsized day over as many tasks as it needs.
-            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
+            rows = gather_days(rows, table.day) if table.day else rows.hint("rebalance", order[0])
+            rows = rows.sortWithinPartitions(*order)
         return rows.write.partitionBy(*folders).options(
             partitionOverwriteMode="static",
             **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},

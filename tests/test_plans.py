@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from civicspark import schemas
-from civicspark.operators import lookups, scenarios
+from civicspark.operators import demographics, lookups, scenarios
 from civicspark.operators.alerts import clean_alerts
 from civicspark.operators.incidents import incident_fact
 from civicspark.operators.relational import conform
@@ -18,7 +18,7 @@ from civicspark.queries.dataset import Dataset
 from civicspark.sources.inputs import read_table
 from civicspark.sources.json_pages import decode_request_pages
 from civicspark.warehouse import tables
-from tests.helpers import alert, data_files, frame, report, request
+from tests.helpers import alert, data_files, frame, report, request, values
 
 
 def plan_of(result):
@@ -94,6 +94,15 @@ def test_a_hot_key_sends_one_row_from_each_task(spark, name, row, clean):
     assert rows_shuffled(clean(copies(spark, name, row, 20_000))) == 4
 
 
+def test_a_repeated_tract_counts_per_pair_without_the_pairs_being_formed(spark):
+    census = copies(spark, "raw_census", {"geoid": "1", "total_population": 2.0}, 100_000)
+    crosswalk = copies(spark, "raw_crosswalk", {"geoid": "1", "ntacode": "BX01"}, 100_000)
+    neighborhoods = demographics.neighborhood_demographics(
+        demographics.clean_census(census), demographics.clean_crosswalk(crosswalk)
+    )
+    assert values(neighborhoods, "tract_count", "total_population") == [(1, 2e10)]
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, warehouse, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     rows = copies(spark, "raw_requests", request("", "2025-01-01"), 40_000)

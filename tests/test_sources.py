@@ -15,7 +15,7 @@ from civicspark.sources.json_pages import (
     decode_request_pages,
 )
 from tests import plain
-from tests.helpers import assert_same_rows, at, frame, only_row, records, values
+from tests.helpers import assert_same_rows, at, frame, only_row, values
 
 JANUARY = {"window_start": date(2024, 1, 1), "window_end": date(2024, 2, 1)}
 CREATED = '"created_date": "2024-01-01T01:00:00.000"'
@@ -169,15 +169,25 @@ def test_a_part_of_the_wrong_kind_does_not_cost_the_other_alerts(spark):
     assert values(entries, "alert_id", "outcome") == [("a", "record"), ("b", "record")]
 
 
-def csv_rows(spark, *bodies):
-    files = frame(spark, "building_files", [{"body": body} for body in bodies])
-    headers = csv_files.read_headers(files)
-    return csv_files.csv_records(files, headers.names, headers.width)
+@pytest.fixture(params=["bodies", "folder"])
+def csv_rows(request, spark, tmp_path):
+    """Read CSV texts, as the rows of a table or as the files of a folder."""
 
+    def from_bodies(*bodies):
+        files = frame(spark, "building_files", [{"body": body} for body in bodies])
+        return csv_files.records_in_bodies(files)
 
-def test_each_csv_file_goes_by_its_own_header(spark):
+    def from_folder(*bodies):
+        for number, body in enumerate(bodies):
+            (tmp_path / f"100% [{number}]+.csv").write_bytes((body or "").encode())
+        return csv_files.records_in_folder(spark, str(tmp_path))
+
+    return from_bodies if request.param == "bodies" else from_folder
+
+
+def test_each_csv_file_goes_by_its_own_header(csv_rows):
     marked = '\N{ZERO WIDTH NO-BREAK SPACE}"NOTES",Lot.No,bbl\r\nb,7,2\r\n'
-    rows = csv_rows(spark, "BBL,Notes\n1,a\n\n3\n4,d,surplus", marked, "bbl\n", "", None)
+    rows = csv_rows("BBL,Notes\n1,a\n\n3\n4,d,surplus", marked, "bbl\n", "", None)
     assert values(rows, "bbl", "notes", "lot.no") == [
         ("1", "a", None),
         ("2", "b", "7"),
@@ -186,21 +196,25 @@ def test_each_csv_file_goes_by_its_own_header(spark):
     ]
 
 
-def test_csv_text_survives_a_round_trip(spark):
+def test_csv_text_survives_a_round_trip(csv_rows):
     notes = ['a,"b"', "x\r\ny\n\nz\r", " padded ", "back\\", '\\"', "#1", "long " * 50_000, '"']
     quoted = [f'{n},"{note.replace(chr(34), chr(34) * 2)}"' for n, note in enumerate(notes)]
     body = "\n".join(["n,note", *quoted, '8,""', "9,6\" pipe\\"])
-    found = [note for _, note in values(csv_rows(spark, body), "n", "note")]
+    found = [note for _, note in values(csv_rows(body), "n", "note")]
     assert found == [*notes, None, '6" pipe\\']
 
 
-def test_csv_types_follow_from_all_values(spark):
-    rows = csv_rows(spark, "whole,mixed,word,code,none\n1,1,1,10,\n-2,2.5,x,07,")
+def test_csv_types_follow_from_all_values(csv_rows):
+    rows = csv_rows("whole,mixed,word,code,none\n1,1,1,10,\n-2,2.5,x,07,")
     kinds = [field.dataType.simpleString() for field in csv_files.infer_schema(rows)]
     assert kinds == ["bigint", "double", "string", "string", "string"]
 
 
+def test_no_csv_files_give_no_columns(csv_rows):
+    assert csv_rows().columns == []
+
+
 def test_too_many_csv_names_are_refused(spark, monkeypatch):
     monkeypatch.setattr(csv_files, "MAX_COLUMNS", 2)
     with pytest.raises(ValueError, match="header"):
-        records(csv_rows(spark, "1,2,3"))
+        csv_files.records_in_bodies(frame(spark, "building_files", [{"body": "1,2,3"}]))
