@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from civicspark.cli.options import DAYS, INBOX, WAREHOUSE, deliver, option
 from civicspark.models.risk import TREES
-from civicspark.plans import checks, incident_merge, rebuild, refresh, resolution, risk
+from civicspark.plans import checks, merges, rebuild, refresh, resolution, risk
 from civicspark.sources.inputs import read_stream, read_table
 from civicspark.streaming import alert_snapshots, late_requests, request_windows
 from civicspark.warehouse import Warehouse, tables
@@ -24,14 +24,20 @@ def daily_refresh(spark: SparkSession, args: Namespace) -> None:
         look_back_days=args.look_back_days,
         skip=args.skip,
         stop_on_failed_check=args.strict,
+        incremental=args.incremental,
         trees=args.trees,
     )
 
 
 def rebuild_tables(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and check the cleaned tables, facts, dimensions, marts and features."""
-    warehouse = Warehouse(spark, args.warehouse)
-    report = rebuild.rebuild(warehouse, args.now, args.only, skip_after_failed_check=args.strict)
+    report = rebuild.rebuild(
+        Warehouse(spark, args.warehouse),
+        args.now,
+        only=args.only,
+        skip_after_failed_check=args.strict,
+        incremental=args.incremental,
+    )
     deliver(report.profiles.select("table_name", "row_count", "first_day", "last_day"))
     if args.strict and report.failed:
         raise checks.FailedChecksError(report.failed)
@@ -49,7 +55,7 @@ def check_tables(spark: SparkSession, args: Namespace) -> None:
 
 def merge_incidents(spark: SparkSession, args: Namespace) -> None:
     """Bring the incident fact up to date with the police loads since the last merge."""
-    changes = incident_merge.merge_incident_fact(Warehouse(spark, args.warehouse))
+    changes = merges.merge_incident_fact(Warehouse(spark, args.warehouse))
     deliver(changes.groupBy("change").count())
 
 
@@ -112,6 +118,9 @@ def follow_alerts(spark: SparkSession, args: Namespace) -> None:
 
 _TREES = option("--trees", "size of the risk model's forest", type=int, default=TREES)
 _STRICT = option("--strict", "skip what depends on a failed check, and fail", action="store_true")
+_INCREMENTAL = option(
+    "--incremental", "merge the reloaded days into the large tables", action="store_true"
+)
 _STREAM = (
     WAREHOUSE,
     INBOX,
@@ -133,6 +142,7 @@ COMMANDS = {
         ),
         option("--skip", "leave out these stages", nargs="+", choices=refresh.STAGES, default=()),
         _STRICT,
+        _INCREMENTAL,
         _TREES,
     ),
     "rebuild": (
@@ -140,6 +150,7 @@ COMMANDS = {
         WAREHOUSE,
         option("--only", "just these and any missing table they need", nargs="+", metavar="TABLE"),
         _STRICT,
+        _INCREMENTAL,
     ),
     "check": (check_tables, WAREHOUSE),
     "merge-incidents": (merge_incidents, WAREHOUSE),

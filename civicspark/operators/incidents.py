@@ -1,4 +1,4 @@
-"""Clean raw police reports into the incident fact, and compare two states of that fact."""
+"""Clean raw police reports into the incident fact, and account for what became of them."""
 
 from __future__ import annotations
 
@@ -112,20 +112,8 @@ def reconciliation(raw: DataFrame) -> DataFrame:
     )
 
 
-def fact_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The complaints whose row differs, with both rows as structs; a side without one is null."""
-    names = schemas.INCIDENT_FACT.names
-    before = old.select(F.col("complaint_id").alias("old_id"), F.struct(*names).alias("old"))
-    after = new.select(F.col("complaint_id").alias("new_id"), F.struct(*names).alias("new"))
-    return (
-        before.join(after, F.col("old_id").eqNullSafe(F.col("new_id")), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(F.coalesce("old_id", "new_id").alias("complaint_id"), "old", "new")
-    )
-
-
 def change_log(differences: DataFrame) -> DataFrame:
-    """Each difference as an insert, update or delete, with the day and category on both sides."""
+    """The fact's ``differences`` as inserts, updates and deletes, with both days and categories."""
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
     return differences.select(

@@ -72,6 +72,17 @@ def columns_through(names: Sequence[str], wanted: Iterable[str]) -> list[str]:
     return list(names[: max((names.index(name) + 1 for name in wanted), default=0)])
 
 
+def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The keys whose one row differs, with the ``old`` and ``new`` row as a struct or null."""
+    before = old.select(F.col(key).alias("old_key"), F.struct(*new.columns).alias("old"))
+    after = new.select(F.col(key).alias("new_key"), F.struct(*new.columns).alias("new"))
+    return (
+        before.join(after, F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(F.coalesce("old_key", "new_key").alias(key), "old", "new")
+    )
+
+
 def ranked(
     frame: DataFrame, order: Sequence[Column | str], limit: int | None = None, name: str = "rank"
 ) -> DataFrame:

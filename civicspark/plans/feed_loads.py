@@ -26,6 +26,7 @@ from civicspark.sources.json_pages import decode_incident_pages, decode_request_
 from civicspark.sources.outcomes import FAULTS, OUTCOME, RECORD
 from civicspark.warehouse import Table, Warehouse, tables
 from civicspark.warehouse.landing import Landing, land
+from civicspark.warehouse.stale_days import mark_stale
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +37,7 @@ class Feed:
 
     ``extract`` lists the columns that identify an extract, in the order in which extracts apply.
     ``folders`` are the landing folders, as SQL over a record. ``claimed_days`` is SQL over those
-    columns, the extract's ``row_count`` and its map of ``rows_per_day``. The days that a load
-    replaces are first added to ``replaced_days``, if a later job needs to know them.
+    columns, the extract's ``row_count`` and its map of ``rows_per_day``.
     """
 
     name: str
@@ -47,7 +47,6 @@ class Feed:
     extract: tuple[str, ...]
     folders: Mapping[str, str]
     claimed_days: str
-    replaced_days: Table | None = None
 
 
 # A day without requests is likelier a gap at the source than a quiet day, so it isn't claimed.
@@ -70,7 +69,6 @@ INCIDENTS = Feed(
     extract=("fetched_at", "source_dataset", "window_start", "window_end"),
     folders={"source": "source_dataset", "start_date": "window_start", "end_date": "window_end"},
     claimed_days="IF(row_count > 0, sequence(window_start, date_sub(window_end, 1)), NULL)",
-    replaced_days=tables.UNMERGED_DAYS,
 )
 
 # A poll without alerts is news too: it leaves its day empty.
@@ -186,8 +184,7 @@ def _load(
     # One short row per calendar day, however many extracts or records there are.
     winners = materialize(_winners(feed, extracts, days))
     rows_per_day = dict(winners.select(table.day, "rows_loaded").collect())
-    if feed.replaced_days:
-        warehouse.append(feed.replaced_days, day_frame(warehouse.spark, rows_per_day))
+    mark_stale(warehouse, table, winners)
     rows = landing.records.withColumn(table.day, F.to_date(table.day_of)).join(
         F.broadcast(winners), [table.day, *feed.extract], "left_semi"
     )

@@ -9,13 +9,18 @@ from civicspark.operators.relational import conform, stack
 from civicspark.session import run_together
 from civicspark.sources.inputs import read_table
 from civicspark.warehouse import Table, Warehouse, tables
+from civicspark.warehouse.stale_days import mark_stale
 
 
 def import_raw_tables(warehouse: Warehouse, folder: str, raw: Iterable[Table] = tables.RAW) -> None:
     """Replace the raw tables with the exports of the same names in a data folder."""
 
     def replace(table: Table) -> None:
-        warehouse.replace(table, read_table(warehouse.spark, folder, table.name))
+        rows = read_table(warehouse.spark, folder, table.name)
+        if warehouse.has(table):
+            mark_stale(warehouse, table, warehouse.scan(table))
+        mark_stale(warehouse, table, table.shape(rows))
+        warehouse.replace(table, rows)
 
     run_together(warehouse.spark, *[partial(replace, table) for table in raw])
 
@@ -26,5 +31,6 @@ def append_exports(warehouse: Warehouse, table: Table, paths: Sequence[str]) ->
     Each export is read under its own schema and then conformed. Nothing is replaced, so adding
     one twice doubles its rows.
     """
-    exports = [conform(warehouse.spark.read.parquet(path), table.schema) for path in paths]
-    warehouse.append(table, stack(exports))
+    rows = stack(conform(warehouse.spark.read.parquet(path), table.schema) for path in paths)
+    mark_stale(warehouse, table, table.shape(rows))
+    warehouse.append(table, rows)

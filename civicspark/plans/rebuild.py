@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row
@@ -19,7 +20,7 @@ from civicspark.operators.relational import last_days
 from civicspark.operators.requests import request_fact, street_signals
 from civicspark.operators.resolution_times import resolution_features
 from civicspark.operators.risk_features import risk_features
-from civicspark.plans import checks
+from civicspark.plans import checks, merges
 from civicspark.warehouse import Table, Warehouse
 from civicspark.warehouse import tables as t
 
@@ -28,11 +29,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Step:
-    """How one table is made: ``build`` takes the tables it ``reads``, in that order."""
+    """How one table is made: ``build`` takes the tables it ``reads``, in that order.
+
+    A table that is as large as the history can also be brought up to date by its ``merge``.
+    """
 
     table: Table
     build: Callable[..., DataFrame]
     reads: tuple[Table, ...]
+    merge: Callable[[Warehouse], object] | None = None
 
 
 @dataclass(frozen=True)
@@ -54,10 +59,15 @@ def steps(now: datetime) -> list[Step]:
     """Every derived table, each after those it reads. ``now`` ages signals and sets the holdout."""
     requests, incidents = (t.REQUEST_FACT,), (t.INCIDENT_FACT,)
     return [
-        Step(t.INCIDENT_FACT, incident_fact, (t.RAW_INCIDENTS,)),
-        Step(t.REQUEST_FACT, request_fact, (t.RAW_REQUESTS,)),
-        Step(t.STREET_SIGNALS, lambda raw: street_signals(raw, now), (t.RAW_REQUESTS,)),
-        Step(t.CLEAN_ALERTS, clean_alerts, (t.RAW_ALERTS,)),
+        Step(t.INCIDENT_FACT, incident_fact, (t.RAW_INCIDENTS,), merges.merge_incident_fact),
+        Step(t.REQUEST_FACT, request_fact, (t.RAW_REQUESTS,), merges.merge_request_fact),
+        Step(
+            t.STREET_SIGNALS,
+            partial(street_signals, now=now),
+            (t.RAW_REQUESTS,),
+            partial(merges.merge_street_signals, now=now),
+        ),
+        Step(t.CLEAN_ALERTS, clean_alerts, (t.RAW_ALERTS,), merges.merge_clean_alerts),
         Step(t.CLEAN_CENSUS, demographics.clean_census, (t.RAW_CENSUS,)),
         Step(t.CLEAN_CROSSWALK, demographics.clean_crosswalk, (t.RAW_CROSSWALK,)),
         Step(
@@ -85,31 +95,38 @@ def rebuild(
     only: Collection[str] | None = None,
     raw: Mapping[str, DataFrame] | None = None,
     skip_after_failed_check: bool = False,
+    incremental: bool = False,
 ) -> RebuildReport:
     """Build and check all tables, or ``only`` the named ones and any missing table they need.
 
     Raw tables come from the warehouse unless given in ``raw``. Every table starts as soon as
     those it reads are written, and is then also a view of its name. A failed check is recorded in
     the audit tables, and holds back the tables downstream only with ``skip_after_failed_check``.
+    With ``incremental``, the large tables that are there are merged instead of built again.
     """
+    if raw and incremental:
+        raise ValueError("only loads into the warehouse's own raw tables can be merged")
     spark = warehouse.spark
     chosen = _choose(warehouse, steps(now), only)
     written: dict[str, Future[_Built | None]] = {}
 
-    def existing(table: Table) -> DataFrame:
+    def rows_of(table: Table) -> DataFrame:
+        if table.name in written:
+            return written[table.name].result().rows
         return raw[table.name] if raw and table.name in raw else warehouse.read(table)
 
+    def holds_back(source: _Built | None) -> bool:
+        return source is None or (skip_after_failed_check and not checks.passed(source.profile))
+
     def run(step: Step) -> _Built | None:
-        inputs = []
-        for table in step.reads:
-            if table.name not in written:
-                inputs.append(existing(table))
-                continue
-            source = written[table.name].result()
-            if source is None or (skip_after_failed_check and not checks.passed(source.profile)):
-                return None
-            inputs.append(source.rows)
-        rows = warehouse.publish(step.table, step.build(*inputs))
+        sources = [written[table.name].result() for table in step.reads if table.name in written]
+        if any(map(holds_back, sources)):
+            return None
+        if incremental and step.merge and warehouse.has(step.table):
+            step.merge(warehouse)
+            rows = warehouse.read(step.table)
+        else:
+            rows = warehouse.publish(step.table, step.build(*map(rows_of, step.reads)))
         rows.createOrReplaceTempView(step.table.name)
         return _Built(rows, checks.run_checks(step.table.name, rows))
 

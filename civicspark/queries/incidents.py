@@ -116,11 +116,14 @@ def stable_map_sample(
     now: datetime = NOW,
 ) -> DataFrame:
     """A repeatable sample of the window's incidents for the map."""
-    incidents = Dataset(spark, folder).incidents(*incident_map.POINT_COLUMNS)
-    if window:
-        shown = incidents.where(window.covers("complaint_date"))
+    data, columns = Dataset(spark, folder), incident_map.POINT_COLUMNS
+    if data.warehouse.has(tables.INCIDENT_FACT):
+        period, incidents = published_incidents(data.warehouse, now.date(), window)
+        shown = period.in_window(incidents)
+    elif window:
+        shown = data.incidents(*columns).where(window.covers("complaint_date"))
     else:
-        shown = last_days(incidents, "complaint_date", WINDOW_DAYS, not_after=now.date())
+        shown = last_days(data.incidents(*columns), "complaint_date", WINDOW_DAYS, now.date())
     return incident_map.stable_sample(in_borough(shown, borough), size)
 
 

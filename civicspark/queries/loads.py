@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civicspark import schemas
 from civicspark.days import DayRange
 from civicspark.operators.relational import conform, constant_frame, stack
-from civicspark.plans import feed_loads, incident_merge, table_loads
+from civicspark.plans import feed_loads, merges, table_loads
 from civicspark.plans.imports import import_raw_tables
 from civicspark.queries.dataset import Dataset
 from civicspark.session import run_together
@@ -117,13 +117,13 @@ def convert_building_files(spark: SparkSession, folder: str) -> DataFrame:
 def merge_incident_fact(spark: SparkSession, folder: str) -> DataFrame:
     """What the waiting police extracts insert, update and delete in the published fact."""
     data, warehouse = Dataset(spark, folder), Warehouse.scratch(spark)
-
-    def load() -> None:
-        import_raw_tables(warehouse, folder, [tables.RAW_INCIDENTS])
-        feed_loads.load_incidents(warehouse, data.documents("incident_pages"))
-
-    run_together(spark, load, lambda: warehouse.replace(tables.INCIDENT_FACT, data.incidents()))
-    return incident_merge.merge_incident_fact(warehouse)
+    run_together(
+        spark,
+        lambda: warehouse.replace(tables.RAW_INCIDENTS, data.raw(tables.RAW_INCIDENTS)),
+        lambda: warehouse.replace(tables.INCIDENT_FACT, data.incidents()),
+    )
+    feed_loads.load_incidents(warehouse, data.documents("incident_pages"))
+    return merges.merge_incident_fact(warehouse)
 
 
 def _starting_from(spark: SparkSession, folder: str, table: Table) -> Warehouse:

@@ -25,7 +25,7 @@ def request_overview(
     """The window's requests: in total, by borough, by day and for the leading types."""
     data, window = Dataset(spark, folder), window or _last_days(now)
     return dashboards.request_overview(
-        lambda: _fact_since(data, window), lambda: data.raw(tables.RAW_REQUESTS), window, top
+        lambda: _fact_for(data, window), lambda: data.raw(tables.RAW_REQUESTS), window, top
     )
 
 
@@ -37,11 +37,11 @@ def request_overview_fallback(
     now: datetime = NOW,
 ) -> DataFrame:
     """The same dashboard from the published fact or, where there is none, from the raw table."""
-    data = Dataset(spark, folder)
+    data, window = Dataset(spark, folder), window or _last_days(now)
     return dashboards.request_overview(
-        lambda: data.warehouse.read(tables.REQUEST_FACT),
+        lambda: data.warehouse.scan(tables.REQUEST_FACT, window),
         lambda: data.raw(tables.RAW_REQUESTS),
-        window or _last_days(now),
+        window,
         top,
     )
 
@@ -63,7 +63,7 @@ def request_type_trend(
 ) -> DataFrame:
     """One borough's requests per day and type."""
     window = window or _last_days(now)
-    return request_reports.type_trend(_fact_since(Dataset(spark, folder), window), borough, window)
+    return request_reports.type_trend(_fact_for(Dataset(spark, folder), window), borough, window)
 
 
 def compare_boroughs(
@@ -91,7 +91,8 @@ def _last_days(now: datetime) -> DayRange:
     return DayRange.ending(now.date(), dashboards.WINDOW_DAYS)
 
 
-def _fact_since(data: Dataset, window: DayRange) -> DataFrame:
-    return data.published(tables.REQUEST_FACT) or request_fact(
-        created_since(data.raw(tables.RAW_REQUESTS), window.first), REQUEST_VOLUME_KEYS
-    )
+def _fact_for(data: Dataset, window: DayRange) -> DataFrame:
+    if data.warehouse.has(tables.REQUEST_FACT):
+        return data.warehouse.scan(tables.REQUEST_FACT, window)
+    recent = created_since(data.raw(tables.RAW_REQUESTS), window.first)
+    return request_fact(recent, REQUEST_VOLUME_KEYS)

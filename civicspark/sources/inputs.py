@@ -26,10 +26,11 @@ def read_stream(
     reader = configure(spark).readStream.schema(schemas.INPUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folders(spark, folder).is_file(f"{folder}/{name}.parquet"):
+    path = f"{folder}/{name}.parquet"
+    if Folders(spark, path).is_file(path):
         # A plain stream path must be a folder, while a pattern may also match a single file.
         return reader.parquet(f"{folder}/{{{name}}}.parquet")
-    return reader.parquet(f"{folder}/{name}.parquet")
+    return reader.parquet(path)
 
 
 def spread(documents: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from civicspark.warehouse.upsert import finish_upsert, stored_rows, upsert
 log = logging.getLogger(__name__)
 
 TABLE = tables.CURRENT_REQUESTS
-KEY = "unique_key"
+KEY = TABLE.key
 LOOK_BACK_DAYS = 7
 
 # The copy fetched last wins, then the greatest row. As a total order, it ignores arrival order.
@@ -53,7 +53,7 @@ def process_batch(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None
     recent = landing.records.where(age.between(1, LOOK_BACK_DAYS))
     fetched = materialize(keep_greatest(recent.select(*TABLE.schema.names), [KEY], _VERSION))
 
-    held = stored_rows(warehouse, TABLE, KEY, KeySet(fetched, KEY)).select(
+    held = stored_rows(warehouse, TABLE, KeySet(fetched, KEY)).select(
         F.col(KEY).alias("held_key"), TABLE.day, F.struct(*_VERSION).alias("held")
     )
     winners = materialize(
@@ -61,5 +61,5 @@ def process_batch(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None
         .where(F.col("held").isNull() | (F.struct(*_VERSION) > F.col("held")))
         .select(*fetched.columns, TABLE.day, F.col("held").isNotNull().alias("replaces"))
     )
-    rewritten = upsert(warehouse, TABLE, KEY, outgoing=winners.where("replaces"), incoming=winners)
+    rewritten = upsert(warehouse, TABLE, outgoing=winners.where("replaces"), incoming=winners)
     log.info("%s: batch %d rewrote %d days", TABLE.name, batch_id, rewritten)

@@ -43,8 +43,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
-        self.root = root.rstrip("/")
-        self._folders = Folders(spark, root)
+        self.root = str(root).rstrip("/")
+        self._folders = Folders(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -19,6 +19,7 @@ class Table:
     one of the table's own but the UTC day of that timestamp. Within a file, rows are sorted by the
     ``cluster`` columns, which lets filters on them skip pages and row groups. A table with day
     folders declares its ``schema``, since it has no file to take one from when it is empty.
+    ``key`` names the column by which merges and upserts find a record's rows.
     """
 
     layer: str
@@ -27,6 +28,7 @@ class Table:
     day: str | None = None
     day_of: str | None = None
     cluster: tuple[str, ...] = ()
+    key: str | None = None
 
     def shape(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the stored columns."""
@@ -49,6 +51,7 @@ RAW_REQUESTS = Table(
     day="created_day",
     day_of="created_date",
     cluster=("borough", "complaint_type"),
+    key="unique_key",
 )
 RAW_INCIDENTS = Table(
     "raw",
@@ -57,6 +60,7 @@ RAW_INCIDENTS = Table(
     day="start_day",
     day_of="cmplnt_fr_dt",
     cluster=("boro_nm", "law_cat_cd", "ofns_desc"),
+    key="cmplnt_num",
 )
 RAW_ALERTS = Table(
     "raw",
@@ -77,6 +81,7 @@ STREET_SIGNALS = Table(
     schemas.STREET_SIGNALS,
     day="signal_date",
     cluster=("borough", "signal_category"),
+    key="unique_key",
 )
 CLEAN_ALERTS = Table(
     "clean",
@@ -94,6 +99,7 @@ REQUEST_FACT = Table(
     schemas.REQUEST_FACT,
     day="complaint_created_date",
     cluster=("borough", "complaint_type"),
+    key="unique_key",
 )
 INCIDENT_FACT = Table(
     "marts",
@@ -101,6 +107,7 @@ INCIDENT_FACT = Table(
     schemas.INCIDENT_FACT,
     day="complaint_date",
     cluster=("borough", "law_category", "offense_description"),
+    key="complaint_id",
 )
 DIM_BUILDING = Table("marts", "dim_building")
 DIM_REQUEST_TYPE = Table("marts", "dim_request_type")
@@ -135,6 +142,7 @@ CURRENT_REQUESTS = Table(
     day="created_day",
     day_of="created_date",
     cluster=("borough", "complaint_type"),
+    key="unique_key",
 )
 ALERT_SNAPSHOTS = Table(
     "live",
@@ -149,7 +157,6 @@ INCIDENT_EXTRACTS = Table("audit", "incident_extracts")
 ALERT_EXTRACTS = Table("audit", "alert_extracts")
 CENSUS_VINTAGES = Table("audit", "census_vintages")
 CROSSWALK_VINTAGES = Table("audit", "crosswalk_vintages")
-UNMERGED_DAYS = Table("audit", "unmerged_incident_days", schemas.DAYS)
 INCIDENT_CHANGES = Table("audit", "incident_changes")
 TABLE_PROFILES = Table("audit", "table_profiles")
 NOT_NULL_CHECKS = Table("audit", "not_null_checks")

@@ -16,18 +16,16 @@ from civicspark.warehouse.store import Warehouse
 from civicspark.warehouse.tables import Table
 
 
-def stored_rows(warehouse: Warehouse, table: Table, key: str, keys: KeySet) -> DataFrame:
+def stored_rows(warehouse: Warehouse, table: Table, keys: KeySet) -> DataFrame:
     """The table's rows with the given keys, on whichever day they lie.
 
     The key column alone tells those days, and only they are then read at full width.
     """
-    days = distinct_days(keys.rows_of(warehouse.scan(table), key), table.day)
-    return keys.rows_of(warehouse.scan(table, days), key)
+    days = distinct_days(keys.rows_of(warehouse.scan(table), table.key), table.day)
+    return keys.rows_of(warehouse.scan(table, days), table.key)
 
 
-def upsert(
-    warehouse: Warehouse, table: Table, key: str, outgoing: DataFrame, incoming: DataFrame
-) -> int:
+def upsert(warehouse: Warehouse, table: Table, outgoing: DataFrame, incoming: DataFrame) -> int:
     """Take the ``outgoing`` rows out of the table and put the ``incoming`` ones in.
 
     ``outgoing`` needs only the key and the day of each stored row. Both frames are read more than
@@ -37,7 +35,7 @@ def upsert(
     days = distinct_days(outgoing.select(table.day).union(incoming.select(table.day)), table.day)
     if not days:
         return 0
-    kept = KeySet(outgoing, key).rows_not_of(warehouse.scan(table, days), key)
+    kept = KeySet(outgoing, table.key).rows_not_of(warehouse.scan(table, days), table.key)
     saved_rows, saved_days = _saved(table)
     rows = warehouse.publish(saved_rows, kept.unionByName(incoming))
     # The list of days comes second: once it is there, the saved rows are known to be whole.

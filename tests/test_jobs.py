@@ -14,15 +14,19 @@ from civicspark.queries.catalog import all_queries
 from civicspark.queries.dataset import NOW
 from civicspark.session import run_together
 from civicspark.warehouse import Warehouse, tables
-from tests.datasets import folder_of, read_rows
+from civicspark.warehouse.stale_days import stale_days
+from tests.datasets import folder_of, read_rows, write_rows
 from tests.helpers import (
+    alert,
     assert_same_rows,
     by_sql,
+    data_files,
     frame,
     page,
     records,
     report,
     request,
+    rewritten_days,
     values,
 )
 
@@ -155,6 +159,38 @@ def test_a_refresh_that_failed_can_be_resumed_or_repeated(warehouse, small_folde
         assert_same_rows(repeated, expected)
 
 
+def test_merging_gives_the_tables_of_a_full_rebuild(spark, built, small_folder, tmp_path):
+    merged, rebuilt = tmp_path / "merged", tmp_path / "rebuilt"
+    shutil.copytree(built.root, merged)
+    large = [step.table for step in steps(NOW) if step.merge]
+    before = [data_files(built, table) for table in large]
+
+    added = [request("old", "2020-01-01"), request("undated", None)]
+    write_rows(tmp_path / "export", "raw_requests", added)
+    assert run("append", merged, "raw_requests", tmp_path / "export") == 0
+    assert run("refresh", merged, small_folder, "--incremental", "--trees", 1) == 0
+    assert run("rebuild", merged, "--incremental", "--only", "request_fact") == 0
+    shutil.copytree(merged / "raw", rebuilt / "raw")
+    assert run("rebuild", rebuilt, "--only", "request_fact", "area_labels") == 0
+
+    merged, rebuilt = Warehouse(spark, merged), Warehouse(spark, rebuilt)
+    for table in [*large, tables.AREA_LABELS]:
+        assert_same_rows(merged.read(table).drop("built_at"), rebuilt.read(table).drop("built_at"))
+    for table, files in zip(large, before):
+        assert 0 < len(rewritten_days(merged, table, files)) < len(files) / 2
+        assert not stale_days(merged, table)
+
+
+def test_an_import_makes_old_and_new_days_stale_until_a_rebuild(warehouse, tmp_path):
+    for day in ("2025-01-01", "2025-01-02"):
+        exports = folder_of(tmp_path / day, raw_alerts=[alert("1", day, "A")])
+        assert run("import", warehouse.root, exports, "--only", "raw_alerts") == 0
+        stale = stale_days(warehouse, tables.CLEAN_ALERTS)
+        assert run("rebuild", warehouse.root, "--only", "clean_alerts") == 0
+    assert stale == {date(2025, 1, 1), date(2025, 1, 2)}
+    assert not stale_days(warehouse, tables.CLEAN_ALERTS)
+
+
 def test_a_refresh_of_one_day_looks_further_back_for_requests(warehouse, tmp_path):
     days = ["2025-03-31", "2025-04-01", "2025-04-03"]
     asked = ("2025-04-04", "2025-03-01", "2025-04-04")

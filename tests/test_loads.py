@@ -10,7 +10,7 @@ from civicspark.days import DayRange
 from civicspark.operators import lookups
 from civicspark.operators.incidents import incident_fact
 from civicspark.plans import feed_loads, table_loads
-from civicspark.plans.incident_merge import merge_incident_fact
+from civicspark.plans.merges import merge_incident_fact
 from civicspark.warehouse import tables
 from tests.helpers import (
     CUT_OFF,
