@@ -16,7 +16,9 @@ WITH filled AS (
     UNION ALL BY NAME SELECT 'neighborhood_demographics' AS table_name, count(*) AS checked_rows,
         count(COLUMNS(['nta_code'])) FROM neighborhood_demographics
     UNION ALL BY NAME SELECT 'risk_features' AS table_name, count(*) AS checked_rows,
-        count(COLUMNS(['feature_date', 'borough', 'hour', 'crime_pressure_score'])) FROM risk_features
+        count(COLUMNS(['feature_date', 'borough', 'hour', 'crime_pressure_score']))
+        FROM risk_features
 )
-SELECT table_name, column_name, checked_rows, checked_rows - present AS null_rows, null_rows = 0 AS passed
+SELECT table_name, column_name, checked_rows, checked_rows - present AS null_rows,
+    null_rows = 0 AS passed
 FROM filled UNPIVOT (present FOR column_name IN (COLUMNS(* EXCLUDE (table_name, checked_rows))))

@@ -4,7 +4,9 @@ WITH matrices AS (
 ), newest AS (
     SELECT vintage FROM matrices GROUP BY vintage
     HAVING bool_and(coalesce(
-        list_has_all(matrix[1], ['NAME', 'tract']) AND list_unique([len(r) FOR r IN matrix]) = 1, false))
+        list_has_all(matrix[1], ['NAME', 'tract']) AND list_unique([len(r) FOR r IN matrix]) = 1,
+        false
+    ))
     ORDER BY vintage DESC LIMIT 1
 ), tracts AS (
     SELECT vintage, county_fips, map(matrix[1], unnest(matrix[2:])) AS cell

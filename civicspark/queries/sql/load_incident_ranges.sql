@@ -9,7 +9,8 @@ WITH sound_pages AS (
     SELECT * FROM land_incident_pages JOIN sound_pages USING (page_id)
 ), candidates AS (
     SELECT *, 0 AS turn FROM raw_incidents
-    UNION ALL SELECT * EXCLUDE (page_id, record_no, fetched_at, window_start, window_end) FROM brought
+    UNION ALL SELECT * EXCLUDE (page_id, record_no, fetched_at, window_start, window_end)
+    FROM brought
 )
 SELECT * EXCLUDE (turn) FROM candidates
 ANTI JOIN (SELECT DISTINCT turn, window_start, window_end FROM brought) AS later

@@ -4,7 +4,8 @@ WITH sums AS (
         sum(COLUMNS('total_population|poverty_count|_alone|hispanic|_units|education_pop')),
         sum(bachelors_degree + masters_degree + professional_degree + doctorate_degree)
             AS bachelors_or_higher_count,
-        sum(COLUMNS('^(median_household_income|per_capita_income|median_gross_rent)$') * total_population)
+        sum(COLUMNS('^(median_household_income|per_capita_income|median_gross_rent)$')
+            * total_population)
             FILTER (total_population <> 0) / nullif(sum(total_population), 0) AS "approx_\1"
     FROM clean_census JOIN clean_crosswalk USING (tract_geoid)
     GROUP BY nta_code

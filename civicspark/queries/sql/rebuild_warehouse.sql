@@ -1,6 +1,8 @@
 SELECT 'request_fact' AS table_name, count(*) AS row_count,
-    min(complaint_created_date) AS first_day, max(complaint_created_date) AS last_day FROM request_fact
-UNION ALL SELECT 'incident_fact', count(*), min(complaint_date), max(complaint_date) FROM incident_fact
+    min(complaint_created_date) AS first_day, max(complaint_created_date) AS last_day
+    FROM request_fact
+UNION ALL SELECT 'incident_fact', count(*), min(complaint_date), max(complaint_date)
+    FROM incident_fact
 UNION ALL SELECT 'street_signals', count(*), min(signal_date), max(signal_date) FROM street_signals
 UNION ALL SELECT 'clean_alerts', count(*), min(snapshot_date), max(snapshot_date) FROM clean_alerts
 UNION ALL SELECT 'clean_census', count(*), NULL, NULL FROM clean_census

@@ -1,4 +1,5 @@
 SELECT * FROM request_sections
-WHERE source = if(
-    EXISTS (SELECT * FROM request_sections WHERE source = 'gold' AND complaint_count > 0), 'gold', 'bronze'
-)
+WHERE source = CASE
+    WHEN EXISTS (SELECT * FROM request_sections WHERE source = 'gold' AND complaint_count > 0)
+    THEN 'gold' ELSE 'bronze'
+END

@@ -5,6 +5,7 @@ WITH spanned AS (
 )
 SELECT feature_date, borough, hour, crime_pressure_score,
     if(last_day - first_day >= 60, 'time', 'hash') AS split_rule,
-    if(split_rule = 'time', feature_date >= last_day - 30, ('0x' || left(digest, 15))::BIGINT % 5 = 0)
+    if(split_rule = 'time', feature_date >= last_day - 30,
+        ('0x' || left(digest, 15))::BIGINT % 5 = 0)
         AS is_eval
 FROM spanned

@@ -7,7 +7,8 @@ WITH latest AS (
     WHERE complaint_date BETWEEN latest_day - 13 AND latest_day AND offense_description IS NOT NULL
     GROUP BY ALL
 ), ordered AS (
-    SELECT borough, list({'name': name, 'n': n} ORDER BY n DESC, name) AS top FROM offenses GROUP BY ALL
+    SELECT borough, list({'name': name, 'n': n} ORDER BY n DESC, name) AS top FROM offenses
+    GROUP BY ALL
 )
 SELECT scenario_id, borough, hour, latest.* EXCLUDE (borough, hour),
     top[1].name AS offense_1, top[1].n AS offense_1_count,

@@ -1,8 +1,8 @@
 -- Each field's option weights; the first option is the field's default.
 WITH weights (field, points) AS (
     VALUES
-        ('movement', MAP {'busy-avenue': 2, 'subway-platform': 8, 'side-street': 7, 'transit-hub': 9,
-            'tourist-zone': 10, 'waterfront-walk': 7, 'park-cut-through': 6}),
+        ('movement', MAP {'busy-avenue': 2, 'subway-platform': 8, 'side-street': 7,
+            'transit-hub': 9, 'tourist-zone': 10, 'waterfront-walk': 7, 'park-cut-through': 6}),
         ('activity', MAP {'just-walking': 0, 'walking-texting': 8, 'headphones-on': 9,
             'post-drinks-confidence': 13, 'lost-pretending': 10, 'tourist-mode': 11,
             'rideshare-wait': 7, 'late-night-food-run': 8, 'camera-out': 12, 'shopping-bags': 9,

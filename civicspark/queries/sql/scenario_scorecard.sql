@@ -12,7 +12,8 @@ SELECT scenario_id, borough, hour, pressure, baseline_points, area_points, route
     comfort_points, behavior_points,
     baseline_points + area_points + route_points + comfort_points + behavior_points AS raw_points,
     CASE WHEN raw_points IS NOT NULL THEN
-        least(greatest(round_even(1 + 98 * ((raw_points + 64) / 223), 0), 1), 99)::BIGINT END AS score,
+        least(greatest(round_even(1 + 98 * ((raw_points + 64) / 223), 0), 1), 99)::BIGINT END
+            AS score,
     CASE WHEN score >= 86 THEN 'VERY HIGH' WHEN score >= 64 THEN 'HIGH'
         WHEN score >= 40 THEN 'MEDIUM' WHEN score >= 1 THEN 'LOW' END AS category
 FROM resolve_scenarios

@@ -4,6 +4,7 @@ SELECT index_date, is_today, borough,
     round(100 * avg(spike_ratio)) / 100 AS avg_spike_ratio,
     round(100 * avg(open_ratio)) / 100 AS open_ratio,
     least(sum(category_score), 45)::BIGINT AS street_signal_score,
-    string_agg(signal_category, ',' ORDER BY category_score DESC, latest_count DESC, signal_category)
+    string_agg(signal_category, ',' ORDER BY category_score DESC, latest_count DESC,
+        signal_category)
         AS ranked_categories
 FROM daily_category_stats GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH placed AS (
     SELECT *, row_number() OVER (
         PARTITION BY index_date, borough_hint
-        ORDER BY mode <> 'subway', mode <> 'bus', alert_weight DESC, updated_at_ts DESC, alert_id, route_id
+        ORDER BY mode <> 'subway', mode <> 'bus', alert_weight DESC, updated_at_ts DESC, alert_id,
+            route_id
     ) AS place
     FROM index_days JOIN clean_alerts ON snapshot_date = latest_alert_day
     WHERE borough_hint <> 'NYC'

@@ -4,7 +4,8 @@ WITH dated AS (
     UNION SELECT 'incidents', complaint_date FROM incident_fact
     UNION SELECT 'alerts', snapshot_date FROM clean_alerts
 ), calendar AS (
-    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS index_date FROM dated
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS index_date
+    FROM dated
 )
 SELECT index_date,
     index_date = (SELECT max(day) FROM dated) AS is_today,

@@ -7,7 +7,9 @@ WITH both_sources (source, day, borough, kind) AS (
 )
 SELECT 'total' AS section, 'all' AS label, source, count(day) AS complaint_count
 FROM (VALUES ('gold'), ('bronze')) AS sources (source) LEFT JOIN recent USING (source) GROUP BY ALL
-UNION ALL SELECT 'borough', borough, source, count(*) FROM recent WHERE borough IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'borough', borough, source, count(*) FROM recent WHERE borough IS NOT NULL
+GROUP BY ALL
 UNION ALL SELECT 'day', day::VARCHAR, source, count(*) FROM recent GROUP BY ALL
 UNION ALL SELECT 'top_type', kind, source, count(*) FROM recent WHERE kind IS NOT NULL
-GROUP BY kind, source QUALIFY row_number() OVER (PARTITION BY source ORDER BY count(*) DESC, kind) <= 8
+GROUP BY kind, source QUALIFY row_number() OVER (PARTITION BY source ORDER BY count(*) DESC,
+    kind) <= 8

@@ -34,6 +34,7 @@ SELECT
     signal.weight AS signal_weight,
     latitude,
     longitude,
-    date_sub('hour', created_date, coalesce(closed_date, TIMESTAMP '2025-04-04 12:00:00')) AS age_hours,
+    date_sub('hour', created_date, coalesce(closed_date, TIMESTAMP '2025-04-04 12:00:00'))
+        AS age_hours,
     state NOT IN ('CLOSED', 'CANCELLED') AS is_open
 FROM winners

@@ -4,7 +4,8 @@ WITH periods AS (
     SELECT 'latest_day', * FROM incident_fact QUALIFY complaint_date = max(complaint_date) OVER ()
 ), counted AS (
     SELECT period,
-        coalesce(offense_description, internal_classification_description, law_category, 'UNSPECIFIED')
+        coalesce(offense_description, internal_classification_description, law_category,
+            'UNSPECIFIED')
             AS offense_label,
         law_category, count(*) AS crime_count
     FROM periods GROUP BY ALL

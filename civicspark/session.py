@@ -65,7 +65,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if _on_one_machine(spark):
-        for name, value in _ONE_MACHINE_SETTINGS.items():
+        partitions = {"spark.sql.shuffle.partitions": 2 * spark.sparkContext.defaultParallelism}
+        for name, value in (_ONE_MACHINE_SETTINGS | partitions).items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
     return spark
