@@ -10,16 +10,10 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property. Spark's plain trim knows only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def strip(text: Column | str) -> Column:
-    """The text without outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without outer Unicode white space. Spark's own trim knows only U+0020."""
+    return F.regexp_extract(text, r"(?Us)\S(?:.*\S)?", 0)
 
 
 def upper_stripped(text: Column | str, if_null: str | None = None) -> Column:

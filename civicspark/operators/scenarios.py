@@ -1,7 +1,8 @@
 """Score scenarios: a place, a time and a way of getting about, turned into a number from 1 to 99.
 
 Scenarios are never shuffled. What depends on the data is worked out once per *area*, a borough
-at one of the four scenario hours, and those twenty rows at most are broadcast.
+at one of the four scenario hours, and those twenty rows at most are broadcast. Materialize areas
+that take long to compute, since a broadcast only waits for so long.
 """
 
 from __future__ import annotations

@@ -100,7 +100,7 @@ def score_scenarios(
     areas = scoring.area_context(predictions, risk.PREDICTION)
     eve = features.select(F.date_sub(F.max("feature_date"), scoring.RECENT_OFFENSE_DAYS)).scalar()
     areas = scoring.with_recent_offenses(areas, incidents.where(F.col("complaint_date") > eve))
-    explained = scoring.explain(scoring.score(scenarios, areas))
+    explained = scoring.explain(scoring.score(scenarios, materialize(areas)))
 
     scores, _ = run_together(
         warehouse.spark,

@@ -9,6 +9,7 @@ from civicspark.operators.scenarios import AREA, SCORE_COLUMNS
 from civicspark.plans import risk
 from civicspark.queries.dataset import Dataset
 from civicspark.queries.risk import trained_warehouse
+from civicspark.session import materialize
 from civicspark.sources.inputs import read_table
 
 
@@ -38,7 +39,7 @@ def scenario_area_context(spark: SparkSession, folder: str) -> DataFrame:
     """Each scenario with its borough's latest history and most frequent recent offenses."""
     data = Dataset(spark, folder)
     areas = scenarios.area_context(data.hourly_panel()).drop("pressure")
-    areas = scenarios.with_recent_offenses(areas, _recent_offenses(data))
+    areas = materialize(scenarios.with_recent_offenses(areas, _recent_offenses(data)))
     context = scenarios.with_areas(resolve_scenarios(spark, folder), areas)
     return context.select("scenario_id", *areas.columns)
 
@@ -71,7 +72,7 @@ def _resolved(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
-    areas = scenarios.area_context(Dataset(spark, folder).hourly_panel())
+    areas = materialize(scenarios.area_context(Dataset(spark, folder).hourly_panel()))
     return scenarios.score(read_table(spark, folder, "risk_scenarios"), areas)
 
 

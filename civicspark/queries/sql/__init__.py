@@ -11,10 +11,11 @@ import re
 from functools import cache
 from pathlib import Path
 
-from civicspark.functions.text import WHITE_SPACE
-
 _FOLDER = Path(__file__).parent
 
+# The code points that have the Unicode White_Space property.
+_SPACES = (*range(9, 14), 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288)
+
 
 def names() -> list[str]:
     """The queries that have SQL."""
@@ -34,7 +35,7 @@ def _with_inputs(name: str) -> list[str]:
 
 @cache
 def _texts() -> dict[str, str]:
-    white_space = f"concat({', '.join(f'chr({ord(character)})' for character in WHITE_SPACE)})"
+    white_space = f"concat({', '.join(f'chr({point})' for point in _SPACES)})"
     return {
         path.stem: path.read_text(encoding="utf-8").replace(":white_space", white_space)
         for path in _FOLDER.rglob("*.sql")

@@ -17,7 +17,9 @@ def follow_requests(
     warehouse: Warehouse, requests: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``request_windows`` current from a stream of raw requests in any order."""
-    return batches.start(warehouse, tables.REQUEST_WINDOWS, requests, process_batch, every)
+    # What a batch function leaves out doesn't reach the scan, so cut the columns here.
+    keys = requests.select("unique_key", "created_date")
+    return batches.start(warehouse, tables.REQUEST_WINDOWS, keys, process_batch, every)
 
 
 def process_batch(warehouse: Warehouse, requests: DataFrame, batch_id: int) -> None:

@@ -59,6 +59,11 @@ def test_labels_lose_any_outer_white_space_and_their_case(check):
     check(text.clean_label, cases | {None: None})
 
 
+def test_stripping_keeps_all_that_lies_between_the_outer_characters(check):
+    inner = "a" + " \n" * 200_000 + "\N{GRINNING FACE}"
+    check(text.strip, {f"\N{IDEOGRAPHIC SPACE}{inner}\x85\r\n": inner, "x": "x", " \t": "", "": ""})
+
+
 def test_single_line(check):
     check(text.single_line, {" a\n\xa0 b\t": "a b", None: "", "\x85": ""})
 
