@@ -7,6 +7,7 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from civicspark.cli.options import DAYS, INBOX, WAREHOUSE, deliver, option
+from civicspark.models.resolution import TREES as BOOSTED_TREES
 from civicspark.models.risk import TREES
 from civicspark.plans import checks, merges, rebuild, refresh, resolution, risk
 from civicspark.sources.inputs import read_stream, read_table
@@ -85,7 +86,7 @@ def score_scenarios(spark: SparkSession, args: Namespace) -> None:
 def train_resolution(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save the model of how long a request takes to close."""
     warehouse = Warehouse(spark, args.warehouse)
-    deliver(resolution.train(warehouse, warehouse.read(tables.RESOLUTION_FEATURES)))
+    deliver(resolution.train(warehouse, warehouse.read(tables.RESOLUTION_FEATURES), args.trees))
 
 
 def score_resolution(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +158,11 @@ COMMANDS = {
     "train-risk": (train_risk, WAREHOUSE, _TREES),
     "predict-risk": (predict_risk, WAREHOUSE),
     "score-scenarios": (score_scenarios, WAREHOUSE, INBOX),
-    "train-resolution": (train_resolution, WAREHOUSE),
+    "train-resolution": (
+        train_resolution,
+        WAREHOUSE,
+        option("--trees", "number of boosted trees", type=int, default=BOOSTED_TREES),
+    ),
     "score-resolution": (score_resolution, WAREHOUSE),
     "follow-requests": (follow_requests, *_STREAM),
     "follow-pages": (follow_pages, *_STREAM),

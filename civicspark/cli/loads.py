@@ -13,6 +13,7 @@ from civicspark.days import DayRange
 from civicspark.plans import feed_loads, imports, table_loads
 from civicspark.sources.csv_files import records_in_folder
 from civicspark.sources.inputs import read_documents, read_table
+from civicspark.sources.outcomes import OUTCOME
 from civicspark.warehouse import Warehouse, tables
 
 _RAW_NAMES = [table.name for table in tables.RAW]
@@ -29,6 +30,15 @@ def append(spark: SparkSession, args: Namespace) -> None:
     imports.append_exports(Warehouse(spark, args.warehouse), tables.BY_NAME[args.table], args.paths)
 
 
+def land(spark: SparkSession, args: Namespace) -> None:
+    """Decode a feed's waiting documents into the landing folder, and load nothing."""
+    feed = feed_loads.FEEDS[args.feed]
+    documents = read_documents(spark, args.inbox, feed.documents)
+    landing = feed_loads.land_feed(Warehouse(spark, args.warehouse), feed, documents)
+    deliver(landing.faults.select(documents.columns[0], *feed.extract, OUTCOME))
+    print(f"{landing.row_count} rows and {landing.fault_count} faulty documents in {landing.path}")
+
+
 def load_requests(spark: SparkSession, args: Namespace) -> None:
     """Replace each day for which the waiting pages bring service requests."""
     pages = read_documents(spark, args.inbox, "request_pages")
@@ -97,6 +107,7 @@ COMMANDS = {
         option("table", "the table to add to", choices=_RAW_NAMES),
         option("paths", "Parquet files or folders", nargs="+"),
     ),
+    "land": (land, WAREHOUSE, INBOX, option("feed", "which one", choices=feed_loads.FEEDS)),
     "load-requests": (load_requests, WAREHOUSE, INBOX, DAYS),
     "backfill-requests": (
         backfill_requests,

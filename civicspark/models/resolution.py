@@ -23,6 +23,9 @@ PREDICTION = "predicted_resolution_hours"
 CATEGORIES = ("complaint_type", "agency", "borough")
 CALENDAR = ("month_of_year", "day_of_week")
 
+# The levels carry most of the signal. More trees gain little on much data, and overfit on little.
+TREES = 6
+
 # A category's level is pulled toward the overall mean as if by this many average requests.
 _PRIOR_REQUESTS = 5
 _ROWS_PER_TASK = 20_000
@@ -52,7 +55,7 @@ class ResolutionModel:
         return cls(GBTRegressionModel.load(f"{path}/trees"), levels)
 
 
-def fit(rows: DataFrame) -> ResolutionModel | None:
+def fit(rows: DataFrame, trees: int = TREES) -> ResolutionModel | None:
     """Fit the model on all of the given feature rows; there is none without rows."""
     keys = [*CATEGORIES, *CALENDAR]
     cells = materialize(
@@ -70,18 +73,18 @@ def fit(rows: DataFrame) -> ResolutionModel | None:
     levels = broadcast_if_small(materialize(per_category))
     examples = _with_inputs(cells, levels).withColumn(LABEL, F.col("hours") / F.col("requests"))
     examples = examples.repartition(1 + count // _ROWS_PER_TASK, *keys).sortWithinPartitions(*keys)
-    trees = GBTRegressor(
+    booster = GBTRegressor(
         featuresCol="inputs",
         labelCol=LABEL,
         weightCol="requests",
         predictionCol=PREDICTION,
-        maxIter=6,
+        maxIter=trees,
         stepSize=0.3,
         maxDepth=5,
         maxBins=128,
         seed=1,
-    ).fit(examples)
-    return ResolutionModel(trees, levels)
+    )
+    return ResolutionModel(booster.fit(examples), levels)
 
 
 def predict(model: ResolutionModel | None, features: DataFrame) -> DataFrame:

@@ -35,12 +35,14 @@ log = logging.getLogger(__name__)
 class Feed:
     """What sets one feed's load apart.
 
+    ``documents`` names the input table in which its fetched documents wait.
     ``extract`` lists the columns that identify an extract, in the order in which extracts apply.
     ``folders`` are the landing folders, as SQL over a record. ``claimed_days`` is SQL over those
     columns, the extract's ``row_count`` and its map of ``rows_per_day``.
     """
 
     name: str
+    documents: str
     decode: Callable[[DataFrame], DataFrame]
     table: Table
     audit: Table
@@ -52,6 +54,7 @@ class Feed:
 # A day without requests is likelier a gap at the source than a quiet day, so it isn't claimed.
 REQUESTS = Feed(
     "requests",
+    "request_pages",
     decode_request_pages,
     tables.RAW_REQUESTS,
     tables.REQUEST_EXTRACTS,
@@ -63,6 +66,7 @@ REQUESTS = Feed(
 # A police extract stands for its whole window, unless it came back with nothing at all.
 INCIDENTS = Feed(
     "incidents",
+    "incident_pages",
     decode_incident_pages,
     tables.RAW_INCIDENTS,
     tables.INCIDENT_EXTRACTS,
@@ -74,6 +78,7 @@ INCIDENTS = Feed(
 # A poll without alerts is news too: it leaves its day empty.
 ALERTS = Feed(
     "alerts",
+    "alert_feeds",
     decode_alert_feeds,
     tables.RAW_ALERTS,
     tables.ALERT_EXTRACTS,
@@ -82,6 +87,8 @@ ALERTS = Feed(
     claimed_days="array(to_date(snapshot_ts))",
 )
 
+FEEDS = {feed.name: feed for feed in (REQUESTS, INCIDENTS, ALERTS)}
+
 
 @dataclass(frozen=True)
 class LoadReport:

@@ -25,13 +25,13 @@ def model_path(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/models/resolution_time"
 
 
-def train(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+def train(warehouse: Warehouse, features: DataFrame, trees: int = resolution.TREES) -> DataFrame:
     """Fit the model on the rows that aren't held out, save it, and return its held-out errors.
 
     Without rows to fit the result is empty, and the warehouse then counts as having no model.
     """
     fitted, held_out = features.where(~F.col("is_eval")), features.where("is_eval")
-    model = resolution.fit(fitted)
+    model = resolution.fit(fitted, trees)
     if model:
         model.save(model_path(warehouse))
     errors = resolution.evaluate(model, fitted, held_out)

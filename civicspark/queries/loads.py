@@ -25,37 +25,28 @@ _PAGE_COLUMNS = ("page_id", "record_no", "fetched_at")
 
 def land_request_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the fetched request pages, as landed in day folders."""
-    pages = read_documents(spark, folder, "request_pages")
-    landing = feed_loads.land_feed(Warehouse.scratch(spark), feed_loads.REQUESTS, pages)
-    return landing.records.select(*_PAGE_COLUMNS, *schemas.RAW_REQUESTS.names)
+    records = _landed(spark, folder, feed_loads.REQUESTS)
+    return records.select(*_PAGE_COLUMNS, *schemas.RAW_REQUESTS.names)
 
 
 def land_incident_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the fetched police pages, as landed by source and window."""
-    pages = read_documents(spark, folder, "incident_pages")
-    landing = feed_loads.land_feed(Warehouse.scratch(spark), feed_loads.INCIDENTS, pages)
-    return landing.records.select(*_PAGE_COLUMNS, *schemas.RAW_INCIDENTS.names)
+    records = _landed(spark, folder, feed_loads.INCIDENTS)
+    return records.select(*_PAGE_COLUMNS, *schemas.RAW_INCIDENTS.names)
 
 
 def land_alert_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """One row per polled alert and active period, as landed by snapshot day."""
-    feeds = read_documents(spark, folder, "alert_feeds")
-    landing = feed_loads.land_feed(Warehouse.scratch(spark), feed_loads.ALERTS, feeds)
-    return landing.records.select("feed_id", *schemas.RAW_ALERTS.names)
+    return _landed(spark, folder, feed_loads.ALERTS).select("feed_id", *schemas.RAW_ALERTS.names)
 
 
 def extract_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the three feed loads: each waiting extract's rows, faults and verdict."""
-    waiting = {
-        "request_pages": feed_loads.REQUESTS,
-        "incident_pages": feed_loads.INCIDENTS,
-        "alert_feeds": feed_loads.ALERTS,
-    }
     verdicts = stack(
-        feed_loads.review_extracts(feed, feed.decode(read_documents(spark, folder, name)))
+        feed_loads.review_extracts(feed, feed.decode(read_documents(spark, folder, feed.documents)))
         .withColumn("feed", F.lit(feed.name))
         .withColumnRenamed("snapshot_ts", "fetched_at")
-        for name, feed in waiting.items()
+        for feed in feed_loads.FEEDS.values()
     )
     return verdicts.select(
         "feed", *feed_loads.INCIDENTS.extract, "row_count", "faulty_documents", "is_refused"
@@ -126,6 +117,11 @@ def merge_incident_fact(spark: SparkSession, folder: str) -> DataFrame:
     return merges.merge_incident_fact(warehouse)
 
 
+def _landed(spark: SparkSession, folder: str, feed: feed_loads.Feed) -> DataFrame:
+    documents = read_documents(spark, folder, feed.documents)
+    return feed_loads.land_feed(Warehouse.scratch(spark), feed, documents).records
+
+
 def _starting_from(spark: SparkSession, folder: str, table: Table) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     import_raw_tables(warehouse, folder, [table])

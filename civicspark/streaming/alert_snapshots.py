@@ -49,6 +49,8 @@ def process_batch(warehouse: Warehouse, feeds: DataFrame, batch_id: int) -> None
     current = materialize(
         documents.join(newest, newest.columns, "left_semi").where(F.col(OUTCOME) == RECORD)
     )
-    rows = logged.join(current, current.columns, "left_semi").withColumnRenamed("day", table.day)
+    # Most of a day's batches hold only superseded polls, and this prunes their folders.
+    recent = logged.where(F.col("batch_id") >= current.select(F.min("batch_id")).scalar())
+    rows = recent.join(current, current.columns, "left_semi").withColumnRenamed("day", table.day)
     warehouse.replace_days(table, rows, emptied=days - distinct_days(current, "day"))
     log.info("%s: batch %d touched %d days", table.name, batch_id, len(days))

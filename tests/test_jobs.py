@@ -212,7 +212,7 @@ def test_a_refresh_of_one_day_looks_further_back_for_requests(warehouse, tmp_pat
 
 
 def test_csv_files_convert_to_one_typed_table(warehouse, tmp_path):
-    Path(tmp_path, "a.csv").write_text('BBL,Floors\n1,2\n')
+    Path(tmp_path, "a.csv").write_text("BBL,Floors\n1,2\n")
     Path(tmp_path, "b.CSV").write_text('floors,Zone,bbl\n2.5,"R\n6",2\n')
     Path(tmp_path, "notes.txt").write_text("no table")
     assert run("convert-buildings", warehouse.root, tmp_path) == 0
@@ -224,6 +224,7 @@ def test_csv_files_convert_to_one_typed_table(warehouse, tmp_path):
 @pytest.mark.parametrize(
     "command",
     [
+        "land incidents",
         "load-alerts",
         "load-census",
         "load-crosswalk",
