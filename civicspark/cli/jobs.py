@@ -11,7 +11,7 @@ from civicspark.models.resolution import TREES as BOOSTED_TREES
 from civicspark.models.risk import TREES
 from civicspark.plans import checks, merges, rebuild, refresh, resolution, risk
 from civicspark.sources.inputs import read_stream, read_table
-from civicspark.streaming import alert_snapshots, late_requests, request_windows
+from civicspark.streaming import alert_snapshots, closed_windows, late_requests, request_windows
 from civicspark.warehouse import Warehouse, tables
 
 
@@ -96,12 +96,19 @@ def score_resolution(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow_requests(spark: SparkSession, args: Namespace) -> None:
-    """Stream: count arriving requests in five-minute windows."""
+    """Stream: count arriving requests in five-minute windows, however late they come."""
     warehouse = Warehouse(spark, args.warehouse)
     requests = read_stream(spark, args.inbox, "raw_requests", args.files_per_batch)
     request_windows.follow_requests(warehouse, requests, args.every).awaitTermination()
 
 
+def watch_requests(spark: SparkSession, args: Namespace) -> None:
+    """Stream: publish each five-minute count once, and ignore rows that come after that."""
+    warehouse = Warehouse(spark, args.warehouse)
+    requests = read_stream(spark, args.inbox, "raw_requests", args.files_per_batch)
+    closed_windows.watch_requests(warehouse, requests, args.lateness, args.every).awaitTermination()
+
+
 def follow_pages(spark: SparkSession, args: Namespace) -> None:
     """Stream: upsert late and corrected requests, starting from the warehouse's raw ones."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -165,6 +172,11 @@ COMMANDS = {
     ),
     "score-resolution": (score_resolution, WAREHOUSE),
     "follow-requests": (follow_requests, *_STREAM),
+    "watch-requests": (
+        watch_requests,
+        *_STREAM,
+        option("--lateness", "how long a window stays open", default=closed_windows.LATENESS),
+    ),
     "follow-pages": (follow_pages, *_STREAM),
     "follow-alerts": (follow_alerts, *_STREAM),
 }

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicspark.sources.inputs import read_stream, read_table
 from civicspark.streaming.alert_snapshots import follow_alerts
+from civicspark.streaming.closed_windows import LATENESS, watch_requests
 from civicspark.streaming.late_requests import follow_pages
 from civicspark.streaming.request_windows import follow_requests
 from civicspark.warehouse import Warehouse, tables
@@ -18,6 +19,13 @@ def stream_recent_requests(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.REQUEST_WINDOWS)
 
 
+def stream_closed_windows(spark: SparkSession, folder: str, lateness: str = LATENESS) -> DataFrame:
+    """The same counts, each published once, for the windows that a watermark has closed."""
+    warehouse, requests = Warehouse.scratch(spark), read_stream(spark, folder, "raw_requests")
+    watch_requests(warehouse, requests, lateness).awaitTermination()
+    return warehouse.read(tables.CLOSED_WINDOWS)
+
+
 def stream_late_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One row per request, after the pages' late and corrected records are upserted."""
     warehouse = Warehouse.scratch(spark)

@@ -35,7 +35,7 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_ONE_MACHINE_SETTINGS = {
+_ONE_MACHINE_TUNING = {
     # Listing a few years of local day folders takes less time than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # Writing many small day folders costs time per file, so keep all cores on it.
@@ -65,13 +65,18 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if _on_one_machine(spark):
-        partitions = {"spark.sql.shuffle.partitions": 2 * spark.sparkContext.defaultParallelism}
-        for name, value in (_ONE_MACHINE_SETTINGS | partitions).items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
+        partitions = str(2 * spark.sparkContext.defaultParallelism)
+        set_unless_chosen(spark, _ONE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": partitions})
     return spark
 
 
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those settings for which the session has no value of its own."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

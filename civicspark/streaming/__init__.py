@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep a warehouse table current.
 
-None of them may lose a row for being late, which rules out a watermark, and without one Spark's
-state store would grow for ever. Their state is Parquet in day folders instead: a batch only opens
-the days it touches, and processing it twice changes nothing.
+``closed_windows`` uses a watermark and Spark's state store. The others may lose no row for being
+late, which rules out a watermark, and without one that store would grow for ever. Their state is
+Parquet in day folders instead: a batch only rewrites the days it touches, and processing it twice
+changes nothing.
 """

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from civicspark.warehouse import Table, Warehouse
 from civicspark.warehouse.store import gather_days
@@ -18,6 +19,16 @@ def state_folder(warehouse: Warehouse, table: Table) -> str:
     return f"{warehouse.root}/streams/{table.name}"
 
 
+def resumable(
+    warehouse: Warehouse, table: Table, writer: DataStreamWriter, every: str | None
+) -> DataStreamWriter:
+    """Set a table's stream to work off what is there and stop, or to run ``every`` interval."""
+    warehouse.create(table)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    checkpoint = f"{state_folder(warehouse, table)}/checkpoint"
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
 def start(
     warehouse: Warehouse,
     table: Table,
@@ -25,15 +36,9 @@ def start(
     process: Callable[[Warehouse, DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Process what is available and stop, or keep running with a batch ``every`` interval."""
-    warehouse.create(table)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: process(warehouse, batch, batch_id))
-        .option("checkpointLocation", f"{state_folder(warehouse, table)}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    """Start the stream that keeps a table by calling ``process`` with each batch and its id."""
+    writer = stream.writeStream.foreachBatch(partial(process, warehouse))
+    return resumable(warehouse, table, writer, every).start()
 
 
 def log_batch(

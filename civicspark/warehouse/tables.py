@@ -135,6 +135,7 @@ RESOLUTION_SCORES = Table("ml", "resolution_scores")
 REQUEST_WINDOWS = Table(
     "live", "request_windows", schemas.REQUEST_WINDOWS, day="window_day", day_of="window_start"
 )
+CLOSED_WINDOWS = Table("live", "closed_request_windows", schemas.REQUEST_WINDOWS)
 CURRENT_REQUESTS = Table(
     "live",
     "current_requests",

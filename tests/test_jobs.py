@@ -230,6 +230,7 @@ def test_csv_files_convert_to_one_typed_table(warehouse, tmp_path):
         "load-crosswalk",
         "backfill-requests 2025-01-01..2025-01-02",
         "follow-requests",
+        "watch-requests",
         "follow-pages",
         "follow-alerts",
     ],

@@ -2,12 +2,11 @@
 
 import uuid
 from functools import partial
-from pathlib import Path
 
 import pytest
 
 from civicspark.sources.inputs import read_stream
-from civicspark.streaming import alert_snapshots, late_requests, request_windows
+from civicspark.streaming import alert_snapshots, closed_windows, late_requests, request_windows
 from civicspark.warehouse import tables
 from tests import plain
 from tests.datasets import write_rows
@@ -26,6 +25,10 @@ from tests.helpers import (
 )
 
 
+def add_file(inbox, name, rows):
+    write_rows(inbox / f"{name}.parquet" / f"{uuid.uuid4()}.parquet", name, rows)
+
+
 @pytest.fixture(params=[list, reversed], ids=["in order", "in reverse"])
 def deliver(request, spark, tmp_path):
     """Feed batches to a job, which stops half-way through the second and restarts for each."""
@@ -35,7 +38,7 @@ def deliver(request, spark, tmp_path):
             follow(read_stream(spark, str(tmp_path), name)).awaitTermination()
 
         for number, rows in enumerate(request.param(batches)):
-            write_rows(Path(tmp_path, f"{name}.parquet", f"{uuid.uuid4()}.parquet"), name, rows)
+            add_file(tmp_path, name, rows)
             if number == 1:
                 with stopping_while_replacing_days():
                     process_what_is_new()
@@ -65,6 +68,19 @@ def test_a_batch_without_dated_rows_changes_nothing(spark, warehouse):
     assert warehouse.read(tables.REQUEST_WINDOWS).isEmpty()
 
 
+def test_a_window_is_published_once_the_watermark_has_passed_it(spark, warehouse, tmp_path):
+    def published_after(*rows):
+        given = [request(key, time and f"2025-01-02 {time}") for key, time in rows]
+        add_file(tmp_path, "raw_requests", given)
+        requests = read_stream(spark, str(tmp_path), "raw_requests")
+        closed_windows.watch_requests(warehouse, requests, "10 minutes").awaitTermination()
+        return values(warehouse.read(tables.CLOSED_WINDOWS), "row_count", "request_count")
+
+    assert published_after(("a", "10:00"), ("b", "10:12"), ("undated", None)) == []
+    assert published_after(("a", "10:04"), (None, "10:01"), ("c", "10:16")) == [(3, 1)]
+    assert published_after(("too late", "10:02"), ("d", "10:26")) == [(1, 1), (3, 1)]
+
+
 def fetched(day, *rows):
     return page(f"2025-01-{day} 06:00", "2025-01-01", "2025-02-01", list(rows))
 
