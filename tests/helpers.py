@@ -4,6 +4,7 @@ import itertools
 import json
 from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -117,6 +118,7 @@ def assert_same_rows(actual, expected):
             assert got == {k: _close_to(v) for k, v in wanted.items()}
 
 
+@cache
 def by_sql(folder, name):
     """What the SQL of that name computes from a data folder."""
     with duckdb.connect() as connection:

@@ -6,6 +6,7 @@ import pytest
 
 from civicspark import schemas
 from civicspark.operators import alerts, demographics, incidents, marts, requests
+from civicspark.session import run_together
 from civicspark.sources.inputs import read_table
 from tests.helpers import alert, assert_same_rows, at, frame, only_row, report, request, values
 
@@ -49,8 +50,9 @@ def test_only_a_null_borough_becomes_unknown(spark):
 def test_a_column_is_the_same_whether_asked_for_alone_or_not(spark, rough_folder, table, clean):
     raw = read_table(spark, rough_folder, table)
     whole = clean(raw).toArrow()
-    for name in whole.column_names:
-        assert clean(raw, [name]).toArrow()[name].sort().equals(whole[name].sort()), name
+    singles = run_together(spark, *[clean(raw, [name]).toArrow for name in whole.column_names])
+    for name, single in zip(whole.column_names, singles):
+        assert single[name].sort().equals(whole[name].sort()), name
 
 
 def test_the_first_matching_rule_makes_a_signal(spark):

@@ -26,7 +26,10 @@ from tests.helpers import (
 
 
 def add_file(inbox, name, rows):
-    write_rows(inbox / f"{name}.parquet" / f"{uuid.uuid4()}.parquet", name, rows)
+    """Let a file appear whole, as a running stream needs it to."""
+    hidden = inbox / f"{name}.parquet" / "_incoming"
+    write_rows(hidden, name, rows)
+    hidden.rename(hidden.with_name(f"{uuid.uuid4()}.parquet"))
 
 
 @pytest.fixture(params=[list, reversed], ids=["in order", "in reverse"])
@@ -62,6 +65,20 @@ def test_window_counts_take_in_late_rows_and_count_keys_once(warehouse, deliver)
     ]
 
 
+def test_a_stream_that_keeps_running_takes_in_new_files(spark, warehouse, tmp_path):
+    for key in "ab":
+        add_file(tmp_path, "raw_requests", [request(key, "2025-01-02 10:00")])
+    requests = read_stream(spark, str(tmp_path), "raw_requests", files_per_batch=1)
+    running = request_windows.follow_requests(warehouse, requests, every="1 second")
+    try:
+        running.processAllAvailable()
+        add_file(tmp_path, "raw_requests", [request("a", "2025-01-02 10:01")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.read(tables.REQUEST_WINDOWS), "row_count", "request_count") == [(3, 2)]
+
+
 def test_a_batch_without_dated_rows_changes_nothing(spark, warehouse):
     warehouse.create(tables.REQUEST_WINDOWS)
     request_windows.process_batch(warehouse, frame(spark, "raw_requests", [request("x", None)]), 0)
