@@ -88,6 +88,19 @@ def incident_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return latest.withColumns(cleaned).select(*columns)
 
 
+def latest_day_incidents(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The fact's rows of its latest day, with ``columns`` that include the ``complaint_id``.
+
+    Their two times alone tell on which day a complaint's winning copy lies. So only the latest
+    day's reports are read and shuffled at full width.
+    """
+    dated = incident_fact(raw, ["complaint_id", "complaint_date"]).toDF("winner", "day")
+    midnight = dated.select(F.max("day").cast("timestamp")).scalar()
+    candidates = incident_fact(raw.where(F.col("cmplnt_fr_dt") >= midnight), columns)
+    winners = dated.where(F.col("day") >= midnight)
+    return candidates.join(winners, F.col("complaint_id").eqNullSafe(F.col("winner")), "left_semi")
+
+
 def reconciliation(raw: DataFrame) -> DataFrame:
     """Per source, what becomes of its raw reports, so that the fact's size can be accounted for.
 

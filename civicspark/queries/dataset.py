@@ -64,6 +64,11 @@ class Dataset:
         published = self.published(tables.INCIDENT_FACT, columns, latest_days)
         return published or incidents.incident_fact(self.raw(tables.RAW_INCIDENTS), columns)
 
+    def latest_incidents(self, *columns: str) -> DataFrame:
+        """The named columns of the incidents of the fact's latest day."""
+        published = self.published(tables.INCIDENT_FACT, columns, latest_days=1)
+        return published or incidents.latest_day_incidents(self.raw(tables.RAW_INCIDENTS), columns)
+
     def signals(self, *columns: str, latest_days: int | None = None) -> DataFrame:
         """The street signals, or the named columns or ``latest_days`` of them."""
         if published := self.published(tables.STREET_SIGNALS, columns, latest_days):

@@ -134,8 +134,8 @@ def latest_day_map_points(
     focus: str | None = None,
 ) -> DataFrame:
     """The latest day's mappable incidents, each with its offense family and links."""
-    incidents = Dataset(spark, folder).incidents(*incident_map.POINT_COLUMNS, latest_days=1)
-    points = incident_map.mappable(last_days(incidents, "complaint_date", 1), law_categories, focus)
+    incidents = Dataset(spark, folder).latest_incidents(*incident_map.POINT_COLUMNS)
+    points = incident_map.mappable(incidents, law_categories, focus)
     return incident_map.with_links(points).drop("source_dataset", "premise_type", "street_view_url")
 
 

@@ -108,6 +108,19 @@ def test_incidents_are_filtered_before_the_last_reported_copy_is_chosen(spark):
     ]
 
 
+def test_the_latest_day_is_that_of_winning_copies(spark):
+    raw = [
+        report(None, "2025-01-05"),
+        report("older", "2025-01-04"),
+        report("moved back", "2025-01-01", rpt_dt=at("2025-01-09")),
+        report("moved back", "2025-01-05", rpt_dt=at("2025-01-08")),
+        report("moved back", "2025-01-06", rpt_dt=at("2025-01-07")),
+    ]
+    given = frame(spark, "raw_incidents", raw)
+    latest = incidents.latest_day_incidents(given, ["complaint_id", "complaint_date"])
+    assert values(latest, *latest.columns) == [(None, date(2025, 1, 5))]
+
+
 def test_every_raw_report_is_accounted_for(spark):
     counts = incidents.reconciliation(frame(spark, "raw_incidents", ODD_REPORTS))
     assert values(counts, *counts.columns) == [
