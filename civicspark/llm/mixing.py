@@ -13,10 +13,10 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from civicspark.llm.texts import WORD
 from civicspark.operators.relational import constant_frame, require_between
+from civicspark.schemas import DOUBLE, LONG, TEXT, columns
 from civicspark.session import materialize
 
 # The plan has a row for each source and budget, and is broadcast.
@@ -24,9 +24,14 @@ MAX_PLAN_ROWS = 200_000
 
 _HASH_BITS = 60
 _BUCKET_BITS = 12
-_PLAN = StructType.fromDDL(
-    "planned string, share double, source_size bigint, target double, passes bigint,"
-    " remainder double, threshold bigint"
+_PLAN = columns(
+    planned=TEXT,
+    share=DOUBLE,
+    source_size=LONG,
+    target=DOUBLE,
+    passes=LONG,
+    remainder=DOUBLE,
+    threshold=LONG,
 )
 
 # Given the sources in code point order with null last, how much each one weighs.

@@ -16,18 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from civicspark.llm.cutting_stock import plan_patterns
 from civicspark.llm.ordering import block_count, with_total_before
 from civicspark.llm.tokens import Encoding, checksums, texts_to_encode
 from civicspark.operators.relational import constant_frame
+from civicspark.schemas import LONG, columns
 from civicspark.session import materialize
 
 SEQUENCE_LENGTH = 2048
 
 _PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-_PLACES = "size bigint, first_rank bigint, end_rank bigint, first_sequence bigint, each bigint"
+_PLACES = columns(size=LONG, first_rank=LONG, end_rank=LONG, first_sequence=LONG, each=LONG)
 
 
 def pack_documents(
@@ -60,7 +60,7 @@ def place_pieces(pieces: DataFrame, length: int, step: int) -> DataFrame:
     demand = np.zeros(length // step, np.int64)
     for size, count in sized.groupBy("size").count().collect():
         demand[size - 1] = count
-    places = constant_frame(spark, _places(plan_patterns(demand)), StructType.fromDDL(_PLACES))
+    places = constant_frame(spark, _places(plan_patterns(demand)), _PLACES)
 
     # Ranks follow a hash, and blocks are ranges of it, so the number of blocks changes nothing.
     lot = F.hash("doc_id", "start", "ids_crc32").cast("long")
