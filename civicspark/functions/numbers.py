@@ -12,8 +12,11 @@ def half_up(value: Column) -> Column:
 
 
 def hundredths(value: Column) -> Column:
-    """The value to two decimal places, halves going up."""
-    return half_up(value * 100) / 100
+    """The value to two decimal places, halves going away from zero.
+
+    A ratio that is exactly a half may lie just below it in binary, so that error goes first.
+    """
+    return F.round(F.round(value, 11), 2)
 
 
 def half_even(value: Column) -> Column:

@@ -12,7 +12,7 @@ SELECT borough, area_score,
         WHEN area_score < 82 THEN 'ELEVATED' ELSE 'HIGH' END AS band,
     signal_category AS top_signal_category,
     latest_count AS top_signal_count,
-    round(100 * spike_ratio) / 100 AS top_signal_spike_ratio,
+    round(spike_ratio::DECIMAL(18, 11), 2)::DOUBLE AS top_signal_spike_ratio,
     COLUMNS('^example_(.*)') AS "top_\1",
     ('0x' || left(md5(seed), 15))::BIGINT % 5 AS stamp_index,
     ('0x' || left(md5('advice-' || seed), 15))::BIGINT % 5 AS advice_index

@@ -53,6 +53,15 @@ def test_a_category_scores_its_volume_spike_and_open_share(spark):
     assert row["example_descriptor"] == "of 9"
 
 
+def test_ratios_that_end_on_a_half_round_up(spark):
+    # 23 open of 40 is 0.575. A latest day of 7, in 160 over 28 days, is a spike of 1.225.
+    bronx = [signal(0, is_open=number < 23) for number in range(40)]
+    queens = [signal(int(number >= 7), "QUEENS") for number in range(160)]
+    labeled = area_index.area_labels(area_index.area_index(*sources(spark, bronx + queens)))
+    ratios = values(labeled, "borough", "open_ratio", "avg_spike_ratio", "top_signal_spike_ratio")
+    assert ratios == [("BRONX", 0.58, 28, 28), ("QUEENS", 0, 1.23, 1.23)]
+
+
 def test_incident_pressure_covers_ninety_days(spark):
     bronx = [incident(0, hour=hour) for hour in (3, 4, 19, 20)]
     _, incidents, _ = sources(spark, incidents=[*bronx, incident(89, "A"), incident(90, "B")])
