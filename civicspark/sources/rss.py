@@ -12,20 +12,45 @@ _TAGS = ("title", "description", "link", "pubDate")
 
 # Each tag is read as a list so that, where an item repeats one, the first can be taken.
 _ITEM = columns(**dict.fromkeys(_TAGS, ArrayType(TEXT)))
-_DOCUMENT = columns(channel=ArrayType(columns(item=ArrayType(_ITEM))))
-_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
+_GATHERED, _ILL_FORMED = "gathered_rss_items", "ill_formed_rss"
+_DOCUMENT = columns(**{_GATHERED: columns(item=ArrayType(_ITEM)), _ILL_FORMED: TEXT})
+_OPTIONS = {
+    "ignoreSurroundingSpaces": "false",
+    "excludeAttribute": "true",
+    "columnNameOfCorruptRecord": _ILL_FORMED,
+}
+
+# Comments and processing instructions, and with CDATA sections all the places where "<" is no tag.
+_REMARK = r"(?>(?s)<!--.*?-->|<\?.*?\?>)"
+_NO_MARKUP = rf"{_REMARK}|(?>(?s)<!\[CDATA\[.*?\]\]>)"
+_LAST_END_TAG = rf"</[^<>]++>(?:\s|{_REMARK})*+\z"
+_ITEMS_WITHIN_ITEMS = 8
 
 
 def rss_items(xml: Column) -> Column:
-    """A document's items in order, each with its title, description, link and pubDate.
+    """A document's items at any depth, in order, each with title, description, link and pubDate.
 
     A missing tag is null. A null or ill-formed document has no items.
+
+    Spark's reader needs a fixed path, and stops where the root ends. So all items are copied to
+    just before the last end tag, where it finds them only if that tag is the root's own.
     """
-    # The XML reader stops at the root's end tag and would overlook text that follows it.
-    ends_cleanly = F.substring_index(xml, ">", -1).rlike(r"^\s*\z")
-    channels = F.from_xml(F.when(ends_cleanly, xml), _DOCUMENT, _OPTIONS).channel
+    found = F.regexp_extract_all(xml, F.lit(f"{_NO_MARKUP}|(?=({_item(_ITEMS_WITHIN_ITEMS)}))<"), 1)
+    gathered = F.concat(F.lit(f"<{_GATHERED}>"), F.array_join(found, ""), F.lit(f"</{_GATHERED}>"))
+    ending = F.length(F.regexp_substr(xml, F.lit(_LAST_END_TAG)))
+    rearranged = F.overlay(xml, gathered, F.length(xml) - ending + 1, 0)
+    parsed = F.array(F.from_xml(rearranged, _DOCUMENT, _OPTIONS))
+    sound = F.get(F.filter(parsed, lambda document: document[_ILL_FORMED].isNull()), 0)
     items = F.transform(
-        F.flatten(F.array_compact(channels["item"])),
+        sound[_GATHERED]["item"],
         lambda item: F.struct(*[F.get(item[tag], 0).alias(tag) for tag in _TAGS]),
     )
     return F.coalesce(items, F.array())
+
+
+def _item(levels: int) -> str:
+    """A pattern for a whole item element, which may hold that many levels of further items."""
+    inner = f"|{_item(levels - 1)}" if levels else ""
+    content = rf"[^<]++|<(?![!?]|/?item[\s/>])|{_NO_MARKUP}{inner}"
+    attributes = r"""(?:[^"'/>]++|"[^"]*+"|'[^']*+')*+"""
+    return rf"<item(?=[\s/>]){attributes}(?:/>|>(?:{content})*+</item\s*+>)"

@@ -149,7 +149,7 @@ def feed_items(poll, feed):
             "url": item.findtext("link"),
             "published_at": iso_date(item.findtext("pubDate")),
         }
-        for number, item in enumerate(root.iterfind("channel/item"), start=1)
+        for number, item in enumerate(root.iterfind(".//item"), start=1)
     ]
 
 

@@ -23,6 +23,8 @@ def polls_of(*pairs):
 
 ODD_ITEMS = (
     "",
+    "loose text",
+    "loose <title>beside text</title> and <enclosure url='u'/><more><title>x</title></more>",
     "<title/><link></link><pubDate></pubDate>",
     "<title> </title><link> a b </link><description>\n</description>",
     "<title><![CDATA[<b>A</b> &amp;]]> B&#160;&amp;nbsp;C</title><link><![CDATA[]]></link>",
@@ -45,6 +47,10 @@ def test_items_match_those_of_an_xml_parser(spark):
         whole.removesuffix("</rss>\n"),
         whole.replace("</channel>", "</chanel>"),
         whole + "trailing text",
+        whole + "</rss>",
+        whole + "<html>err</html>",
+        whole + "<br/>",
+        whole + "<rss></rss>",
         titled("fine", "R & D"),
         titled("fine", "&nbsp;"),
     ]
@@ -55,6 +61,20 @@ def test_items_match_those_of_an_xml_parser(spark):
     assert_same_rows(headlines.news_items(frame(spark, "news_feeds", polls)), expected)
 
 
+def test_items_are_found_at_any_depth_but_not_in_comments_or_text(spark):
+    hidden = "<item><title>hidden</title></item>"
+    document = (
+        '<?xml version="1.0"?><feed><item a="/>"><title>top</title></item><item/>'
+        f"<!-- {hidden} --><note><![CDATA[{hidden}]]></note><items><group><item\n>"
+        "<item><title>inner</title></item><title><![CDATA[deep</item>]]></title></item >"
+        "</group></items></feed>\n<!-- </feed> -->"
+    )
+    (poll,) = polls_of((None, document))
+    items = headlines.news_items(frame(spark, "news_feeds", [poll]))
+    assert values(items, "item_no", "title") == list(enumerate(["top", "", "deep</item>", "inner"], 1))
+    assert_same_rows(items, plain.feed_items(poll, "secondary"))
+
+
 def test_a_relevant_item_names_a_place_and_a_safety_term(spark):
     feed = rss(
         "<title>Arrest in Queens and Brooklyn</title>",
