@@ -81,8 +81,8 @@ def load_crosswalk(spark: SparkSession, args: Namespace) -> None:
 
 def convert_buildings(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder of building-attribute CSV files to one typed Parquet table."""
-    warehouse = Warehouse(spark, args.warehouse)
-    row_count = table_loads.convert_buildings(warehouse, records_in_folder(spark, args.files))
+    warehouse, records = Warehouse(spark, args.warehouse), records_in_folder(spark, args.files)
+    row_count = table_loads.convert_buildings(warehouse, records, args.text)
     print(f"{row_count} rows in {warehouse.path(tables.BUILDINGS)}")
 
 
@@ -132,5 +132,10 @@ COMMANDS = {
     "load-alerts": (load_alerts, WAREHOUSE, INBOX, DAYS),
     "load-census": (load_census, WAREHOUSE, INBOX, _VINTAGE),
     "load-crosswalk": (load_crosswalk, WAREHOUSE, INBOX, _VINTAGE),
-    "convert-buildings": (convert_buildings, WAREHOUSE, option("files", "folder of CSV files")),
+    "convert-buildings": (
+        convert_buildings,
+        WAREHOUSE,
+        option("files", "folder of CSV files"),
+        option("--text", "keep these columns as text", nargs="+", type=str.lower, default=()),
+    ),
 }

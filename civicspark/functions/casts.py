@@ -22,6 +22,13 @@ def to_long(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
+def to_whole(text: Column) -> Column:
+    """A decimal number without a fractional part, however it is written: 7, 7.00 or 0.7e1."""
+    number = text.try_cast("decimal(38, 19)")
+    whole = F.when(text.rlike(_DECIMAL) & (number == F.floor(number)), number.try_cast("long"))
+    return F.coalesce(to_long(text), whole)
+
+
 def to_double(text: Column) -> Column:
     """A finite decimal number."""
     number = text.try_cast("double")

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.operators.relational import conform
 from civicspark.sources.census import decode_census_responses
-from civicspark.sources.csv_files import infer_schema
+from civicspark.sources.csv_files import infer_schema, typed
 from civicspark.sources.json_pages import decode_crosswalk_pages
 from civicspark.sources.outcomes import FAULTS, OUTCOME, RECORD
 from civicspark.warehouse import Table, Warehouse, tables
@@ -44,15 +44,19 @@ def load_crosswalk(
     return _load_newest(warehouse, entries, tables.RAW_CROSSWALK, tables.CROSSWALK_VINTAGES)
 
 
-def convert_buildings(warehouse: Warehouse, records: DataFrame) -> int:
+def convert_buildings(
+    warehouse: Warehouse, records: DataFrame, keep_text: Collection[str] = ()
+) -> int:
     """Write the text records of CSV files as one table with inferred types; return its rows.
 
-    If no file has so much as a header, there is nothing to write and the table stays as it was.
+    The columns in ``keep_text`` stay text whatever they look like. If no file has so much as a
+    header, there is nothing to write and the table stays as it was.
     """
     if not records.columns:
         log.warning("found no building attributes to convert")
         return 0
-    row_count = warehouse.publish(tables.BUILDINGS, conform(records, infer_schema(records))).count()
+    converted = typed(records, infer_schema(records, keep_text))
+    row_count = warehouse.publish(tables.BUILDINGS, converted).count()
     log.info("buildings: %d rows in %d columns", row_count, len(records.columns))
     return row_count
 

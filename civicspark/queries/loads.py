@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from civicspark import schemas
 from civicspark.days import DayRange
-from civicspark.operators.relational import conform, constant_frame, stack
+from civicspark.operators.relational import constant_frame, stack
 from civicspark.plans import feed_loads, merges, table_loads
 from civicspark.plans.imports import import_raw_tables
 from civicspark.queries.dataset import Dataset
 from civicspark.session import run_together
-from civicspark.sources.csv_files import records_in_bodies
+from civicspark.sources.csv_files import records_in_bodies, typed
 from civicspark.sources.inputs import read_documents, read_table
 from civicspark.warehouse import Table, Warehouse, tables
 
@@ -100,9 +100,10 @@ def load_tract_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
 def convert_building_files(spark: SparkSession, folder: str) -> DataFrame:
     """The attributes that reports rely on, from the table that the building files convert to."""
     warehouse, files = Warehouse.scratch(spark), read_documents(spark, folder, "building_files")
-    if not table_loads.convert_buildings(warehouse, records_in_bodies(files)):
+    texts = [field.name for field in schemas.BUILDINGS if field.dataType == schemas.TEXT]
+    if not table_loads.convert_buildings(warehouse, records_in_bodies(files), keep_text=texts):
         return constant_frame(spark, [], schemas.BUILDINGS)
-    return conform(warehouse.read(tables.BUILDINGS), schemas.BUILDINGS)
+    return typed(warehouse.read(tables.BUILDINGS), schemas.BUILDINGS)
 
 
 def merge_incident_fact(spark: SparkSession, folder: str) -> DataFrame:

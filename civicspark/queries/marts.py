@@ -9,9 +9,8 @@ from pyspark.sql.types import StructType
 
 from civicspark import schemas
 from civicspark.operators import alerts, demographics, marts, requests
-from civicspark.operators.relational import conform
 from civicspark.queries.dataset import NOW, Dataset
-from civicspark.sources.csv_files import records_in_bodies
+from civicspark.sources.csv_files import records_in_bodies, typed
 from civicspark.warehouse import Warehouse, tables
 
 
@@ -125,4 +124,4 @@ def building_request_profile(spark: SparkSession, folder: str) -> DataFrame:
         data.documents("building_files"), only=attributes.names
     )
     fact = data.requests("bbl", "complaint_type", "resolution_hours")
-    return marts.building_request_profile(fact, conform(buildings, attributes))
+    return marts.building_request_profile(fact, typed(buildings, attributes))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from civicspark.functions.entities import unescape
 from civicspark.functions.text import joined_set, non_empty_or, strip
 from civicspark.functions.times import from_epoch_seconds
 from civicspark.schemas import RAW_ALERTS, TEXT, columns
-from civicspark.sources.json_pages import parse_bodies
-from civicspark.sources.outcomes import EMPTY, OUTCOME, RECORD, UNREADABLE
+from civicspark.sources.json_pages import STANDARD_JSON, parse_bodies
+from civicspark.sources.outcomes import EMPTY, INVALID, OUTCOME, RECORD, UNREADABLE
 
 DEFAULT_ALERT_TYPE = "Service Alert"
 
@@ -19,43 +19,63 @@ DEFAULT_ALERT_TYPE = "Service Alert"
 _EXTENSION = "transit_realtime.mercury_alert"
 
 # Times are declared as text because the feed sends them as numbers, as text or as junk.
+_PERIOD = columns(start=TEXT, end=TEXT)
+_INFORMED = columns(route_id=TEXT, agency_id=TEXT)
+_TRANSLATION = columns(language=TEXT, text=TEXT)
+
+# One element of the wrong kind makes Spark give up a typed array, so each is parsed by itself.
+_ELEMENTS = ArrayType(TEXT)
 _ALERT = columns(
-    active_period=ArrayType(columns(start=TEXT, end=TEXT)),
-    informed_entity=ArrayType(columns(route_id=TEXT, agency_id=TEXT)),
-    header_text=columns(translation=ArrayType(columns(language=TEXT, text=TEXT))),
+    active_period=_ELEMENTS,
+    informed_entity=_ELEMENTS,
+    header_text=columns(translation=_ELEMENTS),
     **{_EXTENSION: columns(alert_type=TEXT, created_at=TEXT, updated_at=TEXT)},
 )
-FEED = columns(header=columns(timestamp=TEXT), entity=ArrayType(columns(id=TEXT, alert=_ALERT)))
+_ENTITY = columns(id=TEXT, alert=_ALERT)
+FEED = columns(header=columns(timestamp=TEXT), entity=_ELEMENTS)
 
 
 def decode_alert_feeds(feeds: DataFrame) -> DataFrame:
     """Entries with ``feed_id`` and the raw alert columns, one per alert and active period.
 
-    An alert without periods still gives one entry, with null active times.
+    An alert without periods still gives one entry, with null active times. An array element that
+    is no object counts as one with nothing in it. A document whose ``entity`` is neither an array
+    nor absent is invalid, since taking it for empty would clear its day.
     """
     document = ["feed_id", "snapshot_ts", "mode", OUTCOME, "feed_timestamp"]
     body = F.col("body")
-    outcome = F.when(body.isNull(), UNREADABLE).when(F.size(body.entity) > 0, RECORD)
+    outcome = (
+        F.when(body.isNull(), UNREADABLE)
+        .when(F.size(body.entity) > 0, RECORD)
+        .when(body.entity.isNull() & F.get_json_object("sent", "$.entity").isNotNull(), INVALID)
+        .otherwise(EMPTY)
+    )
     entities = (
-        parse_bodies(feeds, FEED)
-        .withColumn(OUTCOME, outcome.otherwise(EMPTY))
+        parse_bodies(feeds.withColumn("sent", body), FEED)
+        .withColumn(OUTCOME, outcome)
         .withColumn("feed_timestamp", from_epoch_seconds(body.header.timestamp))
-        .select(*document, F.inline_outer(body.entity))
+        .select(*document, F.inline_outer(_parse_each(body.entity, _ENTITY)))
+        .withColumns(
+            {
+                "informed": _parse_each(F.col("alert.informed_entity"), _INFORMED),
+                "translations": _parse_each(F.col("alert.header_text.translation"), _TRANSLATION),
+            }
+        )
     )
 
     alert = F.col("alert")
-    informed, extension = alert.informed_entity, alert[_EXTENSION]
+    informed, extension = F.col("informed"), alert[_EXTENSION]
     alerts = entities.select(
         *document,
         F.coalesce("id", F.lit("")).alias("alert_id"),
         non_empty_or(extension.alert_type, DEFAULT_ALERT_TYPE).alias("alert_type"),
-        strip(unescape(_english_text(alert.header_text.translation))).alias("header_text"),
+        strip(unescape(_english_text(F.col("translations")))).alias("header_text"),
         joined_set(informed.route_id).alias("route_ids"),
         joined_set(informed.agency_id).alias("agency_ids"),
         from_epoch_seconds(extension.created_at).alias("created_at_ts"),
         from_epoch_seconds(extension.updated_at).alias("updated_at_ts"),
         F.coalesce(F.array_size(informed), F.lit(0)).cast("long").alias("informed_entity_count"),
-        alert.active_period.alias("periods"),
+        _parse_each(alert.active_period, _PERIOD).alias("periods"),
     )
     return (
         alerts.select("*", F.inline_outer("periods"))
@@ -65,6 +85,10 @@ def decode_alert_feeds(feeds: DataFrame) -> DataFrame:
     )
 
 
+def _parse_each(elements: Column, shape: StructType) -> Column:
+    return F.transform(elements, lambda element: F.from_json(element, shape, STANDARD_JSON))
+
+
 def _english_text(translations: Column) -> Column:
     """The text of the first English translation, else of the first one, else ``''``."""
     position = F.greatest(F.array_position(translations.language, "en"), F.lit(1)).cast("int")

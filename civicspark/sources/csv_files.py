@@ -7,7 +7,6 @@ when files order or omit columns differently. An empty field, or a column its fi
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -15,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from civicspark.functions.casts import to_double, to_long
+from civicspark.functions.casts import to_double, to_whole
 from civicspark.operators.relational import named, stack
 from civicspark.schemas import DOUBLE, LONG, TEXT, columns
 
 MAX_COLUMNS = 20_000
+MAX_LAYOUTS = 1_000
 
 # A field is an optional quoted part, which may hold anything, up to a comma or the line's end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
@@ -40,10 +40,12 @@ def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("file_path")
         .agg(_header(F.min_by("value", "line")).alias("header"))
     )
-    # One row per file, as in the listing that Spark holds anyway.
-    paths = defaultdict(list)
-    for file in first_lines.orderBy("file_path").collect():
-        paths[tuple(file.header)].append(_literal_path(file.file_path))
+    # Each header once, and each path once, as in the listing that Spark holds anyway.
+    layouts = first_lines.groupBy("header").agg(F.sort_array(F.collect_list("file_path")))
+    in_order = sorted(layouts.take(MAX_LAYOUTS + 1), key=lambda layout: layout[1])
+    if len(in_order) > MAX_LAYOUTS:
+        raise ValueError(f"over {MAX_LAYOUTS} different first lines: some files must lack a header")
+    paths = {tuple(header): list(map(_literal_path, uris)) for header, uris in in_order}
 
     def scan(header: tuple[str, ...]) -> DataFrame:
         reader = spark.read.schema(_by_position(len(header))).options(header=True, **_OPTIONS)
@@ -77,25 +79,38 @@ def records_in_bodies(files: DataFrame, only: Collection[str] | None = None) ->
     )
 
 
-def infer_schema(records: DataFrame) -> StructType:
+def infer_schema(records: DataFrame, keep_text: Collection[str] = ()) -> StructType:
     """The narrowest of bigint, double and string that holds every value of each text column.
 
-    All rows are looked at, so a late odd value can't break the conversion. Digits with a leading
-    zero are a code, such as a postal code, and stay text.
+    All rows are looked at, so a late odd value can't break the conversion. Name in ``keep_text``
+    the columns whose spelling matters even if they look like numbers, such as postal codes.
     """
     widest = records.agg(*[F.max(_type_index(named(name))) for name in records.columns]).first()
     return StructType(
         [
-            StructField(name, TEXT if index is None else _TYPES[index])
+            StructField(name, TEXT if index is None or name in keep_text else _TYPES[index])
             for name, index in zip(records.columns, widest)
         ]
     )
 
 
+def typed(records: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns, null where the records lack one or a value doesn't fit its type.
+
+    Every value goes by its text, so a converted table gives the same as the files it came from.
+    """
+
+    def value(field: StructField) -> Column:
+        text = (named(field.name) if field.name in records.columns else F.lit(None)).cast(TEXT)
+        conversions = {LONG: to_whole, DOUBLE: to_double}
+        return conversions[field.dataType](text) if field.dataType in conversions else text
+
+    return records.select(*[value(field).alias(field.name) for field in schema])
+
+
 def _type_index(text: Column) -> Column:
     return (
-        F.when(text.rlike(r"^0\d"), _TYPES.index(TEXT))
-        .when(to_long(text).isNotNull(), _TYPES.index(LONG))
+        F.when(to_whole(text).isNotNull(), _TYPES.index(LONG))
         .when(to_double(text).isNotNull(), _TYPES.index(DOUBLE))
         .when(text.isNotNull(), _TYPES.index(TEXT))
     )

@@ -10,20 +10,24 @@ from civicspark import city, schemas
 from civicspark.functions.casts import from_text
 from civicspark.sources.outcomes import EMPTY, INVALID, OUTCOME, RECORD, UNREADABLE
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
+# Brackets a number that travels as text. It is made of code points that Unicode keeps out of texts.
+_MARK = "\ufdd0\ufdef"
+
 
 def parse_bodies(documents: DataFrame, shape: DataType) -> DataFrame:
     """Replace the text in ``body`` by its value, or by null unless it is JSON of that shape.
 
     On its own ``from_json`` ignores whatever follows the first value and takes an object for an
-    array of one. Inside an envelope, either fault keeps the body or the closing mark from
-    being read.
+    array of one. So the body has to be readable both inside an object and inside an array. Nothing
+    but white space may follow a value in both places.
     """
-    envelope = F.concat(F.lit('{"value":'), "body", F.lit(',"closed":true}'))
+    is_single = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    envelope = F.when(is_single, F.concat(F.lit('{"value":'), "body", F.lit(',"closed":true}')))
     envelope_shape = schemas.columns(value=shape, closed=schemas.BOOLEAN)
-    parsed = documents.withColumn("body", F.from_json(envelope, envelope_shape, _STANDARD_JSON))
+    parsed = documents.withColumn("body", F.from_json(envelope, envelope_shape, STANDARD_JSON))
     return parsed.withColumn("body", F.when(F.col("body.closed"), F.col("body.value")))
 
 
@@ -47,7 +51,7 @@ def decode_pages(pages: DataFrame, schema: StructType) -> DataFrame:
             *page_columns,
             OUTCOME,
             F.col("record_no").cast("long"),
-            *[from_text(F.col("record")[f.name], f.dataType).alias(f.name) for f in schema],
+            *[_value(F.col("record")[f.name], f.dataType).alias(f.name) for f in schema],
         )
     )
 
@@ -80,14 +84,23 @@ def decode_crosswalk_pages(responses: DataFrame) -> DataFrame:
 
 
 def _quote_numeric_codes(schema: StructType) -> Column:
-    """The body with the numbers that stand under text keys put in quotes.
+    """The body with the numbers that stand under text keys put in quotes, and marked.
 
     ``from_json`` would print them anew, which turns the tax lot 2199990001.0 into 2.199990001E9.
     """
     keys = "|".join(field.name for field in schema if field.dataType == schemas.TEXT)
     # Numbers are rare, so look for one first and only then back at its key.
     end_of_key = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{keys})")'
-    return F.regexp_replace("body", rf"{end_of_key}\s*+:\s*+({_JSON_NUMBER})", '":"$1"')
+    number = rf"{end_of_key}\s*+:\s*+({_JSON_NUMBER})"
+    return F.regexp_replace("body", number, f'":"{_MARK}$1{_MARK}"')
+
+
+def _value(text: Column, kind: DataType) -> Column:
+    """A field as its type. Marked numbers lose their marks, and in nested JSON their quotes too."""
+    if kind != schemas.TEXT:
+        return from_text(text, kind)
+    restored = F.regexp_replace(text, f'"?{_MARK}({_JSON_NUMBER}){_MARK}"?', "$1")
+    return F.when(text.contains(_MARK), restored).otherwise(text)
 
 
 def _was_asked_for(event_time: str) -> Column:

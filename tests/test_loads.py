@@ -139,6 +139,14 @@ def test_the_last_sound_snapshot_replaces_or_clears_its_day(spark, warehouse):
     assert values(warehouse.read(tables.RAW_ALERTS), "alert_id") == [D3, "bus", "subway"]
 
 
+def test_junk_among_the_alerts_clears_no_day(spark, warehouse):
+    store(warehouse, tables.RAW_ALERTS, [alert("stored", day, "A") for day in (D1, D2)])
+    polls = [poll(D1, '{"entity":[{"id":"a"},5,{"id":"b"}]}'), poll(D2, '{"entity":5}')]
+    load = feed_loads.load_alerts(warehouse, frame(spark, "alert_feeds", polls))
+    assert values(warehouse.read(tables.RAW_ALERTS), "alert_id") == ["", "a", "b", "stored"]
+    assert values(load.refused, "snapshot_ts") == [at(D2)]
+
+
 def test_a_load_creates_a_missing_table(spark, warehouse):
     feed_loads.load_alerts(warehouse, frame(spark, "alert_feeds", [poll(D1, ["new"])]))
     assert values(warehouse.read(tables.RAW_ALERTS), "alert_id") == ["new"]

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from civicspark import schemas
+from civicspark.queries import loads, marts
 from civicspark.sources import csv_files
 from civicspark.sources.alert_feeds import decode_alert_feeds
 from civicspark.sources.census import decode_census_responses
@@ -15,7 +16,8 @@ from civicspark.sources.json_pages import (
     decode_request_pages,
 )
 from tests import plain
-from tests.helpers import assert_same_rows, at, frame, only_row, values
+from tests.datasets import folder_of
+from tests.helpers import assert_same_rows, at, frame, only_row, request, values
 
 JANUARY = {"window_start": date(2024, 1, 1), "window_end": date(2024, 2, 1)}
 CREATED = '"created_date": "2024-01-01T01:00:00.000"'
@@ -49,6 +51,12 @@ def test_a_json_number_keeps_its_own_text(spark):
     assert row["unique_key"] == "123456789012345678901234"
 
 
+def test_nested_json_keeps_its_numbers_whatever_their_keys(spark):
+    nested = '{"status":5,"in":[{"bbl":1.50},{"bbl":"7"}]}'
+    row = only_row(request_entries(spark, f'[{{{CREATED}, "descriptor": {nested}, "status": 5}}]'))
+    assert (row["descriptor"], row["status"], row["bbl"]) == (nested, "5", None)
+
+
 def test_the_window_is_half_open_and_numbers_count_all_records(spark):
     times = ["2023-12-31T23:59:59", "2024-01-01T00:00:00", None, "2024-01-31T23:59:59.999"]
     body = json.dumps([{"created_date": time} for time in [*times, "2024-02-01T00:00:00"]])
@@ -67,6 +75,10 @@ def test_only_an_array_of_objects_is_readable(spark):
         f"[{record}] and more",
         f"[{record}]]",
         f"[{record}]}}",
+        f'[{record}],"x":1',
+        f'[{record}],"closed":true}} and more',
+        f'[{record}]],"x":[1',
+        f"[{record}],[{record}]",
         f"[{record}, 1]",
         f'[{record}, ""]',
         f"[{record}, null]",
@@ -169,6 +181,26 @@ def test_a_part_of_the_wrong_kind_does_not_cost_the_other_alerts(spark):
     assert values(entries, "alert_id", "outcome") == [("a", "record"), ("b", "record")]
 
 
+def test_an_element_of_the_wrong_kind_costs_no_sibling(spark):
+    junk = [5, "text", "", None, True, [{"id": "nested", "route_id": "N", "start": 1}]]
+    alert = {
+        "active_period": [{"start": 60}, *junk, {"end": 120}],
+        "informed_entity": [{"route_id": "B"}, *junk, {"route_id": "A"}],
+        "header_text": {"translation": [*junk, {"language": "en", "text": "Delays"}]},
+    }
+    body = json.dumps({"entity": [{"id": "a", "alert": alert}, *junk, {"id": "b"}]})
+    feeds = [{"feed_id": 1, "snapshot_ts": at("2025-01-01"), "mode": "bus", "body": body}]
+    entries = decode_alert_feeds(frame(spark, "alert_feeds", feeds))
+    assert_same_rows(entries.drop("outcome"), plain.alert_rows(feeds))
+    assert values(entries.where("alert_id = 'a'"), "route_ids", "header_text") == [("A,B", "Delays")] * 8
+
+
+def test_entities_that_are_no_array_make_a_document_invalid_and_not_empty(spark):
+    bodies = [json.dumps({"entity": value}) for value in (5, "", "none", {}, {"id": "a"})]
+    entries = decode_alert_feeds(frame(spark, "alert_feeds", [{"body": body} for body in bodies]))
+    assert values(entries, "outcome") == ["invalid"] * len(bodies)
+
+
 @pytest.fixture(params=["bodies", "folder"])
 def csv_rows(request, spark, tmp_path):
     """Read CSV texts, as the rows of a table or as the files of a folder."""
@@ -205,9 +237,22 @@ def test_csv_text_survives_a_round_trip(csv_rows):
 
 
 def test_csv_types_follow_from_all_values(csv_rows):
-    rows = csv_rows("whole,mixed,word,code,none\n1,1,1,10,\n-2,2.5,x,07,")
-    kinds = [field.dataType.simpleString() for field in csv_files.infer_schema(rows)]
-    assert kinds == ["bigint", "double", "string", "string", "string"]
+    rows = csv_rows("whole,mixed,word,padded,code,none\n1.00,1,1,10,10,\n-2,2.5,x,007,07,")
+    kinds = [field.dataType.simpleString() for field in csv_files.infer_schema(rows, ["code"])]
+    assert kinds == ["bigint", "double", "string", "bigint", "string", "string"]
+
+
+def test_both_building_queries_read_a_value_alike(spark, tmp_path):
+    body = "BBL,Address,Notes,UnitsRes\n1000010010.00,12.50,+5,4\n2.5,7,1,1e1"
+    requests = [request("1", "2025-01-01", bbl="1000010010")]
+    folder = folder_of(tmp_path, building_files=[{"body": body}], raw_requests=requests)
+    converted = loads.convert_building_files(spark, folder)
+    assert values(converted, "bbl", "address", "notes", "unitsres") == [
+        (None, "7", "1", 10),
+        (1000010010, "12.50", "+5", 4),
+    ]
+    profile = only_row(marts.building_request_profile(spark, folder))
+    assert (profile["has_attributes"], profile["unitsres"]) == (True, 4)
 
 
 def test_no_csv_files_give_no_columns(csv_rows):
