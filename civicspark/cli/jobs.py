@@ -25,7 +25,7 @@ def daily_refresh(spark: SparkSession, args: Namespace) -> None:
         look_back_days=args.look_back_days,
         skip=args.skip,
         stop_on_failed_check=args.strict,
-        incremental=args.incremental,
+        incremental=not args.full,
         trees=args.trees,
     )
 
@@ -129,6 +129,7 @@ _STRICT = option("--strict", "skip what depends on a failed check, and fail", ac
 _INCREMENTAL = option(
     "--incremental", "merge the reloaded days into the large tables", action="store_true"
 )
+_FULL = option("--full", "build the large tables anew instead of merging", action="store_true")
 _STREAM = (
     WAREHOUSE,
     INBOX,
@@ -150,7 +151,7 @@ COMMANDS = {
         ),
         option("--skip", "leave out these stages", nargs="+", choices=refresh.STAGES, default=()),
         _STRICT,
-        _INCREMENTAL,
+        _FULL,
         _TREES,
     ),
     "rebuild": (

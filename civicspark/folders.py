@@ -1,12 +1,14 @@
-"""Look at folders on shared storage. PySpark has no calls for this, so they go to Hadoop."""
+"""Work with folders on shared storage. PySpark has no calls for this, so they go to Hadoop."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
 class Folders:
-    """Read-only access to the file system that holds ``root``."""
+    """The file system that holds ``root``. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -23,3 +25,24 @@ class Folders:
     def names_in(self, folder: str) -> set[str]:
         """The names of what lies directly in a folder."""
         return {entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))}
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths, relative to a folder, that match a pattern. A missing folder has none."""
+        found = self._files.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or ()
+        depth = len(pattern.split("/"))
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def mark(self, path: str) -> None:
+        """Create an empty file, which any file system does in one step."""
+        self._files.create(self._path(path), False).close()
+
+    def hand_over(self, source: str, target: str) -> None:
+        """Give a finished file its final path, at which there must be none yet."""
+        self._files.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"couldn't move {source} to {target}")
+
+
+def literal_path(path: str) -> str:
+    """A path that Hadoop and Spark won't take for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import cached_property, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ BROADCAST_BYTES = 64 * 2**20
 # What a value takes in a hash table, beside its text.
 _BYTES_PER_VALUE = 32
 
+_PREFIX_LENGTHS = range(13)
+_MOST_RANGES = 32
+
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """A stored or materialized frame of flat columns, marked for broadcast if it proves small.
@@ -30,15 +36,25 @@ class KeySet:
     """
 
     def __init__(self, frame: DataFrame, key: str) -> None:
-        keys = frame.select(F.col(key).alias("wanted_key"))
-        measures = _size_in_bytes(keys), F.min("wanted_key"), F.max("wanted_key")
-        size, self._least, self._greatest = keys.select(*measures).first()
-        self._keys = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+        self._listed = frame.select(F.col(key).alias("wanted_key"))
+        variety = [F.approx_count_distinct(_prefix(length), 0.1) for length in _PREFIX_LENGTHS]
+        size, *counts = self._listed.select(_size_in_bytes(self._listed), *variety).first()
+        self._prefix_length = max(n for n, c in zip(_PREFIX_LENGTHS, counts) if c <= _MOST_RANGES)
+        self._keys = F.broadcast(self._listed) if size <= BROADCAST_BYTES else self._listed
+
+    @cached_property
+    def ranges(self) -> list[tuple[str, str]]:
+        """A few dozen ranges that hold all keys: one for each prefix that they begin with.
+
+        Sources issue ids in order, so these let a scan skip old files by their statistics, and a
+        stray old id widens nothing but its own range.
+        """
+        groups = self._listed.dropna().groupBy(_prefix(self._prefix_length))
+        return [row[1:] for row in groups.agg(F.min("wanted_key"), F.max("wanted_key")).collect()]
 
     def rows_of(self, frame: DataFrame, key: str) -> DataFrame:
         """The rows that have one of the keys."""
-        # Sources issue ids in order, so this lets a scan skip old files by their statistics.
-        in_range = F.col(key).between(self._least, self._greatest) | F.col(key).isNull()
+        in_range = reduce(or_, (F.col(key).between(*ends) for ends in self.ranges), F.isnull(key))
         return self._join(frame.where(in_range), key, "left_semi")
 
     def rows_not_of(self, frame: DataFrame, key: str) -> DataFrame:
@@ -49,6 +65,10 @@ class KeySet:
         return frame.join(self._keys, F.col(key).eqNullSafe(F.col("wanted_key")), how)
 
 
+def _prefix(length: int) -> Column:
+    return F.substring("wanted_key", 1, length)
+
+
 def _size_in_bytes(frame: DataFrame) -> Column:
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in frame.dtypes if kind == "string"]
     return total(sum(texts, F.lit(_BYTES_PER_VALUE * len(frame.columns)).cast("long")))

@@ -117,7 +117,6 @@ def street_signals(
         "complaint_type": upper_stripped("complaint_type"),
         "descriptor": upper_stripped("descriptor", if_null=""),
         "status": upper_stripped("status", if_null="UNKNOWN"),
-        "age_hours": elapsed_hours("created_date", F.coalesce("closed_date", instant(now))),
     }
     kind = F.col("complaint_type")
     category = first_match(
@@ -128,6 +127,7 @@ def street_signals(
     return (
         _latest_copies(raw.where(_is_signal(rules)), columns)
         .withColumns(cleaned)
+        .transform(with_age, instant(now))
         .withColumn("signal_category", category)
         .withColumn("signal_weight", lookup("signal_category", weights))
         .withColumn("is_open", ~F.col("status").isin(*FINISHED_STATUSES))
@@ -135,6 +135,11 @@ def street_signals(
     )
 
 
+def with_age(signals: DataFrame, now: Column) -> DataFrame:
+    """Set ``age_hours`` to the whole hours until each signal was closed, or else until ``now``."""
+    return signals.withColumn("age_hours", elapsed_hours("created_ts", F.coalesce("closed_ts", now)))
+
+
 def created_since(raw: DataFrame, first_day: date | Column) -> DataFrame:
     """The raw copies created on or after a day.
 

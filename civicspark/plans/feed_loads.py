@@ -4,6 +4,9 @@ The three feeds load alike. An *extract* is all the documents of one fetch; one
 refuses it whole, because replacing a day with part of its rows would lose the rest. Each sound
 extract claims some days, and the last to claim a day replaces it. Applying the extracts one after
 another would end in the same table, but this way each day is written once.
+
+The table notes which extract each day came from. A later run therefore leaves a day alone unless
+it brings a newer extract, or more rows of the same one.
 """
 
 from __future__ import annotations
@@ -17,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark import city
-from civicspark.days import DayRange, day_frame
+from civicspark.days import DayRange
 from civicspark.functions.numbers import total
-from civicspark.operators.relational import count_by, keep_greatest, stack
+from civicspark.operators.relational import constant_frame, count_by, keep_greatest, stack
+from civicspark.schemas import DATE, LONG, columns
 from civicspark.session import materialize
 from civicspark.sources.alert_feeds import decode_alert_feeds
 from civicspark.sources.json_pages import decode_incident_pages, decode_request_pages
@@ -30,6 +34,8 @@ from civicspark.warehouse.stale_days import mark_stale
 
 log = logging.getLogger(__name__)
 
+_APPLIED = Table("loads", "applied")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -154,10 +160,11 @@ def backfill_requests(warehouse: Warehouse, pages: DataFrame, days: DayRange) ->
 
     warehouse.create(table)
     before = materialize(stored_rows("rows_before"))
-    report = load_requests(warehouse, pages, days)
-    loaded = _winners(REQUESTS, report.extracts, days).withColumnRenamed(table.day, "day")
+    report = _load(warehouse, REQUESTS, pages.where(_window_meets(days)), days, str(days), again=True)
+    counts = [{"day": day, "rows_loaded": report.rows_per_day.get(day, 0)} for day in days]
+    loaded = constant_frame(warehouse.spark, counts, columns(day=DATE, rows_loaded=LONG))
     return (
-        stack([day_frame(warehouse.spark, days), before, loaded, stored_rows("rows_after")])
+        stack([before, loaded, stored_rows("rows_after")])
         .groupBy("day")
         .agg(*[total(name).alias(name) for name in ("rows_before", "rows_loaded", "rows_after")])
         .withColumn("total_rows_loaded", F.lit(sum(report.rows_per_day.values())).cast("long"))
@@ -180,8 +187,14 @@ def review_extracts(feed: Feed, entries: DataFrame) -> DataFrame:
 
 
 def _load(
-    warehouse: Warehouse, feed: Feed, documents: DataFrame, days: DayRange | None, run: str
+    warehouse: Warehouse,
+    feed: Feed,
+    documents: DataFrame,
+    days: DayRange | None,
+    run: str,
+    again: bool = False,
 ) -> LoadReport:
+    """Land, review and apply extracts; with ``again``, also those that their days already have."""
     table = feed.table
     landing = land_feed(warehouse, feed, documents, run)
     extracts = warehouse.publish(feed.audit, review_extracts(feed, landing.entries))
@@ -189,13 +202,20 @@ def _load(
         log.warning("refused some extracts of %s; see %s", feed.name, warehouse.path(feed.audit))
 
     # One short row per calendar day, however many extracts or records there are.
-    winners = materialize(_winners(feed, extracts, days))
+    warehouse.create(table)
+    notes, claims = warehouse.notes(table), _winners(feed, extracts, days)
+    applied = notes.read(_APPLIED) if notes.has(_APPLIED) else claims.limit(0)
+    winners = materialize(_newer(feed, claims, applied, again))
     rows_per_day = dict(winners.select(table.day, "rows_loaded").collect())
+    if not rows_per_day:
+        return LoadReport(landing, extracts, rows_per_day)
+
     mark_stale(warehouse, table, winners)
     rows = landing.records.withColumn(table.day, F.to_date(table.day_of)).join(
         F.broadcast(winners), [table.day, *feed.extract], "left_semi"
     )
     warehouse.replace_days(table, rows, emptied=[day for day, n in rows_per_day.items() if not n])
+    notes.replace(_APPLIED, keep_greatest(stack([applied, winners]), [table.day], winners.columns))
     log.info("%s: %d rows on %d days", table.name, sum(rows_per_day.values()), len(rows_per_day))
     return LoadReport(landing, extracts, rows_per_day)
 
@@ -211,5 +231,13 @@ def _winners(feed: Feed, extracts: DataFrame, days: DayRange | None) -> DataFram
     return keep_greatest(claims.select(day, *feed.extract, rows_loaded), [day], feed.extract)
 
 
+def _newer(feed: Feed, claims: DataFrame, applied: DataFrame, or_same: bool) -> DataFrame:
+    """The claims that outrank the extract from which their day was last loaded."""
+    day, version = feed.table.day, F.struct(*feed.extract, "rows_loaded")
+    outranks = version >= F.col("held") if or_same else version > F.col("held")
+    compared = claims.join(applied.select(day, version.alias("held")), day, "left")
+    return compared.where(F.col("held").isNull() | outranks).drop("held")
+
+
 def _window_meets(days: DayRange) -> Column:
     return (F.col("window_start") <= days.last) & (F.col("window_end") > days.first)

@@ -9,10 +9,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicspark import schemas
 from civicspark.days import distinct_days
 from civicspark.operators.alerts import clean_alerts
 from civicspark.operators.incidents import change_log, incident_fact
@@ -26,26 +28,46 @@ from civicspark.warehouse.upsert import finish_upsert, stored_rows, upsert
 
 log = logging.getLogger(__name__)
 
+# The rows that merges have changed, as they were before, until those changes are listed.
+_UNLISTED = Table(
+    "merge", "unlisted", schemas.columns(complaint_id=schemas.TEXT, old=schemas.INCIDENT_FACT)
+)
+
 
 def merge_incident_fact(warehouse: Warehouse) -> DataFrame:
-    """Make the incident fact equal a rebuild, and record its inserts, updates and deletes."""
-    changed = _merge(warehouse, tables.RAW_INCIDENTS, tables.INCIDENT_FACT, incident_fact)
-    return warehouse.publish(tables.INCIDENT_CHANGES, change_log(changed))
+    """Make the incident fact equal a rebuild, and record its inserts, updates and deletes.
+
+    The record includes those that earlier runs made but stopped before recording.
+    """
+    table = tables.INCIDENT_FACT
+    notes, key = warehouse.notes(table), table.key
+    changed = _changes(warehouse, tables.RAW_INCIDENTS, table, incident_fact)
+    before = changed.select(key, "old")
+    if resumed := notes.has(_UNLISTED) and not notes.read(_UNLISTED).isEmpty():
+        earlier = notes.read(_UNLISTED)
+        before = earlier.union(KeySet(earlier, key).rows_not_of(before, key))
+    before = notes.publish(_UNLISTED, before)
+
+    _apply(warehouse, table, changed)
+    if resumed:
+        after = stored_rows(warehouse, table, KeySet(before, key)).select(*table.schema.names)
+        changed = differences(_rows(before, "old"), after, key)
+    recorded = warehouse.publish(tables.INCIDENT_CHANGES, change_log(changed))
+    notes.clear(_UNLISTED)
+    return recorded
 
 
 def merge_request_fact(warehouse: Warehouse) -> None:
     """Make the request fact equal a rebuild."""
-    _merge(warehouse, tables.RAW_REQUESTS, tables.REQUEST_FACT, request_fact)
+    table = tables.REQUEST_FACT
+    _apply(warehouse, table, _changes(warehouse, tables.RAW_REQUESTS, table, request_fact))
 
 
 def merge_street_signals(warehouse: Warehouse, now: datetime) -> None:
-    """Make the street signals equal a rebuild, except in the ``age_hours`` of open ones.
-
-    Only those on reloaded days are aged until ``now``. Aging the others would rewrite every day.
-    """
-    _merge(
-        warehouse, tables.RAW_REQUESTS, tables.STREET_SIGNALS, lambda raw: street_signals(raw, now)
-    )
+    """Make the street signals equal a rebuild. Open ones are aged until ``now`` as they are read."""
+    table, clean = tables.STREET_SIGNALS, partial(street_signals, now=now)
+    warehouse.set_clock(table, now)
+    _apply(warehouse, table, _changes(warehouse, tables.RAW_REQUESTS, table, clean))
 
 
 def merge_clean_alerts(warehouse: Warehouse) -> None:
@@ -57,10 +79,10 @@ def merge_clean_alerts(warehouse: Warehouse) -> None:
     mark_current(warehouse, table)
 
 
-def _merge(
+def _changes(
     warehouse: Warehouse, raw: Table, table: Table, clean: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Update a table that has one row per key, and return the rows that differed.
+    """How a table that has one row per key differs from a rebuild.
 
     Only two kinds of key can have changed: those with a copy on a reloaded day, and those whose
     row came from one. They are cleaned again from all their copies, since an older copy on any
@@ -76,11 +98,14 @@ def _merge(
         lambda: stored_rows(warehouse, table, affected),
         lambda: stored_rows(warehouse, raw, affected),
     )
-    changed = materialize(differences(old, clean(copies), table.key))
-    outgoing, incoming = (
-        changed.where(F.col(side).isNotNull()).select(f"{side}.*") for side in ("old", "new")
-    )
-    rewritten = upsert(warehouse, table, outgoing, incoming)
+    return materialize(differences(old, clean(copies), table.key))
+
+
+def _apply(warehouse: Warehouse, table: Table, changed: DataFrame) -> None:
+    rewritten = upsert(warehouse, table, _rows(changed, "old"), _rows(changed, "new"))
     mark_current(warehouse, table)
-    log.info("%s: %d raw days had changed, rewrote %d", table.name, len(days), rewritten)
-    return changed
+    log.info("%s: rewrote %d days", table.name, rewritten)
+
+
+def _rows(changed: DataFrame, side: str) -> DataFrame:
+    return changed.where(F.col(side).isNotNull()).select(f"{side}.*")

@@ -42,15 +42,15 @@ def daily_refresh(
     look_back_days: int = LOOK_BACK_DAYS,
     skip: Collection[str] = (),
     stop_on_failed_check: bool = False,
-    incremental: bool = False,
+    incremental: bool = True,
     trees: int = TREES,
 ) -> None:
     """Run the ``STAGES`` that aren't in ``skip`` on the documents waiting in the ``inbox`` folder.
 
     Without ``days`` everything that waits is loaded. With them, police reports are loaded for
     those days, and requests also for the ``look_back_days`` before ``now``, in which they still
-    arrive and change. With ``incremental``, the loads are merged into the large tables, which a
-    long history calls for. A stage that fails raises, and no later stage runs.
+    arrive and change. The loads are merged into the large tables, unless ``incremental`` is off and
+    they are built anew. A stage that fails raises, and no later stage runs.
     """
     if unknown := set(skip) - set(STAGES):
         raise ValueError(f"no such stages: {sorted(unknown)}")

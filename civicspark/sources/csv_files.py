@@ -6,7 +6,6 @@ when files order or omit columns differently. An empty field, or a column its fi
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 from urllib.parse import unquote
 
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from civicspark.folders import literal_path
 from civicspark.functions.casts import to_double, to_whole
 from civicspark.operators.relational import named, stack
 from civicspark.schemas import DOUBLE, LONG, TEXT, columns
@@ -45,7 +45,7 @@ def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     in_order = sorted(layouts.take(MAX_LAYOUTS + 1), key=lambda layout: layout[1])
     if len(in_order) > MAX_LAYOUTS:
         raise ValueError(f"over {MAX_LAYOUTS} different first lines: some files must lack a header")
-    paths = {tuple(header): list(map(_literal_path, uris)) for header, uris in in_order}
+    paths = {tuple(header): [literal_path(unquote(u)) for u in uris] for header, uris in in_order}
 
     def scan(header: tuple[str, ...]) -> DataFrame:
         reader = spark.read.schema(_by_position(len(header))).options(header=True, **_OPTIONS)
@@ -131,11 +131,6 @@ def _last_positions(headed: DataFrame) -> dict[str, int]:
     return {column.name: column.last for column in found}
 
 
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path that a reader won't take for a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
-
-
 def _by_position(width: int) -> StructType:
     return columns(**{f"field_{index}": TEXT for index in range(width)})
 

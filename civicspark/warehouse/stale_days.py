@@ -1,7 +1,6 @@
 """Remember which raw days have changed since a cleaned table was last made from them.
 
-The list lies inside the cleaned table's folder, out of readers' sight, so that a full rebuild of
-the table also starts it afresh.
+The list is among the cleaned table's notes, so a full rebuild of the table also starts it afresh.
 """
 
 from __future__ import annotations
@@ -23,24 +22,23 @@ _CLEANED_INTO = {
     tables.RAW_ALERTS.name: (tables.CLEAN_ALERTS,),
 }
 
+_STALE = Table("stale", "days", schemas.DAYS)
+
 
 def mark_stale(warehouse: Warehouse, raw: Table, rows: DataFrame) -> None:
     """Note the raw table's days on which ``rows`` lie. Call it before those days change."""
     for table in _CLEANED_INTO.get(raw.name, ()):
         if warehouse.has(table):
-            warehouse.append(_list_of(table), rows.select(raw.day).distinct().toDF("day"))
+            warehouse.notes(table).append(_STALE, rows.select(raw.day).distinct().toDF("day"))
 
 
 def stale_days(warehouse: Warehouse, table: Table) -> set[date | None]:
     """The raw days whose changes a cleaned table lacks."""
-    listed = _list_of(table)
-    return distinct_days(warehouse.read(listed), "day") if warehouse.has(listed) else set()
+    if not (warehouse.has(table) and warehouse.notes(table).has(_STALE)):
+        return set()
+    return distinct_days(warehouse.notes(table).read(_STALE), "day")
 
 
 def mark_current(warehouse: Warehouse, table: Table) -> None:
     """Note that a cleaned table has caught up."""
-    warehouse.clear(_list_of(table))
-
-
-def _list_of(table: Table) -> Table:
-    return Table(f"{table.layer}/{table.name}/_stale", "days", schemas.DAYS)
+    warehouse.notes(table).clear(_STALE)

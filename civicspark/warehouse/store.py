@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
+from copy import copy
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from civicspark import schemas
 from civicspark.days import DayRange
 from civicspark.folders import Folders
+from civicspark.functions.times import instant
 from civicspark.operators.relational import constant_frame
 from civicspark.session import configure, scratch_folder
 from civicspark.warehouse import tables
@@ -17,9 +20,14 @@ from civicspark.warehouse.tables import Table
 # What Spark calls the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The two folders that a table's versions take turns in.
+_SLOTS = ("a", "b")
+
 # Enough shuffle partitions for most days to have one to themselves.
 _DAY_PARTITIONS = 512
 
+_CLOCK = Table("time", "clock", schemas.columns(now=schemas.TIMESTAMP))
+
 
 def gather_days(rows: DataFrame, day: str) -> DataFrame:
     """Shuffle rows for writing, so that a day's folder gets few files of a good size.
@@ -31,7 +39,7 @@ def gather_days(rows: DataFrame, day: str) -> DataFrame:
 
 
 class MissingTableError(LookupError):
-    """A table was never written, or its last full write didn't finish."""
+    """A table was never written to the end."""
 
 
 class Warehouse:
@@ -39,6 +47,9 @@ class Warehouse:
 
     All writes go through Spark's own writers and replace at most one table or some of its days,
     so repeating one is harmless. A table should have one writer at a time.
+
+    A full write goes to the subfolder that the current version isn't in, and then gets a numbered
+    mark. Until that moment, and after a stop before it, readers see the old version.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -52,12 +63,21 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def path(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder of the table's current version."""
+        version = self._version(table)
+        if version < 0:
+            raise MissingTableError(f"no table {table.name} in {self.root}")
+        return self._slot(table, version)
 
     def has(self, table: Table) -> bool:
         """Whether the table is there and whole."""
-        return self._folders.exists(f"{self.path(table)}/_SUCCESS")
+        return self._version(table) >= 0
+
+    def notes(self, table: Table) -> Warehouse:
+        """Room for bookkeeping on a table, which readers don't see and a new version lacks."""
+        inner = copy(self)
+        inner.root = f"{self.path(table)}/_notes"
+        return inner
 
     def read(self, table: Table) -> DataFrame:
         """The table's own columns."""
@@ -66,17 +86,23 @@ class Warehouse:
 
     def scan(self, table: Table, days: Iterable[date | None] | None = None) -> DataFrame:
         """The stored columns, a derived day included. With ``days``, no others are even listed."""
-        reader = self.spark.read.option("basePath", self._existing_path(table))
+        path = self.path(table)
+        folders = [path] if days is None else self._day_folders(table, days)
+        reader = self.spark.read.option("basePath", path)
         if table.schema:
             reader = reader.schema(table.stored_schema)
-        if days is None:
-            return reader.parquet(self.path(table))
-        folders = self._day_folders(table, days)
-        return reader.parquet(*folders) if folders else self._no_rows(table)
+        rows = reader.parquet(*folders) if folders else self._no_rows(table)
+        if table.as_of and self.notes(table).has(_CLOCK):
+            return table.as_of(rows, self.notes(table).read(_CLOCK).scalar())
+        return rows
+
+    def set_clock(self, table: Table, now: datetime) -> None:
+        """Have a table that changes with time be read as of ``now``, without rewriting any row."""
+        self.notes(table).replace(_CLOCK, self.spark.sql("SELECT 1").select(instant(now).alias("now")))
 
     def latest_day(self, table: Table) -> date | None:
         """The last day that has rows. It goes by folder names, so history costs next to nothing."""
-        names = self._folders.names_in(self._existing_path(table))
+        names = self._folders.names_in(self.path(table))
         values = {name.partition("=")[2] for name in names} - {"", _NULL_FOLDER}
         newest_first = sorted(map(date.fromisoformat, values), reverse=True)
         return next((day for day in newest_first if not self.scan(table, [day]).isEmpty()), None)
@@ -89,11 +115,13 @@ class Warehouse:
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it is there."""
         if not self.has(table):
-            self.append(table, self._no_rows(table))
+            self.clear(table)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self._writer(table, rows).mode("overwrite").parquet(self.path(table))
+        version = self._version(table) + 1
+        self._writer(table, rows).mode("overwrite").parquet(self._slot(table, version))
+        self._folders.mark(f"{self._slot(table, version)}/_version/{version}")
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as stored for further use."""
@@ -108,7 +136,17 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, creating it if need be. Only this write adds up if repeated."""
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        if self.has(table):
+            self._writer(table, rows).mode("append").parquet(self.path(table))
+        else:
+            self.replace(table, rows)
+
+    def adopt(self, table: Table, folder: str) -> None:
+        """Take over the files that were staged in the table's layout. Each can move only once."""
+        self.create(table)
+        path = self.path(table)
+        for file in self._folders.matching(folder, "*=*/part-*" if table.day else "part-*"):
+            self._folders.hand_over(f"{folder}/{file}", f"{path}/{file}")
 
     def replace_days(
         self, table: Table, rows: DataFrame, emptied: Iterable[date | None] = ()
@@ -138,19 +176,19 @@ class Warehouse:
         if order:
             rows = gather_days(rows, table.day) if table.day else rows.hint("rebalance", order[0])
             rows = rows.sortWithinPartitions(*order)
-        return rows.write.partitionBy(*folders).options(
-            partitionOverwriteMode="static",
-            **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
-        )
+        return rows.write.partitionBy(*folders).option("partitionOverwriteMode", "static")
 
-    def _existing_path(self, table: Table) -> str:
-        if not self.has(table):
-            raise MissingTableError(f"no table {table.name} in {self.root}")
-        return self.path(table)
+    def _version(self, table: Table) -> int:
+        marks = self._folders.matching(f"{self.root}/{table.layer}/{table.name}", "*/_version/*")
+        return max((int(mark.rpartition("/")[2]) for mark in marks), default=-1)
+
+    def _slot(self, table: Table, version: int) -> str:
+        return f"{self.root}/{table.layer}/{table.name}/{_SLOTS[version % len(_SLOTS)]}"
 
     def _no_rows(self, table: Table) -> DataFrame:
         return constant_frame(self.spark, [], table.stored_schema)
 
     def _day_folders(self, table: Table, days: Iterable[date | None]) -> list[str]:
-        paths = {f"{self.path(table)}/{table.day}={day or _NULL_FOLDER}" for day in days}
+        path = self.path(table)
+        paths = {f"{path}/{table.day}={day or _NULL_FOLDER}" for day in days}
         return sorted(filter(self._folders.exists, paths))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicspark import schemas
+from civicspark.operators.requests import with_age
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,8 @@ class Table:
     one of the table's own but the UTC day of that timestamp. Within a file, rows are sorted by the
     ``cluster`` columns, which lets filters on them skip pages and row groups. A table with day
     folders declares its ``schema``, since it has no file to take one from when it is empty.
-    ``key`` names the column by which merges and upserts find a record's rows.
+    ``key`` names the column by which merges and upserts find a record's rows. ``as_of`` brings
+    stored rows forward to a later moment, for a table in which some values follow the clock.
     """
 
     layer: str
@@ -29,6 +32,7 @@ class Table:
     day_of: str | None = None
     cluster: tuple[str, ...] = ()
     key: str | None = None
+    as_of: Callable[[DataFrame, Column], DataFrame] | None = field(default=None, repr=False)
 
     def shape(self, rows: DataFrame) -> DataFrame:
         """The rows with exactly the stored columns."""
@@ -82,6 +86,7 @@ STREET_SIGNALS = Table(
     day="signal_date",
     cluster=("borough", "signal_category"),
     key="unique_key",
+    as_of=with_age,
 )
 CLEAN_ALERTS = Table(
     "clean",

@@ -1,8 +1,8 @@
 """Change single rows of a day-partitioned table, by rewriting just the days that hold them.
 
 A rewritten day is made from its own old files, and Parquet has no transaction across folders. The
-new days are therefore saved inside the table's folder, out of readers' sight, before any is
-replaced. After a stop, ``finish_upsert`` replays them.
+new days are therefore saved among the table's notes before any is replaced. After a stop,
+``finish_upsert`` replays them.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from civicspark.operators.lookups import KeySet
 from civicspark.warehouse.store import Warehouse
 from civicspark.warehouse.tables import Table
 
+_SAVED_DAYS = Table("upsert", "days", schemas.DAYS)
+
 
 def stored_rows(warehouse: Warehouse, table: Table, keys: KeySet) -> DataFrame:
     """The table's rows with the given keys, on whichever day they lie.
@@ -36,28 +38,32 @@ def upsert(warehouse: Warehouse, table: Table, outgoing: DataFrame, incoming: Da
     if not days:
         return 0
     kept = KeySet(outgoing, table.key).rows_not_of(warehouse.scan(table, days), table.key)
-    saved_rows, saved_days = _saved(table)
-    rows = warehouse.publish(saved_rows, kept.unionByName(incoming))
-    # The list of days comes second: once it is there, the saved rows are known to be whole.
-    warehouse.replace(saved_days, day_frame(warehouse.spark, days))
-    _replace_from_saved(warehouse, table, rows, days)
+    rewrite_days(warehouse, table, kept.unionByName(incoming), days)
     return len(days)
 
 
+def rewrite_days(warehouse: Warehouse, table: Table, rows: DataFrame, days: set) -> None:
+    """Make ``rows``, which may be derived from the table itself, all that it has on those days."""
+    notes = warehouse.notes(table)
+    notes.replace(_saved_rows(table), rows)
+    # The list of days comes second: once it is there, the saved rows are known to belong to it.
+    notes.replace(_SAVED_DAYS, day_frame(warehouse.spark, days))
+    _replace_from_saved(warehouse, table, days)
+
+
 def finish_upsert(warehouse: Warehouse, table: Table) -> None:
-    """Complete an upsert that stopped half-way. Call it before working out the next one."""
-    saved_rows, saved_days = _saved(table)
-    if warehouse.has(saved_days) and (days := distinct_days(warehouse.read(saved_days), "day")):
-        _replace_from_saved(warehouse, table, warehouse.read(saved_rows), days)
+    """Complete a rewrite that stopped half-way. Call it before working out the next one."""
+    notes = warehouse.notes(table)
+    if notes.has(_SAVED_DAYS) and (days := distinct_days(notes.read(_SAVED_DAYS), "day")):
+        _replace_from_saved(warehouse, table, days)
 
 
-def _replace_from_saved(warehouse: Warehouse, table: Table, rows: DataFrame, days: set) -> None:
+def _replace_from_saved(warehouse: Warehouse, table: Table, days: set) -> None:
+    notes = warehouse.notes(table)
+    rows = notes.read(_saved_rows(table))
     warehouse.replace_days(table, rows, emptied=days - distinct_days(rows, table.day))
-    saved_rows, saved_days = _saved(table)
-    warehouse.clear(saved_days)
-    warehouse.clear(saved_rows)
+    notes.clear(_SAVED_DAYS)
 
 
-def _saved(table: Table) -> tuple[Table, Table]:
-    folder = f"{table.layer}/{table.name}/_upsert"
-    return Table(folder, "rows", table.stored_schema), Table(folder, "days", schemas.DAYS)
+def _saved_rows(table: Table) -> Table:
+    return Table("upsert", "rows", table.stored_schema)

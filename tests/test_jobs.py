@@ -31,8 +31,8 @@ from tests.helpers import (
 )
 
 
-def run(command, *arguments):
-    return cli.main([command, *map(str, arguments), "--now", NOW.isoformat()])
+def run(command, *arguments, now=NOW):
+    return cli.main([command, *map(str, arguments), "--now", now.isoformat()])
 
 
 @pytest.fixture(scope="module")
@@ -168,10 +168,11 @@ def test_merging_gives_the_tables_of_a_full_rebuild(spark, built, small_folder,
     added = [request("old", "2020-01-01"), request("undated", None)]
     write_rows(tmp_path / "export", "raw_requests", added)
     assert run("append", merged, "raw_requests", tmp_path / "export") == 0
-    assert run("refresh", merged, small_folder, "--incremental", "--trees", 1) == 0
+    later = NOW + timedelta(days=9)
+    assert run("refresh", merged, small_folder, "--trees", 1, now=later) == 0
     assert run("rebuild", merged, "--incremental", "--only", "request_fact") == 0
     shutil.copytree(merged / "raw", rebuilt / "raw")
-    assert run("rebuild", rebuilt, "--only", "request_fact", "area_labels") == 0
+    assert run("rebuild", rebuilt, "--only", "request_fact", "area_labels", now=later) == 0
 
     merged, rebuilt = Warehouse(spark, merged), Warehouse(spark, rebuilt)
     for table in [*large, tables.AREA_LABELS]:

@@ -82,6 +82,21 @@ def test_a_load_can_be_repeated_after_a_stop_or_a_success(spark, warehouse):
         assert values(warehouse.read(tables.RAW_REQUESTS), "unique_key") == LOADED_REQUESTS
 
 
+def test_applied_and_older_extracts_rewrite_nothing(spark, warehouse):
+    def rewritten_by(*pages):
+        before = data_files(warehouse, tables.RAW_REQUESTS)
+        feed_loads.load_requests(warehouse, frame(spark, "request_pages", pages))
+        return rewritten_days(warehouse, tables.RAW_REQUESTS, before)
+
+    older, newer, its_second_page = REQUEST_PAGES[:3]
+    store(warehouse, tables.RAW_REQUESTS, STORED_REQUESTS)
+    assert rewritten_by(newer) == [D2]
+    assert rewritten_by(older) == [D1]
+    assert rewritten_by(older, newer) == []
+    assert rewritten_by(newer, its_second_page) == [D2]
+    assert values(warehouse.read(tables.RAW_REQUESTS), "unique_key") == LOADED_REQUESTS
+
+
 def test_a_backfill_changes_only_its_own_days(spark, warehouse):
     before = store(warehouse, tables.RAW_REQUESTS, STORED_REQUESTS)
     days = DayRange(date(2025, 1, 2), date(2025, 1, 5))
@@ -221,8 +236,17 @@ def test_a_merge_rewrites_only_the_days_that_change(unmerged, monkeypatch, broad
     assert merge_incident_fact(unmerged).isEmpty()
 
 
-def test_a_merge_that_stopped_is_finished_by_the_next(unmerged):
+def test_a_merge_that_stopped_is_finished_and_listed_by_the_next(spark, unmerged):
     with stopping_while_replacing_days():
         merge_incident_fact(unmerged)
-    merge_incident_fact(unmerged)
+    without_new = police_page("2025-01-07", D5, D6, [report(None, D5), report("newer", D5)])
+    feed_loads.load_incidents(unmerged, frame(spark, "incident_pages", [without_new]))
+    with stopping_while_replacing_days():
+        merge_incident_fact(unmerged)
+    assert values(merge_incident_fact(unmerged), "complaint_id", "change", "old_law_category") == [
+        (None, "update", "VIOLATION"),
+        ("moves back", "update", None),
+        ("newer", "insert", None),
+        ("withdrawn", "delete", None),
+    ]
     assert_fact_equals_a_rebuild(unmerged)

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -43,6 +44,20 @@ def test_replacing_a_table_leaves_no_old_day(spark, warehouse):
     assert values(stored, "unique_key") == ["2025-01-02"]
 
 
+def test_a_replace_that_stops_keeps_the_old_table(spark, warehouse):
+    broken = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped by the test')) AS id")
+    table = tables.DIM_GEO
+    with pytest.raises(Exception, match="stopped by"):
+        warehouse.replace(table, broken)
+    assert not warehouse.has(table)
+    for size in (1, 2, 3):
+        warehouse.replace(table, spark.range(size))
+        with pytest.raises(Exception, match="stopped by"):
+            warehouse.replace(table, broken)
+        warehouse.create(table)
+        assert warehouse.read(table).count() == size
+
+
 def test_replacing_days_leaves_the_others_untouched(spark, warehouse):
     warehouse.replace(RAW, requests_on(spark, None, "2025-01-01", "2025-01-02", "2025-01-03"))
     before = data_files(warehouse, RAW)
@@ -90,12 +105,24 @@ def test_a_key_set_splits_rows_alike_broadcast_or_not(spark, monkeypatch, limit,
     assert values(outside, "key") == [key for key in present if key not in wanted]
 
 
+def test_a_stray_key_widens_only_its_own_range(spark):
+    keys = spark.range(59_000, 60_000).union(spark.range(10_000, 10_001)).selectExpr("string(id)")
+    ranges = sorted(lookups.KeySet(keys, "id").ranges)
+    assert (ranges[0], ranges[1][0], ranges[-1][1]) == (("10000", "10000"), "59000", "59999")
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     first, second = Warehouse.scratch(spark), Warehouse.scratch(spark)
     assert first.root.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert first.root != second.root
 
 
+def test_a_cluster_has_to_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="shared storage"):
+        session.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_jobs_that_run_together_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
