@@ -12,12 +12,16 @@ from collections.abc import Sequence
 import numpy as np
 
 NO_TERM = -1
+ANY_ENDING = "*"
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
 
 
 class TermMatcher:
-    """Matches whole words to terms, each term within its own number of edits."""
+    """Matches whole words to terms, each term within its own number of edits.
+
+    A term that closes with ``ANY_ENDING`` is a stem, after which further letters cost nothing.
+    """
 
     def __init__(self, terms: Sequence[str], allowed_edits: Sequence[int]) -> None:
         letters = sorted({ord(letter) for term in terms for letter in term})
@@ -28,6 +32,7 @@ class TermMatcher:
         self._children: list[dict[int, int]] = [{}]
         self._most_edits: dict[int, int] = {0: max(allowed_edits, default=0)}
         self._term_at: dict[int, int] = {}
+        self._ending_of: dict[int, int] = {}
         for number, term in enumerate(terms):
             self._add_term(number, term)
 
@@ -59,14 +64,21 @@ class TermMatcher:
         return edits[final], terms[final]
 
     def _add_term(self, number: int, term: str) -> None:
-        node = 0
-        for letter in term:
-            symbol = int(self._symbol_of[ord(letter)])
-            node = self._children[node].setdefault(symbol, len(self._children))
-            if node == len(self._children):
-                self._children.append({})
+        path = [0]
+        for letter in term.removesuffix(ANY_ENDING):
+            path.append(self._follow(self._children[path[-1]], int(self._symbol_of[ord(letter)])))
+        if term.endswith(ANY_ENDING):
+            path.append(ending := self._follow(self._ending_of, path[-1]))
+            self._ending_of[ending] = ending
+        for node in path:
             self._most_edits[node] = max(self._most_edits.get(node, 0), self._allowed[number])
-        self._term_at.setdefault(node, number)
+        self._term_at.setdefault(path[-1], number)
+
+    def _follow(self, links: dict[int, int], key: int) -> int:
+        """The node that a link leads to, made if there is none yet."""
+        if links.setdefault(key, len(self._children)) == len(self._children):
+            self._children.append({})
+        return links[key]
 
     def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         following = self._table[states, symbols]
@@ -81,7 +93,7 @@ class TermMatcher:
         """Where a letter leads if it is surplus, if it matches, or if it replaces another."""
         moves = []
         for node, edits in self._states[state].items():
-            moves.append((node, edits + 1))
+            moves.append((node, edits + (self._ending_of.get(node) != node)))
             moves += [(child, edits + (own != symbol)) for own, child in self._children[node].items()]
         return moves
 
@@ -93,6 +105,7 @@ class TermMatcher:
             if edits < reached.get(node, self._most_edits[node] + 1):
                 reached[node] = edits
                 moves += [(child, edits + 1) for child in self._children[node].values()]
+                moves.append((self._ending_of.get(node, node), edits))
         number = self._numbers.setdefault(frozenset(reached.items()), len(self._states))
         if number == len(self._states):
             self._states.append(reached)

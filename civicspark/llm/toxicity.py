@@ -2,10 +2,11 @@
 
 Every word of a text is matched against the lexicon by ``fuzzy_terms``. A hit counts as a mention
 if it stands in quotation marks or closely follows a word such as "called", and as aimed at
-someone if a word such as "you" is near. Mentions, plain hits, misspelled hits and aimed hits are
-summed apart, and a small logistic regression turns the four sums into a probability.
+someone if a word such as "you" is near. A small logistic regression weighs the direct uses, the
+misspelled and the aimed ones among them, and the mentions.
 
-The lexicon is learned from labelled texts, so it fits their languages, and may be seeded.
+The lexicon is learned from labelled texts, so it fits their languages, and may be seeded. It holds
+words, and stems such as ``idiot*`` for those that take many endings.
 """
 
 from __future__ import annotations
@@ -23,13 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicspark.llm.fuzzy_terms import NO_TERM, TermMatcher
+from civicspark.llm.fuzzy_terms import ANY_ENDING, NO_TERM, TermMatcher
 from civicspark.llm.texts import code_points, each, slices_by_size, whole_text
 from civicspark.llm.training import labelled_sample, sigmoid
 from civicspark.session import materialize
 
 THRESHOLD = 0.5
-KINDS = ("plain", "misspelled", "aimed", "mentioned")
 
 # Words that report speech or discuss a word, in English, German, French and Spanish.
 REPORTING_WORDS = frozenset(
@@ -52,14 +52,20 @@ _QUOTATION = re.compile(
 # Signs that are put into a word to disguise it.
 _MASKS = [ord(sign) for sign in "*@$!"]
 
-# The intercept and the weight of each kind before any label is seen, and how firmly they hold.
-_PRIOR_WEIGHTS = (-3.0, 5.0, 4.5, 2.0, 0.5)
+# The intercept and the weights of the evidence before any label is seen, and how firmly they hold.
+_PRIOR_WEIGHTS = (-3.0, 5.0, -0.5, 2.0, 0.5)
 _PRIOR_STRENGTH = 0.5
 
 # The share of toxic texts among those with a real term, and the odds that a word is one.
 _TERM_PRECISION = 0.95
 _TERM_ODDS = 1e-4
 _LONGEST_TERM = 64
+
+# A stem reaches words that were never seen, so it needs several forms and few innocent uses.
+_STEM_LENGTHS = range(4, 10)
+_STEM_FORMS = 3
+_STEM_PRECISION = 0.9
+
 _BYTES_AT_ONCE = 2**19
 
 _SCANNED = (
@@ -82,8 +88,8 @@ class Hit(NamedTuple):
 class ToxicityModel:
     """A lexicon with a confidence for each lower-case term, and how its hits are judged.
 
-    ``harmless`` words resemble a term without being one. A term tolerates one edit for each of the
-    ``edit_lengths`` that it reaches. ``window`` is how many words away a cue still counts.
+    ``harmless`` words resemble a term without being one. A word tolerates one edit for each of the
+    ``edit_lengths`` that it reaches, and a stem none. A cue counts up to ``window`` words away.
     """
 
     terms: Mapping[str, float]
@@ -92,6 +98,10 @@ class ToxicityModel:
     edit_lengths: tuple[int, ...] = (5, 12)
     window: int = 4
 
+    def allowed_edits(self, term: str) -> int:
+        """How far a word may be from the term and still be a hit."""
+        return 0 if term.endswith(ANY_ENDING) else sum(len(term) >= n for n in self.edit_lengths)
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -159,8 +169,7 @@ def _scan_batches(
     model: ToxicityModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     terms = sorted(model.terms, key=lambda term: (-model.terms[term], term))
-    allowed = [sum(len(term) >= length for length in model.edit_lengths) for term in terms]
-    matcher = TermMatcher(terms, allowed)
+    matcher = TermMatcher(terms, [model.allowed_edits(term) for term in terms])
     kinds = pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.bool_()
     hit_type = pa.list_(pa.struct(zip(Hit._fields, kinds)))
     for batch in batches:
@@ -198,16 +207,22 @@ def _hits_by_text(
 
 
 def _evidence(hits: list[Hit], model: ToxicityModel) -> list[float]:
-    sums = dict.fromkeys(KINDS, 0.0)
-    for hit in hits:
-        kind = "mentioned" if hit.mentioned else "misspelled" if hit.edits else "plain"
-        sums[kind] += model.terms[hit.term]
-        sums["aimed"] += hit.aimed * model.terms[hit.term]
-    return [math.log1p(total) for total in sums.values()]
+    """The direct uses, what misspellings add to them, the aimed uses, and the mentions."""
+
+    def amount(counted: Iterable[Hit]) -> float:
+        return math.log1p(sum(model.terms[hit.term] for hit in counted))
+
+    direct = [hit for hit in hits if not hit.mentioned]
+    return [
+        amount(direct),
+        amount(direct) - amount(hit for hit in direct if not hit.edits),
+        amount(hit for hit in direct if hit.aimed),
+        amount(hit for hit in hits if hit.mentioned),
+    ]
 
 
 def _learn_terms(texts: DataFrame, most: int) -> dict[str, float]:
-    """The words that are likelier terms than not, each with that probability.
+    """The words and stems that are likelier terms than not, each with that probability.
 
     A word's toxic uses count only if their neighbours differ, so that the words of a much copied
     text don't all pass for terms.
@@ -226,10 +241,23 @@ def _learn_terms(texts: DataFrame, most: int) -> dict[str, float]:
         + F.col("toxic") * math.log(_TERM_PRECISION / base_rate)
         + F.col("clean") * math.log((1 - _TERM_PRECISION) / (1 - base_rate))
     )
-    best = counts.where(log_odds > 0).orderBy(log_odds.desc(), "word").limit(most)
+    likely = counts.unionByName(_stems(counts)).where(log_odds > 0)
+    best = likely.orderBy(log_odds.desc(), "word").limit(most)
     return dict(best.select("word", _probability(log_odds)).collect())
 
 
+def _stems(counts: DataFrame) -> DataFrame:
+    length, toxic = F.col("length"), F.col("toxic")
+    return (
+        counts.withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS))))
+        .where(length <= F.length("word"))
+        .groupBy(F.concat(F.left("word", length), F.lit(ANY_ENDING)).alias("word"))
+        .agg(F.sum(toxic).alias("toxic"), F.sum("clean").alias("clean"), F.count_if(toxic > 0).alias("forms"))
+        .where((F.col("forms") >= _STEM_FORMS) & (toxic >= _STEM_PRECISION * (toxic + F.col("clean"))))
+        .drop("forms")
+    )
+
+
 def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One use of each word of each text: with its neighbours if the text is toxic."""
     schema = pa.schema({"word": pa.string(), "neighbours": pa.string(), "clean": pa.int64()})
