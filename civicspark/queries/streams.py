@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from civicspark.queries.dataset import NOW
 from civicspark.sources.inputs import read_stream, read_table
 from civicspark.streaming.alert_snapshots import follow_alerts
 from civicspark.streaming.closed_windows import LATENESS, watch_requests
@@ -16,14 +19,16 @@ def stream_recent_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct requests per five-minute window of creation time."""
     warehouse = Warehouse.scratch(spark)
     follow_requests(warehouse, read_stream(spark, folder, "raw_requests")).awaitTermination()
-    return warehouse.read(tables.REQUEST_WINDOWS)
+    return warehouse.read(tables.REQUEST_WINDOWS).drop("batch_ids")
 
 
-def stream_closed_windows(spark: SparkSession, folder: str, lateness: str = LATENESS) -> DataFrame:
+def stream_closed_windows(
+    spark: SparkSession, folder: str, lateness: str = LATENESS, now: datetime = NOW
+) -> DataFrame:
     """The same counts, each published once, for the windows that a watermark has closed."""
     warehouse, requests = Warehouse.scratch(spark), read_stream(spark, folder, "raw_requests")
-    watch_requests(warehouse, requests, lateness).awaitTermination()
-    return warehouse.read(tables.CLOSED_WINDOWS)
+    watch_requests(warehouse, requests, lateness, now=now).awaitTermination()
+    return warehouse.read(tables.CLOSED_WINDOWS).drop("batch_id")
 
 
 def stream_late_refresh(spark: SparkSession, folder: str) -> DataFrame:

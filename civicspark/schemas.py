@@ -166,6 +166,7 @@ INPUTS = {
         response_id=LONG, dataset=TEXT, vintage=LONG, county_fips=TEXT, body=TEXT
     ),
     "building_files": columns(file_id=LONG, body=TEXT),
+    "request_exports": columns(export_id=LONG, body=T.BinaryType()),
     "news_feeds": columns(poll_id=LONG, polled_at=TIMESTAMP, primary_xml=TEXT, secondary_xml=TEXT),
     "risk_scenarios": columns(
         scenario_id=LONG,
@@ -328,6 +329,8 @@ REQUEST_WINDOWS = columns(
     window_start=TIMESTAMP, window_end=TIMESTAMP, row_count=LONG, request_count=LONG
 )
 
+UNCOUNTED_REQUESTS = columns(unique_key=TEXT, created_date=TIMESTAMP, reason=TEXT, batch_id=LONG)
+
 CURRENT_REQUESTS = columns(RAW_REQUESTS, fetched_at=TIMESTAMP)
 
 DAYS = columns(day=DATE)

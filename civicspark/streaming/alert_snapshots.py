@@ -9,48 +9,59 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.days import distinct_days
+from civicspark.schemas import LONG, RAW_ALERTS, TEXT, columns
 from civicspark.session import materialize
 from civicspark.sources.alert_feeds import decode_alert_feeds
 from civicspark.sources.inputs import spread
-from civicspark.sources.outcomes import OUTCOME, RECORD, UNREADABLE
+from civicspark.sources.outcomes import FAULTS, OUTCOME, RECORD
 from civicspark.streaming import batches
-from civicspark.warehouse import Warehouse, tables
+from civicspark.warehouse import Table, Warehouse, tables
+from civicspark.warehouse.upsert import finish_upsert, rewrite_days
 
 log = logging.getLogger(__name__)
 
+TABLE = tables.ALERT_SNAPSHOTS
+
+# The entries of each day's winning snapshot. Unlike the table, they include its empty documents.
+WINNERS = Table(
+    batches.state_layer(TABLE),
+    "winners",
+    columns(RAW_ALERTS, feed_id=LONG, **{OUTCOME: TEXT}),
+    day=TABLE.day,
+    day_of="snapshot_ts",
+)
+
 
 def follow_alerts(
     warehouse: Warehouse, feeds: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``alert_snapshots`` current from a stream of alert documents in any order."""
-    return batches.start(warehouse, tables.ALERT_SNAPSHOTS, feeds, process_batch, every)
+    return batches.start(warehouse, TABLE, feeds, process_batch, every)
 
 
 def process_batch(warehouse: Warehouse, feeds: DataFrame, batch_id: int) -> None:
-    """Log the batch's documents, and publish the latest snapshot of each day that it touches.
+    """Set the batch against the winning snapshots of its days, and publish the new winners.
 
-    The log remembers documents without alerts too. An older snapshot that arrives late thus can't
-    refill a day that a newer one left empty. Unreadable documents stay in the log, and are ignored.
+    An older snapshot that arrives late can't refill a day that a newer one left empty. Faulty
+    documents are reported and ignored, and a document that is delivered again counts once.
     """
-    table = tables.ALERT_SNAPSHOTS
-    days = distinct_days(feeds, F.to_date("snapshot_ts")) - {None}
-    if not days:
+    warehouse.create(WINNERS)
+    finish_upsert(warehouse, WINNERS)
+    entries = materialize(WINNERS.shape(decode_alert_feeds(spread(feeds))))
+    is_faulty = F.col(OUTCOME).isin(*FAULTS)
+    if faults := entries.where(is_faulty).count():
+        log.warning("%s: ignored %d faulty documents of batch %d", TABLE.name, faults, batch_id)
+    sound = entries.where(~is_faulty)
+    if not (days := distinct_days(sound, TABLE.day) - {None}):
         return
-    entries = decode_alert_feeds(spread(feeds)).withColumn("day", F.to_date("snapshot_ts"))
-    logged = batches.log_batch(warehouse, table, entries, batch_id, days)
-
-    # A document that was delivered in several batches counts once.
-    documents = (
-        logged.where(F.col(OUTCOME) != UNREADABLE)
-        .groupBy("day", "snapshot_ts", "feed_id", OUTCOME)
-        .agg(F.min("batch_id").alias("batch_id"))
-    )
-    newest = documents.groupBy("day").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    current = materialize(
-        documents.join(newest, newest.columns, "left_semi").where(F.col(OUTCOME) == RECORD)
-    )
-    # Most of a day's batches hold only superseded polls, and this prunes their folders.
-    recent = logged.where(F.col("batch_id") >= current.select(F.min("batch_id")).scalar())
-    rows = recent.join(current, current.columns, "left_semi").withColumnRenamed("day", table.day)
-    warehouse.replace_days(table, rows, emptied=days - distinct_days(current, "day"))
-    log.info("%s: batch %d touched %d days", table.name, batch_id, len(days))
+
+    held = warehouse.scan(WINNERS, days)
+    document = ["snapshot_ts", "feed_id"]
+    rivals = sound.unionByName(held.join(sound.select(*document).distinct(), document, "left_anti"))
+    newest = rivals.groupBy(TABLE.day).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    winners = rivals.join(F.broadcast(newest), newest.columns, "left_semi")
+    rewrite_days(warehouse, WINNERS, winners, days)
+
+    rows = warehouse.scan(WINNERS, days).where(F.col(OUTCOME) == RECORD)
+    warehouse.replace_days(TABLE, rows, emptied=days - distinct_days(rows, TABLE.day))
+    log.info("%s: batch %d touched %d days", TABLE.name, batch_id, len(days))

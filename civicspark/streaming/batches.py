@@ -1,32 +1,14 @@
-"""What the streaming jobs share: starting a query, and a log of its batches by day."""
+"""Start the stream that keeps a table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.warehouse import Table, Warehouse
-from civicspark.warehouse.store import gather_days
-
-
-def state_folder(warehouse: Warehouse, table: Table) -> str:
-    """Holds the checkpoint and the log of the stream that keeps a table. They belong together."""
-    return f"{warehouse.root}/streams/{table.name}"
-
-
-def resumable(
-    warehouse: Warehouse, table: Table, writer: DataStreamWriter, every: str | None
-) -> DataStreamWriter:
-    """Set a table's stream to work off what is there and stop, or to run ``every`` interval."""
-    warehouse.create(table)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{state_folder(warehouse, table)}/checkpoint"
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def start(
@@ -36,21 +18,17 @@ def start(
     process: Callable[[Warehouse, DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Start the stream that keeps a table by calling ``process`` with each batch and its id."""
-    writer = stream.writeStream.foreachBatch(partial(process, warehouse))
-    return resumable(warehouse, table, writer, every).start()
-
-
-def log_batch(
-    warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, days: Collection[date]
-) -> DataFrame:
-    """Log a batch's rows by their ``day``, and return all that is logged for those ``days``.
-
-    Each batch has a folder of its own within a day, which a replay overwrites.
-    """
-    path = f"{state_folder(warehouse, table)}/log"
-    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    writer = gather_days(rows, "day").write.partitionBy("day", "batch_id")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-    reader = warehouse.spark.read.schema(rows.schema).option("basePath", path)
-    return reader.parquet(*[f"{path}/day={day}" for day in days])
+    """Call ``process`` with each batch and its id: on what is there, or at ``every`` interval."""
+    warehouse.create(table)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.foreachBatch(partial(process, warehouse))
+        .option("checkpointLocation", f"{warehouse.root}/{state_layer(table)}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def state_layer(table: Table) -> str:
+    """Holds the checkpoint and the state of the stream that keeps a table. They belong together."""
+    return f"streams/{table.name}"

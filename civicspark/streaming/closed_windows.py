@@ -1,23 +1,38 @@
 """Publish each five-minute window of service requests once, when no more rows are expected for it.
 
 This is the cheap way to watch requests live: Spark's state holds only the open windows, so a batch
-costs no more than its own rows. A row that arrives after its window has closed isn't counted. Where
-every row must count, use ``request_windows``.
+costs no more than its own rows. Two kinds of row aren't counted, and go to the audit table
+``uncounted_requests`` instead: those whose window has closed, and those dated in the future, one of
+which would close every window up to its date. Where every row must count, use ``request_windows``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicspark.session import set_unless_chosen
+from civicspark.functions.choices import first_match
+from civicspark.functions.times import instant
+from civicspark.operators.relational import stack
+from civicspark.schemas import LONG, TIMESTAMP, columns
+from civicspark.session import materialize, run_together, set_unless_chosen
 from civicspark.streaming import batches
 from civicspark.streaming.request_windows import WINDOW
-from civicspark.warehouse import Warehouse, tables
+from civicspark.warehouse import Table, Warehouse, tables
 
+TABLE = tables.CLOSED_WINDOWS
 LATENESS = "1 hour"
 
+# How far a source's clock may run ahead of ours. Keep it well below the lateness.
+CLOCK_SKEW = timedelta(minutes=5)
+
+# The newest counted row up to each of the last few batches, from which the watermark follows.
+_PROGRESS = Table(batches.state_layer(TABLE), "progress", columns(batch_id=LONG, newest=TIMESTAMP))
+
 # While a backlog is worked off, the open windows hold more keys than fit on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,11 +65,46 @@ def closed_windows(requests: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
 
 def watch_requests(
-    warehouse: Warehouse, requests: DataFrame, lateness: str = LATENESS, every: str | None = None
+    warehouse: Warehouse,
+    requests: DataFrame,
+    lateness: str = LATENESS,
+    every: str | None = None,
+    now: datetime | None = None,
 ) -> StreamingQuery:
-    """Append to ``closed_request_windows`` from a stream of raw requests in rough time order."""
+    """Append to ``closed_request_windows`` from a stream of raw requests in rough time order.
+
+    The future begins after ``now`` or, without one, after the time of each batch.
+    """
     set_unless_chosen(warehouse.spark, _STATE_ON_DISK)
-    table = tables.CLOSED_WINDOWS
-    # A day has only 288 windows, so one file per batch is plenty.
-    writer = closed_windows(requests, lateness).repartition(1).writeStream.format("parquet")
-    return batches.resumable(warehouse, table, writer, every).start(warehouse.path(table))
+    present = instant(now) if now else F.current_timestamp()
+    is_future = (F.col("created_date") > present + CLOCK_SKEW).alias("is_future")
+    arrivals = requests.select("unique_key", "created_date", is_future)
+    # A batch gets the rows that arrived as well as the windows that closed.
+    both = stack([closed_windows(arrivals.where(~F.col("is_future")), lateness), arrivals])
+    for table in (_PROGRESS, tables.UNCOUNTED_REQUESTS):
+        warehouse.create(table)
+    return batches.start(warehouse, TABLE, both, partial(_publish, lateness=lateness), every)
+
+
+def _publish(warehouse: Warehouse, both: DataFrame, batch_id: int, lateness: str) -> None:
+    rows = materialize(both).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    progress = warehouse.read(_PROGRESS).where(F.col("batch_id").between(batch_id - 2, batch_id - 1))
+
+    def newest_up_to(last_batch: int) -> Column:
+        moment = progress.where(F.col("batch_id") <= last_batch).select(F.max("newest").cast("string"))
+        return F.lit(moment.first()[0]).cast("timestamp")
+
+    # The windows closed so far are those that the previous batch closed, by the rows before it.
+    closed_until = newest_up_to(batch_id - 2) - F.lit(lateness).cast("interval")
+    reason = first_match([(F.col("is_future"), "future"), (F.col("window.end") <= closed_until, "late")])
+    arrivals = rows.withColumn("window", F.window("created_date", WINDOW))
+    uncounted = arrivals.withColumn("reason", reason).dropna(subset="reason")
+
+    newest = F.greatest(F.max("created_date"), newest_up_to(batch_id - 1))
+    reached = rows.where(~F.col("is_future")).select(F.lit(batch_id).cast("long"), newest)
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_days(TABLE, rows.dropna(subset="window_start")),
+        lambda: warehouse.replace_days(tables.UNCOUNTED_REQUESTS, uncounted),
+        lambda: warehouse.replace(_PROGRESS, progress.union(reached)),
+    )

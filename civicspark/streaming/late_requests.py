@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark import schemas
+from civicspark.days import distinct_days
 from civicspark.operators.lookups import KeySet
 from civicspark.operators.relational import keep_greatest
 from civicspark.plans.feed_loads import REQUESTS, land_feed
 from civicspark.session import materialize
 from civicspark.sources.inputs import spread
 from civicspark.streaming import batches
-from civicspark.warehouse import Warehouse, tables
-from civicspark.warehouse.upsert import finish_upsert, stored_rows, upsert
+from civicspark.warehouse import Table, Warehouse, tables
+from civicspark.warehouse.upsert import finish_upsert, upsert
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,14 @@ LOOK_BACK_DAYS = 7
 # The copy fetched last wins, then the greatest row. As a total order, it ignores arrival order.
 _VERSION = ["fetched_at", *schemas.RAW_REQUESTS.names]
 
+# The days on which each key has lain, sorted by key. A day that it has left costs only a look.
+KEY_DAYS = Table(
+    "index", "key_days", schemas.columns(**{KEY: schemas.TEXT, TABLE.day: schemas.DATE}), cluster=(KEY,)
+)
+
+# Every batch adds a small file to the index, so now and then it is written afresh.
+_BATCHES_PER_INDEX = 1000
+
 
 def follow_pages(
     warehouse: Warehouse, pages: DataFrame, stored: DataFrame, every: str | None = None
@@ -53,7 +62,11 @@ def process_batch(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None
     recent = landing.records.where(age.between(1, LOOK_BACK_DAYS))
     fetched = materialize(keep_greatest(recent.select(*TABLE.schema.names), [KEY], _VERSION))
 
-    held = stored_rows(warehouse, TABLE, KeySet(fetched, KEY)).select(
+    notes, keys = warehouse.notes(TABLE), KeySet(fetched, KEY)
+    if batch_id % _BATCHES_PER_INDEX == 0 or not notes.has(KEY_DAYS):
+        notes.replace(KEY_DAYS, warehouse.scan(TABLE))
+    days = distinct_days(keys.rows_of(notes.read(KEY_DAYS), KEY), TABLE.day)
+    held = keys.rows_of(warehouse.scan(TABLE, days), KEY).select(
         F.col(KEY).alias("held_key"), TABLE.day, F.struct(*_VERSION).alias("held")
     )
     winners = materialize(
@@ -61,5 +74,6 @@ def process_batch(warehouse: Warehouse, pages: DataFrame, batch_id: int) -> None
         .where(F.col("held").isNull() | (F.struct(*_VERSION) > F.col("held")))
         .select(*fetched.columns, TABLE.day, F.col("held").isNotNull().alias("replaces"))
     )
+    notes.append(KEY_DAYS, TABLE.shape(winners))
     rewritten = upsert(warehouse, TABLE, outgoing=winners.where("replaces"), incoming=winners)
     log.info("%s: batch %d rewrote %d days", TABLE.name, batch_id, rewritten)

@@ -7,11 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicspark.days import distinct_days
+from civicspark.operators.lookups import broadcast_if_small
+from civicspark.schemas import LONG, TEXT, TIMESTAMP, columns
+from civicspark.session import materialize
 from civicspark.streaming import batches
-from civicspark.warehouse import Warehouse, tables
+from civicspark.warehouse import Table, Warehouse, tables
+from civicspark.warehouse.upsert import finish_upsert, rewrite_days
 
+TABLE = tables.REQUEST_WINDOWS
 WINDOW = "5 minutes"
 
+# Keys are kept because a distinct count can't be added up over batches.
+KEY_LOG = Table(
+    batches.state_layer(TABLE),
+    "keys",
+    columns(window_start=TIMESTAMP, window_end=TIMESTAMP, key=TEXT, copies=LONG, batch_id=LONG),
+    day="batch_id",
+    cluster=("window_start",),
+)
+
 
 def follow_requests(
     warehouse: Warehouse, requests: DataFrame, every: str | None = None
@@ -19,30 +33,33 @@ def follow_requests(
     """Keep ``request_windows`` current from a stream of raw requests in any order."""
     # What a batch function leaves out doesn't reach the scan, so cut the columns here.
     keys = requests.select("unique_key", "created_date")
-    return batches.start(warehouse, tables.REQUEST_WINDOWS, keys, process_batch, every)
+    return batches.start(warehouse, TABLE, keys, process_batch, every)
 
 
 def process_batch(warehouse: Warehouse, requests: DataFrame, batch_id: int) -> None:
-    """Log the batch's rows per window and key, and recount the days that it touches.
+    """Log the batch's rows per window and key, and recount just the windows that it touches.
 
-    Keys are logged because a distinct count can't be added up over batches.
+    A published window lists the batches that had rows for it, so no other part of the log is read.
     """
-    days = distinct_days(requests, F.to_date("created_date")) - {None}
-    if not days:
+    finish_upsert(warehouse, TABLE)
+    per_key = requests.groupBy(F.window("created_date", WINDOW), "unique_key").count()
+    entries = per_key.select("window.*", "unique_key", "count", F.lit(batch_id).cast("long"))
+    warehouse.replace_days(KEY_LOG, entries.toDF(*KEY_LOG.schema.names))
+
+    windows = materialize(warehouse.scan(KEY_LOG, [batch_id]).select("window_start").distinct())
+    if not (days := distinct_days(windows, F.to_date("window_start"))):
         return
-    per_key = (
-        requests.groupBy(F.window("created_date", WINDOW), "unique_key")
-        .agg(F.count("*").alias("copies"))
-        .select(
-            F.to_date("window.start").alias("day"),
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "unique_key",
-            "copies",
+    touched, published = broadcast_if_small(windows), warehouse.scan(TABLE, days)
+    earlier = published.join(touched, "window_start", "left_semi").select(F.explode("batch_ids"))
+    counts = (
+        warehouse.scan(KEY_LOG, {batch_id, *(row[0] for row in earlier.distinct().collect())})
+        .join(touched, "window_start", "left_semi")
+        .groupBy("window_start", "window_end")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count_distinct("key").alias("request_count"),
+            F.sort_array(F.collect_set("batch_id")).alias("batch_ids"),
         )
     )
-    logged = batches.log_batch(warehouse, tables.REQUEST_WINDOWS, per_key, batch_id, days)
-    counts = logged.groupBy("window_start", "window_end").agg(
-        F.sum("copies").alias("row_count"), F.count_distinct("unique_key").alias("request_count")
-    )
-    warehouse.replace_days(tables.REQUEST_WINDOWS, counts)
+    others = published.join(touched, "window_start", "left_anti")
+    rewrite_days(warehouse, TABLE, others.unionByName(TABLE.shape(counts)), days)

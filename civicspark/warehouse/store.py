@@ -190,5 +190,5 @@ class Warehouse:
 
     def _day_folders(self, table: Table, days: Iterable[date | None]) -> list[str]:
         path = self.path(table)
-        paths = {f"{path}/{table.day}={day or _NULL_FOLDER}" for day in days}
+        paths = {f"{path}/{table.day}={_NULL_FOLDER if day is None else day}" for day in days}
         return sorted(filter(self._folders.exists, paths))

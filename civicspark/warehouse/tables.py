@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from civicspark import schemas
 from civicspark.operators.requests import with_age
@@ -17,10 +17,11 @@ from civicspark.operators.requests import with_age
 class Table:
     """A Parquet table in the folder ``<layer>/<name>``.
 
-    ``day`` names the date column that splits it into folders. With ``day_of``, that column isn't
-    one of the table's own but the UTC day of that timestamp. Within a file, rows are sorted by the
-    ``cluster`` columns, which lets filters on them skip pages and row groups. A table with day
-    folders declares its ``schema``, since it has no file to take one from when it is empty.
+    ``day`` names the column that splits it into folders: a date, or the batch that a stream wrote.
+    With ``day_of``, that column isn't one of the table's own but the UTC day of that timestamp.
+    Within a file, rows are sorted by the ``cluster`` columns, which lets filters on them skip pages
+    and row groups. A table with folders declares its ``schema``, since it may have no file.
+
     ``key`` names the column by which merges and upserts find a record's rows. ``as_of`` brings
     stored rows forward to a later moment, for a table in which some values follow the clock.
     """
@@ -138,9 +139,18 @@ RESOLUTION_TRAINING = Table("ml", "resolution_training")
 RESOLUTION_SCORES = Table("ml", "resolution_scores")
 
 REQUEST_WINDOWS = Table(
-    "live", "request_windows", schemas.REQUEST_WINDOWS, day="window_day", day_of="window_start"
+    "live",
+    "request_windows",
+    schemas.columns(schemas.REQUEST_WINDOWS, batch_ids=ArrayType(schemas.LONG)),
+    day="window_day",
+    day_of="window_start",
+)
+CLOSED_WINDOWS = Table(
+    "live",
+    "closed_request_windows",
+    schemas.columns(schemas.REQUEST_WINDOWS, batch_id=schemas.LONG),
+    day="batch_id",
 )
-CLOSED_WINDOWS = Table("live", "closed_request_windows", schemas.REQUEST_WINDOWS)
 CURRENT_REQUESTS = Table(
     "live",
     "current_requests",
@@ -164,6 +174,7 @@ ALERT_EXTRACTS = Table("audit", "alert_extracts")
 CENSUS_VINTAGES = Table("audit", "census_vintages")
 CROSSWALK_VINTAGES = Table("audit", "crosswalk_vintages")
 INCIDENT_CHANGES = Table("audit", "incident_changes")
+UNCOUNTED_REQUESTS = Table("audit", "uncounted_requests", schemas.UNCOUNTED_REQUESTS, day="batch_id")
 TABLE_PROFILES = Table("audit", "table_profiles")
 NOT_NULL_CHECKS = Table("audit", "not_null_checks")
 UNIQUE_CHECKS = Table("audit", "unique_checks")

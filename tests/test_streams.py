@@ -1,6 +1,9 @@
 """The streaming jobs give the same tables whatever the order, batching and restarts."""
 
+import itertools
+import os
 import uuid
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -24,11 +27,15 @@ from tests.helpers import (
     values,
 )
 
+# Streams take files by their time of change, which has to tell quick arrivals apart.
+_arrivals = itertools.count(1_700_000_000)
+
 
 def add_file(inbox, name, rows):
     """Let a file appear whole, as a running stream needs it to."""
     hidden = inbox / f"{name}.parquet" / "_incoming"
     write_rows(hidden, name, rows)
+    os.utime(hidden, (moment := next(_arrivals), moment))
     hidden.rename(hidden.with_name(f"{uuid.uuid4()}.parquet"))
 
 
@@ -57,7 +64,7 @@ def test_window_counts_take_in_late_rows_and_count_keys_once(warehouse, deliver)
         [request("A", "2025-01-02 10:00"), request(None, "2020-06-30 23:59")],
     ]
     deliver("raw_requests", batches, partial(request_windows.follow_requests, warehouse))
-    counts = warehouse.read(tables.REQUEST_WINDOWS)
+    counts = warehouse.read(tables.REQUEST_WINDOWS).drop("batch_ids")
     assert values(counts, *counts.columns) == [
         (at("2020-06-30 23:55"), at("2020-07-01 00:00"), 1, 0),
         (at("2025-01-02 10:00"), at("2025-01-02 10:05"), 4, 2),
@@ -86,16 +93,35 @@ def test_a_batch_without_dated_rows_changes_nothing(spark, warehouse):
 
 
 def test_a_window_is_published_once_the_watermark_has_passed_it(spark, warehouse, tmp_path):
-    def published_after(*rows):
-        given = [request(key, time and f"2025-01-02 {time}") for key, time in rows]
+    def published_after(*rows, day="2025-01-02"):
+        given = [request(key, time and f"{day} {time}") for key, time in rows]
         add_file(tmp_path, "raw_requests", given)
         requests = read_stream(spark, str(tmp_path), "raw_requests")
         closed_windows.watch_requests(warehouse, requests, "10 minutes").awaitTermination()
         return values(warehouse.read(tables.CLOSED_WINDOWS), "row_count", "request_count")
 
     assert published_after(("a", "10:00"), ("b", "10:12"), ("undated", None)) == []
+    assert published_after(("mistyped", "10:00"), day="2925-01-02") == []
     assert published_after(("a", "10:04"), (None, "10:01"), ("c", "10:16")) == [(3, 1)]
-    assert published_after(("too late", "10:02"), ("d", "10:26")) == [(1, 1), (3, 1)]
+    late = ("too late", "10:02"), ("window was empty", "09:00"), ("just in time", "10:05")
+    assert published_after(*late, ("d", "10:26")) == [(1, 1), (1, 1), (3, 1)]
+    assert values(warehouse.read(tables.UNCOUNTED_REQUESTS), "unique_key", "reason") == [
+        ("mistyped", "future"),
+        ("too late", "late"),
+        ("window was empty", "late"),
+    ]
+
+
+def test_every_row_of_a_backlog_is_either_counted_or_recorded(spark, warehouse, tmp_path):
+    hours = [[10], [8, 14], [7, 12], [12, 23]]
+    for batch in hours:
+        add_file(tmp_path, "raw_requests", [request("a", f"2025-01-02 {h:02}:00") for h in batch])
+    requests = read_stream(spark, str(tmp_path), "raw_requests", files_per_batch=1)
+    closed_windows.watch_requests(warehouse, requests).awaitTermination()
+    counted = values(warehouse.read(tables.CLOSED_WINDOWS), "window_start", "row_count")
+    recorded = values(warehouse.read(tables.UNCOUNTED_REQUESTS), "created_date")
+    seen = [start for start, rows in counted for _ in range(rows)] + recorded
+    assert recorded and sorted(moment.hour for moment in seen) == sorted(sum(hours, []))[:-1]
 
 
 def fetched(day, *rows):
@@ -155,3 +181,48 @@ def test_each_day_keeps_its_latest_readable_snapshot(warehouse, deliver):
     kept = warehouse.read(tables.ALERT_SNAPSHOTS)
     assert values(kept, "alert_id") == ["bus", "subway", "subway"]
     assert_same_rows(kept, plain.latest_snapshots([*batches[0], *batches[1], *batches[2][1:]]))
+
+
+def minutes_apart(number):
+    return at("2025-01-09") + timedelta(minutes=5 * number)
+
+
+def many_requests(number):
+    return [request(f"{number}-{row:03}", minutes_apart(number)) for row in range(500)]
+
+
+def pages_of_a_later_day(number):
+    rows = [row | {"created_date": at(f"2025-01-1{number}")} for row in many_requests(number)]
+    return [fetched(11 + number, *rows)]
+
+
+def later_poll(number):
+    return [poll(str(minutes_apart(number)), list(range(500)))]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "make_batch"),
+    [
+        (request_windows, "raw_requests", many_requests),
+        (late_requests, "request_pages", pages_of_a_later_day),
+        (alert_snapshots, "alert_feeds", later_poll),
+    ],
+)
+def test_a_batch_reads_no_more_rows_for_coming_later(spark, warehouse, job, name, make_batch):
+    def rows_read_so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+        stages = {stage for one in jobs for stage in one.stageIds}
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    warehouse.create(job.TABLE)
+    totals = []
+    spark.sparkContext.setJobGroup(name, "batches whose reads are counted")
+    for number in range(4):
+        job.process_batch(warehouse, frame(spark, name, make_batch(number)), number)
+        totals.append(rows_read_so_far())
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    second, *later = (after - before for before, after in itertools.pairwise(totals))
+    assert 500 <= max(later) < second + 50
