@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentTypeError, Namespace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -14,7 +14,8 @@ from civicspark.plans import feed_loads, imports, table_loads
 from civicspark.sources.csv_files import records_in_folder
 from civicspark.sources.inputs import read_documents, read_table
 from civicspark.sources.outcomes import OUTCOME
-from civicspark.warehouse import Warehouse, tables
+from civicspark.sources.parquet_exports import read_export_files
+from civicspark.warehouse import Table, Warehouse, tables
 
 _RAW_NAMES = [table.name for table in tables.RAW]
 
@@ -26,8 +27,17 @@ def import_tables(spark: SparkSession, args: Namespace) -> None:
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
-    """Add Parquet exports to a raw table, whatever columns and types they have."""
-    imports.append_exports(Warehouse(spark, args.warehouse), tables.BY_NAME[args.table], args.paths)
+    """Add Parquet exports to a raw table, whatever columns and types they have.
+
+    A table that the library doesn't know is laid out as the options say, under a detected schema.
+    """
+    folder = args.day_of and f"{args.day_of}_day"
+    own = Table("raw", args.table, day=folder, day_of=args.day_of, cluster=tuple(args.cluster))
+    table = tables.BY_NAME[args.table] if args.table in _RAW_NAMES else own
+    exports = read_export_files(spark, args.paths)
+    report = imports.append_exports(Warehouse(spark, args.warehouse), table, exports)
+    deliver(report.refused)
+    print(f"added {report.row_count} rows to {table.name}, and refused the exports above")
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -86,6 +96,12 @@ def convert_buildings(spark: SparkSession, args: Namespace) -> None:
     print(f"{row_count} rows in {warehouse.path(tables.BUILDINGS)}")
 
 
+def _table_name(text: str) -> str:
+    if not text.isidentifier():
+        raise ArgumentTypeError("a table's name has only letters, digits and underscores")
+    return text
+
+
 def _report(load: feed_loads.LoadReport) -> None:
     verdicts = load.extracts.drop("rows_per_day")
     deliver(verdicts.orderBy(*verdicts.columns))
@@ -104,8 +120,10 @@ COMMANDS = {
     "append": (
         append,
         WAREHOUSE,
-        option("table", "the table to add to", choices=_RAW_NAMES),
+        option("table", "the raw table to add to", type=_table_name),
         option("paths", "Parquet files or folders", nargs="+"),
+        option("--day-of", "for a table of your own, the time column that makes its day folders"),
+        option("--cluster", "for a table of your own, the columns to sort by", nargs="+", default=()),
     ),
     "land": (land, WAREHOUSE, INBOX, option("feed", "which one", choices=feed_loads.FEEDS)),
     "load-requests": (load_requests, WAREHOUSE, INBOX, DAYS),

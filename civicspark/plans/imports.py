@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from functools import partial
 
-from civicspark.operators.relational import conform, stack
-from civicspark.session import run_together
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from civicspark.functions.numbers import total
+from civicspark.operators.lookups import broadcast_if_small
+from civicspark.operators.relational import count_by
+from civicspark.schemas import LONG, columns
+from civicspark.session import materialize, run_together
 from civicspark.sources.inputs import read_table
+from civicspark.sources.parquet_exports import IDENTITY, decode_exports, detect_schema
 from civicspark.warehouse import Table, Warehouse, tables
+from civicspark.warehouse.landing import land
 from civicspark.warehouse.stale_days import mark_stale
 
+_RECEIPTS = Table("append", "receipts", columns(IDENTITY, row_count=LONG))
+
+# Has no rows, and remembers the schema that was detected when a table was created.
+_DETECTED = Table("append", "detected")
+
+
+@dataclass(frozen=True)
+class AppendReport:
+    """The table with the schema that was used, the rows added, and the unreadable exports."""
+
+    table: Table
+    row_count: int
+    refused: DataFrame
+
 
 def import_raw_tables(warehouse: Warehouse, folder: str, raw: Iterable[Table] = tables.RAW) -> None:
     """Replace the raw tables with the exports of the same names in a data folder."""
@@ -25,12 +48,47 @@ def import_raw_tables(warehouse: Warehouse, folder: str, raw: Iterable[Table] =
     run_together(warehouse.spark, *[partial(replace, table) for table in raw])
 
 
-def append_exports(warehouse: Warehouse, table: Table, paths: Sequence[str]) -> None:
+def append_exports(warehouse: Warehouse, table: Table, exports: DataFrame) -> AppendReport:
     """Add the rows of exports whose columns and types may have drifted from the table's.
 
-    Each export is read under its own schema and then conformed. Nothing is replaced, so adding
-    one twice doubles its rows.
+    A table that declares no schema keeps the one it is stored with, or else gets one detected from
+    the exports. Stored files aren't touched. The table keeps a receipt for each export, so running
+    this again adds only those with a new name or content.
     """
-    rows = stack(conform(warehouse.spark.read.parquet(path), table.schema) for path in paths)
+    if table.schema is None:
+        table = replace(table, schema=_schema_for(warehouse, table, exports))
+    warehouse.create(table)
+    _take_over_staged(warehouse, table)
+    landing = land(warehouse, f"exports/{table.name}", decode_exports(exports, table.schema), {})
+
+    notes, receipts = warehouse.notes(table), count_by(landing.records, IDENTITY.names, "row_count")
+    if notes.has(_RECEIPTS):
+        receipts = receipts.join(notes.read(_RECEIPTS), IDENTITY.names, "left_anti")
+    receipts = materialize(receipts)
+    rows = landing.records.join(broadcast_if_small(receipts), IDENTITY.names, "left_semi")
     mark_stale(warehouse, table, table.shape(rows))
-    warehouse.append(table, rows)
+    notes.replace(table, rows)
+    # The receipts come second: once they are there, the staged files will reach the table.
+    notes.notes(table).replace(_RECEIPTS, receipts)
+    _take_over_staged(warehouse, table)
+    row_count = receipts.select(total("row_count")).first()[0]
+    return AppendReport(table, row_count, landing.faults.select("export"))
+
+
+def _take_over_staged(warehouse: Warehouse, table: Table) -> None:
+    """Move whatever is left of the last staged rows, and then their receipts, into place."""
+    notes = warehouse.notes(table)
+    if notes.has(table) and notes.notes(table).has(_RECEIPTS):
+        warehouse.adopt(table, notes.path(table))
+        notes.adopt(_RECEIPTS, notes.notes(table).path(_RECEIPTS))
+
+
+def _schema_for(warehouse: Warehouse, table: Table, exports: DataFrame) -> StructType:
+    if warehouse.has(table) and warehouse.notes(table).has(_DETECTED):
+        return warehouse.notes(table).read(_DETECTED).schema
+    schema = detect_schema(exports)
+    if missing := {table.day_of or table.day, *table.cluster} - {None, *schema.names}:
+        raise ValueError(f"no readable export has the columns {sorted(missing)}")
+    warehouse.create(replace(table, schema=schema))
+    warehouse.notes(table).clear(replace(_DETECTED, schema=schema))
+    return schema

@@ -11,7 +11,7 @@ from civicspark import schemas
 from civicspark.days import DayRange
 from civicspark.operators.relational import constant_frame, stack
 from civicspark.plans import feed_loads, merges, table_loads
-from civicspark.plans.imports import import_raw_tables
+from civicspark.plans.imports import append_exports, import_raw_tables
 from civicspark.queries.dataset import Dataset
 from civicspark.session import run_together
 from civicspark.sources.csv_files import records_in_bodies, typed
@@ -97,6 +97,14 @@ def load_tract_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.RAW_CROSSWALK)
 
 
+def append_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw requests after the records of every readable export are added to them."""
+    warehouse = _starting_from(spark, folder, tables.RAW_REQUESTS)
+    exports = read_documents(spark, folder, "request_exports")
+    append_exports(warehouse, tables.RAW_REQUESTS, exports.withColumnRenamed("export_id", "export"))
+    return warehouse.read(tables.RAW_REQUESTS)
+
+
 def convert_building_files(spark: SparkSession, folder: str) -> DataFrame:
     """The attributes that reports rely on, from the table that the building files convert to."""
     warehouse, files = Warehouse.scratch(spark), read_documents(spark, folder, "building_files")

@@ -6,12 +6,16 @@ import io
 import json
 import math
 import re
-from datetime import UTC, datetime, timedelta
+from contextlib import suppress
+from datetime import UTC, date, datetime, timedelta
 from email.utils import parsedate_to_datetime
 from itertools import groupby
 from operator import itemgetter
 from xml.etree import ElementTree
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from civicspark import schemas
 from civicspark.operators import headlines
 
@@ -131,6 +135,24 @@ def building_rows(files):
     return rows
 
 
+def export_rows(exports):
+    def fitted(value, kind):
+        if isinstance(value, date):
+            moment = datetime.fromisoformat(value.isoformat())
+            return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+        if value is None or isinstance(value, str) or kind == schemas.TEXT:
+            return typed(value, kind)
+        return typed(FORMS[kind][1](value), kind) if math.isfinite(value) else None
+
+    rows = []
+    for export in exports:
+        with suppress(pa.ArrowInvalid, OSError):
+            for record in pq.read_table(io.BytesIO(export["body"])).to_pylist():
+                own = {name.lower(): value for name, value in record.items()}
+                rows.append({f.name: fitted(own.get(f.name), f.dataType) for f in schemas.RAW_REQUESTS})
+    return rows
+
+
 def feed_items(poll, feed):
     try:
         root = ElementTree.fromstring(poll.get(f"{feed}_xml") or "")

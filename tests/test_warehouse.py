@@ -4,16 +4,14 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from civicspark import session
 from civicspark.operators import lookups
-from civicspark.plans.imports import append_exports
 from civicspark.schemas import TEXT, columns
 from civicspark.warehouse import MissingTableError, Warehouse, tables
-from tests.helpers import at, data_files, frame, request, rewritten_days, values
+from tests.helpers import data_files, frame, request, rewritten_days, values
 
 RAW = tables.RAW_REQUESTS
 
@@ -69,22 +67,6 @@ def test_replacing_days_leaves_the_others_untouched(spark, warehouse):
     assert warehouse.latest_day(RAW) == date(2025, 1, 2)
 
 
-def test_exports_are_appended_whatever_their_columns_and_types(warehouse, tmp_path):
-    exports = {
-        "text": {"unique_key": ["01"], "created_date": ["2025-01-01T05:00:00"], "latitude": ["x"]},
-        "typed": {"latitude": [40], "unique_key": [2], "created_date": [at("2025-01-02 06:00")]},
-        "dated": {"unique_key": ["3"], "created_date": [date(2025, 1, 3)], "surplus": [True]},
-    }
-    for name, export in exports.items():
-        pq.write_table(pa.table(export), tmp_path / name)
-    append_exports(warehouse, RAW, [str(tmp_path / name) for name in exports])
-    assert values(warehouse.read(RAW), "unique_key", "created_date", "latitude", "borough") == [
-        ("01", at("2025-01-01 05:00"), None, None),
-        ("2", at("2025-01-02 06:00"), 40.0, None),
-        ("3", at("2025-01-03"), None, None),
-    ]
-
-
 def test_tables_become_views(spark, warehouse):
     warehouse.replace(RAW, requests_on(spark, "2025-01-01"))
     assert warehouse.create_views() == ["raw_requests"]
