@@ -141,6 +141,7 @@ def area_index_history(signals: DataFrame, incidents: DataFrame, alerts: DataFra
     boroughs = (
         scores.withColumn("until", until)
         .where(~citywide)
+        .repartition("scored_on", "borough")
         .withColumn("index_date", F.explode(F.sequence("scored_on", "until")))
         .groupBy("index_date", "borough")
         .agg(*[total(name).alias(name) for name in COMPONENT_SCORES])

@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicspark import city, schemas
+from civicspark.functions.choices import first_match
 from civicspark.functions.numbers import total
 from civicspark.functions.times import weekday
 from civicspark.operators.relational import (
@@ -199,14 +200,15 @@ def headline_metrics(
 ) -> DataFrame:
     """One row: the total, the busiest borough, the highest rate, the peak hour and a lead figure.
 
-    The lead is the latest day's top telling offense. Without one it is the top law category,
-    then the top borough, then the total.
+    The lead is the top telling offense of the latest day, or of the window if that day has no
+    counts. Without one it is the top law category, then the top borough, then the total.
     """
     most = F.desc("crime_count")
     boroughs = _sum_by(counts.where(F.col("borough").isin(*city.BOROUGHS)), "borough")
     categories = _sum_by(counts, "law_category").dropna()
     hours = _sum_by(_by_weekday_hour(counts), "day_of_week", "hour")
-    offenses = leading_offenses(latest_day).where(~F.col("offense_label").isin(*VAGUE_LABELS))
+    fallback = counts.where(latest_day.select(F.count("*")).scalar() == 0)
+    offenses = leading_offenses(latest_day.unionByName(fallback)).where(_is_telling())
     rates = rate_per_100k(counts, demographics).select("borough", "crime_rate_per_100k")
     best = counts.select(total("crime_count").alias("row_count")).withColumns(
         {
@@ -217,16 +219,11 @@ def headline_metrics(
             "rate": _first(rates, F.zeroifnull("crime_rate_per_100k").desc(), "borough"),
         }
     )
-
-    def lead_if_any(kind: str, label: Column, count: str) -> Column:
-        parts = F.lit(kind).alias("kind"), label.alias("label"), F.col(count).alias("count")
-        return F.when(label.isNotNull(), F.struct(*parts))
-
     lead = F.coalesce(
-        lead_if_any("offense", F.col("offense.offense_label"), "offense.crime_count"),
-        lead_if_any("law_category", F.col("category.law_category"), "category.crime_count"),
-        lead_if_any("borough", F.col("borough.borough"), "borough.crime_count"),
-        lead_if_any("window", F.lit(ALL_EVENTS), "row_count"),
+        _lead_if_any("offense", F.col("offense.offense_label"), "offense.crime_count"),
+        _lead_if_any("law_category", F.col("category.law_category"), "category.crime_count"),
+        _lead_if_any("borough", F.col("borough.borough"), "borough.crime_count"),
+        _lead_if_any("window", F.lit(ALL_EVENTS), "row_count"),
     )
     return best.withColumn("lead", lead).select(
         "row_count",
@@ -237,16 +234,75 @@ def headline_metrics(
         F.col("peak.day_of_week").alias("peak_day_of_week"),
         F.col("peak.hour").alias("peak_hour"),
         F.col("peak.crime_count").alias("peak_count"),
-        *[F.col("lead")[part].alias(f"lead_{part}") for part in ("kind", "label", "count")],
+        "lead.*",
+    )
+
+
+def borough_focus(
+    boroughs: DataFrame, counts: DataFrame, latest_day: DataFrame, demographics: DataFrame
+) -> DataFrame:
+    """For each of the ``boroughs``, what the rate, mix and headline panels show for it alone."""
+    most, borough = F.desc("crime_count"), F.col("borough")
+    labels = ["offense_label", "law_category"]
+    periods = stack([latest_day.withColumn("choice", F.lit(1)), counts.withColumn("choice", F.lit(2))])
+    offenses = ranked_within(
+        _sum_by(periods, "borough", "choice", *labels), ["borough", "choice"], [most, *labels], 10
     )
+    offenses = offenses.withColumn("chosen", F.min("choice").over(Window.partitionBy("borough")))
+    telling = offenses.where((F.col("choice") == F.col("chosen")) & _is_telling())
+    hours = _sum_by(_by_weekday_hour(counts, "borough"), "borough", "day_of_week", "hour")
+    parts = {
+        "volume": (_sum_by(counts, "borough"), most),
+        "rate": (rate_per_100k(counts, demographics).drop("rate_index", "poverty_index"), most),
+        "category": (_sum_by(counts, "borough", "law_category").dropna(), most, "law_category"),
+        "peak": (hours, most, "day_of_week", "hour"),
+        "offense": (telling, "rank"),
+    }
+    best = [
+        ranked_within(rows, ["borough"], order, 1, "place").select(borough, F.struct("*").alias(name))
+        for name, (rows, *order) in parts.items()
+    ]
+    side_by_side = stack([boroughs, *best]).groupBy(borough)
+    report = side_by_side.agg(*[F.max(name).alias(name) for name in parts])
+
+    proper = F.when(borough.isin(*city.BOROUGHS), F.col("volume.borough"))
+    lead = F.coalesce(
+        _lead_if_any("offense", F.col("offense.offense_label"), "offense.crime_count"),
+        _lead_if_any("law_category", F.col("category.law_category"), "category.crime_count"),
+        _lead_if_any("borough", proper, "crime_count"),
+        _lead_if_any("window", F.lit(ALL_EVENTS), "crime_count"),
+    )
+    bases = {"borough": proper, "law_category": F.col("category"), "window": F.col("volume")}
+    counted = report.withColumn("crime_count", F.zeroifnull("volume.crime_count"))
+    return counted.withColumn("lead", lead).select(
+        "borough",
+        "crime_count",
+        "rate.total_population",
+        "rate.crime_rate_per_100k",
+        first_match((value.isNotNull(), name) for name, value in bases.items()).alias("mix_basis"),
+        F.col("peak.day_of_week").alias("peak_day_of_week"),
+        F.col("peak.hour").alias("peak_hour"),
+        F.col("peak.crime_count").alias("peak_count"),
+        "lead.*",
+    )
+
+
+def _is_telling() -> Column:
+    return ~F.col("offense_label").isin(*VAGUE_LABELS)
+
+
+def _lead_if_any(kind: str, label: Column, count: str) -> Column:
+    parts = {"lead_kind": F.lit(kind), "lead_label": label, "lead_count": F.col(count)}
+    return F.when(label.isNotNull(), F.struct(*[part.alias(name) for name, part in parts.items()]))
 
 
 def _sum_by(counts: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("crime_count").alias("crime_count"))
 
 
-def _by_weekday_hour(counts: DataFrame) -> DataFrame:
+def _by_weekday_hour(counts: DataFrame, *kept: str) -> DataFrame:
     return counts.select(
+        *kept,
         weekday("complaint_date").alias("day_of_week"),
         F.col("complaint_hour").alias("hour"),
         "crime_count",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -88,17 +89,21 @@ def incident_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return latest.withColumns(cleaned).select(*columns)
 
 
-def latest_day_incidents(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The fact's rows of its latest day, with ``columns`` that include the ``complaint_id``.
+def recent_incidents(
+    raw: DataFrame, columns: Sequence[str], length: int, not_after: date = date.max
+) -> DataFrame:
+    """The fact's rows from the ``length`` days that end on its latest, or on ``not_after``, onwards.
 
-    Their two times alone tell on which day a complaint's winning copy lies. So only the latest
-    day's reports are read and shuffled at full width.
+    Their two times alone tell on which day a complaint's winning copy lies. So only the recent
+    reports are read and shuffled with the columns that are wanted.
     """
     dated = incident_fact(raw, ["complaint_id", "complaint_date"]).toDF("winner", "day")
-    midnight = dated.select(F.max("day").cast("timestamp")).scalar()
-    candidates = incident_fact(raw.where(F.col("cmplnt_fr_dt") >= midnight), columns)
-    winners = dated.where(F.col("day") >= midnight)
-    return candidates.join(winners, F.col("complaint_id").eqNullSafe(F.col("winner")), "left_semi")
+    first_day = F.date_sub(F.least(F.max("day"), F.lit(not_after)), length - 1)
+    midnight = dated.select(first_day.cast("timestamp")).scalar()
+    recent = raw.where(F.col("cmplnt_fr_dt") >= midnight)
+    candidates = incident_fact(recent, list(dict.fromkeys(["complaint_id", *columns])))
+    has_won = F.col("complaint_id").eqNullSafe(F.col("winner"))
+    return candidates.join(dated.where(F.col("day") >= midnight), has_won, "semi").select(*columns)
 
 
 def reconciliation(raw: DataFrame) -> DataFrame:

@@ -52,10 +52,12 @@ class KeySet:
         groups = self._listed.dropna().groupBy(_prefix(self._prefix_length))
         return [row[1:] for row in groups.agg(F.min("wanted_key"), F.max("wanted_key")).collect()]
 
-    def rows_of(self, frame: DataFrame, key: str) -> DataFrame:
-        """The rows that have one of the keys."""
-        in_range = reduce(or_, (F.col(key).between(*ends) for ends in self.ranges), F.isnull(key))
-        return self._join(frame.where(in_range), key, "left_semi")
+    def rows_of(self, frame: DataFrame, key: str, pruned: bool = True) -> DataFrame:
+        """The rows that have one of the keys. Keys scattered over all time gain nothing ``pruned``."""
+        if pruned:
+            within = (F.col(key).between(*ends) for ends in self.ranges)
+            frame = frame.where(reduce(or_, within, F.isnull(key)))
+        return self._join(frame, key, "left_semi")
 
     def rows_not_of(self, frame: DataFrame, key: str) -> DataFrame:
         """The rows that have none of the keys."""

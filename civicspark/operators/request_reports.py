@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.days import DayRange
@@ -70,11 +70,15 @@ def busiest_boroughs(requests: DataFrame, limit: int = 20) -> DataFrame:
     return ranked(volumes, [F.desc("complaints"), "borough"], limit)
 
 
-def address_lookup(requests: DataFrame, address: str, limit: int = 50) -> DataFrame:
-    """The most frequent request types at a street address, given in any case."""
+def is_at(address: str) -> Column:
+    """Whether a raw or cleaned request is at a street address, given in any case."""
     if len(address) < MIN_ADDRESS_LENGTH:
         raise ValueError(f"an address has at least {MIN_ADDRESS_LENGTH} characters")
+    return F.lower("incident_address") == F.lower(F.lit(address))
+
+
+def address_lookup(requests: DataFrame, address: str, limit: int = 50) -> DataFrame:
+    """The most frequent request types at a street address."""
     keys = ["incident_address", "borough", "complaint_type"]
-    at_address = requests.where(F.lower("incident_address") == F.lower(F.lit(address)))
-    counts = count_by(at_address, keys, "complaint_count")
+    counts = count_by(requests.where(is_at(address)), keys, "complaint_count")
     return ranked(counts, [F.desc("complaint_count"), *keys], limit)

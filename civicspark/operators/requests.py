@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from civicspark import schemas
 from civicspark.functions.choices import first_match, lookup
 from civicspark.functions.text import contains_any, upper_stripped
 from civicspark.functions.times import elapsed_hours, instant
-from civicspark.operators.relational import columns_through, keep_greatest
+from civicspark.operators.lookups import KeySet
+from civicspark.operators.relational import columns_through, conform, keep_greatest
+from civicspark.session import materialize
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ SIGNAL_RULES = (
 PLACEHOLDER_BOROUGHS = ("UNKNOWN", "UNSPECIFIED", "N/A", "(NULL)", "NULL")
 FINISHED_STATUSES = ("CLOSED", "CANCELLED")
 
-# For each cleaned column without a raw namesake, the rightmost raw column that it is made from.
+# For each cleaned column without a raw namesake, the raw column it needs beside key and time.
 _MADE_FROM = {
     "bin": "unique_key",
     "complaint_created_date": "created_date",
@@ -54,6 +58,9 @@ _MADE_FROM = {
     "is_open": "status",
 }
 
+# This column runs to kilobytes, and no report wants it.
+_LONG_TEXT = "resolution_description"
+
 
 def staged_requests(raw: DataFrame) -> DataFrame:
     """The raw rows, uncleaned, with only the columns that say what was asked for, when and where.
@@ -83,6 +90,7 @@ def request_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
     Name the ``columns`` when only some are needed; the rows are the same and cost less.
     """
+    choose = _latest_values if columns else _latest_copies
     columns = columns or schemas.REQUEST_FACT.names
     cleaned = {
         "complaint_created_date": F.to_date("created_date"),
@@ -94,7 +102,7 @@ def request_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFr
         "bin": F.lit(None).cast("string"),
         "resolution_hours": elapsed_hours("created_date", "closed_date"),
     }
-    return _latest_copies(raw, columns).withColumns(cleaned).select(*columns)
+    return choose(raw, columns).withColumns(cleaned).select(*columns)
 
 
 def street_signals(
@@ -140,6 +148,15 @@ def with_age(signals: DataFrame, now: Column) -> DataFrame:
     return signals.withColumn("age_hours", elapsed_hours("created_ts", F.coalesce("closed_ts", now)))
 
 
+def with_a_copy_where(raw: DataFrame, condition: Column) -> DataFrame:
+    """All copies of the requests that have one which meets a condition.
+
+    No other request can meet it once cleaned, so a look-up need only clean these.
+    """
+    keys = materialize(raw.where(condition).select("unique_key").distinct())
+    return KeySet(keys, "unique_key").rows_of(raw, "unique_key")
+
+
 def created_since(raw: DataFrame, first_day: date | Column) -> DataFrame:
     """The raw copies created on or after a day.
 
@@ -172,5 +189,31 @@ def _is_signal(rules: Sequence[SignalRule]) -> Column:
 
 
 def _latest_copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    needed = ["created_date", *[_MADE_FROM.get(name, name) for name in columns]]
-    return keep_greatest(raw, ["unique_key"], columns_through(schemas.RAW_REQUESTS.names, needed))
+    return keep_greatest(raw, ["unique_key"], _tie_break(columns))
+
+
+def _latest_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same winners, with only the raw values that the columns need and null in the rest.
+
+    The tie-break would shuffle the long text, so it is left to the few requests whose latest
+    copies differ in a needed value. The others are settled by those values alone.
+    """
+    if _LONG_TEXT not in _tie_break(columns):
+        return _latest_copies(raw, columns)
+    key, created, *values = _needed(columns)
+    latest_first = F.isnull(created), F.bitwise_not(F.unix_micros(created))
+    greatest, least = F.max(F.struct(created, *values)), F.min(F.struct(*latest_first, *values))
+    agreed = reduce(and_, (greatest[name].eqNullSafe(least[name]) for name in values))
+    settled = materialize(raw.groupBy(key).agg(greatest.alias("copy"), agreed.alias("agreed")))
+    disputed = KeySet(settled.where(~F.col("agreed")), key).rows_of(raw, key, pruned=False)
+    winners = _latest_copies(disputed, columns).select(key, created, *values)
+    return conform(settled.where("agreed").select(key, "copy.*").union(winners), schemas.RAW_REQUESTS)
+
+
+def _needed(columns: Sequence[str]) -> list[str]:
+    made_from = [_MADE_FROM.get(name, name) for name in columns]
+    return list(dict.fromkeys(["unique_key", "created_date", *made_from]))
+
+
+def _tie_break(columns: Sequence[str]) -> list[str]:
+    return columns_through(schemas.RAW_REQUESTS.names, _needed(columns))

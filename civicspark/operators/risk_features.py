@@ -9,7 +9,6 @@ from civicspark import city, schemas
 from civicspark.functions.choices import lookup
 from civicspark.functions.numbers import stable_hash
 from civicspark.functions.times import weekday
-from civicspark.operators.relational import over_summary
 
 # The columns of the incident fact that are read here.
 INCIDENT_COLUMNS = ("complaint_date", "complaint_hour", "borough", "law_category")
@@ -52,7 +51,8 @@ def trailing_history(incidents: DataFrame) -> DataFrame:
 def hourly_panel(incidents: DataFrame) -> DataFrame:
     """The features that come from incidents alone, for all 24 hours of each day after warm-up."""
     days = _borough_days(incidents).where(F.datediff("feature_date", "first_day") >= WARM_UP_DAYS)
-    hours = days.withColumn("hour", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23))))
+    every_hour = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(23)))
+    hours = days.repartition("feature_date", "borough").withColumn("hour", every_hour)
     observed = F.try_element_at("hours", "hour")
     counted = hours.select(
         "feature_date",
@@ -100,8 +100,10 @@ def _borough_days(incidents: DataFrame) -> DataFrame:
     """One row per borough and calendar day, with its busy ``hours`` and its trailing sums.
 
     Each day with incidents stands in for the empty days after it, and a borough's first also for
-    those before it. That fills the calendar without a join or a second pass over the incidents.
+    those before it. That fills the calendar without a join, and for each borough by itself.
     """
+    day = F.col("complaint_date")
+    span = incidents.select(F.struct(F.min(day).alias("first_day"), F.max(day).alias("last_day")))
     busy_days = (
         hourly_severity(incidents)
         .groupBy(F.col("feature_date").alias("busy_day"), "borough")
@@ -110,12 +112,8 @@ def _borough_days(incidents: DataFrame) -> DataFrame:
             F.sum("crime_pressure_score").alias("severity"),
             F.map_from_entries(F.collect_list(F.struct("hour", F.struct(*_HOURLY)))).alias("hours"),
         )
-        .withColumns(
-            {
-                "first_day": over_summary(F.min("busy_day")),
-                "last_day": over_summary(F.max("busy_day")),
-            }
-        )
+        .withColumn("span", span.scalar())
+        .select("*", "span.*")
     )
     in_order = Window.partitionBy("borough").orderBy("busy_day")
     start = F.when(F.row_number().over(in_order) == 1, F.col("first_day"))

@@ -60,14 +60,13 @@ class Dataset:
         return published or requests.request_fact(self.raw(tables.RAW_REQUESTS), columns)
 
     def incidents(self, *columns: str, latest_days: int | None = None) -> DataFrame:
-        """The incident fact, or the named columns of it; with ``latest_days``, at least those."""
-        published = self.published(tables.INCIDENT_FACT, columns, latest_days)
-        return published or incidents.incident_fact(self.raw(tables.RAW_INCIDENTS), columns)
-
-    def latest_incidents(self, *columns: str) -> DataFrame:
-        """The named columns of the incidents of the fact's latest day."""
-        published = self.published(tables.INCIDENT_FACT, columns, latest_days=1)
-        return published or incidents.latest_day_incidents(self.raw(tables.RAW_INCIDENTS), columns)
+        """The incident fact, or the named columns or ``latest_days`` of it."""
+        if published := self.published(tables.INCIDENT_FACT, columns, latest_days):
+            return published
+        raw = self.raw(tables.RAW_INCIDENTS)
+        if latest_days:
+            return incidents.recent_incidents(raw, columns, latest_days)
+        return incidents.incident_fact(raw, columns)
 
     def signals(self, *columns: str, latest_days: int | None = None) -> DataFrame:
         """The street signals, or the named columns or ``latest_days`` of them."""

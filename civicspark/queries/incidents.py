@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from civicspark import city
 from civicspark.days import DayRange
 from civicspark.operators import incident_map, incident_reports
-from civicspark.operators.relational import in_borough, last_days
+from civicspark.operators.incidents import recent_incidents
+from civicspark.operators.relational import in_borough
 from civicspark.plans.dashboards import WINDOW_DAYS, IncidentPeriod, published_incidents
 from civicspark.queries.dataset import NOW, Dataset
 from civicspark.session import materialize
 from civicspark.warehouse import tables
 
+_HEADLINE_DIMENSIONS = ("complaint_hour", "law_category", "offense_label")
+
 
 def incident_overview(
     spark: SparkSession,
@@ -62,11 +65,15 @@ def top_offenses(
 
 
 def incident_rate_per_100k(
-    spark: SparkSession, folder: str, window: DayRange | None = None, now: datetime = NOW
+    spark: SparkSession,
+    folder: str,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
 ) -> DataFrame:
     """Incidents per 100,000 residents of each borough, beside its demographics."""
     data = Dataset(spark, folder, now)
-    counts, _ = _counts(data, [], window)
+    counts, _ = _counts(data, [], window, borough)
     return incident_reports.rate_per_100k(counts, data.boroughs())
 
 
@@ -83,30 +90,57 @@ def weekday_hour_heatmap(
 
 
 def hourly_profile(
-    spark: SparkSession, folder: str, window: DayRange | None = None, now: datetime = NOW
+    spark: SparkSession,
+    folder: str,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
 ) -> DataFrame:
     """Incidents per hour of day and law category."""
-    counts, _ = _counts(Dataset(spark, folder, now), ["complaint_hour", "law_category"], window)
+    dimensions = ["complaint_hour", "law_category"]
+    counts, _ = _counts(Dataset(spark, folder, now), dimensions, window, borough)
     return incident_reports.hourly_profile(counts)
 
 
 def filing_mix(
-    spark: SparkSession, folder: str, window: DayRange | None = None, now: datetime = NOW
+    spark: SparkSession,
+    folder: str,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
 ) -> DataFrame:
     """Shares of the incidents by borough, or by law category if no borough has any."""
-    counts, _ = _counts(Dataset(spark, folder, now), ["law_category"], window)
+    counts, _ = _counts(Dataset(spark, folder, now), ["law_category"], window, borough)
     return incident_reports.filing_mix(counts)
 
 
 def headline_metrics(
-    spark: SparkSession, folder: str, window: DayRange | None = None, now: datetime = NOW
+    spark: SparkSession,
+    folder: str,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
 ) -> DataFrame:
     """The total, busiest borough, highest rate, peak hour and lead offense."""
     data = Dataset(spark, folder, now)
-    counts, latest = _counts(data, ["complaint_hour", "law_category", "offense_label"], window)
+    counts, latest = _counts(data, _HEADLINE_DIMENSIONS, window, borough)
     return incident_reports.headline_metrics(counts, latest, data.boroughs())
 
 
+def borough_focus_report(
+    spark: SparkSession,
+    folder: str,
+    window: DayRange | None = None,
+    borough: str | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
+    """For every borough that ever had an incident, what the dashboard shows when focused on it."""
+    data = Dataset(spark, folder, now)
+    counts, latest = _counts(data, _HEADLINE_DIMENSIONS, window, borough)
+    known = in_borough(data.incidents("borough"), borough).distinct()
+    return incident_reports.borough_focus(known, counts, latest, data.boroughs())
+
+
 def stable_map_sample(
     spark: SparkSession,
     folder: str,
@@ -116,14 +150,14 @@ def stable_map_sample(
     now: datetime = NOW,
 ) -> DataFrame:
     """A repeatable sample of the window's incidents for the map."""
-    data, columns = Dataset(spark, folder), incident_map.POINT_COLUMNS
+    data, columns = Dataset(spark, folder, now), incident_map.POINT_COLUMNS
     if data.warehouse.has(tables.INCIDENT_FACT):
         period, incidents = published_incidents(data.warehouse, now.date(), window)
         shown = period.in_window(incidents)
     elif window:
-        shown = data.incidents(*columns).where(window.covers("complaint_date"))
+        shown = _from_window_on(data, columns, window).where(window.covers("complaint_date"))
     else:
-        shown = last_days(data.incidents(*columns), "complaint_date", WINDOW_DAYS, now.date())
+        shown = _from_window_on(data, columns, None).where(F.col("complaint_date") <= now.date())
     return incident_map.stable_sample(in_borough(shown, borough), size)
 
 
@@ -134,7 +168,7 @@ def latest_day_map_points(
     focus: str | None = None,
 ) -> DataFrame:
     """The latest day's mappable incidents, each with its offense family and links."""
-    incidents = Dataset(spark, folder).latest_incidents(*incident_map.POINT_COLUMNS)
+    incidents = Dataset(spark, folder).incidents(*incident_map.POINT_COLUMNS, latest_days=1)
     points = incident_map.mappable(incidents, law_categories, focus)
     return incident_map.with_links(points).drop("source_dataset", "premise_type", "street_view_url")
 
@@ -173,14 +207,19 @@ def _counts(
         period, incidents = published_incidents(data.warehouse, today, window)
         counts = materialize(incident_reports.daily_counts(incidents, dimensions))
     else:
-        # The latest day is only known once the reports are cleaned. Counting all days and cutting
-        # the counts afterwards means that they are cleaned once.
-        counts = materialize(_all_time(data, dimensions))
+        incidents = _from_window_on(data, incident_reports.columns_for(dimensions), window)
+        counts = materialize(incident_reports.daily_counts(incidents, dimensions))
         period = IncidentPeriod.of(counts.select(F.max("complaint_date")).first()[0], today, window)
     counts = in_borough(counts, borough)
     return period.in_window(counts), period.on_latest_day(counts)
 
 
+def _from_window_on(data: Dataset, columns: Sequence[str], window: DayRange | None) -> DataFrame:
+    """Incidents derived from the raw table: at least those of the window and of the latest day."""
+    reach = (1, window.first) if window else (WINDOW_DAYS, data.now.date())
+    return recent_incidents(data.raw(tables.RAW_INCIDENTS), columns, *reach)
+
+
 def _all_time(data: Dataset, dimensions: Sequence[str]) -> DataFrame:
     incidents = data.incidents(*incident_reports.columns_for(dimensions))
     return incident_reports.daily_counts(incidents, dimensions)

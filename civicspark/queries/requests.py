@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civicspark.days import DayRange
 from civicspark.operators import request_reports
 from civicspark.operators.marts import REQUEST_VOLUME_KEYS
-from civicspark.operators.requests import created_since, request_fact
+from civicspark.operators.requests import created_since, request_fact, with_a_copy_where
 from civicspark.plans import dashboards
 from civicspark.queries.dataset import NOW, Dataset
 from civicspark.warehouse import tables
@@ -83,7 +83,10 @@ def address_lookup(
     spark: SparkSession, folder: str, address: str = "4100 Quillmarrow Avenue"
 ) -> DataFrame:
     """The most frequent request types at one street address."""
-    requests = Dataset(spark, folder).requests("incident_address", "borough", "complaint_type")
+    data, is_there = Dataset(spark, folder), request_reports.is_at(address)
+    requests = data.published(tables.REQUEST_FACT) or request_fact(
+        with_a_copy_where(data.raw(tables.RAW_REQUESTS), is_there)
+    )
     return request_reports.address_lookup(requests, address)
 
 

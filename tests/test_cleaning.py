@@ -117,7 +117,7 @@ def test_the_latest_day_is_that_of_winning_copies(spark):
         report("moved back", "2025-01-06", rpt_dt=at("2025-01-07")),
     ]
     given = frame(spark, "raw_incidents", raw)
-    latest = incidents.latest_day_incidents(given, ["complaint_id", "complaint_date"])
+    latest = incidents.recent_incidents(given, ["complaint_id", "complaint_date"], 1)
     assert values(latest, *latest.columns) == [(None, date(2025, 1, 5))]
 
 

@@ -18,6 +18,7 @@ from civicspark.queries.dataset import Dataset
 from civicspark.sources.inputs import read_table
 from civicspark.sources.json_pages import decode_request_pages
 from civicspark.warehouse import tables
+from tests.datasets import folder_of
 from tests.helpers import alert, data_files, frame, report, request, values
 
 
@@ -25,8 +26,8 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan()
 
 
-def rows_shuffled(result):
-    """Run a query, and count the rows that its shuffles wrote."""
+def rows_shuffled(result, column=None):
+    """Run a query, and count the rows that its shuffles wrote, or only those with a column."""
 
     def written(node):
         if node.nodeName() == "AdaptiveSparkPlan":
@@ -34,7 +35,8 @@ def rows_shuffled(result):
         if node.nodeName().endswith("QueryStage"):
             return written(node.plan())
         metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
-        own = metric.get().value() if metric.isDefined() else 0
+        counts = metric.isDefined() and column in (None, *node.schema().fieldNames())
+        own = metric.get().value() if counts else 0
         return own + sum(written(children.apply(index)) for index in range(children.size()))
 
     result.collect()
@@ -67,6 +69,7 @@ def setting(spark):
     [
         "area_index_history",
         "area_rankings",
+        "borough_focus_report",
         "building_request_profile",
         "check_not_null",
         "explain_scenario_scores",
@@ -94,6 +97,43 @@ def test_a_hot_key_sends_one_row_from_each_task(spark, name, row, clean):
     assert rows_shuffled(clean(copies(spark, name, row, 20_000))) == 4
 
 
+def test_only_requests_in_dispute_or_in_question_are_shuffled_whole(spark, tmp_path):
+    day = "2025-01-01"
+    settled = [request(str(n // 2), day, resolution_description=str(n)) for n in range(400)]
+    rivals = [{"borough": "A", "status": "Z"}, {"borough": "Z", "status": "A"}]
+    disputed = [request(key, day, **rival) for key in (None, "tied") for rival in rivals]
+    homes = [("moved", day, "1 Elm St"), ("moved", "2025-01-02", None), ("here", day, "1 ELM ST")]
+    housed = [request(key, created, incident_address=address) for key, created, address in homes]
+    folder = folder_of(tmp_path, raw_requests=settled + disputed + housed)
+
+    boroughs = all_queries()["busiest_boroughs"](spark, folder)
+    assert rows_shuffled(boroughs, "resolution_description") == 2
+    assert values(boroughs, "borough", "complaints") == [("A", 2), ("BRONX", 202)]
+    found = all_queries()["address_lookup"](spark, folder, "1 elm st")
+    assert rows_shuffled(found, "unique_key") == 2
+    assert values(found, "complaint_count") == [1]
+
+
+def test_only_recent_incidents_are_shuffled_with_their_labels(spark, tmp_path):
+    reports = [report(str(n), "2025-01-01" if n < 5 else "2020-01-01") for n in range(200)]
+    data = Dataset(spark, folder_of(tmp_path, raw_incidents=reports))
+    assert rows_shuffled(data.incidents("borough", latest_days=90), "boro_nm") == 5
+
+
+@pytest.mark.parametrize(
+    "expand",
+    [
+        lambda spark, folder: Dataset(spark, folder).hourly_panel(),
+        all_queries()["area_index_history"],
+    ],
+)
+def test_no_calendar_is_expanded_in_a_single_task(spark, small_folder, expand):
+    plan = plan_of(expand(spark, small_folder)).toString()
+    steps = re.findall(r"- (Generate|Exchange SinglePartition|Exchange|Subquery)", plan)
+    assert "Generate" in steps
+    assert ("Generate", "Exchange SinglePartition") not in zip(steps, steps[1:])
+
+
 def test_a_repeated_tract_counts_per_pair_without_the_pairs_being_formed(spark):
     census = copies(spark, "raw_census", {"geoid": "1", "total_population": 2.0}, 100_000)
     crosswalk = copies(spark, "raw_crosswalk", {"geoid": "1", "ntacode": "BX01"}, 100_000)

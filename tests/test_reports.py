@@ -14,7 +14,7 @@ from civicspark.queries import incidents as incident_queries
 from civicspark.schemas import DATE, TEXT, columns
 from civicspark.warehouse import MissingTableError, tables
 from tests.datasets import folder_of
-from tests.helpers import at, frame, only_row, report, request, values
+from tests.helpers import at, frame, only_row, records, report, request, values
 
 DAY = date(2025, 3, 2)
 MARCH = DayRange(date(2025, 3, 1), date(2025, 3, 31))
@@ -69,6 +69,38 @@ def test_the_lead_and_the_mix_fall_back_to_what_there_is(spark, row, lead, basis
     assert values(incident_reports.filing_mix(given), "basis", "share") == [(basis, 1.0)]
 
 
+def test_a_borough_is_reported_alike_alone_and_among_the_others(spark, tmp_path):
+    raw = [
+        report("1", "2025-03-02", ofns_desc="THEFT"),
+        report("2", "2025-03-01", boro_nm="QUEENS", ofns_desc="FRAUD"),
+        report("3", "2025-03-02", boro_nm="BROOKLYN"),
+        report("4", "2025-03-01", boro_nm="BROOKLYN", ofns_desc="ARSON"),
+        report("5", "2025-03-02", boro_nm="X", ofns_desc="UNKNOWN", law_cat_cd="FELONY"),
+        report("6", "2025-03-02", boro_nm="Y"),
+        report("7", "2020-01-01", boro_nm="MANHATTAN"),
+    ]
+    tracts = [{"geoid": name, "ntacode": name, "boroname": name} for name in ("Queens", "Bronx")]
+    census = [tract | {"total_population": 50.0} for tract in tracts]
+    folder = folder_of(tmp_path, raw_incidents=raw, raw_census=census, raw_crosswalk=tracts)
+    every = records(incident_queries.borough_focus_report(spark, folder))
+    assert values(every, "borough", "crime_count", "mix_basis", "lead_label") == [
+        ("BRONX", 1, "borough", "THEFT"),
+        ("BROOKLYN", 2, "borough", "BROOKLYN"),
+        ("MANHATTAN", 0, None, "All events"),
+        ("QUEENS", 1, "borough", "FRAUD"),
+        ("X", 1, "law_category", "FELONY"),
+        ("Y", 1, "window", "All events"),
+    ]
+
+    def focused(query):
+        return only_row(query(spark, folder, borough=" queens "))
+
+    assert focused(incident_queries.borough_focus_report) in every
+    assert focused(incident_queries.incident_rate_per_100k)["crime_rate_per_100k"] == 2000
+    assert focused(incident_queries.filing_mix)["slice_name"] == "QUEENS"
+    assert focused(incident_queries.headline_metrics)["lead_label"] == "FRAUD"
+
+
 def test_the_window_never_ends_after_today(spark, tmp_path):
     days = ["2024-12-01", "2024-12-02", "2025-03-01", "2025-03-02"]
     raw = [report(day, day, ofns_desc=day) for day in days]
