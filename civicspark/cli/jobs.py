@@ -7,8 +7,8 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from civicspark.cli.options import DAYS, INBOX, WAREHOUSE, deliver, option
-from civicspark.models.resolution import TREES as BOOSTED_TREES
-from civicspark.models.risk import TREES
+from civicspark.models.resolution import TREES
+from civicspark.models.risk import Forest
 from civicspark.plans import checks, merges, rebuild, refresh, resolution, risk
 from civicspark.sources.inputs import read_stream, read_table
 from civicspark.streaming import alert_snapshots, closed_windows, late_requests, request_windows
@@ -26,10 +26,29 @@ def daily_refresh(spark: SparkSession, args: Namespace) -> None:
         skip=args.skip,
         stop_on_failed_check=args.strict,
         incremental=not args.full,
+        forest=Forest(args.trees),
+    )
+
+
+def request_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Run the nightly job: load the requests, rebuild and check their marts, retrain, score."""
+    refresh.request_refresh(
+        Warehouse(spark, args.warehouse),
+        args.inbox,
+        args.now,
+        days=args.days,
+        stop_on_failed_check=args.strict,
+        incremental=not args.full,
         trees=args.trees,
     )
 
 
+def demographic_refresh(spark: SparkSession, args: Namespace) -> None:
+    """Run the yearly job: load the census and the crosswalk, and renew what depends on them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    refresh.demographic_refresh(warehouse, args.inbox, args.now, args.strict, Forest(args.trees))
+
+
 def rebuild_tables(spark: SparkSession, args: Namespace) -> None:
     """Rebuild and check the cleaned tables, facts, dimensions, marts and features."""
     report = rebuild.rebuild(
@@ -63,7 +82,7 @@ def merge_incidents(spark: SparkSession, args: Namespace) -> None:
 def train_risk(spark: SparkSession, args: Namespace) -> None:
     """Train and save the model of hourly incident pressure."""
     warehouse = Warehouse(spark, args.warehouse)
-    deliver(risk.train(warehouse, warehouse.read(tables.RISK_FEATURES), args.trees))
+    deliver(risk.train(warehouse, warehouse.read(tables.RISK_FEATURES), Forest(args.trees)))
 
 
 def predict_risk(spark: SparkSession, args: Namespace) -> None:
@@ -103,7 +122,7 @@ def follow_requests(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch_requests(spark: SparkSession, args: Namespace) -> None:
-    """Stream: publish each five-minute count once, and ignore rows that come after that."""
+    """Stream: publish each five-minute count once, and set aside late and future rows."""
     warehouse = Warehouse(spark, args.warehouse)
     requests = read_stream(spark, args.inbox, "raw_requests", args.files_per_batch)
     closed_windows.watch_requests(warehouse, requests, args.lateness, args.every).awaitTermination()
@@ -124,7 +143,8 @@ def follow_alerts(spark: SparkSession, args: Namespace) -> None:
     alert_snapshots.follow_alerts(warehouse, feeds, args.every).awaitTermination()
 
 
-_TREES = option("--trees", "size of the risk model's forest", type=int, default=TREES)
+_TREES = option("--trees", "size of the risk model's forest", type=int, default=Forest.trees)
+_BOOSTED_TREES = option("--trees", "number of boosted trees", type=int, default=TREES)
 _STRICT = option("--strict", "skip what depends on a failed check, and fail", action="store_true")
 _INCREMENTAL = option(
     "--incremental", "merge the reloaded days into the large tables", action="store_true"
@@ -154,6 +174,8 @@ COMMANDS = {
         _FULL,
         _TREES,
     ),
+    "refresh-requests": (request_refresh, WAREHOUSE, INBOX, DAYS, _STRICT, _FULL, _BOOSTED_TREES),
+    "refresh-demographics": (demographic_refresh, WAREHOUSE, INBOX, _STRICT, _TREES),
     "rebuild": (
         rebuild_tables,
         WAREHOUSE,
@@ -166,11 +188,7 @@ COMMANDS = {
     "train-risk": (train_risk, WAREHOUSE, _TREES),
     "predict-risk": (predict_risk, WAREHOUSE),
     "score-scenarios": (score_scenarios, WAREHOUSE, INBOX),
-    "train-resolution": (
-        train_resolution,
-        WAREHOUSE,
-        option("--trees", "number of boosted trees", type=int, default=BOOSTED_TREES),
-    ),
+    "train-resolution": (train_resolution, WAREHOUSE, _BOOSTED_TREES),
     "score-resolution": (score_resolution, WAREHOUSE),
     "follow-requests": (follow_requests, *_STREAM),
     "watch-requests": (

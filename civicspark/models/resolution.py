@@ -23,12 +23,13 @@ PREDICTION = "predicted_resolution_hours"
 CATEGORIES = ("complaint_type", "agency", "borough")
 CALENDAR = ("month_of_year", "day_of_week")
 
-# The levels carry most of the signal. More trees gain little on much data, and overfit on little.
-TREES = 6
+TREES = 20
+
+# Split points are sampled per task, so a fixed layout makes the trees repeatable.
+PARTITIONS = 4
 
 # A category's level is pulled toward the overall mean as if by this many average requests.
 _PRIOR_REQUESTS = 5
-_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,9 @@ class ResolutionModel:
         return cls(GBTRegressionModel.load(f"{path}/trees"), levels)
 
 
-def fit(rows: DataFrame, trees: int = TREES) -> ResolutionModel | None:
+def fit(
+    rows: DataFrame, trees: int = TREES, partitions: int = PARTITIONS
+) -> ResolutionModel | None:
     """Fit the model on all of the given feature rows; there is none without rows."""
     keys = [*CATEGORIES, *CALENDAR]
     cells = materialize(
@@ -72,7 +75,7 @@ def fit(rows: DataFrame, trees: int = TREES) -> ResolutionModel | None:
     )
     levels = broadcast_if_small(materialize(per_category))
     examples = _with_inputs(cells, levels).withColumn(LABEL, F.col("hours") / F.col("requests"))
-    examples = examples.repartition(1 + count // _ROWS_PER_TASK, *keys).sortWithinPartitions(*keys)
+    examples = examples.repartition(partitions, *keys).sortWithinPartitions(*keys)
     booster = GBTRegressor(
         featuresCol="inputs",
         labelCol=LABEL,
@@ -114,6 +117,28 @@ def evaluate(model: ResolutionModel | None, fitted: DataFrame, held_out: DataFra
     )
 
 
+def errors_by(estimates: DataFrame, key: str) -> DataFrame:
+    """For each value of ``key``: its training and held-out rows, and the errors on the latter.
+
+    The baseline always predicts the mean of all training rows, whatever their key. The errors are
+    null without held-out rows.
+    """
+    is_eval, label = F.col("is_eval"), F.col("actual_resolution_hours")
+    mean = estimates.where(~is_eval).select(F.avg(label)).scalar()
+    actual = F.when(is_eval, label)
+    error = F.col(PREDICTION) - actual
+    groups = estimates.withColumn("mean", mean).groupBy(key)
+    return groups.agg(
+        F.count_if(~is_eval).alias("fitted_rows"),
+        F.count_if(is_eval).alias("eval_rows"),
+        F.avg(actual).alias("avg_actual_hours"),
+        mean_absolute_error(actual, F.col("mean")).alias("baseline_mae"),
+        mean_absolute_error(actual, F.col(PREDICTION)).alias("mae"),
+        F.sqrt(F.avg(error**2)).alias("rmse"),
+        F.avg(error).alias("bias"),
+    ).withColumn("relative_mae", F.try_divide("mae", "avg_actual_hours"))
+
+
 def _with_inputs(rows: DataFrame, levels: DataFrame) -> DataFrame:
     for name in CATEGORIES:
         known = levels.where(F.col("input") == name).select(

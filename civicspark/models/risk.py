@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -26,13 +28,10 @@ INPUTS = (
     *schemas.BOROUGH_MEASURES.names,
 )
 
-TREES = 80
-MAX_DEPTH = 12
 TOP_FEATURES = 5
 
 # Stands in for a missing demographic. It lies below all real values, so one split isolates it.
 _MISSING = -1.0
-_ROWS_PER_TASK = 2_000
 
 _IMPORTANCE = schemas.columns(
     feature=schemas.TEXT,
@@ -44,7 +43,23 @@ _IMPORTANCE = schemas.columns(
 )
 
 
-def fit(rows: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> PipelineModel | None:
+@dataclass(frozen=True)
+class Forest:
+    """The forest's settings. With the same rows, they give the same forest on any cluster.
+
+    Hourly counts are noisy, so a leaf needs ``min_leaf_rows`` rows and a split has to explain
+    ``min_gain_share`` of the label's variance. Bagging draws per task, so the number of
+    ``partitions`` is a setting too. The table grows with the calendar only, and a few are enough.
+    """
+
+    trees: int = 80
+    max_depth: int = 12
+    min_leaf_rows: int = 50
+    min_gain_share: float = 0.002
+    partitions: int = 8
+
+
+def fit(rows: DataFrame, settings: Forest = Forest()) -> PipelineModel | None:
     """Fit the forest on all of the given feature rows; there is none without rows.
 
     The model prepares its own inputs, so once saved it applies to the feature table as it is.
@@ -52,10 +67,8 @@ def fit(rows: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> Pipe
     count, variance = rows.select(F.count("*"), F.var_pop(LABEL)).first()
     if not count:
         return None
-    # Bagging draws per task, so a fixed layout makes the forest repeatable.
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 1 + count // _ROWS_PER_TASK)
     keys = ["feature_date", "borough", "hour"]
-    examples = rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    examples = rows.repartition(settings.partitions, *keys).sortWithinPartitions(*keys)
 
     numbers = [f"coalesce(double({name}), {_MISSING}) AS input_{name}" for name in INPUTS[1:]]
     filler = SQLTransformer(statement=f"SELECT *, {', '.join(numbers)} FROM __THIS__")
@@ -70,14 +83,13 @@ def fit(rows: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH) -> Pipe
         featuresCol="inputs",
         labelCol=LABEL,
         predictionCol=PREDICTION,
-        numTrees=trees,
-        maxDepth=max_depth,
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
         maxBins=max(32, len(boroughs.labelsArray[0]) + 1),
         # Eleven inputs mostly tell the borough, so with the usual third few splits see the hour.
         featureSubsetStrategy="0.8",
-        # Hourly counts are noisy: tiny leaves and slight gains only add nodes that fit the noise.
-        minInstancesPerNode=min(50, 1 + count // 300),
-        minInfoGain=0.002 * variance,
+        minInstancesPerNode=settings.min_leaf_rows,
+        minInfoGain=settings.min_gain_share * variance,
         cacheNodeIds=True,
         checkpointInterval=-1,
         seed=1,

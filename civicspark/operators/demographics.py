@@ -106,6 +106,29 @@ def neighborhood_demographics(census: DataFrame, crosswalk: DataFrame) -> DataFr
     )
 
 
+def neighborhood_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each neighborhood's leading figures in two versions, null where a version lacks its code."""
+    compared = (
+        "borough",
+        "acs_year",
+        "tract_count",
+        "total_population",
+        "approx_median_household_income",
+        "approx_median_gross_rent",
+        "poverty_rate",
+    )
+    same_code = F.col("old.nta_code").eqNullSafe(F.col("new.nta_code"))
+    pairs = old.alias("old").join(new.alias("new"), same_code, "full")
+    return pairs.select(
+        F.coalesce("old.nta_code", "new.nta_code").alias("nta_code"),
+        *[
+            F.col(f"{side}.{name}").alias(f"{side}_{name}")
+            for name in compared
+            for side in ("old", "new")
+        ],
+    )
+
+
 def borough_demographics(neighborhoods: DataFrame) -> DataFrame:
     """One row per borough, named in capitals as in the facts. Rent is weighted by rented homes."""
     people, rented = F.col("total_population"), F.col("renter_occupied_units")

@@ -39,6 +39,21 @@ HEADLINES = {
     "default": "This score follows the usual pattern in ",
 }
 
+# For each category: a short name for the band, and a piece of advice.
+VERDICTS = {
+    "LOW": ("Easy outing", "The usual care is enough."),
+    "MEDIUM": ("Ordinary outing", "Keep an eye on your surroundings."),
+    "HIGH": ("Watchful outing", "Prefer busy, well-lit streets and plan the way home."),
+    "VERY HIGH": ("Demanding outing", "Consider company, another route or another time."),
+}
+
+# What the factors measure that don't depend on the scenario's area.
+FACTOR_DETAILS = {
+    "route": "How exposed the chosen way of getting there is.",
+    "comfort": "The time of day, and how many people are likely to be around.",
+    "behavior": "The activity, attention, appearance, setting and company that were chosen.",
+}
+
 
 def resolve(scenarios: DataFrame) -> DataFrame:
     """Fill absent fields with their defaults, and add each scenario's ``borough`` and ``hour``."""
@@ -181,6 +196,32 @@ def explain(scored: DataFrame) -> DataFrame:
     return explained.withColumn("headline", headline)
 
 
+def with_verdicts(scored: DataFrame) -> DataFrame:
+    """Add the band's verdict and persona, and a text on each factor. All are null without a score."""
+    personas, verdicts = (dict(zip(VERDICTS, texts)) for texts in zip(*VERDICTS.values()))
+    texts = {
+        "verdict": lookup("category", verdicts),
+        "persona": lookup("category", personas),
+        "baseline_detail": F.concat(
+            F.lit("An expected incident pressure of "),
+            F.col("pressure").try_cast("decimal(38, 1)"),
+            F.lit(" in "),
+            "borough",
+            F.lit(" at "),
+            "hour",
+            F.lit(":00."),
+        ),
+        "area_detail": F.concat(
+            F.lit("Incidents reported in the borough in the previous two weeks: "),
+            F.format_number("recent_14d_incidents", 0),
+            F.lit("."),
+        ),
+        **{f"{factor}_detail": F.lit(text) for factor, text in FACTOR_DETAILS.items()},
+    }
+    has_score = F.col("score").isNotNull()
+    return scored.withColumns({name: F.when(has_score, text) for name, text in texts.items()})
+
+
 def _is_scenario_area() -> Column:
     hours = sorted({scorecard.DEFAULT_HOUR, *scorecard.HOURS.values()})
     return F.col("borough").isin(*city.BOROUGHS) & F.col("hour").isin(hours)

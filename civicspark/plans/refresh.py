@@ -1,7 +1,6 @@
-"""The daily job: load the three feeds, rebuild and check the marts, retrain, then score.
+"""The scheduled jobs. Each loads what waits, rebuilds and checks tables, retrains, then scores.
 
-Every stage replaces its own output, so after a stop the job can simply be run again, with or
-without the stages that had finished.
+Every stage replaces its own output, so after a stop a job can simply be run again.
 """
 
 from __future__ import annotations
@@ -10,28 +9,40 @@ from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from civicspark.days import DayRange
-from civicspark.models.risk import TREES
-from civicspark.plans import feed_loads, risk
+from civicspark.models.resolution import TREES
+from civicspark.models.risk import Forest
+from civicspark.plans import feed_loads, resolution, risk, table_loads
 from civicspark.plans.checks import FailedChecksError
 from civicspark.plans.rebuild import rebuild
 from civicspark.session import run_together
-from civicspark.sources.inputs import read_documents
-from civicspark.warehouse import Warehouse, tables
+from civicspark.sources.inputs import read_documents, read_table
+from civicspark.warehouse import Table, Warehouse, tables
 
 STAGES = ("incidents", "requests", "alerts", "marts", "training", "scoring")
 LOOK_BACK_DAYS = 7
 
-DAILY_TABLES = (
-    tables.INCIDENT_FACT,
-    tables.STREET_SIGNALS,
-    tables.CLEAN_ALERTS,
+DEMOGRAPHIC_TABLES = (
     tables.CLEAN_CENSUS,
     tables.CLEAN_CROSSWALK,
     tables.NEIGHBORHOODS,
     tables.RISK_FEATURES,
+)
+DAILY_TABLES = (
+    tables.INCIDENT_FACT,
+    tables.STREET_SIGNALS,
+    tables.CLEAN_ALERTS,
+    *DEMOGRAPHIC_TABLES,
     tables.AREA_INDEX,
     tables.AREA_LABELS,
 )
+REQUEST_TABLES = (
+    tables.REQUEST_FACT,
+    tables.DIM_BUILDING,
+    tables.DIM_REQUEST_TYPE,
+    tables.DIM_GEO,
+    tables.REQUEST_VOLUME_DAILY,
+    tables.RESOLUTION_FEATURES,
+)
 
 
 def daily_refresh(
@@ -43,7 +54,7 @@ def daily_refresh(
     skip: Collection[str] = (),
     stop_on_failed_check: bool = False,
     incremental: bool = True,
-    trees: int = TREES,
+    forest: Forest = Forest(),
 ) -> None:
     """Run the ``STAGES`` that aren't in ``skip`` on the documents waiting in the ``inbox`` folder.
 
@@ -70,22 +81,60 @@ def daily_refresh(
     run_together(spark, *[load for stage, load in loads.items() if stage not in skip])
 
     if "marts" not in skip:
-        report = rebuild(
-            warehouse,
-            now,
-            only=[table.name for table in DAILY_TABLES],
-            skip_after_failed_check=stop_on_failed_check,
-            incremental=incremental,
-        )
-        if stop_on_failed_check and report.failed:
-            raise FailedChecksError(report.failed)
+        _build(warehouse, now, DAILY_TABLES, stop_on_failed_check, incremental)
 
     if "training" not in skip:
-        risk.train(warehouse, warehouse.read(tables.RISK_FEATURES), trees)
+        risk.train(warehouse, warehouse.read(tables.RISK_FEATURES), forest)
 
     if "scoring" not in skip:
         risk.publish_latest(warehouse)
 
 
+def request_refresh(
+    warehouse: Warehouse,
+    inbox: str,
+    now: datetime,
+    days: DayRange | None = None,
+    stop_on_failed_check: bool = False,
+    incremental: bool = True,
+    trees: int = TREES,
+) -> None:
+    """The nightly job: load the request pages, then renew their marts, model and estimates."""
+    pages = read_documents(warehouse.spark, inbox, "request_pages")
+    feed_loads.load_requests(warehouse, pages, days)
+    _build(warehouse, now, REQUEST_TABLES, stop_on_failed_check, incremental)
+    features = warehouse.read(tables.RESOLUTION_FEATURES)
+    resolution.train(warehouse, features, trees)
+    resolution.score(warehouse, features)
+
+
+def demographic_refresh(
+    warehouse: Warehouse,
+    inbox: str,
+    now: datetime,
+    stop_on_failed_check: bool = False,
+    forest: Forest = Forest(),
+) -> None:
+    """The yearly job: load the census and the crosswalk, then renew all that depends on them."""
+    responses = read_table(warehouse.spark, inbox, "geo_responses")
+    run_together(
+        warehouse.spark,
+        lambda: table_loads.load_census(warehouse, responses),
+        lambda: table_loads.load_crosswalk(warehouse, responses),
+    )
+    _build(warehouse, now, DEMOGRAPHIC_TABLES, stop_on_failed_check, incremental=False)
+    risk.train(warehouse, warehouse.read(tables.RISK_FEATURES), forest)
+    risk.publish_latest(warehouse)
+
+
+def _build(
+    warehouse: Warehouse, now: datetime, wanted: Collection[Table], strict: bool, incremental: bool
+) -> None:
+    names = [table.name for table in wanted]
+    report = rebuild(warehouse, now, names, skip_after_failed_check=strict, incremental=incremental)
+    if strict and report.failed:
+        raise FailedChecksError(report.failed)
+
+
 def _with_look_back(days: DayRange, today: date, look_back_days: int) -> DayRange:
     return DayRange(min(days.first, today - timedelta(days=look_back_days)), days.last)

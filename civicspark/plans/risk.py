@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicspark.models import risk
+from civicspark.models.risk import Forest
 from civicspark.operators import scenarios as scoring
 from civicspark.operators.relational import last_days
 from civicspark.operators.risk_features import with_holdout
@@ -25,13 +26,14 @@ def model_path(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/models/{MODEL_NAME}"
 
 
-def train(warehouse: Warehouse, features: DataFrame, trees: int = risk.TREES) -> DataFrame:
+def train(warehouse: Warehouse, features: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Fit the model on the rows that aren't held out, save it, and return the run's summary.
 
-    Without rows to fit the summary is empty, and the warehouse then counts as having no model.
+    The features are read several times, so give stored or materialized ones. Without rows to fit
+    the summary is empty, and the warehouse then counts as having no model.
     """
-    split = materialize(with_holdout(features))
-    model = risk.fit(split.where(~F.col("is_eval")), trees)
+    split = with_holdout(features)
+    model = risk.fit(split.where(~F.col("is_eval")), forest)
     depths = []
     if model:
         model.write().overwrite().save(model_path(warehouse))
@@ -100,7 +102,7 @@ def score_scenarios(
     areas = scoring.area_context(predictions, risk.PREDICTION)
     eve = features.select(F.date_sub(F.max("feature_date"), scoring.RECENT_OFFENSE_DAYS)).scalar()
     areas = scoring.with_recent_offenses(areas, incidents.where(F.col("complaint_date") > eve))
-    explained = scoring.explain(scoring.score(scenarios, materialize(areas)))
+    explained = scoring.with_verdicts(scoring.explain(scoring.score(scenarios, materialize(areas))))
 
     scores, _ = run_together(
         warehouse.spark,

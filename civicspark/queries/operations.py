@@ -8,8 +8,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.models.resolution import errors_by
 from civicspark.operators import incidents, quality
 from civicspark.operators.area_index import COMPONENT_SCORES
+from civicspark.operators.demographics import neighborhood_changes
 from civicspark.operators.relational import count_by, stack
 from civicspark.plans import rebuild, refresh
 from civicspark.plans.imports import import_raw_tables
@@ -41,6 +43,50 @@ def daily_refresh(spark: SparkSession, folder: str, now: datetime = NOW) -> Data
     return summary.fillna(0, list(counted))
 
 
+def nightly_request_refresh(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Each borough's requests, model rows and held-out error after the nightly request job."""
+    warehouse = Warehouse.scratch(spark)
+    import_raw_tables(warehouse, folder, [tables.RAW_REQUESTS])
+    refresh.request_refresh(warehouse, folder, now)
+
+    fact, features, scores = map(
+        warehouse.read, (tables.REQUEST_FACT, tables.RESOLUTION_FEATURES, tables.RESOLUTION_SCORES)
+    )
+    latest_day = F.max("complaint_created_date").alias("latest_day")
+    parts = [
+        fact.groupBy("borough").agg(F.count("*").alias("request_count"), latest_day),
+        count_by(features.where(~F.col("is_eval")), ["borough"], "fitted_rows"),
+        count_by(features.where("is_eval"), ["borough"], "eval_rows"),
+        count_by(scores, ["borough"], "scored_rows"),
+        errors_by(scores, "borough").select("borough", "baseline_mae", "mae"),
+    ]
+    rows = stack(parts)
+    summary = rows.groupBy("borough").agg(*[F.max(name).alias(name) for name in rows.columns[1:]])
+    return summary.fillna(0, ["fitted_rows", "eval_rows", "scored_rows"])
+
+
+def refresh_demographics(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """Each neighborhood before and after the yearly job, and what its borough's model then has."""
+    data, warehouse = Dataset(spark, folder, now), Warehouse.scratch(spark)
+    run_together(
+        spark,
+        lambda: import_raw_tables(warehouse, folder, [tables.RAW_CENSUS, tables.RAW_CROSSWALK]),
+        lambda: warehouse.replace(tables.INCIDENT_FACT, data.incidents()),
+    )
+    refresh.demographic_refresh(warehouse, folder, now)
+
+    features, predictions = map(warehouse.read, (tables.RISK_FEATURES, tables.RISK_PREDICTIONS))
+    population = F.max("total_population").alias("feature_population")
+    boroughs = features.groupBy("borough").agg(population)
+    boroughs = boroughs.join(count_by(predictions, ["borough"], "prediction_rows"), "borough", "left")
+    return (
+        neighborhood_changes(data.neighborhoods(), warehouse.read(tables.NEIGHBORHOODS))
+        .join(boroughs, F.upper("new_borough") == F.col("borough"), "left")
+        .drop("borough")
+        .fillna(0, ["prediction_rows"])
+    )
+
+
 def rebuild_warehouse(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The size and extent of every cleaned table, fact, mart and feature table, once rebuilt."""
     data = Dataset(spark, folder, now)

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.models.resolution import errors_by
 from civicspark.operators import resolution_times
 from civicspark.plans import resolution
 from civicspark.queries.dataset import NOW, Dataset
@@ -39,6 +40,12 @@ def score_resolution(spark: SparkSession, folder: str, now: datetime = NOW) -> D
     return resolution.score(warehouse, features)
 
 
+def resolution_errors_by_type(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
+    """The model's held-out errors per request type, beside the rows it had to learn that from."""
+    errors = errors_by(score_resolution(spark, folder, now), "complaint_type")
+    return errors.where(F.col("eval_rows") > 0)
+
+
 def resolution_rolling_holdout(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
     """The errors of models retrained today, 30 days ago and 60 days ago."""
     _, features = _with_features(spark, folder, now)

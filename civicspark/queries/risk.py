@@ -45,7 +45,6 @@ def train_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 def risk_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The model's prediction for every held-out hour, and its errors over all of them."""
     split = features.with_holdout(materialize(Dataset(spark, folder).risk_features()))
-    split = materialize(split)
     return forest.holdout_metrics(forest.fit(split.where(~F.col("is_eval"))), split)
 
 

@@ -58,13 +58,23 @@ def explain_scenario_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """Scores from the trained risk model, as published."""
+    return _published_scores(spark, folder).select(
+        "scenario_id", *AREA, "latest_day", "recent_14d_incidents", "pressure", *SCORE_COLUMNS
+    )
+
+
+def scenario_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The published scores in words: a verdict, a persona, and a text on each factor."""
+    figures = "recent_14d_incidents", "pressure", "score", "category"
+    texts = "verdict", "persona", *[f"{factor}_detail" for factor in scenarios.FACTORS]
+    return _published_scores(spark, folder).select("scenario_id", *AREA, *figures, *texts)
+
+
+def _published_scores(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse, features = trained_warehouse(data)
     sent = read_table(spark, folder, "risk_scenarios")
-    scores = risk.score_scenarios(warehouse, sent, features, _recent_offenses(data))
-    return scores.select(
-        "scenario_id", *AREA, "latest_day", "recent_14d_incidents", "pressure", *SCORE_COLUMNS
-    )
+    return risk.score_scenarios(warehouse, sent, features, _recent_offenses(data))
 
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:

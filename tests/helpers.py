@@ -29,6 +29,8 @@ LEARNED_QUERIES = (
     "score_resolution",
     "resolution_rolling_holdout",
     "fastest_predicted_resolutions",
+    "resolution_errors_by_type",
+    "scenario_verdicts",
 )
 
 # A body that is cut off, made up for the tests.

@@ -1,7 +1,10 @@
 """The feature tables, and the two models by their held-out accuracy."""
 
 import math
+from collections import defaultdict
+from concurrent.futures import ProcessPoolExecutor
 from datetime import date, timedelta
+from multiprocessing import get_context
 from statistics import fmean, pvariance
 
 import pytest
@@ -13,7 +16,7 @@ from civicspark.operators import resolution_times, risk_features
 from civicspark.plans import resolution as resolution_jobs
 from civicspark.plans import risk as risk_jobs
 from civicspark.queries.catalog import all_queries
-from civicspark.session import run_together
+from civicspark.session import build_session, run_together
 from tests.helpers import (
     LEARNED_QUERIES,
     assert_same_rows,
@@ -25,6 +28,7 @@ from tests.helpers import (
 )
 
 FIRST_DAY = date(2025, 1, 1)
+SMALL_FOREST = risk.Forest(trees=5, min_leaf_rows=3)
 
 
 def day(number):
@@ -109,7 +113,10 @@ def test_every_input_is_ranked_by_its_gain(learned):
     ranking = sorted(records(learned["risk_feature_importance"]), key=lambda row: row["rank"])
     assert sorted(row["feature"] for row in ranking) == sorted(risk.INPUTS)
     gains = [row["importance_gain"] for row in ranking]
-    assert gains == sorted(gains, reverse=True)
+    assert gains == sorted(gains, reverse=True) and gains[4] > 0
+    assert max(ranking, key=lambda row: row["importance_weight"])["feature"] == "hour"
+    for row in ranking:
+        assert (row["importance_weight"] > 0) == (row["importance_cover"] >= 2 * risk.Forest.min_leaf_rows)
     assert [row["is_top"] for row in ranking] == [True] * 5 + [False] * 10
 
 
@@ -133,16 +140,38 @@ def test_scenarios_get_the_latest_days_predictions(learned, rough_folder):
 def test_the_saved_forest_has_learned_nothing_from_held_out_rows(spark, warehouse):
     features = features_of(incidents_on(spark, *range(91), *list(range(60, 91)) * 9))
     fitted = risk_features.with_holdout(features).where("NOT is_eval")
-    risk_jobs.train(warehouse, features, trees=5)
+    risk_jobs.train(warehouse, features, SMALL_FOREST)
     saved = risk_jobs.load_model(warehouse)
     predicted = risk.predict(saved, features)
-    assert_same_rows(predicted, risk.predict(risk.fit(fitted, trees=5), features))
+    assert_same_rows(predicted, risk.predict(risk.fit(fitted, SMALL_FOREST), features))
     assert 0.5 < max(values(predicted, risk.PREDICTION)) <= 1
 
     elsewhere = features.withColumn("borough", F.lit("UNSEEN"))
     assert None not in values(risk.predict(saved, elsewhere), risk.PREDICTION)
 
 
+def forest_predictions(cores):
+    spark = build_session(f"local[{cores}]")
+    features = features_of(incidents_on(spark, *[n * n % 70 for n in range(200)]))
+    predicted = risk.predict(risk.fit(features, SMALL_FOREST), features)
+    return values(predicted, "feature_date", "hour", risk.PREDICTION)
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores():
+    with ProcessPoolExecutor(2, get_context("spawn"), max_tasks_per_child=1) as pool:
+        on_one, on_three = pool.map(forest_predictions, [1, 3])
+    assert on_one == on_three and len({row[-1] for row in on_one}) > 2
+
+
+def test_verdicts_put_the_scores_into_words(learned):
+    rows = records(learned["scenario_verdicts"])
+    shared = learned["scenario_verdicts"].column_names[:7]
+    assert values(rows, *shared) == values(learned["score_scenarios"], *shared)
+    for text in ("verdict", "persona"):
+        pairs = set(values(rows, "category", text))
+        assert len(pairs) == len(dict(pairs)) == len({wording for _, wording in pairs if wording})
+
+
 def test_without_rows_to_fit_scenarios_stay_unscored(spark, warehouse):
     incidents = incidents_on(spark, 0)
     features = features_of(incidents)
@@ -196,6 +225,41 @@ def test_all_groups_are_ranked_by_their_estimate(learned):
     assert estimates == sorted(estimates)
     assert marks == [rank <= 25 for rank in ranks]
 
+    pairs = defaultdict(list)
+    for row in records(learned["score_resolution"]):
+        if row["unique_key"] is not None:
+            pairs[row["borough"], row["complaint_type"]].append(row)
+    assert len(pairs) == len(groups)
+    for group in records(ranking):
+        own = pairs[group["borough"], group["complaint_type"]]
+        means = [fmean(values(own, f"{kind}_resolution_hours")) for kind in ("actual", "predicted")]
+        assert group["request_count"] == len(own)
+        assert [group["avg_actual_hours"], group["avg_predicted_hours"]] == pytest.approx(means)
+
+
+def test_each_type_has_the_errors_of_its_held_out_estimates(learned):
+    scored = records(learned["score_resolution"])
+    mean = fmean(row["actual_resolution_hours"] for row in scored if not row["is_eval"])
+
+    def expected(kind):
+        own = [row for row in scored if row["complaint_type"] == kind]
+        pairs = values([r for r in own if r["is_eval"]], "actual_resolution_hours", resolution.PREDICTION)
+        errors, actual = [guess - hours for hours, guess in pairs], fmean(h for h, _ in pairs)
+        return {
+            "complaint_type": kind,
+            "fitted_rows": len(own) - len(pairs),
+            "eval_rows": len(pairs),
+            "avg_actual_hours": actual,
+            "baseline_mae": fmean(abs(hours - mean) for hours, _ in pairs),
+            "mae": fmean(map(abs, errors)),
+            "rmse": root_mean_square(errors),
+            "bias": fmean(errors),
+            "relative_mae": fmean(map(abs, errors)) / actual if actual else None,
+        }
+
+    kinds = {row["complaint_type"] for row in scored if row["is_eval"]}
+    assert_same_rows(learned["resolution_errors_by_type"], list(map(expected, kinds)))
+
 
 def test_the_saved_trees_score_null_and_unseen_types(spark, warehouse):
     fitted = [(day(0), "FAST", 2), (day(0), "SLOW", 200), (day(0), None, 50)] * 10

@@ -11,7 +11,7 @@ from civicspark.queries import sql
 from civicspark.queries.catalog import all_queries
 from tests import plain
 from tests.datasets import folder_of, read_rows
-from tests.helpers import LEARNED_QUERIES, assert_same_rows, by_sql, records
+from tests.helpers import LEARNED_QUERIES, assert_same_rows, by_sql, records, values
 
 
 @pytest.fixture(scope="module")
@@ -184,3 +184,49 @@ def test_refresh_gives_the_index_of_the_loaded_tables(result_of, loaded_folder):
         for count in [features[row["borough"]]]
     ]
     assert_same_rows(refreshed, expected)
+
+
+def test_appended_exports(result_of, rough_folder):
+    added = plain.export_rows(read_rows(rough_folder, "request_exports"))
+    assert added
+    assert_same_rows(result_of("append_raw_exports"), read_rows(rough_folder, "raw_requests") + added)
+
+
+def test_the_nightly_job_models_the_loaded_requests(result_of, loaded_folder):
+    fact, features = (records(by_sql(loaded_folder, n)) for n in ("request_fact", "resolution_features"))
+    rows = records(result_of("nightly_request_refresh"))
+    assert values(rows, "borough") == sorted(set(values(fact, "borough")))
+    mean = fmean(row["resolution_hours"] for row in features if not row["is_eval"])
+    for row in rows:
+        days = [r["complaint_created_date"] for r in fact if r["borough"] == row["borough"]]
+        assert (row["request_count"], row["latest_day"]) == (len(days), max(filter(None, days)))
+        own = [r for r in features if r["borough"] == row["borough"]]
+        errors = [abs(r["resolution_hours"] - mean) for r in own if r["is_eval"]]
+        assert (row["scored_rows"], row["eval_rows"]) == (len(own), len(errors))
+        assert row["fitted_rows"] == len(own) - len(errors)
+        assert row["baseline_mae"] == (pytest.approx(fmean(errors)) if errors else None)
+    measured = [row for row in rows if row["eval_rows"]]
+    assert sum(row["eval_rows"] * (0.7 * row["baseline_mae"] - row["mae"]) for row in measured) > 0
+
+
+def test_the_yearly_job_shows_neighborhoods_before_and_after(result_of, rough_folder, tmp_path):
+    loaded = folder_of(
+        tmp_path,
+        raw_census=records(by_sql(rough_folder, "load_census_vintage")),
+        raw_crosswalk=records(by_sql(rough_folder, "load_tract_crosswalk")),
+        raw_incidents=read_rows(rough_folder, "raw_incidents"),
+    )
+    sides = {
+        side: {row["nta_code"]: row for row in records(by_sql(folder, "neighborhood_demographics"))}
+        for side, folder in {"old": rough_folder, "new": loaded}.items()
+    }
+    populations = dict(values(by_sql(loaded, "risk_features"), "borough", "total_population"))
+    result = result_of("refresh_demographics")
+
+    def expected(code):
+        row = {name: plain.dig(sides, name[:3], code, name[4:]) for name in result.column_names[1:-2]}
+        borough = (row["new_borough"] or "").upper()
+        model = {"feature_population": populations.get(borough), "prediction_rows": 24 * (borough in populations)}
+        return {"nta_code": code} | row | model
+
+    assert_same_rows(result, list(map(expected, sides["old"] | sides["new"])))

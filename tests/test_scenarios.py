@@ -57,6 +57,17 @@ def test_a_scenario_keeps_one_row_whether_its_area_is_missing_or_repeated(spark)
     ]
 
 
+def test_a_score_is_put_into_words_and_a_missing_one_is_not(spark):
+    areas = frame(spark, AREAS, [area(2.96, 12_480)])
+    scored = scenarios.score(sent(spark, {}, {"location": "dumbo"}), areas)
+    worded = scenarios.with_verdicts(scored)
+    texts = [name for name in worded.columns if name not in scored.columns]
+    missing, given = values(worded, *texts)
+    assert missing == (None,) * 7 and len(set(filter(None, given))) == 7
+    assert "3.0 in MANHATTAN at 23:00" in given[texts.index("baseline_detail")]
+    assert "12,480" in given[texts.index("area_detail")]
+
+
 def test_the_standard_range():
     card = scorecard.STANDARD
     assert card.combinations() == 1_092_000
