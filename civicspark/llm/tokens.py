@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -11,9 +11,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, decoders
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from civicspark.llm.texts import (
     each,
@@ -24,9 +27,14 @@ from civicspark.llm.texts import (
     whole_text,
 )
 
-_BYTES_PER_DICTIONARY = 24 * 2**20
+_BYTES_PER_DICTIONARY = 2**24
+_WORDS_REMEMBERED = 2**19
 _BYTES_PER_OUTPUT_BATCH = 2**20
-_WORDS_PER_CALL = 256
+_BYTES_IN_CACHE = 2**16
+_WORDS_PER_CALL = 512
+
+# A space and then Latin or Cyrillic letters, which pre-tokenization never divides.
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ɿЀ-ѿ]+$"
 
 
 @dataclass(frozen=True)
@@ -63,17 +71,8 @@ def texts_to_encode(docs: DataFrame) -> DataFrame:
 
 def checksums(ids: pa.ListArray) -> pa.Array:
     """The CRC-32 of each row's ids, written as little-endian unsigned 32-bit integers."""
-    return pa.array([zlib.crc32(row.astype("<u4")) for row in each_array(ids)], pa.int64())
-
-
-def checksum(ids: Column | str) -> Column:
-    """``checksums`` for a column."""
-
-    @F.arrow_udf("bigint")
-    def ids_crc32(rows: pa.Array) -> pa.Array:
-        return checksums(rows)
-
-    return ids_crc32(ids)
+    rows = (row.astype("<i4", copy=False) for row in each_array(ids))
+    return pa.array(map(zlib.crc32, rows), pa.int64())
 
 
 class _TextEncoder:
@@ -87,83 +86,118 @@ class _TextEncoder:
             ended = [np.append(self._ids(text), self._end_id) for text in each(texts[rows])]
             yield list_array(ended, np.int32)
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoded.ids, np.int32)
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
+        (encoded,) = self._tokenizer.encode_batch_fast([text], **options)
+        return np.fromiter(encoded.ids, np.int32, len(encoded))
 
 
 class _WordEncoder(_TextEncoder):
-    """Gives the same ids several times faster, by encoding each distinct word of a batch once.
+    """Gives the same ids several times faster, by remembering the ids of the words it has met.
 
-    It relies on byte-level pre-tokenization, in which a space after a word starts a new token.
+    Texts are cut into words only at places where byte-level pre-tokenization is certain to cut.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         super().__init__(tokenizer, end_id)
         vocabulary = tokenizer.get_vocab()
         self._bytes_of = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._bytes_of[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._bytes_of[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._added = [a.content.encode() for a in tokenizer.get_added_tokens_decoder().values()]
+        # "Ġ" stands for a space. If only white space goes on across one, words can't run together.
+        across = [token for token in vocabulary if "Ġ" in token[1:]]
+        self._spans_words = bool(decoders.ByteLevel().decode(across).strip())
+        self._known, self._known_ids = pa.array([], pa.string()), list_array([], np.int32)
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         for rows in slices_by_size(texts, _BYTES_PER_DICTIONARY):
             yield from self._encode_together(texts[rows])
 
     def _encode_together(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        words, first_words = _split_into_words(texts)
-        ids_of_word = self._encode_words(words.dictionary)
+        words, first_words = self._split_into_words(texts)
+        numbers, ids_of_word = self._look_up(words)
         for rows in slices_by_size(texts, _BYTES_PER_OUTPUT_BATCH):
             firsts = first_words[rows.start : rows.stop + 1]
-            found = ids_of_word.take(words.indices[firsts[0] : firsts[-1]])
+            found = ids_of_word.take(numbers[firsts[0] : firsts[-1]])
             starts = found.offsets.to_numpy()[firsts - firsts[0]]
             ids = np.insert(found.values.to_numpy(), starts[1:], self._end_id)
             yield pa.ListArray.from_arrays(starts + np.arange(len(starts), dtype=np.int32), ids)
 
+    def _look_up(self, words: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+        """A number for each word, and the ids for each number. The known words come first."""
+        numbered = pa.concat_arrays([self._known, words]).dictionary_encode()
+        known = len(self._known)
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[known:])])
+        # Frequent words turn up early, so the earliest ones are those worth keeping.
+        self._known = numbered.dictionary[:_WORDS_REMEMBERED]
+        self._known_ids = ids[:_WORDS_REMEMBERED]
+        return numbered.indices[known:], ids
+
+    def _split_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        offsets, data = offsets_and_bytes(texts)
+        is_start = np.zeros(len(data) + 1, bool)
+        for first in range(0, len(data), _BYTES_IN_CACHE):
+            part = data[first : first + _BYTES_IN_CACHE]
+            is_start[first : first + len(part)] = _certain_cuts(part)
+        for added in self._added:
+            for found in re.finditer(re.escape(added), data.data):
+                is_start[found.start() + 1 : found.end()] = False
+        is_start[offsets] = True
+        starts = np.flatnonzero(is_start)
+        return _strings(starts, data), np.searchsorted(starts, offsets)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        # A call costs more than a word does, so words that can't run together share one.
-        offsets, data = offsets_and_bytes(words)
-        breaks = ~_word_starts(data)[offsets]
-        breaks[::_WORDS_PER_CALL] = True
-        runs = each(_strings(offsets[breaks], data))
-        ids = np.concatenate([np.empty(0, np.int32), *map(self._ids, runs)])
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD))
+        order, plain = np.argsort(~is_plain, kind="stable"), is_plain.sum()
+        offsets, data = offsets_and_bytes(words := words.take(order))
+
+        # Half of the tokenizer's time goes into finding words, and these are found already.
+        self._tokenizer.pre_tokenizer.use_regex = self._spans_words
+        runs = _strings(np.append(offsets[:plain:_WORDS_PER_CALL], offsets[plain]), data)
+        found = [np.empty(0, np.int32), *map(self._ids, each(runs))]
+        self._tokenizer.pre_tokenizer.use_regex = True
+        for first in range(plain, len(words), _WORDS_PER_CALL):
+            found.append(self._ids(words.slice(first, _WORDS_PER_CALL).to_pylist()))
+
+        ids = np.concatenate(found)
         starts = np.searchsorted(np.cumsum(self._bytes_of[ids]), offsets, side="right")
-        return pa.ListArray.from_arrays(starts.astype(np.int32), ids)
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids).take(np.argsort(order))
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    expected = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
     return (
         tokenizer.normalizer is None
-        and expected.items() <= splitter.items()
-        and getattr(tokenizer.model, "dropout", 1) is None
-        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and isinstance(splitter, ByteLevel)
+        and (splitter.use_regex, splitter.add_prefix_space) == (True, False)
+        and isinstance(model, BPE)
+        and not (model.dropout or model.ignore_merges)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
         and all(
-            added.content.isascii() and not (" " in added.content or added.lstrip or added.rstrip)
+            added.content.isascii() and not (added.lstrip or added.rstrip or added.single_word)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
 
-def _split_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    offsets, data = offsets_and_bytes(texts)
-    is_start = _word_starts(data)
-    is_start[offsets] = True
-    starts = np.flatnonzero(is_start)
-    return _strings(starts, data).dictionary_encode(), np.searchsorted(starts, offsets)
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that follow a character which is certainly no white space.
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes at which a token begins whatever surrounds them. Missing some costs only time.
 
-    Those are the visible ASCII characters and U+00C0 to U+07FF. Marking too few costs only time.
+    They are an ASCII non-letter after an ASCII letter, a space or line feed after a character that
+    is no white space (visible ASCII, or U+00C0 to U+07FF), and a letter after such a line feed.
     """
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = data[:-1].view(np.int8) > ord(" ")
-    starts[2:-1] |= data[:-2] - np.uint8(0xC3) <= 0xDF - 0xC3
-    starts[:-1] &= data == ord(" ")
-    return starts
+    letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    ends_visible = data.view(np.int8) > ord(" ")
+    ends_visible[1:] |= data[:-1] - np.uint8(0xC3) <= 0xDF - 0xC3
+    ends_line = ends_visible[:-1] & (data[1:] == ord("\n"))
+    cuts = np.zeros(len(data), bool)
+    cuts[1:] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    cuts[1:] |= ends_line | ends_visible[:-1] & (data[1:] == ord(" "))
+    cuts[2:] |= ends_line[:-1] & letter[2:]
+    return cuts
 
 
 def _strings(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
-    wide = pa.py_buffer(offsets.astype(np.int64, copy=False))
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, wide, pa.py_buffer(data))
+    buffers = pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)
+    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
