@@ -7,13 +7,16 @@ on ``doc_id`` skips files, stripes and row groups without decoding a token.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicspark.llm.ordering import IdRanges, with_total_before
-from civicspark.llm.tokens import Encoding, checksum, texts_to_encode
+from civicspark.llm.tokens import Encoding, checksums, texts_to_encode
+from civicspark.session import materialize
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 
@@ -22,6 +25,7 @@ SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
 class Layout:
     """A stripe is the unit of parallel reading, and a row group the unit of skipping."""
 
+    rows_per_file: int = 25_000
     stripe_bytes: int = 16 * 2**20
     rows_per_group: int = 1000
     false_positives: float = 0.01
@@ -50,9 +54,10 @@ def write_token_files(
     repeated row is written each time. Texts are sorted before they are encoded, being the smaller.
     """
     by_id = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     (
         texts_to_encode(docs)
-        .repartitionByRange(*by_id)
+        .repartitionByRange(max(cores, -(-docs.count() // layout.rows_per_file)), *by_id)
         .sortWithinPartitions(*by_id)
         .mapInArrow(encoding.encode, "doc_id bigint, ids array<int>")
         .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
@@ -68,8 +73,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def token_manifest(stored: DataFrame) -> DataFrame:
     """Per stored document: its ``start`` in the corpus's stream of ids, its length and CRC-32."""
-    ranges = IdRanges(stored, "doc_id")
-    listed = stored.select("doc_id", "n_tokens", checksum("ids").alias("ids_crc32"))
+    listed = materialize(stored.mapInArrow(_list, "doc_id bigint, n_tokens bigint, ids_crc32 bigint"))
+    ranges = IdRanges(listed, "doc_id")
     order = ranges.place, "n_tokens", "ids_crc32"
     placed = with_total_before(listed, "start", F.col("n_tokens"), ranges.number(), order)
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.select(["doc_id", "n_tokens"]).append_column("ids_crc32", checksums(batch["ids"]))
