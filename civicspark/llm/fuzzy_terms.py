@@ -94,7 +94,8 @@ class TermMatcher:
         moves = []
         for node, edits in self._states[state].items():
             moves.append((node, edits + (self._ending_of.get(node) != node)))
-            moves += [(child, edits + (own != symbol)) for own, child in self._children[node].items()]
+            for expected, child in self._children[node].items():
+                moves.append((child, edits + (expected != symbol)))
         return moves
 
     def _state_of(self, moves: list[tuple[int, int]]) -> int:

@@ -51,13 +51,15 @@ def mix_sources(
     sized = materialize(docs.select("doc_id", *_measures()))
     mixed = _with_copies(sized, _plan(sized, weigh, shares, max_passes))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "share", "copies")
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", taken, "source", "share", "copies"
+    )
 
 
 def mixed_documents(
     docs: DataFrame, weigh: Weigh, share: float = 1.0, max_passes: int = 3
 ) -> DataFrame:
-    """The mix itself: each row with all its columns, as often as it is taken. No text is shuffled."""
+    """The mix itself: each whole row, as often as it is taken. No text is shuffled."""
     plan = _plan(materialize(docs.select(*_measures())), weigh, [share], max_passes)
     mixed = _with_copies(docs.select(F.struct("*").alias("row"), *_measures()), plan)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))

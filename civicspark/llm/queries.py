@@ -89,7 +89,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the tokenized corpus to a new shared folder, and list what the files hold."""
-    path, encoding = scratch_folder(spark, "tokens"), Encoding.from_file(TOKENIZER_FILE, STORED_END_ID)
+    path = scratch_folder(spark, "tokens")
+    encoding = Encoding.from_file(TOKENIZER_FILE, STORED_END_ID)
     token_files.write_token_files(read_documents(spark, folder), path, encoding)
     return token_files.token_manifest(token_files.read_token_files(spark, path))
 

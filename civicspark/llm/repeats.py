@@ -44,7 +44,7 @@ class Units:
 
     A line needs ``line_words`` words, because headings and short phrases recur in unrelated texts.
     Any repeated passage of ``passage_words`` or more is found, and removed but for at most
-    ``passage_words - run_words`` words at either end. Equal values leave nothing and hash every run.
+    ``passage_words - run_words`` words at either end. Equal values hash every run.
     """
 
     line_words: int = 20
@@ -52,7 +52,7 @@ class Units:
     run_words: int = 40
 
     def __post_init__(self) -> None:
-        if self.line_words < 1 or not 1 <= self.run_words <= self.passage_words < 2 * self.run_words:
+        if self.line_words < 1 or not self.run_words <= self.passage_words < 2 * self.run_words:
             raise ValueError("lines need a word, and runs more than half of a passage's words")
 
 

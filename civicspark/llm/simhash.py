@@ -92,8 +92,8 @@ def close_links(prints: DataFrame, max_distance: int, chunk_size: int = CHUNK_SI
     zeros, ones = _variants(chunks, 0).alias("zeros"), _variants(chunks, 1).alias("ones")
     first, second = F.col("zeros.members"), F.col("ones.members")
 
-    def has_partner(one: Column) -> Column:
-        return F.exists(second, lambda two: F.bit_count(one.bitwiseXOR(two)).between(1, max_distance))
+    def has_partner(a: Column) -> Column:
+        return F.exists(second, lambda b: F.bit_count(a.bitwiseXOR(b)).between(1, max_distance))
 
     once = (F.col("wildcard") >= 0) | (F.col("zeros.part") <= F.col("ones.part"))
     return (

@@ -19,6 +19,7 @@ from civicspark.llm.tokens import Encoding, checksums, texts_to_encode
 from civicspark.session import materialize
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
+_LISTED = "doc_id bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def token_manifest(stored: DataFrame) -> DataFrame:
     """Per stored document: its ``start`` in the corpus's stream of ids, its length and CRC-32."""
-    listed = materialize(stored.mapInArrow(_list, "doc_id bigint, n_tokens bigint, ids_crc32 bigint"))
+    listed = materialize(stored.mapInArrow(_list, _LISTED))
     ranges = IdRanges(listed, "doc_id")
     order = ranges.place, "n_tokens", "ids_crc32"
     placed = with_total_before(listed, "start", F.col("n_tokens"), ranges.number(), order)
@@ -82,4 +83,5 @@ def token_manifest(stored: DataFrame) -> DataFrame:
 
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield batch.select(["doc_id", "n_tokens"]).append_column("ids_crc32", checksums(batch["ids"]))
+        described = batch.select(["doc_id", "n_tokens"])
+        yield described.append_column("ids_crc32", checksums(batch["ids"]))

@@ -41,7 +41,10 @@ REPORTING_WORDS = frozenset(
 
 # Words that address the reader in the same languages, but for those that one uses otherwise.
 ADDRESSING_WORDS = frozenset(
-    "you your yourself dich dir dein deine bist euch tu toi vous votre tú eres usted ustedes".split()
+    "you your yourself"
+    " dich dir dein deine bist euch"
+    " tu toi vous votre"
+    " tú eres usted ustedes".split()
 )
 
 # A passage in double, low, angled or single quotation marks that stays on one line.
@@ -125,15 +128,17 @@ def train_toxicity_model(
     return replace(model, weights=_fit_weights(_scan(texts, model)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """``doc_id``, ``score``, ``predicted`` and the ``hits`` of every row, without a shuffle.
 
     A text without a hit, such as a null or empty one, gets the model's base rate.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
     intercept, *weights = model.weights
-    log_odds = sum((w * F.col("evidence")[kind] for kind, w in enumerate(weights)), F.lit(intercept))
-    score = _probability(log_odds)
+    weighed = (weight * F.col("evidence")[kind] for kind, weight in enumerate(weights))
+    score = _probability(sum(weighed, F.lit(intercept)))
     predicted = (score >= threshold).cast("int")
     return _scan(texts, model).select(
         F.col("id").alias("doc_id"), score.alias("score"), predicted.alias("predicted"), "hits"
@@ -247,14 +252,15 @@ def _learn_terms(texts: DataFrame, most: int) -> dict[str, float]:
 
 
 def _stems(counts: DataFrame) -> DataFrame:
-    length, toxic = F.col("length"), F.col("toxic")
+    length, toxic, clean = F.col("length"), F.col("toxic"), F.col("clean")
+    is_varied = F.count_if(toxic > 0) >= _STEM_FORMS
     return (
         counts.withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS))))
         .where(length <= F.length("word"))
         .groupBy(F.concat(F.left("word", length), F.lit(ANY_ENDING)).alias("word"))
-        .agg(F.sum(toxic).alias("toxic"), F.sum("clean").alias("clean"), F.count_if(toxic > 0).alias("forms"))
-        .where((F.col("forms") >= _STEM_FORMS) & (toxic >= _STEM_PRECISION * (toxic + F.col("clean"))))
-        .drop("forms")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), is_varied.alias("varied"))
+        .where(F.col("varied") & (toxic >= _STEM_PRECISION * (toxic + clean)))
+        .drop("varied")
     )
 
 
