@@ -36,7 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted anew, and is null for a null text.
     """
-    return repeats.without_repeats(spread(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    remaining = repeats.without_repeats(spread(docs))
+    return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
