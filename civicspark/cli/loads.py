@@ -123,7 +123,7 @@ COMMANDS = {
         option("table", "the raw table to add to", type=_table_name),
         option("paths", "Parquet files or folders", nargs="+"),
         option("--day-of", "for a table of your own, the time column that makes its day folders"),
-        option("--cluster", "for a table of your own, the columns to sort by", nargs="+", default=()),
+        option("--cluster", "and the columns that it is sorted by", nargs="+", default=()),
     ),
     "land": (land, WAREHOUSE, INBOX, option("feed", "which one", choices=feed_loads.FEEDS)),
     "load-requests": (load_requests, WAREHOUSE, INBOX, DAYS),

@@ -244,7 +244,8 @@ def borough_focus(
     """For each of the ``boroughs``, what the rate, mix and headline panels show for it alone."""
     most, borough = F.desc("crime_count"), F.col("borough")
     labels = ["offense_label", "law_category"]
-    periods = stack([latest_day.withColumn("choice", F.lit(1)), counts.withColumn("choice", F.lit(2))])
+    choices = enumerate([latest_day, counts])
+    periods = stack(rows.withColumn("choice", F.lit(choice)) for choice, rows in choices)
     offenses = ranked_within(
         _sum_by(periods, "borough", "choice", *labels), ["borough", "choice"], [most, *labels], 10
     )
@@ -259,7 +260,7 @@ def borough_focus(
         "offense": (telling, "rank"),
     }
     best = [
-        ranked_within(rows, ["borough"], order, 1, "place").select(borough, F.struct("*").alias(name))
+        ranked_within(rows, ["borough"], order, 1).select(borough, F.struct("*").alias(name))
         for name, (rows, *order) in parts.items()
     ]
     side_by_side = stack([boroughs, *best]).groupBy(borough)

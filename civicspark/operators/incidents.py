@@ -92,7 +92,7 @@ def incident_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
 def recent_incidents(
     raw: DataFrame, columns: Sequence[str], length: int, not_after: date = date.max
 ) -> DataFrame:
-    """The fact's rows from the ``length`` days that end on its latest, or on ``not_after``, onwards.
+    """The fact's rows in and after the ``length`` days up to its latest, or to ``not_after``.
 
     Their two times alone tell on which day a complaint's winning copy lies. So only the recent
     reports are read and shuffled with the columns that are wanted.

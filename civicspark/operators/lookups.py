@@ -53,7 +53,7 @@ class KeySet:
         return [row[1:] for row in groups.agg(F.min("wanted_key"), F.max("wanted_key")).collect()]
 
     def rows_of(self, frame: DataFrame, key: str, pruned: bool = True) -> DataFrame:
-        """The rows that have one of the keys. Keys scattered over all time gain nothing ``pruned``."""
+        """The rows that have one of the keys. Scattered keys gain nothing from ``pruned``."""
         if pruned:
             within = (F.col(key).between(*ends) for ends in self.ranges)
             frame = frame.where(reduce(or_, within, F.isnull(key)))

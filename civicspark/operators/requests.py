@@ -145,7 +145,8 @@ def street_signals(
 
 def with_age(signals: DataFrame, now: Column) -> DataFrame:
     """Set ``age_hours`` to the whole hours until each signal was closed, or else until ``now``."""
-    return signals.withColumn("age_hours", elapsed_hours("created_ts", F.coalesce("closed_ts", now)))
+    age = elapsed_hours("created_ts", F.coalesce("closed_ts", now))
+    return signals.withColumn("age_hours", age)
 
 
 def with_a_copy_where(raw: DataFrame, condition: Column) -> DataFrame:
@@ -207,7 +208,8 @@ def _latest_values(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     settled = materialize(raw.groupBy(key).agg(greatest.alias("copy"), agreed.alias("agreed")))
     disputed = KeySet(settled.where(~F.col("agreed")), key).rows_of(raw, key, pruned=False)
     winners = _latest_copies(disputed, columns).select(key, created, *values)
-    return conform(settled.where("agreed").select(key, "copy.*").union(winners), schemas.RAW_REQUESTS)
+    undisputed = settled.where("agreed").select(key, "copy.*")
+    return conform(undisputed.union(winners), schemas.RAW_REQUESTS)
 
 
 def _needed(columns: Sequence[str]) -> list[str]:

@@ -197,7 +197,7 @@ def explain(scored: DataFrame) -> DataFrame:
 
 
 def with_verdicts(scored: DataFrame) -> DataFrame:
-    """Add the band's verdict and persona, and a text on each factor. All are null without a score."""
+    """Add the band's verdict and persona, and a text on each factor; null without a score."""
     personas, verdicts = (dict(zip(VERDICTS, texts)) for texts in zip(*VERDICTS.values()))
     texts = {
         "verdict": lookup("category", verdicts),

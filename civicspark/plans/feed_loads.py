@@ -160,7 +160,8 @@ def backfill_requests(warehouse: Warehouse, pages: DataFrame, days: DayRange) ->
 
     warehouse.create(table)
     before = materialize(stored_rows("rows_before"))
-    report = _load(warehouse, REQUESTS, pages.where(_window_meets(days)), days, str(days), again=True)
+    pages = pages.where(_window_meets(days))
+    report = _load(warehouse, REQUESTS, pages, days, run=str(days), again=True)
     counts = [{"day": day, "rows_loaded": report.rows_per_day.get(day, 0)} for day in days]
     loaded = constant_frame(warehouse.spark, counts, columns(day=DATE, rows_loaded=LONG))
     return (

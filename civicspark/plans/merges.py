@@ -64,7 +64,7 @@ def merge_request_fact(warehouse: Warehouse) -> None:
 
 
 def merge_street_signals(warehouse: Warehouse, now: datetime) -> None:
-    """Make the street signals equal a rebuild. Open ones are aged until ``now`` as they are read."""
+    """Make the street signals equal a rebuild. Open ones age until ``now`` as they are read."""
     table, clean = tables.STREET_SIGNALS, partial(street_signals, now=now)
     warehouse.set_clock(table, now)
     _apply(warehouse, table, _changes(warehouse, tables.RAW_REQUESTS, table, clean))

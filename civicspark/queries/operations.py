@@ -16,6 +16,7 @@ from civicspark.operators.relational import count_by, stack
 from civicspark.plans import rebuild, refresh
 from civicspark.plans.imports import import_raw_tables
 from civicspark.queries.dataset import NOW, Dataset
+from civicspark.session import run_together
 from civicspark.warehouse import Warehouse, tables
 
 
@@ -77,8 +78,8 @@ def refresh_demographics(spark: SparkSession, folder: str, now: datetime = NOW)
 
     features, predictions = map(warehouse.read, (tables.RISK_FEATURES, tables.RISK_PREDICTIONS))
     population = F.max("total_population").alias("feature_population")
-    boroughs = features.groupBy("borough").agg(population)
-    boroughs = boroughs.join(count_by(predictions, ["borough"], "prediction_rows"), "borough", "left")
+    predicted = count_by(predictions, ["borough"], "prediction_rows")
+    boroughs = features.groupBy("borough").agg(population).join(predicted, "borough", "left")
     return (
         neighborhood_changes(data.neighborhoods(), warehouse.read(tables.NEIGHBORHOODS))
         .join(boroughs, F.upper("new_borough") == F.col("borough"), "left")

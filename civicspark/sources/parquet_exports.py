@@ -72,7 +72,8 @@ def decode_exports(exports: DataFrame, schema: StructType) -> DataFrame:
         try:
             file = pq.ParquetFile(pa.BufferReader(body or b""))
             found = {name.lower(): name for name in reversed(file.schema_arrow.names)}
-            table = file.read([found[name] for name, _ in targets if name in found], use_threads=False)
+            wanted = [found[name] for name, _ in targets if name in found]
+            table = file.read(wanted, use_threads=False)
         except (pa.ArrowException, OSError, UnicodeError):
             return UNREADABLE, [pa.nulls(1, pa.string())] * len(targets)
         rows = file.metadata.num_rows
@@ -84,9 +85,9 @@ def decode_exports(exports: DataFrame, schema: StructType) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for export, export_hash, body in zip(*batch.columns):
+            for *identity, body in zip(*batch.columns):
                 outcome, texts = read(body.as_py())
-                labels = [pa.repeat(label, len(texts[0])) for label in (export, export_hash, outcome)]
+                labels = [pa.repeat(label, len(texts[0])) for label in (*identity, outcome)]
                 yield from pa.table([*labels, *texts], shape.names).to_batches(_ROWS_PER_BATCH)
 
     shape = columns(IDENTITY, **dict.fromkeys([OUTCOME, *positions], TEXT))

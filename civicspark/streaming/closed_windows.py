@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicspark.functions.choices import first_match
 from civicspark.functions.times import instant
 from civicspark.operators.relational import stack
 from civicspark.schemas import LONG, TIMESTAMP, columns
@@ -88,15 +87,16 @@ def watch_requests(
 
 def _publish(warehouse: Warehouse, both: DataFrame, batch_id: int, lateness: str) -> None:
     rows = materialize(both).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    progress = warehouse.read(_PROGRESS).where(F.col("batch_id").between(batch_id - 2, batch_id - 1))
+    progress = warehouse.read(_PROGRESS).where(F.col("batch_id").isin(batch_id - 2, batch_id - 1))
 
     def newest_up_to(last_batch: int) -> Column:
-        moment = progress.where(F.col("batch_id") <= last_batch).select(F.max("newest").cast("string"))
-        return F.lit(moment.first()[0]).cast("timestamp")
+        known = progress.where(F.col("batch_id") <= last_batch)
+        return F.lit(known.select(F.max("newest").cast("string")).first()[0]).cast("timestamp")
 
     # The windows closed so far are those that the previous batch closed, by the rows before it.
     closed_until = newest_up_to(batch_id - 2) - F.lit(lateness).cast("interval")
-    reason = first_match([(F.col("is_future"), "future"), (F.col("window.end") <= closed_until, "late")])
+    is_late = F.col("window.end") <= closed_until
+    reason = F.when(F.col("is_future"), "future").when(is_late, "late")
     arrivals = rows.withColumn("window", F.window("created_date", WINDOW))
     uncounted = arrivals.withColumn("reason", reason).dropna(subset="reason")
 

@@ -30,7 +30,10 @@ _VERSION = ["fetched_at", *schemas.RAW_REQUESTS.names]
 
 # The days on which each key has lain, sorted by key. A day that it has left costs only a look.
 KEY_DAYS = Table(
-    "index", "key_days", schemas.columns(**{KEY: schemas.TEXT, TABLE.day: schemas.DATE}), cluster=(KEY,)
+    "index",
+    "key_days",
+    schemas.columns(**{KEY: schemas.TEXT, TABLE.day: schemas.DATE}),
+    cluster=(KEY,),
 )
 
 # Every batch adds a small file to the index, so now and then it is written afresh.

@@ -98,7 +98,8 @@ class Warehouse:
 
     def set_clock(self, table: Table, now: datetime) -> None:
         """Have a table that changes with time be read as of ``now``, without rewriting any row."""
-        self.notes(table).replace(_CLOCK, self.spark.sql("SELECT 1").select(instant(now).alias("now")))
+        moment = self.spark.range(1, numPartitions=1).select(instant(now).alias("now"))
+        self.notes(table).replace(_CLOCK, moment)
 
     def latest_day(self, table: Table) -> date | None:
         """The last day that has rows. It goes by folder names, so history costs next to nothing."""

@@ -174,7 +174,9 @@ ALERT_EXTRACTS = Table("audit", "alert_extracts")
 CENSUS_VINTAGES = Table("audit", "census_vintages")
 CROSSWALK_VINTAGES = Table("audit", "crosswalk_vintages")
 INCIDENT_CHANGES = Table("audit", "incident_changes")
-UNCOUNTED_REQUESTS = Table("audit", "uncounted_requests", schemas.UNCOUNTED_REQUESTS, day="batch_id")
+UNCOUNTED_REQUESTS = Table(
+    "audit", "uncounted_requests", schemas.UNCOUNTED_REQUESTS, day="batch_id"
+)
 TABLE_PROFILES = Table("audit", "table_profiles")
 NOT_NULL_CHECKS = Table("audit", "not_null_checks")
 UNIQUE_CHECKS = Table("audit", "unique_checks")

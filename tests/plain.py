@@ -144,12 +144,12 @@ def export_rows(exports):
             return typed(value, kind)
         return typed(FORMS[kind][1](value), kind) if math.isfinite(value) else None
 
-    rows = []
+    rows, fields = [], schemas.RAW_REQUESTS
     for export in exports:
         with suppress(pa.ArrowInvalid, OSError):
             for record in pq.read_table(io.BytesIO(export["body"])).to_pylist():
                 own = {name.lower(): value for name, value in record.items()}
-                rows.append({f.name: fitted(own.get(f.name), f.dataType) for f in schemas.RAW_REQUESTS})
+                rows.append({f.name: fitted(own.get(f.name), f.dataType) for f in fields})
     return rows
 
 

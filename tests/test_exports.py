@@ -1,4 +1,4 @@
-"""Appending Parquet exports. The files are made up for the tests, and some are broken on purpose."""
+"""Appending Parquet exports. The files are made up for the tests, some broken on purpose."""
 
 import io
 import math
@@ -74,7 +74,8 @@ def test_a_damaged_export_is_refused_and_an_empty_one_is_not(warehouse, exports)
     no_rows = parquet(unique_key=pa.array([], pa.string()))
     given = exports(a=sound, b=sound, cut=sound[:-9], garbled=garbled, c=no_rows, d=parquet())
     report = append_exports(warehouse, RAW, given)
-    assert [path.rpartition("/")[2] for path in values(report.refused, "export")] == ["cut", "garbled"]
+    refused = [path.rpartition("/")[2] for path in values(report.refused, "export")]
+    assert refused == ["cut", "garbled"]
     assert report.row_count == warehouse.read(RAW).count() == 100
 
 

@@ -71,7 +71,8 @@ def test_items_are_found_at_any_depth_but_not_in_comments_or_text(spark):
     )
     (poll,) = polls_of((None, document))
     items = headlines.news_items(frame(spark, "news_feeds", [poll]))
-    assert values(items, "item_no", "title") == list(enumerate(["top", "", "deep</item>", "inner"], 1))
+    titles = ["top", "", "deep</item>", "inner"]
+    assert values(items, "item_no", "title") == list(enumerate(titles, start=1))
     assert_same_rows(items, plain.feed_items(poll, "secondary"))
 
 

@@ -116,7 +116,8 @@ def test_every_input_is_ranked_by_its_gain(learned):
     assert gains == sorted(gains, reverse=True) and gains[4] > 0
     assert max(ranking, key=lambda row: row["importance_weight"])["feature"] == "hour"
     for row in ranking:
-        assert (row["importance_weight"] > 0) == (row["importance_cover"] >= 2 * risk.Forest.min_leaf_rows)
+        fills_two_leaves = row["importance_cover"] >= 2 * risk.Forest.min_leaf_rows
+        assert fills_two_leaves == (row["importance_weight"] > 0)
     assert [row["is_top"] for row in ranking] == [True] * 5 + [False] * 10
 
 
@@ -243,7 +244,8 @@ def test_each_type_has_the_errors_of_its_held_out_estimates(learned):
 
     def expected(kind):
         own = [row for row in scored if row["complaint_type"] == kind]
-        pairs = values([r for r in own if r["is_eval"]], "actual_resolution_hours", resolution.PREDICTION)
+        held_out = [row for row in own if row["is_eval"]]
+        pairs = values(held_out, "actual_resolution_hours", resolution.PREDICTION)
         errors, actual = [guess - hours for hours, guess in pairs], fmean(h for h, _ in pairs)
         return {
             "complaint_type": kind,

@@ -188,12 +188,14 @@ def test_refresh_gives_the_index_of_the_loaded_tables(result_of, loaded_folder):
 
 def test_appended_exports(result_of, rough_folder):
     added = plain.export_rows(read_rows(rough_folder, "request_exports"))
+    stored = read_rows(rough_folder, "raw_requests")
     assert added
-    assert_same_rows(result_of("append_raw_exports"), read_rows(rough_folder, "raw_requests") + added)
+    assert_same_rows(result_of("append_raw_exports"), stored + added)
 
 
 def test_the_nightly_job_models_the_loaded_requests(result_of, loaded_folder):
-    fact, features = (records(by_sql(loaded_folder, n)) for n in ("request_fact", "resolution_features"))
+    fact = records(by_sql(loaded_folder, "request_fact"))
+    features = records(by_sql(loaded_folder, "resolution_features"))
     rows = records(result_of("nightly_request_refresh"))
     assert values(rows, "borough") == sorted(set(values(fact, "borough")))
     mean = fmean(row["resolution_hours"] for row in features if not row["is_eval"])
@@ -224,9 +226,13 @@ def test_the_yearly_job_shows_neighborhoods_before_and_after(result_of, rough_fo
     result = result_of("refresh_demographics")
 
     def expected(code):
-        row = {name: plain.dig(sides, name[:3], code, name[4:]) for name in result.column_names[1:-2]}
+        compared = result.column_names[1:-2]
+        row = {name: plain.dig(sides, name[:3], code, name[4:]) for name in compared}
         borough = (row["new_borough"] or "").upper()
-        model = {"feature_population": populations.get(borough), "prediction_rows": 24 * (borough in populations)}
-        return {"nta_code": code} | row | model
+        return row | {
+            "nta_code": code,
+            "feature_population": populations.get(borough),
+            "prediction_rows": 24 if borough in populations else 0,
+        }
 
     assert_same_rows(result, list(map(expected, sides["old"] | sides["new"])))

@@ -192,7 +192,8 @@ def test_an_element_of_the_wrong_kind_costs_no_sibling(spark):
     feeds = [{"feed_id": 1, "snapshot_ts": at("2025-01-01"), "mode": "bus", "body": body}]
     entries = decode_alert_feeds(frame(spark, "alert_feeds", feeds))
     assert_same_rows(entries.drop("outcome"), plain.alert_rows(feeds))
-    assert values(entries.where("alert_id = 'a'"), "route_ids", "header_text") == [("A,B", "Delays")] * 8
+    first = entries.where("alert_id = 'a'")
+    assert values(first, "route_ids", "header_text") == [("A,B", "Delays")] * 8
 
 
 def test_entities_that_are_no_array_make_a_document_invalid_and_not_empty(spark):
