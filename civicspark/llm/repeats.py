@@ -103,7 +103,7 @@ def later_occurrences(docs: DataFrame, units: Units) -> DataFrame:
 
 
 def units_of(data: bytes, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The digests of a text's units, lines first, and the bytes at which they start and end."""
+    """The digests of a text's units in order, and the bytes at which they start and end."""
     hashes = word_hashes(data.lower().split())
     codes = np.frombuffer(data, np.uint8)
     in_word = (codes != ord(" ")) & (codes - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
@@ -111,10 +111,10 @@ def units_of(data: bytes, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndar
 
     breaks = np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))
     edges = np.concatenate([[0], breaks, [len(hashes)]])
-    long_enough = np.diff(edges) >= units.line_words
-    runs = _chosen_runs(hashes, units)
-    firsts = np.concatenate([edges[:-1][long_enough], runs])
-    lasts = np.concatenate([edges[1:][long_enough], runs + units.run_words])
+    lines, runs = np.flatnonzero(np.diff(edges) >= units.line_words), _chosen_runs(hashes, units)
+    # A line that is also a run must be listed once, or it would pass for a repeat of itself.
+    packed = np.union1d(edges[lines] << 32 | edges[lines + 1], runs << 32 | runs + units.run_words)
+    firsts, lasts = np.divmod(packed, 2**32)
 
     words = memoryview(hashes)
     digests = word_hashes([words[a:b] for a, b in zip(firsts.tolist(), lasts.tolist())])

@@ -35,6 +35,11 @@ def test_a_line_stays_only_where_it_comes_first(spark):
     assert {cut["first_doc_id"] for row in rows for cut in row["removed"]} == {0}
 
 
+def test_texts_without_repeats_stay_whatever_the_length_of_their_lines(spark):
+    texts = ["\n".join(prose(f"{n} {words}", words) for n in range(60)) for words in range(1, 60)]
+    assert [row["text"] for row in cleaned(spark, texts)] == texts
+
+
 def test_a_passage_inside_a_line_is_found_wherever_it_begins(spark):
     passages = [prose(f"passage {n}", 50 + n) for n in range(40)]
     hosts = [(prose(f"left {n}", 30 + n), prose(f"right {n}", 30)) for n in range(80)]
