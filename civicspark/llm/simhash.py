@@ -18,13 +18,13 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicspark.llm.components import connected_components, spanning_links
 from civicspark.llm.texts import document_key, each, each_array, whole_text
 from civicspark.operators.lookups import broadcast_if_small
-from civicspark.operators.relational import keep_greatest, require_between
+from civicspark.operators.relational import require_between
 from civicspark.session import materialize
 
 SEED = 42
@@ -76,10 +76,11 @@ def drop_near_duplicates(
     prints = materialize(docs.select(key, simhash("text", shingle_words).alias("fingerprint")))
     members = _members(prints, "key", max_distance)
     leaders = members.groupBy("root").agg(F.min("least").alias("key"))
-    # The hash only decides between rows that have the same id and the same text.
     rows = docs.select(key, F.struct("*").alias("row"))
-    rows = rows.withColumn("tie", F.xxhash64(F.col("row").cast("string")))
-    return keep_greatest(rows, ["key"], ["tie"]).join(leaders, "key", "left_semi").select("row.*")
+    # Repeated rows are thinned out before the shuffle too, and the join then reuses that shuffle.
+    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
+    distinct = rows.withColumn("copy", F.row_number().over(repeats)).where(F.col("copy") == 1)
+    return distinct.join(leaders, "key", "left_semi").select("row.*")
 
 
 def close_links(prints: DataFrame, max_distance: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
