@@ -111,13 +111,14 @@ class MultiIndex:
 
 
 def build_index(
-    embeddings: DataFrame, sample_size: int = 20_000, per_cell: int = 4, block_rows: int = 2048
+    embeddings: DataFrame, sample_size: int = 20_000, per_cell: int = 4, block_rows: int = 2**15
 ) -> MultiIndex:
     """Index every usable ``embedding``, with codebooks fitted on at most ``sample_size`` of them.
 
     A row takes no part if its ``vec_id`` is null, or if its vector is null, zero, not of the most
     common length, or has a null or non-finite component. An id counts once, with its greatest
-    vector. There are as many centroids as give ``per_cell`` entries to the average cell.
+    vector. There are as many centroids as give ``per_cell`` entries to the average cell. Blocks
+    have about ``block_rows`` entries, or fewer if cores would be idle; results don't depend on it.
     """
     usable = materialize(_usable(embeddings))
     widths = usable.groupBy(F.size("vector").alias("width")).count()
@@ -133,7 +134,8 @@ def build_index(
     counted = assigned.groupBy("cell").count().toArrow()
     counts = np.zeros(centroids**2, np.int64)
     counts[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    cells = Cells(codebooks, counts, block_rows)
+    fair_share = rows // (2 * embeddings.sparkSession.sparkContext.defaultParallelism) + 1
+    cells = Cells(codebooks, counts, min(block_rows, fair_share))
     return MultiIndex(cells, assigned.withColumn("block", _block_of(cells)))
 
 
