@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicspark.llm.texts import LAST_ID
+# Stands in for a null id, which ranks last.
+LAST_ID = 2**63 - 1
 
 MAX_BLOCKS = 2**20
 
@@ -33,8 +34,8 @@ class IdRanges:
         places = frame.select(self.place.alias("place"))
         rows, least = places.select(F.count("*"), F.min("place")).first()
         share = min(1.0, block_count(frame.sparkSession) / max(rows, 1))
-        drawn = places.sample(share, seed=0).limit(MAX_BLOCKS).toArrow()["place"].to_pylist()
-        starts = sorted({least or 0, *drawn})
+        drawn = places.sample(share, seed=0).take(MAX_BLOCKS)
+        starts = sorted({least or 0, *(row.place for row in drawn)})
         self.count = len(starts)
         self._starts = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")
 

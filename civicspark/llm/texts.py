@@ -10,11 +10,11 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from civicspark.llm.ordering import LAST_ID
+
 # A word is a run of anything but ASCII white space. ``bytes.split`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
 
-LAST_ID = 2**63 - 1
-
 # 2**64 divided by the golden ratio: an odd multiplier that scatters well.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_AT_ONCE = 64

@@ -4,7 +4,6 @@ import hashlib
 import re
 import struct
 
-import pytest
 import xxhash
 from pyspark.sql import functions as F
 
