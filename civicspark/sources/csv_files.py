@@ -7,6 +7,7 @@ when files order or omit columns differently. An empty field, or a column its fi
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import starmap
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ MAX_LAYOUTS = 1_000
 # A field is an optional quoted part, which may hold anything, up to a comma or the line's end.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"^(?=[\x00-\x20]*+[^\x00-\x20]){_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _OPTIONS = {"escape": '"', "multiLine": "true"}
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -32,28 +35,35 @@ _TYPES = (LONG, DOUBLE, TEXT)
 
 
 def records_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's ``.csv`` files, of any size. Files with one header share a scan."""
+    """The records of a folder's ``.csv`` files, of any size. Files with one header share a scan.
+
+    A file in which every line is a whole record is split over many tasks. One with line breaks
+    inside quotes has to be read from its start, by one task.
+    """
     lines = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]")
-    first_lines = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("line"))
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    files = (
+        lines.where(F.col("value") != "")
+        .select("_metadata.file_path", "value", position.alias("line"))
         .groupBy("file_path")
-        .agg(_header(F.min_by("value", "line")).alias("header"))
+        .agg(
+            _header(F.min_by("value", "line")).alias("header"),
+            F.bool_and(F.col("value").rlike(_WHOLE_RECORD)).alias("by_line"),
+        )
     )
     # Each header once, and each path once, as in the listing that Spark holds anyway.
-    layouts = first_lines.groupBy("header").agg(F.sort_array(F.collect_list("file_path")))
-    in_order = sorted(layouts.take(MAX_LAYOUTS + 1), key=lambda layout: layout[1])
-    if len(in_order) > MAX_LAYOUTS:
+    paths = F.sort_array(F.collect_list("file_path")).alias("paths")
+    layouts = files.groupBy("header", "by_line").agg(paths).orderBy("paths").take(MAX_LAYOUTS + 1)
+    if len(layouts) > MAX_LAYOUTS:
         raise ValueError(f"over {MAX_LAYOUTS} different first lines: some files must lack a header")
-    paths = {tuple(header): [literal_path(unquote(u)) for u in uris] for header, uris in in_order}
 
-    def scan(header: tuple[str, ...]) -> DataFrame:
+    def scan(header: list[str], by_line: bool, uris: list[str]) -> DataFrame:
         reader = spark.read.schema(_by_position(len(header))).options(header=True, **_OPTIONS)
-        fields = reader.csv(paths[header])
+        fields = reader.csv([literal_path(unquote(uri)) for uri in uris], multiLine=not by_line)
         names = dict.fromkeys(filter(None, header))
         return fields.select(*[fields[header.index(name)].alias(name) for name in names])
 
-    return stack([lines.select().limit(0), *map(scan, paths)])
+    return stack([lines.select().limit(0), *starmap(scan, layouts)])
 
 
 def records_in_bodies(files: DataFrame, only: Collection[str] | None = None) -> DataFrame:

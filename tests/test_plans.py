@@ -15,6 +15,7 @@ from civicspark.operators.requests import request_fact
 from civicspark.plans.dashboards import published_incidents
 from civicspark.queries.catalog import all_queries
 from civicspark.queries.dataset import Dataset
+from civicspark.sources.csv_files import records_in_folder
 from civicspark.sources.inputs import read_table
 from civicspark.sources.json_pages import decode_request_pages
 from civicspark.warehouse import tables
@@ -150,6 +151,15 @@ def test_a_hot_day_is_written_by_several_tasks(spark, warehouse, setting):
     assert len(data_files(warehouse, tables.RAW_REQUESTS)["2025-01-01"]) > 1
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('"a,""b"', True), ('"a\nb"', False)])
+def test_a_csv_file_is_split_unless_records_span_lines(spark, tmp_path, setting, note, is_split):
+    setting("spark.sql.files.maxPartitionBytes", "16k")
+    (tmp_path / "lots.csv").write_text("lot,note\n" + "".join(f"{n},{note}\n" for n in range(5000)))
+    lots = records_in_folder(spark, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    assert values(lots, "lot") == sorted(map(str, range(5000)))
+    assert (len(set(values(lots, "task"))) > 1) == is_split
+
+
 def test_filters_and_columns_reach_the_scan(spark, small_folder, setting):
     trend = plan_of(all_queries()["request_type_trend"](spark, small_folder)).toString()
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(created_date", trend)
