@@ -6,7 +6,8 @@ extract claims some days, and the last to claim a day replaces it. Applying the
 another would end in the same table, but this way each day is written once.
 
 The table notes which extract each day came from. A later run therefore leaves a day alone unless
-it brings a newer extract, or more rows of the same one.
+it brings a newer extract, or more rows of the same one. A sound extract that was loaded in full
+isn't even decoded again, until it gains a document.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from civicspark import city
 from civicspark.days import DayRange
 from civicspark.functions.numbers import total
+from civicspark.operators.lookups import broadcast_if_small
 from civicspark.operators.relational import constant_frame, count_by, keep_greatest, stack
 from civicspark.schemas import DATE, LONG, columns
 from civicspark.session import materialize
@@ -35,6 +37,7 @@ from civicspark.warehouse.stale_days import mark_stale
 log = logging.getLogger(__name__)
 
 _APPLIED = Table("loads", "applied")
+_SETTLED = Table("loads", "settled")
 
 
 @dataclass(frozen=True)
@@ -197,19 +200,38 @@ def _load(
 ) -> LoadReport:
     """Land, review and apply extracts; with ``again``, also those that their days already have."""
     table = feed.table
+    warehouse.create(table)
+    notes = warehouse.notes(table)
+    waiting = count_by(documents, feed.extract, "documents")
+    settled = []
+    if notes.has(_SETTLED) and not again:
+        unchanged = materialize(notes.read(_SETTLED).join(waiting, waiting.columns))
+        settled.append(unchanged.drop("documents"))
+        known = broadcast_if_small(unchanged.select(*feed.extract))
+        documents = documents.join(known, list(feed.extract), "left_anti")
     landing = land_feed(warehouse, feed, documents, run)
-    extracts = warehouse.publish(feed.audit, review_extracts(feed, landing.entries))
+    verdicts = stack([review_extracts(feed, landing.entries), *settled])
+    extracts = warehouse.publish(feed.audit, verdicts)
     if landing.fault_count:
         log.warning("refused some extracts of %s; see %s", feed.name, warehouse.path(feed.audit))
 
-    # One short row per calendar day, however many extracts or records there are.
-    warehouse.create(table)
-    notes, claims = warehouse.notes(table), _winners(feed, extracts, days)
+    rows_per_day = _apply(warehouse, feed, landing, _winners(feed, extracts, days), again)
+    if not days:
+        sound = extracts.where(~F.col("is_refused"))
+        notes.replace(_SETTLED, sound.join(waiting, list(feed.extract)))
+    return LoadReport(landing, extracts, rows_per_day)
+
+
+def _apply(
+    warehouse: Warehouse, feed: Feed, landing: Landing, claims: DataFrame, again: bool
+) -> dict[date, int]:
+    """Replace the days whose claims outrank what the table has, and give the rows of each."""
+    table, notes = feed.table, warehouse.notes(feed.table)
     applied = notes.read(_APPLIED) if notes.has(_APPLIED) else claims.limit(0)
+    # One short row per calendar day, however many extracts or records there are.
     winners = materialize(_newer(feed, claims, applied, again))
-    rows_per_day = dict(winners.select(table.day, "rows_loaded").collect())
-    if not rows_per_day:
-        return LoadReport(landing, extracts, rows_per_day)
+    if not (rows_per_day := dict(winners.select(table.day, "rows_loaded").collect())):
+        return rows_per_day
 
     mark_stale(warehouse, table, winners)
     rows = landing.records.withColumn(table.day, F.to_date(table.day_of)).join(
@@ -218,7 +240,7 @@ def _load(
     warehouse.replace_days(table, rows, emptied=[day for day, n in rows_per_day.items() if not n])
     notes.replace(_APPLIED, keep_greatest(stack([applied, winners]), [table.day], winners.columns))
     log.info("%s: %d rows on %d days", table.name, sum(rows_per_day.values()), len(rows_per_day))
-    return LoadReport(landing, extracts, rows_per_day)
+    return rows_per_day
 
 
 def _winners(feed: Feed, extracts: DataFrame, days: DayRange | None) -> DataFrame:

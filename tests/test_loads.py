@@ -21,6 +21,7 @@ from tests.helpers import (
     frame,
     page,
     poll,
+    records,
     report,
     request,
     rewritten_days,
@@ -97,6 +98,15 @@ def test_applied_and_older_extracts_rewrite_nothing(spark, warehouse):
     assert values(warehouse.read(tables.RAW_REQUESTS), "unique_key") == LOADED_REQUESTS
 
 
+def test_only_refused_extracts_are_decoded_again(spark, warehouse):
+    pages = frame(spark, "request_pages", REQUEST_PAGES)
+    first = feed_loads.load_requests(warehouse, pages)
+    verdicts = records(first.extracts.drop("rows_per_day"))
+    second = feed_loads.load_requests(warehouse, pages)
+    assert (first.landing.row_count, second.landing.row_count) == (6, 2)
+    assert_same_rows(second.extracts.drop("rows_per_day"), verdicts)
+
+
 def test_a_backfill_changes_only_its_own_days(spark, warehouse):
     before = store(warehouse, tables.RAW_REQUESTS, STORED_REQUESTS)
     days = DayRange(date(2025, 1, 2), date(2025, 1, 5))
