@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from civicspark.models.resolution import errors_by
 from civicspark.operators import incidents, quality
-from civicspark.operators.area_index import COMPONENT_SCORES
-from civicspark.operators.demographics import neighborhood_changes
+from civicspark.operators.area_components import SIGNAL_COLUMNS
+from civicspark.operators.area_index import COMPONENT_SCORES, area_index
+from civicspark.operators.demographics import borough_demographics, neighborhood_changes
 from civicspark.operators.relational import count_by, stack
+from civicspark.operators.risk_features import INCIDENT_COLUMNS, risk_features
 from civicspark.plans import rebuild, refresh
 from civicspark.plans.imports import import_raw_tables
 from civicspark.queries.dataset import NOW, Dataset
-from civicspark.session import run_together
-from civicspark.warehouse import Warehouse, tables
+from civicspark.session import materialize, run_together
+from civicspark.warehouse import Table, Warehouse, tables
 
 
 def daily_refresh(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
@@ -99,12 +101,12 @@ def rebuild_warehouse(spark: SparkSession, folder: str, now: datetime = NOW) ->
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls in every column that should have none."""
-    return quality.check_not_null(_built(Dataset(spark, folder), quality.REQUIRED_COLUMNS))
+    return quality.check_not_null(_built(Dataset(spark, folder)))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """The repeats of every key that should have none."""
-    return quality.check_unique(_built(Dataset(spark, folder), quality.UNIQUE_KEYS))
+    return quality.check_unique(_built(Dataset(spark, folder)))
 
 
 def missing_load_days(spark: SparkSession, folder: str, now: datetime = NOW) -> DataFrame:
@@ -138,18 +140,28 @@ def incident_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.reconciliation(Dataset(spark, folder).raw(tables.RAW_INCIDENTS))
 
 
-def _built(data: Dataset, names: Iterable[str]) -> dict[str, DataFrame]:
-    required = quality.REQUIRED_COLUMNS
-    readers = {
-        "request_fact": lambda: data.requests(*required["request_fact"]),
-        "street_signals": lambda: data.signals(*required["street_signals"]),
-        # With the borough, a derived fact shares its shuffle with the index and the features.
-        "incident_fact": lambda: data.incidents(*required["incident_fact"], "borough"),
-        "clean_alerts": data.alerts,
-        "area_index": data.area_index,
-        "clean_census": data.census,
-        "clean_crosswalk": data.crosswalk,
-        "neighborhood_demographics": data.neighborhoods,
-        "risk_features": data.risk_features,
+def _built(data: Dataset) -> dict[str, DataFrame]:
+    """The tables that have checks. Those that others are derived from are computed only once."""
+
+    def once(table: Table, read: Callable[..., DataFrame], *columns: str) -> DataFrame:
+        return read(*columns) if data.warehouse.has(table) else materialize(read(*columns))
+
+    fact, signals, alerts, neighborhoods = run_together(
+        data.spark,
+        lambda: once(tables.INCIDENT_FACT, data.incidents, "complaint_id", *INCIDENT_COLUMNS),
+        lambda: once(tables.STREET_SIGNALS, data.signals, *SIGNAL_COLUMNS),
+        lambda: once(tables.CLEAN_ALERTS, data.alerts),
+        lambda: once(tables.NEIGHBORHOODS, data.neighborhoods),
+    )
+    index, features = data.published(tables.AREA_INDEX), data.published(tables.RISK_FEATURES)
+    return {
+        "request_fact": data.requests(*quality.REQUIRED_COLUMNS["request_fact"]),
+        "street_signals": signals,
+        "incident_fact": fact,
+        "clean_alerts": alerts,
+        "area_index": index or area_index(signals, fact, alerts),
+        "clean_census": data.census(),
+        "clean_crosswalk": data.crosswalk(),
+        "neighborhood_demographics": neighborhoods,
+        "risk_features": features or risk_features(fact, borough_demographics(neighborhoods)),
     }
-    return {name: readers[name]() for name in names}

@@ -1,7 +1,8 @@
 WITH volumes AS (
-    SELECT borough, (SELECT count(*) FROM recent_incidents r WHERE r.borough = b.borough) AS n,
+    SELECT borough, count(complaint_date) AS n,
         n > 0 AND borough IN ('BRONX', 'BROOKLYN', 'MANHATTAN', 'QUEENS', 'STATEN ISLAND') AS proper
-    FROM (SELECT DISTINCT borough FROM incident_fact) b
+    FROM (SELECT DISTINCT borough FROM incident_fact) LEFT JOIN recent_incidents USING (borough)
+    GROUP BY borough
 ), peaks AS (
     SELECT DISTINCT ON (borough) borough, complaint_day_of_week AS peak_day_of_week,
         complaint_hour AS peak_hour, count(*) AS peak_count
