@@ -12,7 +12,7 @@ from civicspark.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into one link to the smallest in reach.
 
-    A node that is the smallest of its component gets no row. The rounds grow with the logarithm
+    A node that is the smallest of its component gets no row. The passes grow with the logarithm
     of the longest chain, and none adds links. A node with very many neighbours is only aggregated
     and joined, so Spark can divide it.
     """

@@ -29,7 +29,7 @@ from civicspark.session import materialize
 
 MAX_CENTROIDS = 1024
 
-_KMEANS_ROUNDS = 10
+_KMEANS_PASSES = 10
 _ROWS_AT_ONCE = 4096
 _PROBE = "block bigint, id bigint, vector array<double>, cells array<int>"
 _FOUND = "query_id bigint, vec_id bigint, score double, cell int"
@@ -157,7 +157,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
     centroids = points[:count].copy()
-    for _ in range(_KMEANS_ROUNDS):
+    for _ in range(_KMEANS_PASSES):
         homes, sums = _nearest_centroids(points, centroids), np.zeros_like(centroids)
         np.add.at(sums, homes, points)
         sizes = np.bincount(homes, minlength=count)[:, None]
