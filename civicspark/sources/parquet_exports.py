@@ -76,10 +76,10 @@ def decode_exports(exports: DataFrame, schema: StructType) -> DataFrame:
             table = file.read(wanted, use_threads=False)
         except (pa.ArrowException, OSError, UnicodeError):
             return UNREADABLE, [pa.nulls(1, pa.string())] * len(targets)
-        rows = file.metadata.num_rows
+        rows, by_name = file.metadata.num_rows, dict(zip(table.column_names, table.columns))
         missing = pa.nulls(rows or 1, pa.string())
         return RECORD if rows else EMPTY, [
-            as_text(table[found[name]], kind) if rows and name in found else missing
+            as_text(by_name[found[name]], kind) if rows and name in found else missing
             for name, kind in targets
         ]
 
