@@ -113,7 +113,8 @@ def quality_score(weights: np.ndarray, text: Column | str = "text") -> Column:
         products = [weights[indices] @ values for indices, values in vectors]
         return pa.array(sigmoid(np.array(products, np.float64)))
 
-    return score(whole_text(text))
+    # This keeps Spark from moving a filter on the score down to where fewer tasks would run it.
+    return score.asNondeterministic()(whole_text(text))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
