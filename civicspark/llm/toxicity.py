@@ -67,7 +67,7 @@ _LONGEST_TERM = 64
 # A stem reaches words that were never seen, so it needs several forms and few innocent uses.
 _STEM_LENGTHS = range(4, 10)
 _STEM_FORMS = 3
-_STEM_PRECISION = 0.9
+_STEM_PRECISION = 0.8
 
 _BYTES_AT_ONCE = 2**19
 
@@ -91,8 +91,8 @@ class Hit(NamedTuple):
 class ToxicityModel:
     """A lexicon with a confidence for each lower-case term, and how its hits are judged.
 
-    ``harmless`` words resemble a term without being one. A word tolerates one edit for each of the
-    ``edit_lengths`` that it reaches, and a stem none. A cue counts up to ``window`` words away.
+    ``harmless`` words only resemble a term or share a stem. A word tolerates one edit for each of
+    the ``edit_lengths`` that it reaches, and a stem none. A cue counts up to ``window`` words away.
     """
 
     terms: Mapping[str, float]
@@ -203,10 +203,10 @@ def _hits_by_text(
         for place, in_quotes in zip(places.tolist(), quoted.tolist()):
             before = words.between(max(first, place - model.window), place)
             word, *after = words.between(place, min(last, place + 1 + model.window))
-            if not (edits[place] and word in model.harmless):
+            term = terms[matched[place]]
+            if word == term or word not in model.harmless:
                 aimed = not in_quotes and not ADDRESSING_WORDS.isdisjoint(before + after)
                 reported = not aimed and not REPORTING_WORDS.isdisjoint(before)
-                term = terms[matched[place]]
                 hits.append(Hit(word, term, int(edits[place]), bool(in_quotes or reported), aimed))
         yield hits
 
@@ -283,13 +283,13 @@ def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _learn_harmless(scanned: DataFrame, most: int) -> frozenset[str]:
-    """Near misses that several clean texts have, and more of them than toxic ones.
+    """Inexact hits that several clean texts have, and more of them than toxic ones.
 
     Those seen only once remain hits, so the weights learn how often a new one is innocent.
     """
-    near_misses = F.filter("hits", lambda hit: hit["edits"] > 0)["word"]
+    inexact = F.filter("hits", lambda hit: hit["word"] != hit["term"])["word"]
     counts = (
-        scanned.select("id", F.explode(F.array_distinct(near_misses)).alias("word"))
+        scanned.select("id", F.explode(F.array_distinct(inexact)).alias("word"))
         .groupBy("word")
         .agg(F.sum("id").alias("toxic"), F.sum(1 - F.col("id")).alias("clean"))
     )
