@@ -63,8 +63,9 @@ def place_pieces(pieces: DataFrame, length: int, step: int) -> DataFrame:
     places = constant_frame(spark, _places(plan_patterns(demand)), _PLACES)
 
     # Ranks follow a hash, and blocks are ranges of it, so the number of blocks changes nothing.
-    lot = F.hash("doc_id", "start", "ids_crc32").cast("long")
-    block = F.shiftright(lot * block_count(spark), 32)
+    lot = F.hash("doc_id", "start", "ids_crc32").cast("long") + 2**31
+    blocks = np.ceil(block_count(spark) * (demand / max(demand.sum(), 1))).astype(int).tolist()
+    block = F.shiftright(lot * F.element_at(F.lit(blocks), F.col("size").cast("int")), 32)
     identity = ["doc_id", "start", "ids_crc32", "doc_tokens"]
     ranked = with_total_before(sized, "rank", F.lit(1), block, [lot, *identity], keys=["size"])
 
