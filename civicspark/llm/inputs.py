@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicspark.session import configure
+from civicspark.session import configure, set_unless_chosen
+
+# The usual 10,000 rows are a lot of text, and both the JVM and Python hold a batch several times.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,4 +26,5 @@ def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    set_unless_chosen(spark, _SMALL_BATCHES)
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
