@@ -90,7 +90,8 @@ class MultiIndex:
         """
         require_between("trials", trials, 1, 1000)
         tried = materialize(_first_by_hash(self.entries, trials).select("id", "vector"))
-        truth = self._nearest(tried, k, int(self.cells.counts.sum()))
+        cores = tried.sparkSession.sparkContext.defaultParallelism
+        truth = self._nearest(tried.repartition(cores, "id"), k, int(self.cells.counts.sum()))
         homes = truth.groupBy("query_id").agg(F.collect_list("cell")).toDF("id", "cells")
         measured = homes.join(F.broadcast(tried), "id").mapInArrow(
             partial(_depths, self.cells), "depth bigint"
