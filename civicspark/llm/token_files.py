@@ -14,12 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicspark.llm.ordering import IdRanges, with_total_before
+from civicspark.llm.ordering import with_total_before
 from civicspark.llm.tokens import Encoding, checksums, texts_to_encode
 from civicspark.session import materialize
 
 SCHEMA = "doc_id bigint, n_tokens bigint, ids array<int>"
-_LISTED = "doc_id bigint, n_tokens bigint, ids_crc32 bigint"
+_LISTED = (
+    "doc_id bigint, n_tokens bigint,"
+    " split struct<name_length: int, file_name: string, file_block_start: bigint>,"
+    " row_no bigint, ids_crc32 bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -52,13 +56,16 @@ def write_token_files(
     """Encode every whole text and write it to a new folder, which must not exist yet.
 
     Ids ascend within and across files, with null last. An empty text is just its end id, and a
-    repeated row is written each time. Texts are sorted before they are encoded, being the smaller.
+    repeated row is written each time, by several tasks if it has very many copies. Texts are sorted
+    before they are encoded, being the smaller.
     """
     by_id = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     (
         texts_to_encode(docs)
-        .repartitionByRange(max(cores, -(-docs.count() // layout.rows_per_file)), *by_id)
+        .withColumn("salt", F.spark_partition_id())
+        .repartitionByRange(max(cores, -(-docs.count() // layout.rows_per_file)), *by_id, "salt")
+        .drop("salt")
         .sortWithinPartitions(*by_id)
         .mapInArrow(encoding.encode, "doc_id bigint, ids array<int>")
         .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
@@ -73,15 +80,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def token_manifest(stored: DataFrame) -> DataFrame:
-    """Per stored document: its ``start`` in the corpus's stream of ids, its length and CRC-32."""
-    listed = materialize(stored.mapInArrow(_list, _LISTED))
-    ranges = IdRanges(listed, "doc_id")
-    order = ranges.place, "n_tokens", "ids_crc32"
-    placed = with_total_before(listed, "start", F.col("n_tokens"), ranges.number(), order)
+    """Per document of ``read_token_files``: its ``start`` in the stream of ids, length and CRC-32.
+
+    The stream is the files in the order of their numbers, so a start is also right where different
+    texts have one id. Each file split is summed by itself.
+    """
+    name = F.col("_metadata.file_name")
+    # File numbers outgrow their padding, so a longer name comes later.
+    split = F.struct(F.length(name).alias("name_length"), name, "_metadata.file_block_start")
+    rows = stored.withColumns({"split": split, "row_no": F.monotonically_increasing_id()})
+    listed = materialize(rows.mapInArrow(_list, _LISTED))
+    placed = with_total_before(listed, "start", F.col("n_tokens"), F.col("split"), ["row_no"])
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        described = batch.select(["doc_id", "n_tokens"])
-        yield described.append_column("ids_crc32", checksums(batch["ids"]))
+        yield batch.drop_columns("ids").append_column("ids_crc32", checksums(batch["ids"]))

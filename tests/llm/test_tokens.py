@@ -11,7 +11,21 @@ from tokenizers import Tokenizer
 
 from civicspark.llm import token_files, tokens
 from tests.helpers import assert_same_rows, values
-from tests.llm.corpus import ODD_TEXTS, crc32, documents, odd_rows
+from tests.llm.corpus import ODD_TEXTS, crc32, documents, odd_rows, prose
+
+
+def assert_manifest_follows_the_files(spark, folder):
+    """Compare the manifest with the files as another ORC reader sees them, and return those."""
+    files = [orc.read_table(path).to_pylist() for path in sorted(folder.glob("*.orc"))]
+    rows = [row for file in files for row in file]
+    assert rows == sorted(rows, key=lambda row: (row["doc_id"] is None, row["doc_id"]))
+    starts = accumulate((len(row["ids"]) for row in rows), initial=0)
+    manifest = token_files.token_manifest(token_files.read_token_files(spark, str(folder)))
+    assert values(manifest, "start", "doc_id", "n_tokens", "ids_crc32") == [
+        (start, row["doc_id"], len(row["ids"]), crc32(row["ids"]))
+        for start, row in zip(starts, rows)
+    ]
+    return files
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -39,19 +53,33 @@ def test_the_files_give_back_every_document_in_order(spark, tmp_path, encoding,
     stored = token_files.read_token_files(spark, path)
     expected = [{"doc_id": row["doc_id"], "ids": ids_of(row["text"])} for row in odd_rows()]
     assert_same_rows(stored.drop("n_tokens"), expected)
-
-    expected.sort(key=lambda row: (row["doc_id"] is None, row["doc_id"], len(row["ids"])))
-    starts = accumulate((len(row["ids"]) for row in expected), initial=0)
-    listed = values(token_files.token_manifest(stored), "start", "doc_id", "n_tokens", "ids_crc32")
-    assert listed == [
-        (start, row["doc_id"], len(row["ids"]), crc32(row["ids"]))
-        for start, row in zip(starts, expected)
-    ]
+    assert_manifest_follows_the_files(spark, tmp_path / "tokens")
 
     with pytest.raises(AnalysisException, match="exists"):
         token_files.write_token_files(documents(spark, []), path, encoding)
 
 
+def test_one_id_with_many_texts_and_copies_is_spread_over_files(spark, tmp_path, encoding, ids_of):
+    texts = [text for n in range(150) for text in (prose(n, 1 + n % 9), "copy", "copy")]
+    docs = documents(spark, [{"doc_id": 7, "text": text} for text in texts])
+    layout = token_files.Layout(rows_per_file=50)
+    token_files.write_token_files(docs, str(tmp_path / "t"), encoding, layout)
+    files = assert_manifest_follows_the_files(spark, tmp_path / "t")
+    copies = [[row["ids"] for row in file].count(ids_of("copy")) for file in files]
+    assert max(copies) < sum(copies) == 300
+
+
+def test_starts_hold_when_a_file_is_read_in_several_splits(spark, tmp_path, encoding):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "sha1(string(id)) AS text")
+    layout = token_files.Layout(stripe_bytes=2**16, compression="none")
+    token_files.write_token_files(docs, str(tmp_path / "t"), encoding, layout)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert_manifest_follows_the_files(spark, tmp_path / "t")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_look_up_skips_stripes_and_row_groups(spark, tmp_path, encoding):
     docs = spark.range(0, 40_000, 2).selectExpr("id AS doc_id", "sha1(string(id)) AS text")
     layout = token_files.Layout(stripe_bytes=2**16, rows_per_group=1000, compression="none")
