@@ -14,6 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civicspark.functions.casts import convert
+from civicspark.session import materialize
+
+# In a ``monotonically_increasing_id``, the row's number has this many bits below the partition's.
+_ROW_BITS = 33
 
 
 def named(name: str) -> Column:
@@ -88,12 +92,21 @@ def ranked(
 ) -> DataFrame:
     """The rows in order, numbered from 1 in a new first column.
 
-    With a limit each task passes on only its best rows. Without one a single task numbers them
-    all, so the frame must be a summary.
+    With a limit each task passes on only its best rows. Without one the rows are sorted now, and
+    each sorted range numbers its own, so only the sizes of the ranges meet in one task.
     """
+    ordered = frame.orderBy(*order)
     if limit is not None:
-        frame = frame.orderBy(*order).limit(limit)
-    return frame.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias(name), "*")
+        position = F.row_number().over(Window.orderBy(*order))
+        return ordered.limit(limit).select(position.cast("long").alias(name), "*")
+
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(ordered.select(serial, F.struct("*").alias("row")))
+    rows = rows.withColumn("range", F.shiftright("serial", _ROW_BITS))
+    earlier = F.sum("size").over(Window.orderBy("range")) - F.col("size")
+    starts = count_by(rows, ["range"], "size").select("range", earlier.alias("earlier"))
+    position = F.col("earlier") + F.col("serial") % 2**_ROW_BITS + 1
+    return rows.join(starts, "range").select(position.alias(name), "row.*").orderBy(name)
 
 
 def ranked_within(

@@ -10,7 +10,7 @@ from civicspark import schemas
 from civicspark.operators import demographics, lookups, scenarios
 from civicspark.operators.alerts import clean_alerts
 from civicspark.operators.incidents import incident_fact
-from civicspark.operators.relational import conform
+from civicspark.operators.relational import conform, ranked
 from civicspark.operators.requests import request_fact
 from civicspark.plans.dashboards import published_incidents
 from civicspark.queries.catalog import all_queries
@@ -144,6 +144,16 @@ def test_a_repeated_tract_counts_per_pair_without_the_pairs_being_formed(spark):
     assert values(neighborhoods, "tract_count", "total_population") == [(1, 2e10)]
 
 
+@pytest.mark.parametrize("size", [0, 5000])
+def test_a_ranking_without_a_limit_numbers_its_ranges_apart(spark, setting, size):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(size).selectExpr("id", "nullif(id % 3, 0) AS serial")
+    result = ranked(rows, ["serial", F.desc("id")])
+    assert not re.search(r"Window \[[^\n]*row_number", plan_of(result).toString())
+    in_order = sorted(range(size), key=lambda n: (n % 3, -n))
+    assert [(row.rank, row.id) for row in result.collect()] == list(enumerate(in_order, start=1))
+
+
 def test_a_hot_day_is_written_by_several_tasks(spark, warehouse, setting):
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     rows = copies(spark, "raw_requests", request("", "2025-01-01"), 40_000)
