@@ -2,19 +2,28 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder.
 Its result is written as Parquet and read again, so a lost executor costs part of one stage at most.
+
+    spark-submit corpus_pipeline.py DATA OUTPUT [--sequences] [--resume]
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicspark.folders import Folders
 from civicspark.llm import mixing, packing, quality, queries, repeats, simhash
 from civicspark.llm.inputs import read_documents
 from civicspark.llm.tokens import Encoding
-from civicspark.session import scratch_folder
+from civicspark.session import build_session, scratch_folder
 from civicspark.sources.inputs import spread
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the folder's labels, and drop the rows that it rejects.
@@ -51,6 +60,13 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack_documents(spread(docs), encoding)
 
 
+def padded_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same packing as one row of ids for each sequence, padded with the end id."""
+    encoding = Encoding.from_file(queries.TOKENIZER_FILE, queries.PACKED_END_ID)
+    placed = packing.pack_documents(spread(docs), encoding, with_ids=True)
+    return packing.build_sequences(placed, pad_id=encoding.end_id)
+
+
 STAGES = [
     ("quality_filter", keep_good_documents),
     ("near_dedup", drop_near_duplicates),
@@ -60,14 +76,52 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    resume: bool = False,
+    stages: Sequence[Stage] | None = None,
+) -> DataFrame:
     """Apply the stages to the folder's documents, and return the last one's result.
 
     Each stage writes a new folder under ``output``, by default a new one on shared storage.
+    ``resume`` goes on with a run that stopped there, whose input must not have changed: finished
+    stages are read, and an unfinished one is written anew beside its remains, as ``<name>-2``.
     """
     docs = read_documents(spark, sf_dir)
     output = output or scratch_folder(spark, "corpus")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    for name, stage in stages or STAGES:
+        folder, finished = f"{output}/{name}", False
+        if resume:
+            folder, finished = _attempt_to_resume(spark, folder)
+        if not finished:
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents.")
+    parser.add_argument("data", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a shared folder, which gets a subfolder for each stage")
+    parser.add_argument("--sequences", action="store_true", help="end with padded rows of ids")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
+    options = parser.parse_args(arguments)
+    stages = [*STAGES[:-1], ("sequences", padded_sequences)] if options.sequences else STAGES
+    run(build_session(), options.data, options.output, options.resume, stages)
+
+
+def _attempt_to_resume(spark: SparkSession, first: str) -> tuple[str, bool]:
+    """The folder of a stage's finished attempt, or else an unused one, and which of them it is."""
+    folders, folder, attempts = Folders(spark, first), first, count(2)
+    while folders.exists(folder):
+        if folders.exists(f"{folder}/_SUCCESS"):
+            return folder, True
+        folder = f"{first}-{next(attempts)}"
+    return folder, False
+
+
+if __name__ == "__main__":
+    main()
