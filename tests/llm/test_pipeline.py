@@ -7,8 +7,8 @@ import pytest
 
 import corpus_pipeline
 from tests.datasets import read_rows
-from tests.helpers import records
-from tests.llm.corpus import documents, labels, odd_rows
+from tests.helpers import records, values
+from tests.llm.corpus import documents, labels, odd_rows, prose
 
 
 def run(spark, folder, output):
@@ -59,3 +59,45 @@ def test_odd_tables_pass_through(spark, tmp_path, ids_of, rows):
     good, distinct, _, mixed, pieces = run(spark, tmp_path, tmp_path / "stages")
     assert len(good) == len(rows) and len(distinct) == max(0, len(rows) - 3)
     assert_packed_whole(pieces, mixed, ids_of)
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, folder):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def resume(*stages):
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"), True, stages)
+
+    first, second = keeping("first", "doc_id > 0"), keeping("second", "doc_id < 2")
+    resume(first)
+    # Made up for the test: what a killed write leaves behind.
+    remains = tmp_path / "out/second/part-0.parquet"
+    remains.parent.mkdir()
+    remains.write_bytes(b"PAR1")
+
+    assert values(resume(first, second), "text") == values(resume(first, second), "text") == ["b"]
+    assert started == ["first", "second"] and remains.exists()
+
+
+def test_the_command_writes_sequences_that_hold_every_id(spark, tmp_path, ids_of):
+    texts = [prose(n, 100 * n + 50) for n in range(12)]
+    documents(spark, texts + texts[:3]).write.parquet(str(tmp_path / "documents.parquet"))
+    labels(spark, "quality", []).write.parquet(str(tmp_path / "labels.parquet"))
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out"), "--sequences"])
+
+    restored = [[] for _ in texts]
+    pieces = [
+        (piece["start"], piece["doc_id"], sequence["ids"][piece["offset"] :][: piece["length"]])
+        for sequence in pq.read_table(tmp_path / "out/sequences").to_pylist()
+        for piece in sequence["pieces"]
+    ]
+    for _, doc_id, ids in sorted(pieces):
+        restored[doc_id] += ids
+    assert restored == list(map(ids_of, texts))
