@@ -140,6 +140,25 @@ def build_index(
     return MultiIndex(cells, assigned.withColumn("block", _block_of(cells)))
 
 
+def could_be_nearest(
+    vectors: np.ndarray, squares: np.ndarray, query: np.ndarray, count: int
+) -> np.ndarray:
+    """Mark a superset of the ``count`` vectors nearest the query, and of all that tie with them.
+
+    Dot products and the vectors' summed ``squares`` estimate distances much faster than differences
+    give them. A vector is ruled out only if it is too far whatever the rounding errors were.
+    """
+    if len(vectors) <= count:
+        return np.ones(len(vectors), bool)
+    floats = np.finfo(np.float64)
+    with np.errstate(over="ignore", invalid="ignore"):
+        sizes = squares + query @ query
+        estimates = sizes - 2 * np.einsum("ij,j->i", vectors, query)
+        errors = 8 * (len(query) + 2) * (floats.eps * sizes + floats.tiny)
+        estimates[np.isinf(estimates)] = np.nan
+        return ~(estimates - errors > np.partition(estimates + errors, count - 1)[count - 1])
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     sound = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
@@ -239,8 +258,10 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _best_of_visits(entries: pa.RecordBatch, visits: pa.RecordBatch, k: int) -> pa.RecordBatch:
     ids, homes = entries["id"].to_numpy(), entries["cell"].to_numpy()
     vectors, chosen, scores = _matrix(entries["vector"]), [], []
+    squares = np.einsum("ij,ij->i", vectors, vectors)
     for query, cells in zip(each_array(visits["vector"]), each_array(visits["cells"])):
         rows = np.flatnonzero(np.isin(homes, cells))
+        rows = rows[could_be_nearest(vectors.take(rows, axis=0), squares[rows], query, k + 1)]
         distances = np.linalg.norm(vectors[rows] - query, axis=1)
         best = np.lexsort([ids[rows], distances])[: k + 1]
         chosen.append(rows[best])

@@ -79,3 +79,16 @@ def test_the_query_finds_nine_in_ten_true_neighbours(spark, corpus_folder):
     assert recall(found, brute_force(vectors, [n for n in vectors if n % 10 == 0], 10)) >= 0.9
     for query, key, score in values(found, "query_id", "vec_id", "score"):
         assert score == pytest.approx(math.dist(vectors[query], vectors[key]), rel=1e-12)
+
+
+@pytest.mark.parametrize("scale", [1e-170, 1e-160, 1.0, 1e148, 1e153, 1e200])
+@pytest.mark.parametrize("offset", [0.0, 1e5, 1e9])
+def test_estimates_rule_out_no_nearest_vector_and_no_tie(scale, offset):
+    vectors = (np.random.default_rng(1).integers(-2, 3, (2000, 6)) / 10 + offset) * scale
+    with np.errstate(over="ignore"):
+        squares = (vectors**2).sum(1)
+        for query in vectors[:50]:
+            distances = np.linalg.norm(vectors - query, axis=1)
+            marked = multi_index.could_be_nearest(vectors, squares, query, 11)
+            assert marked[distances <= np.sort(distances)[10]].all()
+            assert marked.sum() < 100 or (scale, offset) != (1.0, 0.0)
