@@ -3,11 +3,14 @@
 A unit is a run of words, compared without regard to ASCII case or to the white space between
 them. Its earliest occurrence, by ``doc_id`` and then by position, stays. All others go.
 
-Every line of some length is a unit. A passage that was pasted into the middle of a line, or that
+Every line with a word is a unit. A passage that was pasted into the middle of a line, or that
 is wrapped differently, matches no line, so overlapping runs of words are units too. They begin
 where the words themselves say (mod-minimizers; Groot Koerkamp and Pibiri, 2024), which takes
 about one run in nine and yet the same ones from every copy of a passage.
 
+Very short lines also meet by chance, so their count in the corpus tells whether they are repeats.
+Whole texts are compared with each other as well, so that no such line is left of a copy.
+
 Digests have 64 bits. Of a trillion distinct units, one in some twenty million meets another.
 """
 
@@ -33,7 +36,7 @@ from civicspark.llm.texts import (
 )
 from civicspark.session import materialize
 
-_UNIT = "digest bigint, place bigint, variant int, start int, end int, again boolean"
+_UNIT = "digest bigint, place bigint, variant int, start int, end int, needed int, again boolean"
 _CUT = "text string, removed array<struct<start: bigint, end: bigint, first_doc_id: bigint>>"
 _BYTES_AT_ONCE = 2**21
 
@@ -42,19 +45,25 @@ _BYTES_AT_ONCE = 2**21
 class Units:
     """Which runs of words are compared.
 
-    A line needs ``line_words`` words, because headings and short phrases recur in unrelated texts.
+    A line's later occurrences go if together they have ``repeated_words`` words: by default, if the
+    corpus has a line of one word four times, a line of two three times, or any longer one twice.
+    So do a whole text's, whose start and end count as a word each: by default, every copy goes.
     Any repeated passage of ``passage_words`` or more is found, and removed but for at most
     ``passage_words - run_words`` words at either end. Equal values hash every run.
     """
 
-    line_words: int = 20
+    repeated_words: int = 3
     passage_words: int = 50
     run_words: int = 40
 
     def __post_init__(self) -> None:
-        if self.line_words < 1 or not self.run_words <= self.passage_words < 2 * self.run_words:
+        if self.repeated_words < 1 or not self.run_words <= self.passage_words < 2 * self.run_words:
             raise ValueError("lines need a word, and runs more than half of a passage's words")
 
+    def needed(self, words: np.ndarray | int) -> np.ndarray:
+        """How often a unit of so many words must occur to be a repeat and not a chance match."""
+        return np.where(words < self.run_words, 2 + (self.repeated_words - 1) // words, 2)
+
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """``doc_id``, the remaining ``text``, ``removed_chars`` and ``removed`` for every row.
@@ -81,29 +90,31 @@ def later_occurrences(docs: DataFrame, units: Units) -> DataFrame:
 
     Tasks reduce each digest to one row before the shuffle, and the digests that span documents
     are stored, which lets the join divide a passage that a third of the corpus has. Hashing twice
-    is cheaper than keeping all units in between.
+    is cheaper than keeping all units in between. A very short line is counted wherever it stands,
+    also within one text or in a repeated row.
     """
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     found = texts.select("key.*", "text").mapInArrow(partial(_list_units, units), _UNIT)
+    very_short = F.col("needed") > 2
     shared = materialize(
-        found.where(~F.col("again"))
+        found.where(~F.col("again") | very_short)
         .groupBy("digest")
         .agg(F.min("place").alias("first"), F.count("*").alias("times"))
         .where(F.col("times") > 1)
-        .select("digest", "first")
     )
     span = F.struct("start", "end", F.coalesce("first", "place").alias("first"))
     return (
         found.join(shared, "digest", "left")
         .where(F.col("again") | (F.col("first") < F.col("place")))
+        .where(~very_short | (F.col("times") >= F.col("needed")))
         .groupBy("place", "variant")
         .agg(F.sort_array(F.collect_set(span)).alias("spans"))
         .select(F.struct("place", "variant").alias("key"), "spans")
     )
 
 
-def units_of(data: bytes, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The digests of a text's units in order, and the bytes at which they start and end."""
+def units_of(data: bytes, units: Units) -> tuple[np.ndarray, ...]:
+    """Each unit's digest, its start and end in bytes, and the count that makes it a repeat."""
     hashes = word_hashes(data.lower().split())
     codes = np.frombuffer(data, np.uint8)
     in_word = (codes != ord(" ")) & (codes - np.uint8(ord("\t")) > ord("\r") - ord("\t"))
@@ -111,14 +122,19 @@ def units_of(data: bytes, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndar
 
     breaks = np.searchsorted(starts, np.flatnonzero(codes == ord("\n")))
     edges = np.concatenate([[0], breaks, [len(hashes)]])
-    lines, runs = np.flatnonzero(np.diff(edges) >= units.line_words), _chosen_runs(hashes, units)
+    lines, runs = np.flatnonzero(np.diff(edges)), _chosen_runs(hashes, units)
     # A line that is also a run must be listed once, or it would pass for a repeat of itself.
     packed = np.union1d(edges[lines] << 32 | edges[lines + 1], runs << 32 | runs + units.run_words)
     firsts, lasts = np.divmod(packed, 2**32)
 
     words = memoryview(hashes)
     digests = word_hashes([words[a:b] for a, b in zip(firsts.tolist(), lasts.tolist())])
-    return digests, starts[firsts], ends[lasts - 1]
+    parts = digests, starts[firsts], ends[lasts - 1], units.needed(lasts - firsts)
+    if not len(hashes):
+        return parts
+    # Inverting its digest tells a whole text from a line with the same words.
+    whole = ~word_hashes([words]), starts[:1], ends[-1:], [units.needed(len(hashes) + 2)]
+    return tuple(map(np.concatenate, zip(parts, whole)))
 
 
 def _chosen_runs(hashes: np.ndarray, units: Units) -> np.ndarray:
@@ -143,7 +159,7 @@ def _list_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for batch in batches:
         for rows in slices_by_size(batch["text"], _BYTES_AT_ONCE):
             found = [units_of(data, units) for data in each(batch["text"][rows].cast(pa.binary()))]
-            digests, starts, ends = zip(*found)
+            digests, starts, ends, needed = zip(*found)
             owners = np.repeat(np.arange(rows.start, rows.stop), [len(own) for own in digests])
             columns = {
                 "digest": np.concatenate(digests).view(np.int64),
@@ -151,6 +167,7 @@ def _list_units(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 "variant": batch["variant"].take(owners),
                 "start": np.concatenate(starts, dtype=np.int32),
                 "end": np.concatenate(ends, dtype=np.int32),
+                "needed": np.concatenate(needed, dtype=np.int32),
                 "again": np.concatenate([occurred_before(own) for own in digests]),
             }
             yield pa.record_batch(columns)

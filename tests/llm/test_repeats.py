@@ -35,6 +35,30 @@ def test_a_line_stays_only_where_it_comes_first(spark):
     assert {cut["first_doc_id"] for row in rows for cut in row["removed"]} == {0}
 
 
+def test_a_short_line_goes_from_its_second_occurrence(spark):
+    lines = [prose(f"line {words}", words) for words in range(3, 20)]
+    texts = [f"{prose(n)}\n{line}" for n, line in enumerate(lines * 2)]
+    expected = texts[: len(lines)] + [prose(n) for n in range(len(lines), len(texts))]
+    assert [row["text"] for row in cleaned(spark, texts)] == expected
+
+
+def test_a_very_short_line_goes_only_if_the_corpus_has_it_often(spark):
+    rare, frequent = ["Notes"] * 3 + ["The end"] * 2, ["Share"] * 3 + ["Read more"] * 2
+    lines = [*rare, "Share", "Read more", *frequent]
+    texts = [f"{prose(n)}\n{line}" for n, line in enumerate(lines)]
+    kept = len(lines) - len(frequent)
+    expected = texts[:kept] + [prose(n) for n in range(kept, len(lines))]
+    rows = cleaned(spark, [*texts, "Yes\nNo\nYes\nNo\nNo\nNo"])
+    assert [row["text"] for row in rows] == [*expected, "Yes\nNo\nYes"]
+
+
+def test_nothing_is_left_of_a_copy_however_short_its_lines(spark):
+    texts = ["Hello", "Good day", "Milk\nEggs", f"Title\n{prose(1)}\nEnd"]
+    unrelated = f"Hello\n{prose(2)}"
+    rows = cleaned(spark, [unrelated, *texts, *texts])
+    assert [row["text"] for row in rows] == [unrelated, *texts] + [""] * len(texts)
+
+
 def test_texts_without_repeats_stay_whatever_the_length_of_their_lines(spark):
     texts = ["\n".join(prose(f"{n} {words}", words) for n in range(60)) for words in range(1, 60)]
     assert [row["text"] for row in cleaned(spark, texts)] == texts
