@@ -21,9 +21,12 @@ class TermMatcher:
     """Matches whole words to terms, each term within its own number of edits.
 
     A term that closes with ``ANY_ENDING`` is a stem, after which further letters cost nothing.
+    With ``swaps``, two adjacent letters in the wrong order are one edit and not two.
     """
 
-    def __init__(self, terms: Sequence[str], allowed_edits: Sequence[int]) -> None:
+    def __init__(
+        self, terms: Sequence[str], allowed_edits: Sequence[int], swaps: bool = False
+    ) -> None:
         letters = sorted({ord(letter) for term in terms for letter in term})
         # Symbol 0 stands for every letter that no term has.
         self._symbol_of = np.zeros(max(letters, default=0) + 2, np.int32)
@@ -33,8 +36,12 @@ class TermMatcher:
         self._most_edits: dict[int, int] = {0: max(allowed_edits, default=0)}
         self._term_at: dict[int, int] = {}
         self._ending_of: dict[int, int] = {}
+        self._swaps_at: dict[tuple[int, int], set[int]] = {}
+        self._swap_end: dict[int, tuple[int, int]] = {}
         for number, term in enumerate(terms):
             self._add_term(number, term)
+        if swaps:
+            self._add_swaps()
 
         self._numbers: dict[frozenset, int] = {}
         self._states: list[dict[int, int]] = []
@@ -74,6 +81,17 @@ class TermMatcher:
             self._most_edits[node] = max(self._most_edits.get(node, 0), self._allowed[number])
         self._term_at.setdefault(path[-1], number)
 
+    def _add_swaps(self) -> None:
+        """Give every two steps of the trie a detour that reads their letters in reverse."""
+        for node in range(len(self._children)):
+            for first, child in self._children[node].items():
+                for second, target in self._children[child].items():
+                    halfway = len(self._children)
+                    self._children.append({})
+                    self._most_edits[halfway] = self._most_edits[target]
+                    self._swaps_at.setdefault((node, second), set()).add(halfway)
+                    self._swap_end[halfway] = first, target
+
     def _follow(self, links: dict[int, int], key: int) -> int:
         """The node that a link leads to, made if there is none yet."""
         if links.setdefault(key, len(self._children)) == len(self._children):
@@ -90,9 +108,15 @@ class TermMatcher:
         return following
 
     def _moves(self, state: int, symbol: int) -> list[tuple[int, int]]:
-        """Where a letter leads if it is surplus, if it matches, or if it replaces another."""
+        """Where a letter leads if it is surplus, matches, replaces another or is swapped."""
         moves = []
         for node, edits in self._states[state].items():
+            if node in self._swap_end:
+                expected, target = self._swap_end[node]
+                if expected == symbol:
+                    moves.append((target, edits))
+                continue
+            moves += [(halfway, edits + 1) for halfway in self._swaps_at.get((node, symbol), ())]
             moves.append((node, edits + (self._ending_of.get(node) != node)))
             for expected, child in self._children[node].items():
                 moves.append((child, edits + (expected != symbol)))

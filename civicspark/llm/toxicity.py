@@ -5,6 +5,9 @@ if it stands in quotation marks or closely follows a word such as "called", and
 someone if a word such as "you" is near. A small logistic regression weighs the direct uses, the
 misspelled and the aimed ones among them, and the mentions.
 
+An evident disguise, such as a masked or doubled letter, counts like the term itself. Any other edit
+of a short term or a stem often gives an ordinary word, so these doubtful hits have their own weight.
+
 The lexicon is learned from labelled texts, so it fits their languages, and may be seeded. It holds
 words, and stems such as ``idiot*`` for those that take many endings.
 """
@@ -54,9 +57,13 @@ _QUOTATION = re.compile(
 
 # Signs that are put into a word to disguise it.
 _MASKS = [ord(sign) for sign in "*@$!"]
+_LOOKALIKES = str.maketrans("v", "u")
+
+# Terms of up to this many letters have many ordinary words as neighbours.
+_SHORT_TERM = 4
 
 # The intercept and the weights of the evidence before any label is seen, and how firmly they hold.
-_PRIOR_WEIGHTS = (-3.0, 5.0, -0.5, 2.0, 0.5)
+_PRIOR_WEIGHTS = (-3.0, 5.0, -0.5, 2.0, 0.5, 2.5)
 _PRIOR_STRENGTH = 0.5
 
 # The share of toxic texts among those with a real term, and the odds that a word is one.
@@ -92,18 +99,19 @@ class ToxicityModel:
     """A lexicon with a confidence for each lower-case term, and how its hits are judged.
 
     ``harmless`` words only resemble a term or share a stem. A word tolerates one edit for each of
-    the ``edit_lengths`` that it reaches, and a stem none. A cue counts up to ``window`` words away.
+    the ``edit_lengths`` that it reaches, and a stem for each that it exceeds. A swap of adjacent
+    letters is one edit. A cue counts up to ``window`` words away.
     """
 
     terms: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
-    edit_lengths: tuple[int, ...] = (5, 12)
+    edit_lengths: tuple[int, ...] = (4, 12)
     window: int = 4
 
     def allowed_edits(self, term: str) -> int:
         """How far a word may be from the term and still be a hit."""
-        return 0 if term.endswith(ANY_ENDING) else sum(len(term) >= n for n in self.edit_lengths)
+        return sum(len(term) >= n for n in self.edit_lengths)
 
 
 def train_toxicity_model(
@@ -174,23 +182,30 @@ def _scan_batches(
     model: ToxicityModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     terms = sorted(model.terms, key=lambda term: (-model.terms[term], term))
-    matcher = TermMatcher(terms, [model.allowed_edits(term) for term in terms])
+    allowed = [model.allowed_edits(term) for term in terms]
+    reliable = [0 if _is_easily_met(term) else edits for term, edits in zip(terms, allowed)]
+    matchers = [TermMatcher(terms, edits, swaps=True) for edits in (allowed, reliable)]
     kinds = pa.string(), pa.string(), pa.int32(), pa.bool_(), pa.bool_()
     hit_type = pa.list_(pa.struct(zip(Hit._fields, kinds)))
     for batch in batches:
         for rows in slices_by_size(batch["text"], _BYTES_AT_ONCE):
             words = _Words(each(batch["text"][rows]))
-            hits = list(_hits_by_text(words, matcher, terms, model))
+            hits = list(_hits_by_text(words, matchers, terms, model))
             evidence = [_evidence(own, model) for own in hits]
             columns = {"evidence": evidence, "hits": pa.array(hits, hit_type)}
             yield pa.record_batch({"id": batch["id"][rows]} | columns)
 
 
 def _hits_by_text(
-    words: _Words, matcher: TermMatcher, terms: list[str], model: ToxicityModel
+    words: _Words, matchers: list[TermMatcher], terms: list[str], model: ToxicityModel
 ) -> Iterator[list[Hit]]:
-    edits, matched = matcher.match(words.points, words.starts, words.ends)
+    wide, reliable = matchers
+    edits, matched = wide.match(words.points, words.starts, words.ends)
     found = np.flatnonzero(matched != NO_TERM)
+    # A misspelled long term is often as near to its own stem, which would make it doubtful.
+    their_edits, theirs = reliable.match(words.points, words.starts[found], words.ends[found])
+    better = theirs != NO_TERM
+    edits[found[better]], matched[found[better]] = their_edits[better], theirs[better]
     for text, places in enumerate(np.split(found, np.searchsorted(found, words.first_words[1:-1]))):
         if not len(places):
             yield []
@@ -211,18 +226,42 @@ def _hits_by_text(
         yield hits
 
 
+def _is_easily_met(term: str) -> bool:
+    return len(term) <= _SHORT_TERM or term.endswith(ANY_ENDING)
+
+
+def _is_doubtful(hit: Hit) -> bool:
+    return hit.edits > 0 and _is_easily_met(hit.term) and not _is_disguised(hit)
+
+
+def _is_disguised(hit: Hit) -> bool:
+    """Whether the word has a sign or digit, or the term's letters doubled, swapped or imitated."""
+    word, term = hit.word.translate(_LOOKALIKES), hit.term.translate(_LOOKALIKES)
+    letters = term.removesuffix(ANY_ENDING)
+    parts = [word] if letters == term else [word[: len(letters)], word[: len(letters) + 1]]
+    doubled = {letters[: n + 1] + letters[n:] for n in range(len(letters))}
+    return any(
+        part in doubled
+        or sorted(part) == sorted(letters)
+        or not all(sign.isalpha() or sign in letters for sign in part)
+        for part in parts
+    )
+
+
 def _evidence(hits: list[Hit], model: ToxicityModel) -> list[float]:
-    """The direct uses, what misspellings add to them, the aimed uses, and the mentions."""
+    """The direct uses, what misspellings add, the aimed uses, the mentions, the doubtful uses."""
 
     def amount(counted: Iterable[Hit]) -> float:
         return math.log1p(sum(model.terms[hit.term] for hit in counted))
 
-    direct = [hit for hit in hits if not hit.mentioned]
+    clear = [hit for hit in hits if not _is_doubtful(hit)]
+    direct = [hit for hit in clear if not hit.mentioned]
     return [
         amount(direct),
-        amount(direct) - amount(hit for hit in direct if not hit.edits),
+        amount(direct) - amount(hit for hit in direct if not hit.edits or _is_disguised(hit)),
         amount(hit for hit in direct if hit.aimed),
-        amount(hit for hit in hits if hit.mentioned),
+        amount(hit for hit in clear if hit.mentioned),
+        amount(hit for hit in hits if not hit.mentioned) - amount(direct),
     ]
 
 

@@ -41,6 +41,42 @@ def test_the_automaton_finds_the_nearest_term_within_its_edits():
         assert nearest == min((d for d in distances if d[0] <= allowed[d[1]]), default=[0, NO_TERM])
 
 
+def test_a_swap_of_adjacent_letters_is_one_edit():
+    def distance_with_a_swap(word, term):
+        swapped = [word[:n] + word[n + 1] + word[n] + word[n + 2 :] for n in range(len(word) - 1)]
+        return min([distance_to(word, term), *(1 + distance_to(other, term) for other in swapped)])
+
+    draw, terms = random.Random(2), ["abca", "abbé", "cébab", "bacéa*"]
+    words = ["".join(draw.choices("abcé", k=draw.randint(3, 6))) for _ in range(2000)]
+    edges = np.array([0, *accumulate(map(len, words))])
+    matcher = TermMatcher(terms, [1] * len(terms), swaps=True)
+    found = matcher.match(code_points("".join(words)), edges[:-1], edges[1:])
+    for word, *nearest in zip(words, *found):
+        distances = [[distance_with_a_swap(word, term), n] for n, term in enumerate(terms)]
+        assert nearest == min((d for d in distances if d[0] <= 1), default=[0, NO_TERM])
+
+
+def test_short_terms_and_stems_tolerate_an_edit(spark):
+    # Misspellings made up for the test.
+    disguised = ["sc*m", "scvm", "scuum", "idoit", "stuipd", "stupd", "id1otic", "idoits"]
+    model = toxicity.ToxicityModel(
+        dict.fromkeys(["scum", "idiot*", "stupi*", "stupid"], 1.0), harmless=frozenset({"scrum"})
+    )
+    scored = toxicity.score_toxicity(documents(spark, [*disguised, "scam", "scrum"]), model)
+    *found, doubtful, harmless = sorted(records(scored), key=lambda row: row["doc_id"])
+    assert [row["predicted"] for row in found] == [1] * len(disguised)
+    assert [hit["term"] for hit in doubtful["hits"]] == ["scum"] and not harmless["hits"]
+    assert harmless["score"] < doubtful["score"] < toxicity.THRESHOLD
+
+
+def test_a_disguise_counts_even_if_other_misspellings_proved_innocent(spark):
+    # Misspellings made up for the test.
+    cases = {"sc*m": 1, "stuipd": 1, "stuupid": 1, "scam": 0, "stupad": 0}
+    model = toxicity.ToxicityModel({"scum": 1.0, "stupid": 1.0}, weights=(-3, 5, -5, 0, 0, 0))
+    scored = toxicity.score_toxicity(documents(spark, list(cases)), model)
+    assert values(scored, "doc_id", "predicted") == list(enumerate(cases.values()))
+
+
 def test_misspellings_count_and_quotations_dont(spark):
     cases = {
         "What a GRUMBLEWORT.": 1,
