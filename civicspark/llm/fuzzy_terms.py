@@ -118,8 +118,11 @@ class TermMatcher:
                 continue
             moves += [(halfway, edits + 1) for halfway in self._swaps_at.get((node, symbol), ())]
             moves.append((node, edits + (self._ending_of.get(node) != node)))
-            for expected, child in self._children[node].items():
-                moves.append((child, edits + (expected != symbol)))
+            children = self._children[node]
+            if edits < self._most_edits[node]:
+                moves += [(child, edits + (own != symbol)) for own, child in children.items()]
+            elif symbol in children:
+                moves.append((children[symbol], edits))
         return moves
 
     def _state_of(self, moves: list[tuple[int, int]]) -> int:
@@ -140,5 +143,5 @@ class TermMatcher:
         return number
 
     def _nearest_term(self, reached: dict[int, int]) -> tuple[int, int]:
-        ends = [(reached[node], self._term_at[node]) for node in reached.keys() & self._term_at]
+        ends = [(reached[node], self._term_at[node]) for node in reached if node in self._term_at]
         return min((end for end in ends if end[0] <= self._allowed[end[1]]), default=(0, NO_TERM))

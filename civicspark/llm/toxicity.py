@@ -120,19 +120,17 @@ def train_toxicity_model(
     label: str = "toxic",
     seed_terms: Iterable[str] = (),
     max_examples: int = 40_000,
-    max_terms: int = 5_000,
-    max_harmless: int = 100_000,
 ) -> ToxicityModel:
     """Learn the lexicon, its harmless neighbours and the weights from a bounded labelled sample.
 
     ``labelled_sample`` says which texts count. Without any, the seed terms and the prior weights
-    make the model.
+    make the model. Every term and harmless word that qualifies is kept: the sample bounds them.
     """
     sample = labelled_sample(docs, labels, label, max_examples)
     texts = materialize(sample.select(F.col("label").cast("long").alias("id"), "text"))
     seeds = dict.fromkeys((term.lower() for term in seed_terms if term), 1.0)
-    model = ToxicityModel(_learn_terms(texts, max_terms) | seeds)
-    model = replace(model, harmless=_learn_harmless(_scan(texts, model), max_harmless))
+    model = ToxicityModel(_learn_terms(texts) | seeds)
+    model = replace(model, harmless=_learn_harmless(_scan(texts, model)))
     return replace(model, weights=_fit_weights(_scan(texts, model)))
 
 
@@ -265,7 +263,7 @@ def _evidence(hits: list[Hit], model: ToxicityModel) -> list[float]:
     ]
 
 
-def _learn_terms(texts: DataFrame, most: int) -> dict[str, float]:
+def _learn_terms(texts: DataFrame) -> dict[str, float]:
     """The words and stems that are likelier terms than not, each with that probability.
 
     A word's toxic uses count only if their neighbours differ, so that the words of a much copied
@@ -286,8 +284,7 @@ def _learn_terms(texts: DataFrame, most: int) -> dict[str, float]:
         + F.col("clean") * math.log((1 - _TERM_PRECISION) / (1 - base_rate))
     )
     likely = counts.unionByName(_stems(counts)).where(log_odds > 0)
-    best = likely.orderBy(log_odds.desc(), "word").limit(most)
-    return dict(best.select("word", _probability(log_odds)).collect())
+    return dict(likely.select("word", _probability(log_odds)).collect())
 
 
 def _stems(counts: DataFrame) -> DataFrame:
@@ -321,7 +318,7 @@ def _list_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_struct_array(pa.array(short, pa.struct(schema)))
 
 
-def _learn_harmless(scanned: DataFrame, most: int) -> frozenset[str]:
+def _learn_harmless(scanned: DataFrame) -> frozenset[str]:
     """Inexact hits that several clean texts have, and more of them than toxic ones.
 
     Those seen only once remain hits, so the weights learn how often a new one is innocent.
@@ -333,7 +330,7 @@ def _learn_harmless(scanned: DataFrame, most: int) -> frozenset[str]:
         .agg(F.sum("id").alias("toxic"), F.sum(1 - F.col("id")).alias("clean"))
     )
     harmless = counts.where(F.col("clean") > F.greatest("toxic", F.lit(1)))
-    return frozenset(row.word for row in harmless.orderBy(F.desc("clean"), "word").take(most))
+    return frozenset(row.word for row in harmless.select("word").collect())
 
 
 def _fit_weights(scanned: DataFrame) -> tuple[float, ...]:

@@ -117,6 +117,16 @@ def test_terms_are_learned_but_not_copied_words_or_harmless_neighbours(spark):
     assert values(scored, "doc_id", "predicted") == list(enumerate([1, 1, 1, 1, 0, 0, 0]))
 
 
+def test_a_large_lexicon_keeps_every_term(spark):
+    draw = random.Random(3)
+    terms = sorted({"".join(draw.choices("bcdfghjklmnpqrstwxz", k=7)) for _ in range(5_100)})
+    toxic = [" ".join(draw.sample(terms, len(terms))) for _ in range(8)]
+    clean = [" ".join(map(str, range(1_000)))] * 160
+    marks = labels(spark, "toxic", enumerate([1] * len(toxic) + [0] * len(clean)))
+    model = toxicity.train_toxicity_model(documents(spark, toxic + clean), marks)
+    assert set(terms) <= set(model.terms)
+
+
 def test_odd_rows_are_scored_whatever_there_is_to_learn(spark):
     docs = documents(spark, odd_rows())
     for marks in ([], [(row["doc_id"], n % 2) for n, row in enumerate(odd_rows())]):
