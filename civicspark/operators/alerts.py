@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicspark import city, schemas
 from civicspark.functions.choices import first_match, lookup
 from civicspark.functions.text import contains_any, non_empty_or, strip
-from civicspark.operators.relational import keep_greatest
+from civicspark.operators.relational import keep_greatest, keep_greatest_by_day
 from civicspark.sources.alert_feeds import DEFAULT_ALERT_TYPE
 
 # How much an alert disrupts: the first rule whose column contains one of its terms, in any case.
@@ -59,18 +59,20 @@ def alert_route_boroughs(raw: DataFrame) -> DataFrame:
     return _per_borough(per_route).select("mode", "route_id", "borough_hint", "alert_count")
 
 
-def clean_alerts(raw: DataFrame) -> DataFrame:
+def clean_alerts(raw: DataFrame, by_day: bool = False) -> DataFrame:
     """One weighted row per snapshot day, alert, route and borough.
 
     The copy updated last wins, then the one polled last, then the greatest row. Boroughs follow
-    from the route, so they are added after the shuffle instead of multiplying it.
+    from the route, so they are added after the shuffle instead of multiplying it. With ``by_day``
+    the rows come gathered for writing to day folders.
     """
     routes = alert_routes(raw).withColumn("snapshot_date", F.to_date("snapshot_ts"))
-    latest = keep_greatest(
-        routes,
-        keys=["snapshot_date", "mode", "alert_id", "route_id"],
-        order=["updated_at_ts", *schemas.RAW_ALERTS.names],
-    )
+    keys = ["snapshot_date", "mode", "alert_id", "route_id"]
+    order = ["updated_at_ts", *schemas.RAW_ALERTS.names]
+    if by_day:
+        latest = keep_greatest_by_day(routes, keys, order, "snapshot_ts")
+    else:
+        latest = keep_greatest(routes, keys, order)
     weight = first_match(
         ((contains_any(F.lower(name), terms), value) for name, terms, value in WEIGHT_RULES),
         DEFAULT_WEIGHT,

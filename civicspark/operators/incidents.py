@@ -14,7 +14,12 @@ from civicspark import city, schemas
 from civicspark.functions.choices import first_match
 from civicspark.functions.text import clean_label, upper_stripped
 from civicspark.functions.times import at_clock_time, weekday
-from civicspark.operators.relational import columns_through, count_by, keep_greatest
+from civicspark.operators.relational import (
+    columns_through,
+    count_by,
+    keep_greatest,
+    keep_greatest_by_day,
+)
 
 # Borough values of a police report that name no place.
 PLACEHOLDER_BOROUGHS = ("", "(NULL)", "NULL", "N/A", "UNKNOWN")
@@ -59,12 +64,14 @@ def within_city(latitude: Column, longitude: Column) -> Column:
     return latitude.between(*city.LATITUDES) & longitude.between(*city.LONGITUDES)
 
 
-def incident_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def incident_fact(
+    raw: DataFrame, columns: Sequence[str] | None = None, by_day: bool = False
+) -> DataFrame:
     """One cleaned row per complaint that has a start, a borough and a point in the city.
 
     Among a complaint's usable copies, in either source, the one reported last wins, then the one
     that began last, then the greatest row. Name the ``columns`` when only some are needed; the
-    rows are the same and cost less.
+    rows are the same and cost less. With ``by_day`` they come gathered for writing to day folders.
     """
     columns = columns or schemas.INCIDENT_FACT.names
     began = at_clock_time(F.col("cmplnt_fr_dt"), F.col("cmplnt_fr_tm"))
@@ -72,7 +79,10 @@ def incident_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
     needed = [_MADE_FROM[name] for name in columns if name in _MADE_FROM]
     order = ["rpt_dt", "complaint_start_ts", *columns_through(schemas.RAW_INCIDENTS.names, needed)]
-    latest = keep_greatest(usable, ["cmplnt_num"], order)
+    if by_day:
+        latest = keep_greatest_by_day(usable, ["cmplnt_num"], order, "complaint_start_ts")
+    else:
+        latest = keep_greatest(usable, ["cmplnt_num"], order)
 
     start = F.col("complaint_start_ts")
     cleaned = {

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
+from operator import and_
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +20,10 @@ from civicspark.session import materialize
 # In a ``monotonically_increasing_id``, the row's number has this many bits below the partition's.
 _ROW_BITS = 33
 
+# A key with more copies than this is hot. Only the hottest are listed, so the list stays small.
+HOT_KEY_COPIES = 10_000
+_MOST_HOT_KEYS = 10_000
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -66,6 +71,57 @@ def keep_greatest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return numbered.where(F.col("copy_no") == 1).drop("copy_no")
 
 
+def keep_greatest_by_day(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], day_of: str
+) -> DataFrame:
+    """The rows of ``keep_greatest``, gathered by the day of ``day_of``, an ``order`` column.
+
+    Whole rows are shuffled once, into ranges of day and key, where they are both compared and
+    ready to be written to day folders. Copies on different days don't meet there. So a pass over
+    the keys and times, which runs now, finds the days on which a key loses, and sends each of them
+    a marker that outranks the key's copies.
+    """
+    dated = frame.withColumn("copy_day", F.to_date(day_of))
+    leading = [name for name in columns_through(order, [day_of])[:-1] if name not in keys]
+    per_key = dated.groupBy(*keys).agg(
+        F.count("*").alias("copies"),
+        F.max(F.struct(*leading, "copy_day")).alias("best"),
+        F.collect_set(F.struct("copy_day")).alias("days"),
+    )
+    is_hot = F.col("copies") > HOT_KEY_COPIES
+    repeated = materialize(per_key.where((F.size("days") > 1) | is_hot))
+    markers = (
+        repeated.select(*keys, "best", F.inline("days"))
+        .where(~F.col("copy_day").eqNullSafe(F.col("best.copy_day")))
+        .select(*keys, "copy_day", F.lit(True).alias("is_beaten"))
+    )
+    hot = repeated.where(is_hot).orderBy(F.desc("copies"), *keys).limit(_MOST_HOT_KEYS)
+    rows = stack([_without_hot_copies(dated, hot.select(*keys), order), markers])
+    gathered = rows.repartitionByRange(_range_count(frame), "copy_day", *keys)
+    winners = keep_greatest(gathered, ["copy_day", *keys], ["is_beaten", *order])
+    return winners.where(F.isnull("is_beaten")).select(*frame.columns)
+
+
+def _range_count(frame: DataFrame) -> int:
+    """Twice the session's shuffle partitions, since a range is sorted by key and again for writing.
+
+    One to four for each input split, though, so that the number also follows the frame's size.
+    """
+    splits = max(frame.rdd.getNumPartitions(), 1)
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(2 * partitions, splits), 4 * splits)
+
+
+def _without_hot_copies(frame: DataFrame, hot: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The frame with just the greatest row of each ``hot`` key, whose copies would fill a task."""
+    if hot.isEmpty():
+        return frame
+    listed = F.broadcast(hot.toDF(*[f"hot_{key}" for key in hot.columns]))
+    is_listed = reduce(and_, (F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in hot.columns))
+    greatest = keep_greatest(frame.join(listed, is_listed, "left_semi"), hot.columns, order)
+    return frame.join(listed, is_listed, "left_anti").union(greatest)
+
+
 def columns_through(names: Sequence[str], wanted: Iterable[str]) -> list[str]:
     """The names from the first up to the last wanted one.
 

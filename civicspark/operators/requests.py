@@ -16,7 +16,12 @@ from civicspark.functions.choices import first_match, lookup
 from civicspark.functions.text import contains_any, upper_stripped
 from civicspark.functions.times import elapsed_hours, instant
 from civicspark.operators.lookups import KeySet
-from civicspark.operators.relational import columns_through, conform, keep_greatest
+from civicspark.operators.relational import (
+    columns_through,
+    conform,
+    keep_greatest,
+    keep_greatest_by_day,
+)
 from civicspark.session import materialize
 
 
@@ -110,11 +115,13 @@ def street_signals(
     now: datetime,
     columns: Sequence[str] | None = None,
     rules: Sequence[SignalRule] = SIGNAL_RULES,
+    by_day: bool = False,
 ) -> DataFrame:
     """The requests that tell how a street feels, each with its category, weight, age and state.
 
     Copies that are no signal are dropped before the latest one is chosen, so a request stays a
-    signal when a later copy loses its borough. An open request ages until ``now``.
+    signal when a later copy loses its borough. An open request ages until ``now``. With ``by_day``
+    the rows come gathered for writing to day folders.
     """
     columns = columns or schemas.STREET_SIGNALS.names
     cleaned = {
@@ -133,7 +140,7 @@ def street_signals(
     )
     weights = {rule.category: rule.weight for rule in rules}
     return (
-        _latest_copies(raw.where(_is_signal(rules)), columns)
+        _latest_copies(raw.where(_is_signal(rules)), columns, by_day)
         .withColumns(cleaned)
         .transform(with_age, instant(now))
         .withColumn("signal_category", category)
@@ -189,7 +196,9 @@ def _is_signal(rules: Sequence[SignalRule]) -> Column:
     )
 
 
-def _latest_copies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _latest_copies(raw: DataFrame, columns: Sequence[str], by_day: bool = False) -> DataFrame:
+    if by_day:
+        return keep_greatest_by_day(raw, ["unique_key"], _tie_break(columns), "created_date")
     return keep_greatest(raw, ["unique_key"], _tie_break(columns))
 
 

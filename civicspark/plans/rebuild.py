@@ -32,12 +32,14 @@ class Step:
     """How one table is made: ``build`` takes the tables it ``reads``, in that order.
 
     A table that is as large as the history can also be brought up to date by its ``merge``.
+    ``gathered`` says that ``build`` leaves the rows together by day, ready to be written.
     """
 
     table: Table
     build: Callable[..., DataFrame]
     reads: tuple[Table, ...]
     merge: Callable[[Warehouse], object] | None = None
+    gathered: bool = False
 
 
 @dataclass(frozen=True)
@@ -59,15 +61,15 @@ def steps(now: datetime) -> list[Step]:
     """Every derived table, each after those it reads. ``now`` ages signals and sets the holdout."""
     requests, incidents = (t.REQUEST_FACT,), (t.INCIDENT_FACT,)
     return [
-        Step(t.INCIDENT_FACT, incident_fact, (t.RAW_INCIDENTS,), merges.merge_incident_fact),
+        _by_day(t.INCIDENT_FACT, incident_fact, t.RAW_INCIDENTS, merges.merge_incident_fact),
         Step(t.REQUEST_FACT, request_fact, (t.RAW_REQUESTS,), merges.merge_request_fact),
-        Step(
+        _by_day(
             t.STREET_SIGNALS,
             partial(street_signals, now=now),
-            (t.RAW_REQUESTS,),
+            t.RAW_REQUESTS,
             partial(merges.merge_street_signals, now=now),
         ),
-        Step(t.CLEAN_ALERTS, clean_alerts, (t.RAW_ALERTS,), merges.merge_clean_alerts),
+        _by_day(t.CLEAN_ALERTS, clean_alerts, t.RAW_ALERTS, merges.merge_clean_alerts),
         Step(t.CLEAN_CENSUS, demographics.clean_census, (t.RAW_CENSUS,)),
         Step(t.CLEAN_CROSSWALK, demographics.clean_crosswalk, (t.RAW_CROSSWALK,)),
         Step(
@@ -126,7 +128,8 @@ def rebuild(
             step.merge(warehouse)
             rows = warehouse.read(step.table)
         else:
-            rows = warehouse.publish(step.table, step.build(*map(rows_of, step.reads)))
+            built = step.build(*map(rows_of, step.reads))
+            rows = warehouse.publish(step.table, built, step.gathered)
         rows.createOrReplaceTempView(step.table.name)
         return _Built(rows, checks.run_checks(step.table.name, rows))
 
@@ -151,6 +154,13 @@ def with_build_time(index: DataFrame) -> DataFrame:
     return index.withColumn("built_at", F.current_timestamp())
 
 
+def _by_day(
+    table: Table, clean: Callable[..., DataFrame], raw: Table, merge: Callable[[Warehouse], object]
+) -> Step:
+    """A step whose one shuffle of whole rows both deduplicates them and gathers their days."""
+    return Step(table, partial(clean, by_day=True), (raw,), merge, gathered=True)
+
+
 def _choose(
     warehouse: Warehouse, all_steps: list[Step], only: Collection[str] | None
 ) -> list[Step]:

@@ -118,15 +118,15 @@ class Warehouse:
         if not self.has(table):
             self.clear(table)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
+    def replace(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
+        """Make the rows the table's whole content. If ``gathered`` by day, they aren't shuffled."""
         version = self._version(table) + 1
-        self._writer(table, rows).mode("overwrite").parquet(self._slot(table, version))
+        self._writer(table, rows, gathered).mode("overwrite").parquet(self._slot(table, version))
         self._folders.mark(f"{self._slot(table, version)}/_version/{version}")
 
-    def publish(self, table: Table, rows: DataFrame) -> DataFrame:
+    def publish(self, table: Table, rows: DataFrame, gathered: bool = False) -> DataFrame:
         """Replace the table's content, and return it as stored for further use."""
-        self.replace(table, rows)
+        self.replace(table, rows, gathered)
         if table.schema:
             return self.read(table)
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
@@ -170,12 +170,13 @@ class Warehouse:
             self.read(table).createOrReplaceTempView(table.name)
         return [table.name for table in present]
 
-    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, table: Table, rows: DataFrame, gathered: bool = False) -> DataFrameWriter:
         rows = table.shape(rows)
         folders = [table.day] if table.day else []
         order = [*folders, *table.cluster]
-        if order:
+        if order and not gathered:
             rows = gather_days(rows, table.day) if table.day else rows.hint("rebalance", order[0])
+        if order:
             rows = rows.sortWithinPartitions(*order)
         return rows.write.partitionBy(*folders).option("partitionOverwriteMode", "static")
 
