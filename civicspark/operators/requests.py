@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -90,12 +90,15 @@ def staged_requests(raw: DataFrame) -> DataFrame:
     )
 
 
-def request_fact(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def request_fact(
+    raw: DataFrame, columns: Sequence[str] | None = None, by_day: bool = False
+) -> DataFrame:
     """One cleaned row per request: the copy created last, and among those the greatest row.
 
-    Name the ``columns`` when only some are needed; the rows are the same and cost less.
+    Name the ``columns`` when only some are needed; the rows are the same and cost less. With
+    ``by_day`` they come gathered for writing to day folders.
     """
-    choose = _latest_values if columns else _latest_copies
+    choose = _latest_values if columns and not by_day else partial(_latest_copies, by_day=by_day)
     columns = columns or schemas.REQUEST_FACT.names
     cleaned = {
         "complaint_created_date": F.to_date("created_date"),

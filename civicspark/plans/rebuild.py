@@ -62,7 +62,7 @@ def steps(now: datetime) -> list[Step]:
     requests, incidents = (t.REQUEST_FACT,), (t.INCIDENT_FACT,)
     return [
         _by_day(t.INCIDENT_FACT, incident_fact, t.RAW_INCIDENTS, merges.merge_incident_fact),
-        Step(t.REQUEST_FACT, request_fact, (t.RAW_REQUESTS,), merges.merge_request_fact),
+        _by_day(t.REQUEST_FACT, request_fact, t.RAW_REQUESTS, merges.merge_request_fact),
         _by_day(
             t.STREET_SIGNALS,
             partial(street_signals, now=now),

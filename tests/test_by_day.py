@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from civicspark import schemas
 from civicspark.operators import relational
 from civicspark.operators.relational import keep_greatest, keep_greatest_by_day
+from civicspark.operators.requests import request_fact
 from civicspark.plans.rebuild import rebuild
 from civicspark.queries.dataset import NOW
 from civicspark.warehouse import Warehouse, tables
@@ -83,6 +84,7 @@ def test_a_hot_day_is_written_by_several_tasks_and_a_small_one_by_few(spark, war
     ("table", "raw", "make", "days"),
     [
         (tables.INCIDENT_FACT, "raw_incidents", report, DAYS[-1:]),
+        (tables.REQUEST_FACT, "raw_requests", request, DAYS[-1:]),
         (tables.STREET_SIGNALS, "raw_requests", request, DAYS[-1:]),
         (tables.CLEAN_ALERTS, "raw_alerts", lambda key, day: alert(key, day, "SI"), DAYS),
     ],
@@ -93,3 +95,13 @@ def test_a_rebuild_shuffles_whole_rows_once(spark, warehouse, shuffles, table, r
     rebuild(warehouse, NOW, [table.name])
     assert shuffles[table.name] == ["rangepartitioning"]
     assert list(map(str, values(warehouse.read(table), table.day))) == days
+
+
+def test_a_rebuild_keeps_the_request_fact_of_odd_rows(spark, warehouse):
+    rivals = [{"borough": "A", "status": "Z"}, {"borough": "Z", "status": "A"}, {"borough": None}]
+    dates = {None: [None, *DAYS], "": DAYS[:1], "undated": [None], "dated once": [None, DAYS[0]]}
+    rows = [request(key, day, **rival) for key in dates for day in dates[key] for rival in rivals]
+    raw = frame(spark, "raw_requests", rows * 2)
+    rebuild(warehouse, NOW, ["request_fact"], {"raw_requests": raw})
+    assert_same_rows(warehouse.read(tables.REQUEST_FACT), request_fact(raw))
+    assert values(warehouse.read(tables.REQUEST_FACT), "borough") == ["A"] * len(dates)
