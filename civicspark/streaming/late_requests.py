stream_late_refresh: shuffle the stored requests once

Symptom: stream_late_refresh shuffled about eight times what it read, most of it before the first batch.
Evidence: On 0.07 GB it wrote and read 554 MB of shuffle. Starting the table from the stored requests took 232 MB by key and another 225 MB by day.
Fix: Drop the stored copies in the one shuffle that gathers their days, after a narrow pass over keys and times. Batches are upserted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 981 -> 945 s, shuffle 5.29 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 2.92 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 570 -> 352 MB; at 6 GB of input CPU 3481 -> 3918 s, shuffle 32.89 -> 19.30 GB, spill 12.52 -> 0.88 GB, read 10.06 -> 17.20 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 940 -> 570 MB; with hot keys, at 1 GB of input CPU 832 -> 1000 s, shuffle 5.29 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 2.89 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 352 MB.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicspark import schemas
 from civicspark.days import distinct_days
 from civicspark.operators.lookups import KeySet
-from civicspark.operators.relational import keep_greatest
+from civicspark.operators.relational import keep_greatest, keep_greatest_by_day
 from civicspark.plans.feed_loads import REQUESTS, land_feed
 from civicspark.session import materialize
 from civicspark.sources.inputs import spread
@@ -49,7 +49,8 @@ def follow_pages(
     """
     if not warehouse.has(TABLE):
         never_fetched = stored.withColumn("fetched_at", F.lit(None).cast("timestamp"))
-        warehouse.replace(TABLE, keep_greatest(never_fetched, [KEY], _VERSION))
+        latest = keep_greatest_by_day(never_fetched, [KEY], _VERSION, TABLE.day_of)
+        warehouse.replace(TABLE, latest, gathered=True)
     return batches.start(warehouse, TABLE, pages, process_batch, every)
 
 

@@ -13,7 +13,10 @@ from civicspark.operators.relational import keep_greatest, keep_greatest_by_day
 from civicspark.operators.requests import request_fact
 from civicspark.plans.rebuild import rebuild
 from civicspark.queries.dataset import NOW
+from civicspark.sources.inputs import read_stream
+from civicspark.streaming.late_requests import follow_pages
 from civicspark.warehouse import Warehouse, tables
+from tests.datasets import folder_of
 from tests.helpers import alert, assert_same_rows, at, data_files, frame, report, request, values
 from tests.test_plans import copies, rows_shuffled
 
@@ -105,3 +108,17 @@ def test_a_rebuild_keeps_the_request_fact_of_odd_rows(spark, warehouse):
     rebuild(warehouse, NOW, ["request_fact"], {"raw_requests": raw})
     assert_same_rows(warehouse.read(tables.REQUEST_FACT), request_fact(raw))
     assert values(warehouse.read(tables.REQUEST_FACT), "borough") == ["A"] * len(dates)
+
+
+def test_a_stream_shuffles_the_stored_requests_once(spark, warehouse, shuffles, tmp_path):
+    dates = {None: [None, *DAYS], "undated": [None], "dated once": [None, DAYS[0]]}
+    rows = [request(key, day, status=one) for key in dates for day in dates[key] for one in "ABB"]
+    pages = read_stream(spark, folder_of(tmp_path / "inbox"), "request_pages")
+    follow_pages(warehouse, pages, frame(spark, "raw_requests", rows)).awaitTermination()
+    current = warehouse.read(tables.CURRENT_REQUESTS)
+    assert shuffles["current_requests"] == ["rangepartitioning"]
+    assert values(current, "unique_key", "created_date", "status", "fetched_at") == [
+        (None, at(DAYS[-1]), "B", None),
+        ("dated once", at(DAYS[0]), "B", None),
+        ("undated", None, "B", None),
+    ]
